@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tenorbook.analytics.accounts import ACCOUNT, on_month_closes
 from tenorbook.books import BUSINESS, DEPOSITS, LOANS, Book
-from tenorbook.functions.dates import month_start
+from tenorbook.functions.dates import day_bit, days_in, month_start
 from tenorbook.functions.exact import or_zero, rounded_ratio, share, total, wide
 from tenorbook.functions.rules import in_book, is_business, segment_text
 from tenorbook.operators.scaling import running_sums
@@ -32,10 +32,9 @@ def monthly_positions(snapshots: DataFrame) -> DataFrame:
     Those days are carried as a bit per day of the month, so that one pass over the accounts
     gives both the distinct days and the distinct accounts.
     """
-    day_bit = F.expr("shiftleft(1L, dayofmonth(process_dt))")
     accounts = snapshots.groupBy("customer_id", month_start().alias("month_start"), *ACCOUNT).agg(
         F.sum(wide("balance")).alias("balance_days"),
-        F.bit_or(F.when(F.isnotnull("balance"), day_bit)).alias("days"),
+        F.bit_or(F.when(F.isnotnull("balance"), day_bit())).alias("days"),
         F.max("day_past_due").alias("day_past_due"),
     )
 
@@ -117,15 +116,20 @@ def conflicting_segments(snapshots: DataFrame) -> DataFrame:
         "individual_rows": ~is_business(),
         "near_miss_rows": near_miss,
     }
-    conflict_dt = F.when(F.least("business_rows", "individual_rows") > 0, F.col("process_dt"))
+    business_days = F.bit_or(F.when(is_business(), day_bit()))
+    individual_days = F.bit_or(F.when(~is_business(), day_bit()))
+    conflict_dates = F.when(F.col("conflicts") != 0, days_in("conflicts"))
     return (
-        snapshots.groupBy("customer_id", "process_dt")
-        .agg(*(F.count_if(test).alias(name) for name, test in counts.items()))
+        snapshots.groupBy("customer_id", month_start().alias("month_start"))
+        .agg(
+            business_days.bitwiseAND(individual_days).alias("conflicts"),
+            *(F.count_if(test).alias(name) for name, test in counts.items()),
+        )
         .groupBy("customer_id")
         .agg(
-            F.count(conflict_dt).cast("int").alias("conflict_days"),
-            F.min(conflict_dt).alias("first_conflict_dt"),
-            F.max(conflict_dt).alias("last_conflict_dt"),
+            total(F.bit_count("conflicts")).cast("int").alias("conflict_days"),
+            F.min(F.array_min(conflict_dates)).alias("first_conflict_dt"),
+            F.max(F.array_max(conflict_dates)).alias("last_conflict_dt"),
             *(F.sum(name).alias(name) for name in counts),
         )
         .where((F.col("conflict_days") > 0) | (F.col("near_miss_rows") > 0))

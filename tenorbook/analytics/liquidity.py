@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenorbook.books import DEPOSITS, LOANS
+from tenorbook.functions.choices import first_match, up_to
 from tenorbook.functions.exact import or_zero, share, total
-from tenorbook.functions.rules import first_match, in_book, up_to
+from tenorbook.functions.rules import in_book
 
 # Ladder bands: on demand, then the most days left in each band, then everything longer.
 ON_DEMAND_BAND = 1

@@ -1,22 +1,18 @@
-"""What the books cost and earn. These functions take rows from ``operators.classify.classify``."""
+"""What the books cost and earn, by bucket and segment."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from decimal import Decimal
-from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenorbook.analytics.accounts import earliest_rows
-from tenorbook.books import BOOKS, BUCKET_CODES
-from tenorbook.functions.dates import month_start
+from tenorbook.functions.dates import day_bit, days_in, month_start
 from tenorbook.functions.exact import exact_mean, rounded_ratio, total, wide
-from tenorbook.functions.rules import is_business
-from tenorbook.operators.classify import classify
+from tenorbook.operators.classify import CLASS_KEY, classify, with_class_key, with_codes
 from tenorbook.operators.scaling import broadcast_if_small
-from tenorbook.sources.frames import literal_rows
+from tenorbook.operators.summary import summary_cells
 from tenorbook.sources.scratch import materialize
 
 SUBTOTAL = "ALL"
@@ -31,109 +27,112 @@ OUTLIER_DEVIATIONS = 5
 _DAY_BUCKET = ["process_dt", "bucket_code"]
 
 
-def _crosstab_lines() -> Iterator[tuple[str, str, str, int]]:
-    """Each line of the crosstab, with a bit set for every bucket and segment pair that it covers."""
-    for book in BOOKS:
-        bits = {
-            (bucket, segment): 2 * BUCKET_CODES.index(bucket) + (segment == book.business_code)
-            for bucket, segment in product(book.buckets, book.segments)
-        }
-        for line in product((*book.buckets, SUBTOTAL), (*book.segments, SUBTOTAL)):
-            covered = (bit for pair, bit in bits.items() if set(line) <= {*pair, SUBTOTAL})
-            yield book.name, *line, sum(1 << bit for bit in covered)
+def _class_sums(
+    snapshots: DataFrame, indicators: DataFrame, keys: list[Column | str], **sums: Column
+) -> DataFrame:
+    """Aggregates per ``keys`` and class of account, so that only those meet the dimension."""
+    grouped = with_class_key(snapshots).groupBy(*keys, *CLASS_KEY)
+    return with_codes(grouped.agg(*(value.alias(name) for name, value in sums.items())), indicators)
 
 
-def crosstab(classified: DataFrame) -> DataFrame:
+def _with_subtotals(rows: DataFrame) -> DataFrame:
+    for name in ("bucket_code", "segment_code"):
+        rows = rows.withColumn(name, F.explode(F.array(name, F.lit(SUBTOTAL))))
+    return rows
+
+
+def _rate(numerator: str, denominator: str) -> Column:
+    return rounded_ratio(F.sum(numerator), F.sum(wide(denominator)), 12, 6)
+
+
+def crosstab(snapshots: DataFrame, indicators: DataFrame) -> DataFrame:
     """Accounts, distinct customers, balance and mean rate by bucket and segment, with subtotals.
 
-    A cube with a distinct count would shuffle every row four times. Instead each customer's day
-    is shuffled once, as a bit set of the pairs that they hold, and counts under every line that
-    the set meets.
+    A cube with a distinct count would shuffle every row four times. Instead a customer's rows of
+    a month are first reduced to a set of days, and only those sets are repeated for the subtotals.
     """
-    day = ["process_dt", "book"]
-    position = F.array_position(F.lit(list(BUCKET_CODES)), F.col("bucket_code")) - 1
-    bit = (2 * position + is_business().cast("int")).cast("int")
-    rows = classified.withColumn("held", F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
-    additive = rows.groupBy(*day, "held").agg(
-        F.count("*").alias("acct_cnt"),
-        F.sum("balance").alias("balance"),
-        F.sum("interest_rate").alias("rate_sum"),
-        F.count("interest_rate").alias("rate_count"),
-    )
-    holders = (
-        rows.groupBy(*day, "customer_id")
-        .agg(F.bit_or("held").alias("held"))
-        .groupBy(*day, "held")
+    line = ["book", "bucket_code", "segment_code"]
+    customer_month = ["customer_id", month_start().alias("month_start")]
+    customers = (
+        _with_subtotals(_class_sums(snapshots, indicators, customer_month, days=F.bit_or(day_bit())))
+        .groupBy("month_start", *line, "customer_id")
+        .agg(F.bit_or("days").alias("days"))
+        .groupBy("month_start", *line, "days")
         .agg(F.count("*").alias("customers"))
+        .select(F.explode(days_in("days")).alias("process_dt"), *line, "customers")
     )
-    ddl = "book string, bucket_code string, segment_code string, covers bigint"
-    lines = literal_rows(classified.sparkSession, _crosstab_lines(), ddl)
     return (
-        additive.unionByName(holders, allowMissingColumns=True)
-        .join(broadcast_if_small(lines), "book")
-        .where(F.col("held").bitwiseAND(F.col("covers")) != 0)
-        .groupBy(*day, "bucket_code", "segment_code")
+        _with_subtotals(summary_cells(snapshots, indicators))
+        .unionByName(customers, allowMissingColumns=True)
+        .groupBy("process_dt", *line)
         .agg(
             *(F.sum(name).alias(name) for name in ("acct_cnt", "customers", "balance")),
-            rounded_ratio(F.sum("rate_sum"), F.sum("rate_count"), 12, 6).alias("interest_rate"),
+            _rate("rate_sum", "rate_count").alias("interest_rate"),
         )
     )
 
 
-def _weight(rate: str) -> Column:
-    return F.when((F.col("balance") > 0) & F.isnotnull(rate), F.col("balance"))
-
+def _rate_sums(name: str, rate: str) -> dict[str, Column]:
+    weight = F.when((F.col("balance") > 0) & F.isnotnull(rate), F.col("balance"))
+    return {
+        f"{name}_sum": F.sum(rate),
+        f"{name}_count": F.count(rate),
+        f"{name}_interest": F.sum(weight * F.col(rate)),
+        f"{name}_weight": F.sum(weight),
+    }
 
-def _weighted_mean(rate: str) -> Column:
-    return rounded_ratio(F.sum(wide(_weight(rate)) * F.col(rate)), F.sum(_weight(rate)), 12, 6)
 
-
-def simple_and_weighted_rates(classified: DataFrame) -> DataFrame:
+def simple_and_weighted_rates(snapshots: DataFrame, indicators: DataFrame) -> DataFrame:
     """Each bucket's daily rates as the report averages them, and weighted by positive balance."""
-    return classified.groupBy(_DAY_BUCKET).agg(
-        exact_mean("interest_rate").alias("simple_rate"),
-        _weighted_mean("interest_rate").alias("weighted_rate"),
-        total(_weight("interest_rate")).alias("weight"),
-        exact_mean("vof_cof_rate").alias("simple_ftp_rate"),
-        _weighted_mean("vof_cof_rate").alias("weighted_ftp_rate"),
+    sums = _rate_sums("rate", "interest_rate") | _rate_sums("ftp", "vof_cof_rate")
+    return (
+        _class_sums(snapshots, indicators, ["process_dt"], **sums)
+        .groupBy(_DAY_BUCKET)
+        .agg(
+            _rate("rate_sum", "rate_count").alias("simple_rate"),
+            _rate("rate_interest", "rate_weight").alias("weighted_rate"),
+            total("rate_weight").alias("weight"),
+            _rate("ftp_sum", "ftp_count").alias("simple_ftp_rate"),
+            _rate("ftp_interest", "ftp_weight").alias("weighted_ftp_rate"),
+        )
     )
 
 
-def ftp_income(classified: DataFrame) -> DataFrame:
+def ftp_income(snapshots: DataFrame, indicators: DataFrame) -> DataFrame:
     """Interest accrued per month at the customer's and the transfer-pricing rate, and their gap."""
     priced = F.isnotnull("balance") & F.isnotnull("interest_rate") & F.isnotnull("vof_cof_rate")
+    sums = {
+        "priced_rows": F.count_if(priced),
+        "unpriced_rows": F.count_if(~priced),
+        "customer_interest": F.sum(F.when(priced, F.col("balance") * F.col("interest_rate"))),
+        "ftp_interest": F.sum(F.when(priced, F.col("balance") * F.col("vof_cof_rate"))),
+    }
 
-    def accrued(rate: str) -> Column:
-        yearly = total(wide("balance") * F.col(rate), priced)
-        return rounded_ratio(yearly, F.lit(PERCENT_DAYS_PER_YEAR), 24, 2)
+    def accrued(name: str) -> Column:
+        return rounded_ratio(total(name), F.lit(PERCENT_DAYS_PER_YEAR), 24, 2).alias(name)
 
     margin = (F.col("ftp_interest") - F.col("customer_interest")).cast("decimal(24,2)")
     return (
-        classified.groupBy(month_start().alias("month_start"), "bucket_code", "segment_code")
+        _class_sums(snapshots, indicators, [month_start().alias("month_start")], **sums)
+        .groupBy("month_start", "bucket_code", "segment_code")
         .agg(
-            F.count_if(priced).alias("priced_rows"),
-            F.count_if(~priced).alias("unpriced_rows"),
-            accrued("interest_rate").alias("customer_interest"),
-            accrued("vof_cof_rate").alias("ftp_interest"),
+            F.sum("priced_rows").alias("priced_rows"),
+            F.sum("unpriced_rows").alias("unpriced_rows"),
+            accrued("customer_interest"),
+            accrued("ftp_interest"),
         )
         .withColumn("ftp_margin", margin)
     )
 
 
-def volume_and_rate_effects(classified: DataFrame) -> DataFrame:
+def volume_and_rate_effects(snapshots: DataFrame, indicators: DataFrame) -> DataFrame:
     """Split the monthly change in each bucket's yearly interest into volume and rate effects."""
+    volume = rounded_ratio(F.sum(wide("rate_weight")), F.count_distinct("process_dt"), 20, 2)
     monthly = (
-        classified.where(F.isnotnull(_weight("interest_rate")))
-        .groupBy(_DAY_BUCKET)
-        .agg(
-            F.sum("balance").alias("balance"),
-            F.sum(wide("balance") * F.col("interest_rate")).alias("interest"),
-        )
+        _class_sums(snapshots, indicators, ["process_dt"], **_rate_sums("rate", "interest_rate"))
+        .dropna(subset="rate_weight")
         .groupBy(month_start().alias("month_start"), "bucket_code")
-        .agg(
-            exact_mean(wide("balance"), 20, 2).alias("volume"),
-            rounded_ratio(F.sum("interest"), F.sum(wide("balance")), 12, 6).alias("rate"),
-        )
+        .agg(volume.alias("volume"), _rate("rate_interest", "rate_weight").alias("rate"))
     )
     history = Window.partitionBy("bucket_code").orderBy("month_start")
     previous = {f"previous_{n}": F.lag(n).over(history) for n in ("month_start", "volume", "rate")}
@@ -155,7 +154,7 @@ def new_business(snapshots: DataFrame, indicators: DataFrame) -> DataFrame:
     """Volume and price of the accounts opened since their book's history began, by first row."""
     began = snapshots.groupBy("book").agg(F.min("process_dt").alias("history_began"))
     return (
-        classify(earliest_rows(snapshots), indicators)
+        with_codes(earliest_rows(with_class_key(snapshots)), indicators)
         # One row per book.
         .join(F.broadcast(began), "book")
         .where(F.col("open_date") >= F.col("history_began"))
@@ -180,17 +179,18 @@ def _with_median(histogram: DataFrame, value: Column, name: str) -> DataFrame:
     return counted.withColumn(name, ((lower + upper) / 2).cast("decimal(10,4)"))
 
 
-def outlying_rates(classified: DataFrame) -> DataFrame:
+def outlying_rates(snapshots: DataFrame, indicators: DataFrame) -> DataFrame:
     """Rates far from the median of their bucket that day, measured in median deviations.
 
     Both medians are exact. They come from counts per distinct rate, whose number the rate's two
     decimal places bound, so the accounts themselves are never sorted.
     """
-    rated = classified.dropna(subset="interest_rate")
+    rated = snapshots.dropna(subset="interest_rate")
     deviation = F.abs(F.col("interest_rate") - F.col("median_rate"))
     histogram = (
-        rated.groupBy(*_DAY_BUCKET, "interest_rate")
-        .count()
+        _class_sums(rated, indicators, ["process_dt", "interest_rate"], count=F.count("*"))
+        .groupBy(*_DAY_BUCKET, "interest_rate")
+        .agg(F.sum("count").alias("count"))
         .withColumn("peers", F.sum("count").over(Window.partitionBy(_DAY_BUCKET)))
         .where(F.col("peers") >= OUTLIER_MIN_PEERS)
     )
@@ -199,7 +199,8 @@ def outlying_rates(classified: DataFrame) -> DataFrame:
     norms = _with_median(centred, deviation, "median_deviation").select(*_DAY_BUCKET, *medians)
     tolerance = F.greatest(F.lit(OUTLIER_POINTS), OUTLIER_DEVIATIONS * F.col("median_deviation"))
     return (
-        rated.join(broadcast_if_small(materialize(norms.distinct())), _DAY_BUCKET)
+        classify(rated, indicators)
+        .join(broadcast_if_small(materialize(norms.distinct())), _DAY_BUCKET)
         .where(deviation > tolerance)
         .select("book", "process_dt", "account_id", "bucket_code", "interest_rate", *medians)
     )

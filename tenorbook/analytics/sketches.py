@@ -12,10 +12,10 @@ from tenorbook.sources.scratch import materialize
 WHOLE_HISTORY = "ALL"
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-# Sketch sizes, for standard errors near 0.6% and 0.4% and a rank error within 0.1%.
+# Sketch sizes, for standard errors near 0.6% and 0.4% and a rank error near 0.1%.
 HLL_LOG_BUCKETS = 15
 THETA_LOG_ENTRIES = 16
-QUANTILE_ACCURACY = 1000
+KLL_SIZE = 4096
 
 
 def customers_per_line(classified: DataFrame) -> DataFrame:
@@ -44,7 +44,6 @@ def customers_per_line(classified: DataFrame) -> DataFrame:
 
 def balance_quantiles(classified: DataFrame) -> DataFrame:
     """The median, 90th and 99th percentile of daily account balances per month and bucket."""
-    estimates = F.percentile_approx("balance", list(QUANTILES.values()), QUANTILE_ACCURACY)
     groups = (
         classified.dropna(subset="balance")
         .groupBy(month_start().alias("month_start"), "bucket_code")
@@ -52,13 +51,12 @@ def balance_quantiles(classified: DataFrame) -> DataFrame:
             F.count("*").alias("row_count"),
             F.min("balance").alias("min_balance"),
             F.max("balance").alias("max_balance"),
-            estimates.alias("estimates"),
+            F.kll_sketch_agg_bigint("balance", KLL_SIZE).alias("sketch"),
         )
     )
-    # The sketch holds doubles, which can nudge a very large balance past the exact extremes.
     quantiles = (
-        F.greatest("min_balance", F.least("max_balance", F.col("estimates")[index])).alias(name)
-        for index, name in enumerate(QUANTILES)
+        F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)).alias(name)
+        for name, rank in QUANTILES.items()
     )
     return groups.select(
         "month_start", "bucket_code", "row_count", "min_balance", *quantiles, "max_balance"

@@ -11,20 +11,33 @@ from pyspark.sql import functions as F
 from tenorbook.functions.exact import as_column
 
 ONE_DAY = timedelta(days=1)
+DAY_KEY = "year(process_dt) * 10000 + month(process_dt) * 100 + day(process_dt)"
+TENOR = "datediff(maturity_date, open_date)"
 
 
-def day_key(day: Column | str = "process_dt") -> Column:
-    """A date as the number yyyyMMdd."""
-    return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)
+def day_key() -> Column:
+    """``process_dt`` as the number yyyyMMdd."""
+    return F.expr(DAY_KEY)
 
 
-def month_start(day: Column | str = "process_dt") -> Column:
-    return F.trunc(as_column(day).cast("date"), "month")
+def month_start(column: str = "process_dt") -> Column:
+    return F.expr(f"trunc(CAST({column} AS DATE), 'month')")
+
+
+def day_bit() -> Column:
+    """``process_dt`` as one bit of its month, so that ``bit_or`` gathers a set of days."""
+    return F.expr("shiftleft(1L, day(process_dt))")
+
+
+def days_in(bits: str) -> Column:
+    """The dates of ``month_start``'s month that are in a set of :func:`day_bit`."""
+    month = "sequence(month_start, last_day(month_start))"
+    return F.expr(f"filter({month}, candidate -> getbit({bits}, day(candidate)) = 1)")
 
 
 def tenor_days() -> Column:
     """An account's original term in days, not the time that it has left."""
-    return F.datediff("maturity_date", "open_date")
+    return F.expr(TENOR)
 
 
 def on_days(days: Iterable[date], column: str = "process_dt") -> Column:

@@ -8,9 +8,10 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tenorbook.books import BOOKS, BUSINESS, DEPOSITS, Book
-from tenorbook.functions.dates import tenor_days
-from tenorbook.functions.exact import as_column, wide
+from tenorbook.books import BOOKS, BUCKET_CODES, BUSINESS, DEPOSITS, Book
+from tenorbook.functions.choices import code_array, first_match, one_of, up_to
+from tenorbook.functions.dates import TENOR
+from tenorbook.functions.exact import wide
 
 # Deposit buckets: the longest original tenor, in days, that each one takes.
 DEMAND_BUCKET = "DP01001"
@@ -41,20 +42,6 @@ ARREARS_BANDS = ("current", "1-30", "31-60", "61-90", "91+")
 ARREARS_LIMITS = (0, 30, 60, 90)
 
 
-def first_match(cases: Iterable[tuple[Column, object]], otherwise: object = None) -> Column:
-    """The value of the first case whose condition holds."""
-    first, *rest = cases
-    choice = F.when(*first)
-    for condition, value in rest:
-        choice = choice.when(condition, value)
-    return choice if otherwise is None else choice.otherwise(otherwise)
-
-
-def up_to(value: Column, limits: Mapping[object, int]) -> list[tuple[Column, object]]:
-    """Cases that give ``value`` the first label whose limit it doesn't exceed."""
-    return [(value <= limit, label) for label, limit in limits.items()]
-
-
 def in_book(book: Book) -> Column:
     return F.col("book") == book.name
 
@@ -64,39 +51,54 @@ def per_book(expression: Callable[[Book], object]) -> Column:
     return first_match((in_book(book), expression(book)) for book in BOOKS)
 
 
-def book_of(code: Column | str, codes: Callable[[Book], Iterable[str]]) -> Column:
-    """The book among whose ``codes`` the code is, or null."""
-    return first_match((as_column(code).isin(*codes(book)), book.name) for book in BOOKS)
+def book_of(column: str, codes: Callable[[Book], Iterable[str]]) -> Column:
+    """The book among whose ``codes`` the column's code is, or null."""
+    return first_match((one_of(column, codes(book)), book.name) for book in BOOKS)
+
+
+def _bucket_case(rules: Iterable[tuple[str, str]], otherwise: str) -> Column:
+    cases = " ".join(f"WHEN {test} THEN {BUCKET_CODES.index(code)}" for test, code in rules)
+    return F.expr(f"CASE {cases} ELSE {BUCKET_CODES.index(otherwise)} END")
+
 
+def _tenor_rules(limits: Mapping[str, int]) -> list[tuple[str, str]]:
+    return [(f"{TENOR} <= {longest}", code) for code, longest in limits.items()]
 
-def deposit_bucket() -> Column:
+
+def deposit_bucket_no() -> Column:
     """The bucket that a deposit's dates give it.
 
     Early settlement can overwrite the maturity date, so zero, negative and unknown tenors are
     expected. They share the last bucket with the longest terms.
     """
-    tenor = tenor_days()
-    cases = [
-        (F.col("maturity_date").isNull(), DEMAND_BUCKET),
-        (tenor <= 0, OTHER_DEPOSITS_BUCKET),
-        *up_to(tenor, DEPOSIT_TENOR_LIMITS),
+    rules = [
+        ("maturity_date IS NULL", DEMAND_BUCKET),
+        (f"{TENOR} <= 0", OTHER_DEPOSITS_BUCKET),
+        *_tenor_rules(DEPOSIT_TENOR_LIMITS),
     ]
-    return first_match(cases, OTHER_DEPOSITS_BUCKET)
+    return _bucket_case(rules, OTHER_DEPOSITS_BUCKET)
 
 
-def loan_bucket() -> Column:
+def loan_bucket_no() -> Column:
     """The bucket that a loan's arrears, product and tenor give it."""
-    cases = [
-        (F.col("day_past_due") > 0, OVERDUE_BUCKET),
-        *((F.col("account_type") == product, code) for code, product in LOAN_PRODUCTS.items()),
-        *up_to(tenor_days(), LOAN_TENOR_LIMITS),
+    rules = [
+        ("day_past_due > 0", OVERDUE_BUCKET),
+        *((f"account_type = '{product}'", code) for code, product in LOAN_PRODUCTS.items()),
+        *_tenor_rules(LOAN_TENOR_LIMITS),
     ]
-    return first_match(cases, OTHER_LOANS_BUCKET)
+    return _bucket_case(rules, OTHER_LOANS_BUCKET)
+
+
+def rule_bucket_no() -> Column:
+    """The bucket of a row of either book, leaving aside any that was set by hand.
+
+    It is given by its place in ``BUCKET_CODES``, since rows group much faster on a number.
+    """
+    return F.when(in_book(DEPOSITS), deposit_bucket_no()).otherwise(loan_bucket_no())
 
 
-def rule_bucket() -> Column:
-    """The bucket of a row of either book, leaving aside any that was set by hand."""
-    return F.when(in_book(DEPOSITS), deposit_bucket()).otherwise(loan_bucket())
+def bucket_code(number: Column) -> Column:
+    return code_array(BUCKET_CODES)[number]
 
 
 def segment_text() -> Column:
@@ -112,12 +114,8 @@ def segment_name() -> Column:
     return F.when(is_business(), "business").otherwise("individual")
 
 
-def segment_code() -> Column:
-    def of(book: Book) -> Column:
-        business = F.col(book.segment_column) == BUSINESS
-        return F.when(business, book.business_code).otherwise(book.individual_code)
-
-    return per_book(of)
+def segment_code(business: Column) -> Column:
+    return per_book(lambda b: F.when(business, b.business_code).otherwise(b.individual_code))
 
 
 def ldr_band(loans: Column | str, deposits: Column | str) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tenorbook.analytics.accounts import earliest_rows
 from tenorbook.books import DEPOSITS
+from tenorbook.functions.choices import position_among
 from tenorbook.functions.dates import tenor_days
 from tenorbook.operators.classify import with_supplied_bucket
 from tenorbook.sources.scratch import materialize
@@ -38,7 +39,7 @@ def fit_bucket_model(accounts: DataFrame) -> PipelineModel | None:
     The tree is grown on counts per tenor and label, so its cost doesn't grow with the accounts.
     """
     codes = list(DEPOSITS.buckets)
-    label = (F.array_position(F.lit(codes), F.col("supplied_code")) - 1).cast("double")
+    label = position_among("supplied_code", codes).cast("double")
     labelled = accounts.dropna(subset="supplied_code")
     counts = materialize(labelled.groupBy("tenor_days", "has_maturity", label.alias("label")).count())
     examples = counts.agg(F.sum("count")).first()[0]

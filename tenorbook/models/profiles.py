@@ -48,7 +48,8 @@ def profile_customers(snapshots: DataFrame, model_path: str, profiles: int = PRO
         SQLTransformer(statement=f"SELECT *, {logs} FROM __THIS__"),
         VectorAssembler(inputCols=[f"log_{name}" for name in HOLDINGS], outputCol="logs"),
         StandardScaler(inputCol="logs", outputCol="features", withMean=True),
-        KMeans(k=profiles, predictionCol="cluster", maxIter=100, tol=1e-3, seed=0),
+        # The block solver fails when all customers are alike.
+        KMeans(k=profiles, predictionCol="cluster", solver="row", maxIter=100, tol=1e-3, seed=0),
     ]
     model = Pipeline(stages=stages).fit(holdings)
     model.save(model_path)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenorbook.books import BUSINESS, DEPOSITS, Book
+from tenorbook.functions.choices import position_among
 from tenorbook.functions.dates import month_start, tenor_days
 from tenorbook.functions.exact import or_zero, rounded_ratio, total, wide
 from tenorbook.functions.rules import (
@@ -24,8 +25,9 @@ from tenorbook.functions.rules import (
     LOAN_TENOR_LIMITS,
     OVERDUE_BUCKET,
     book_of,
+    bucket_code,
     in_book,
-    rule_bucket,
+    rule_bucket_no,
 )
 from tenorbook.operators.classify import with_supplied_bucket
 from tenorbook.operators.scaling import earliest_per_key
@@ -45,7 +47,8 @@ def _profile(snapshots: DataFrame, indicators: DataFrame) -> DataFrame:
 
     ``placed`` is a bucket that needs no tenor limit: one set by hand, or named by its product.
     """
-    named = F.when(rule_bucket().isin(_NAMED_BUCKETS), rule_bucket())
+    by_rule = bucket_code(rule_bucket_no())
+    named = F.when(by_rule.isin(_NAMED_BUCKETS), by_rule)
     return (
         with_supplied_bucket(snapshots, indicators)
         .groupBy(
@@ -127,13 +130,13 @@ def _bucket_limits(profile: DataFrame, report: DataFrame) -> DataFrame:
     running sum by bucket is joined with its running sum by tenor, and every match votes for the
     limits from that tenor up to the next. No combination of limits is ever tried.
     """
-    order = F.array_position(F.lit(_TENOR_BUCKETS), F.col("funding_code"))
+    order = position_among("funding_code", _TENOR_BUCKETS)
     placed = profile.groupBy(*_DAY, F.col("placed").alias("funding_code")).agg(
         F.sum("held").alias("placed_balance")
     )
     by_rule = F.col("balance") - or_zero("placed_balance")
     printed = materialize(
-        _lines(report.where(order > 0), lambda book: book.buckets)
+        _lines(report.where(order >= 0), lambda book: book.buckets)
         .join(placed, [*_DAY, "funding_code"], "left")
         .withColumn("so_far", F.sum(by_rule).over(Window.partitionBy(_DAY).orderBy(order)))
         .select(*_DAY, "funding_code", "so_far")

@@ -8,10 +8,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenorbook.books import BUCKET_CODES, REPORT_CODES, UNCLASSIFIED
+from tenorbook.functions.choices import one_of
 from tenorbook.functions.dates import run_date_or_yesterday
-from tenorbook.functions.rules import book_of, rule_bucket, segment_code
+from tenorbook.functions.rules import (
+    book_of,
+    bucket_code,
+    is_business,
+    rule_bucket_no,
+    segment_code,
+)
 from tenorbook.operators.scaling import broadcast_if_small
 
+CLASS_KEY = ["book", "funding_id", "rule_bucket_no", "is_business"]
+
 
 def in_month_to_date(run_date: date) -> Column:
     return F.col("process_dt").between(run_date.replace(day=1), run_date)
@@ -27,33 +36,57 @@ def mtd_slice(rows: DataFrame, run_date: date | None = None) -> DataFrame:
     return rows.where(in_month_to_date(run_date_or_yesterday(run_date)))
 
 
-def with_supplied_bucket(snapshots: DataFrame, indicators: DataFrame) -> DataFrame:
-    """Add ``supplied_code``: the bucket that ``funding_id`` names, if it is of the row's own book."""
+def _with_named_bucket(snapshots: DataFrame, indicators: DataFrame) -> DataFrame:
     buckets = indicators.where(
-        F.col("funding_code").isin(*BUCKET_CODES) & (F.col("funding_id") != UNCLASSIFIED)
+        one_of("funding_code", BUCKET_CODES) & (F.col("funding_id") != UNCLASSIFIED)
     ).select(
         "funding_id",
-        F.col("funding_code").alias("supplied_code"),
-        book_of("funding_code", lambda book: book.buckets).alias("supplied_book"),
+        F.col("funding_code").alias("named_code"),
+        book_of("funding_code", lambda book: book.buckets).alias("named_book"),
     )
-    supplied = F.when(F.col("supplied_book") == F.col("book"), F.col("supplied_code"))
-    joined = snapshots.join(broadcast_if_small(buckets), "funding_id", "left")
-    return joined.select(*snapshots.columns, supplied.alias("supplied_code"))
+    return snapshots.join(broadcast_if_small(buckets), "funding_id", "left")
 
 
-def classify(snapshots: DataFrame, indicators: DataFrame) -> DataFrame:
-    """Add ``bucket_code`` and ``segment_code`` to each row, looking at that row alone.
+def _supplied_code() -> Column:
+    return F.when(F.col("named_book") == F.col("book"), F.col("named_code"))
+
+
+def with_supplied_bucket(snapshots: DataFrame, indicators: DataFrame) -> DataFrame:
+    """Add ``supplied_code``: the bucket that ``funding_id`` names, if it is of the row's book."""
+    joined = _with_named_bucket(snapshots, indicators)
+    return joined.select(snapshots["*"], _supplied_code().alias("supplied_code"))
+
+
+def with_class_key(snapshots: DataFrame) -> DataFrame:
+    """Apply the rules, which completes ``CLASS_KEY``: all that a row's bucket and segment depend on.
 
-    A bucket that was supplied sticks, whatever the rules say. Works on streams too.
+    Rows can be summed by that key before the dimension is consulted.
     """
-    codes = {"bucket_code": F.coalesce("supplied_code", rule_bucket()), "segment_code": segment_code()}
-    return with_supplied_bucket(snapshots, indicators).withColumns(codes).drop("supplied_code")
+    rules = (rule_bucket_no().alias("rule_bucket_no"), is_business().alias("is_business"))
+    return snapshots.select("*", *rules)
+
+
+def with_codes(keyed: DataFrame, indicators: DataFrame) -> DataFrame:
+    """Add the ``bucket_code`` and ``segment_code`` that ``CLASS_KEY`` stands for.
+
+    A bucket that was supplied sticks, whatever the rules say.
+    """
+    return _with_named_bucket(keyed, indicators).select(
+        keyed["*"],
+        F.coalesce(_supplied_code(), bucket_code(F.col("rule_bucket_no"))).alias("bucket_code"),
+        segment_code(F.col("is_business")).alias("segment_code"),
+    )
+
+
+def classify(snapshots: DataFrame, indicators: DataFrame) -> DataFrame:
+    """Add ``bucket_code`` and ``segment_code`` to each row, looking at that row alone."""
+    return with_codes(with_class_key(snapshots), indicators).drop("rule_bucket_no", "is_business")
 
 
 def resolve_codes(rows: DataFrame, indicators: DataFrame, code: str, as_id: str) -> DataFrame:
     """Add the id of the report code in column ``code``; null where the dimension lacks it."""
     ids = (
-        indicators.where(F.col("funding_code").isin(*REPORT_CODES))
+        indicators.where(one_of("funding_code", REPORT_CODES))
         .groupBy(F.col("funding_code").alias(code))
         .agg(F.min("funding_id").alias(as_id))
     )

@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenorbook.books import BOOK_NAMES, LOANS, UNCLASSIFIED
+from tenorbook.functions.choices import first_match
 from tenorbook.functions.dates import on_days
 from tenorbook.functions.exact import or_zero, total
-from tenorbook.functions.rules import first_match, in_book
+from tenorbook.functions.rules import in_book
 from tenorbook.operators.scaling import broadcast_if_small, distinct_days, latest_per_key
 from tenorbook.operators.summary import summary_cells
-from tenorbook.schemas import SNAPSHOT_KEY, SNAPSHOTS
+from tenorbook.schemas import SNAPSHOTS, SNAPSHOT_KEY
 
 UPSERT = "upsert"
 DELETE = "delete"
@@ -90,13 +91,6 @@ def apply_corrections(snapshots: DataFrame, winners: DataFrame) -> DataFrame:
     )
 
 
-def corrected_snapshots(snapshots: DataFrame, usable: DataFrame) -> DataFrame:
-    """The whole history after the corrections. Untouched days pass through without a shuffle."""
-    touched = on_days(distinct_days(usable))
-    merged = apply_corrections(snapshots.where(touched), winning_corrections(usable))
-    return snapshots.where(~touched).unionByName(merged)
-
-
 def corrected_cells(
     cells: DataFrame, snapshots: DataFrame, usable: DataFrame, indicators: DataFrame
 ) -> DataFrame:

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenorbook.books import BOOKS, LOANS, Book
+from tenorbook.functions.choices import first_match
 from tenorbook.functions.fields import typed_field
-from tenorbook.functions.rules import first_match, in_book, per_book
+from tenorbook.functions.rules import in_book, per_book
 from tenorbook.operators.scaling import earliest_per_key
-from tenorbook.schemas import REJECTED_LINES, SNAPSHOT_KEY, SNAPSHOTS
+from tenorbook.schemas import REJECTED_LINES, SNAPSHOTS, SNAPSHOT_KEY
 from tenorbook.sources.scratch import materialize
 
 FIELDS = [name for name in SNAPSHOTS.names if name not in ("book", "funding_id")]
@@ -112,7 +113,7 @@ def repeated_keys(parsed: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def against_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add ``is_stored``, and ``is_taken`` if the key was stored from anywhere but the row's file.
+    """Add ``is_stored``, the file that the key is ``held_by``, and ``is_taken`` unless by its own.
 
     A key that its own file has already stored is the trace of an import that was cut short. It
     is not a conflict, so the repeated import reaches the same findings as the first.
@@ -122,7 +123,7 @@ def against_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
     )
     taken = F.col("is_stored") & ~F.col("held_by").eqNullSafe(F.col("file_id"))
     joined = rows.join(holders, SNAPSHOT_KEY, "left").fillna({"is_stored": False})
-    return joined.withColumn("is_taken", taken).drop("held_by")
+    return joined.withColumn("is_taken", taken)
 
 
 def first_arrivals(parsed: DataFrame, stored: DataFrame) -> DataFrame:
@@ -134,14 +135,16 @@ def first_arrivals(parsed: DataFrame, stored: DataFrame) -> DataFrame:
 def rejected_lines(parsed: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Every data line that adds no row, with its text and the reason.
 
-    Lines meet ``arrivals`` on their own position, which is unique, rather than on their key,
-    of which there may be any number of copies.
+    A key is repeated if an earlier line brought it, and exists if it came from elsewhere. Lines
+    meet ``arrivals`` on their own position, which is unique, rather than on their key, of which
+    there may be any number of copies.
     """
     taken = F.col("is_taken")
-    reason = F.coalesce("reason", F.when(taken.isNull(), REPEATED_KEY).when(taken, KEY_EXISTS))
+    repeats = [(taken & F.isnull("held_by"), KEY_EXISTS), (taken | taken.isNull(), REPEATED_KEY)]
+    reason = F.coalesce("reason", first_match(repeats))
     return (
         parsed.where(is_data())
-        .join(arrivals.select(*LINE, "is_taken"), LINE, "left")
+        .join(arrivals.select(*LINE, "is_taken", "held_by"), LINE, "left")
         .withColumn("reason", reason)
         .where(F.isnotnull("reason"))
         .select(REJECTED_LINES.names)

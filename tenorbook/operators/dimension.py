@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenorbook.books import UNCLASSIFIED
+from tenorbook.functions.choices import first_match
 from tenorbook.functions.dates import local_time
-from tenorbook.functions.rules import first_match
 from tenorbook.operators.scaling import broadcast_if_small, latest_per_key, numbered
 from tenorbook.schemas import INDICATORS
 from tenorbook.sources.frames import literal_rows

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tenorbook.books import BUCKET_CODES, DEPOSITS, LOANS
 from tenorbook.errors import ConstraintError
+from tenorbook.functions.choices import one_of
 from tenorbook.functions.exact import display_rate, rounded_ratio, total
 from tenorbook.functions.rules import book_of, in_book
 from tenorbook.operators.scaling import broadcast_if_small
@@ -179,12 +180,12 @@ def tie_out(named: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Hold each date's summary against control totals from the accounts, and its own leaves."""
     code = F.col("funding_code")
     is_total = code.isin(DEPOSITS.total_code, LOANS.total_code)
-    is_bucket = code.isin(*BUCKET_CODES)
+    is_bucket = one_of("funding_code", BUCKET_CODES)
     is_segment = code.isin(*DEPOSITS.segments, *LOANS.segments)
     average_gap = total("avg_balance_mtd", is_bucket) - total("avg_balance_mtd", is_total)
     day = ["process_dt", "book"]
     reported = (
-        named.withColumn("book", book_of(code, lambda b: (b.total_code, *b.buckets, *b.segments)))
+        named.withColumn("book", book_of("funding_code", lambda b: (b.total_code, *b.buckets, *b.segments)))
         .groupBy(day)
         .agg(
             display_rate(F.max(F.when(is_total, F.col("interest_rate")))).alias("reported_rate"),

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tenorbook.sources.frames import is_small
 from tenorbook.sources.scratch import materialize
 
 BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
@@ -19,8 +20,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     A larger side, or one of unknown size, is left to an ordinary join, which adaptive execution
     turns into a broadcast or splits on its hot keys once it has seen the data.
     """
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(rows) if int(str(size)) <= BROADCAST_LIMIT_BYTES else rows
+    return F.broadcast(rows) if is_small(rows, BROADCAST_LIMIT_BYTES) else rows
 
 
 def distinct_days(rows: DataFrame, column: str = "process_dt") -> list[date]:

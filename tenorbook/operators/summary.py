@@ -1,8 +1,8 @@
 """The daily summary: one row per date and report line.
 
-One plan serves a day or many years. Only :func:`summary_cells` sees account rows; it reduces
-them, before the shuffle, to at most 46 additive cells per day. Everything after that works on
-those cells, one calendar month per task.
+One plan serves a day or many years. Only :func:`account_sums` sees account rows; before any join
+or shuffle it reduces them to additive cells, one per date and class of account. Everything after
+that works on those cells, one calendar month per task.
 """
 
 from __future__ import annotations
@@ -12,19 +12,22 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenorbook.books import BOOKS, BUCKET_CODES, DEPOSITS, LOANS, REPORT_CODES, UNCLASSIFIED, Book
+from tenorbook.books import BOOKS, BUCKET_CODES, DEPOSITS, LOANS, UNCLASSIFIED
+from tenorbook.functions.choices import code_array, first_match, one_of
 from tenorbook.functions.dates import day_key, month_start
-from tenorbook.functions.exact import ftp_margin, or_zero, rounded_ratio, total, wide
-from tenorbook.functions.rules import first_match, in_book, per_book
+from tenorbook.functions.exact import ftp_margin, rounded_ratio, total, wide
+from tenorbook.functions.rules import in_book, per_book
 from tenorbook.operators.classify import (
-    classify,
+    CLASS_KEY,
     day_slice,
     mtd_slice,
     resolve_codes,
     with_bucket_ids,
+    with_class_key,
+    with_codes,
 )
 from tenorbook.operators.scaling import broadcast_if_small
-from tenorbook.schemas import MEASURES
+from tenorbook.schemas import MEASURES, SUMMARY_FIGURES
 
 OK = "ok"
 NO_INPUT = "no_input"
@@ -32,20 +35,18 @@ ONE_BOOK = "one_book"
 LEFT_UNCLASSIFIED = "unclassified"
 NULL_MEASURE = "null_measure"
 
-CELL_KEY = ["process_dt", "book", "bucket_code", "segment_code"]
+CELL_KEY = ["process_dt", *CLASS_KEY]
 ADDITIVE = ["acct_cnt", "balance", "rate_sum", "rate_count", "ftp_sum", "ftp_count"]
 
 _DAY = ["month_start", "process_dt"]
-_NO_ACCOUNTS = "(no accounts)"
+_COMPUTED_CODES = [code for b in BOOKS for code in (b.total_code, *b.buckets, *b.segments)]
+_NO_RULE = "(no rule)"
 
 
-def summary_cells(snapshots: DataFrame, indicators: DataFrame) -> DataFrame:
-    """Sums and counts per date, bucket and segment, from which every measure follows.
-
-    Works on streams too.
-    """
+def account_sums(snapshots: DataFrame) -> DataFrame:
+    """Sums and counts per ``CELL_KEY``, from which every measure follows. Works on streams too."""
     return (
-        classify(snapshots, indicators)
+        with_class_key(snapshots)
         .groupBy(CELL_KEY)
         .agg(
             F.count("*").alias("acct_cnt"),
@@ -58,125 +59,134 @@ def summary_cells(snapshots: DataFrame, indicators: DataFrame) -> DataFrame:
     )
 
 
+def summary_cells(snapshots: DataFrame, indicators: DataFrame) -> DataFrame:
+    """:func:`account_sums` with their buckets and segments. A pair of those may have several."""
+    return with_codes(account_sums(snapshots), indicators)
+
+
 def daily_totals(cells: DataFrame) -> DataFrame:
     """Add each cell to its three lines: its bucket, its segment and its book's total."""
     codes = F.array("bucket_code", "segment_code", per_book(lambda book: book.total_code))
     return (
-        cells.withColumn("month_start", month_start())
+        cells.select("*", month_start().alias("month_start"), F.explode(codes).alias("funding_code"))
         # Every later grouping and window includes the month, so this is the last shuffle.
         .repartition("month_start")
-        .withColumn("funding_code", F.explode(codes))
-        .groupBy(*_DAY, "book", "funding_code")
+        .groupBy(*_DAY, "funding_code")
         .agg(*(F.sum(name).alias(name) for name in ADDITIVE))
     )
 
 
-def mtd_average(totals: DataFrame) -> DataFrame:
-    """Add the mean of a line's daily balances since the 1st. Days without one are not zeros."""
+def mtd_average() -> Column:
+    """Over :func:`daily_totals`: the mean of a line's daily balances since the 1st.
+
+    Days on which the line has no balance are skipped, not taken as zeros.
+    """
     so_far = Window.partitionBy("month_start", "funding_code").orderBy("process_dt")
-    balances, days = F.sum(wide("balance")).over(so_far), F.count("balance").over(so_far)
-    return totals.withColumn("avg_balance_mtd", rounded_ratio(balances, days, 20, 2))
+    return rounded_ratio(F.sum(wide("balance")).over(so_far), F.count("balance").over(so_far), 20, 2)
 
 
 def line_measures(cells: DataFrame) -> DataFrame:
     """The six measures of every bucket, segment and book total that has accounts on a date."""
-    rates = {
-        "interest_rate": rounded_ratio("rate_sum", "rate_count", 12, 6),
-        "vof_cof_rate": rounded_ratio("ftp_sum", "ftp_count", 12, 6),
-    }
+    lines = daily_totals(cells).select(
+        *_DAY,
+        "funding_code",
+        "balance",
+        mtd_average().alias("avg_balance_mtd"),
+        "acct_cnt",
+        rounded_ratio("rate_sum", "rate_count", 12, 6).alias("interest_rate"),
+        rounded_ratio("ftp_sum", "ftp_count", 12, 6).alias("vof_cof_rate"),
+    )
+    return lines.withColumn("margin", ftp_margin("vof_cof_rate", "interest_rate", scale=6))
+
+
+def zero_fill(lines: DataFrame) -> DataFrame:
+    """Give each date of ``lines`` every computed line, all zero where it has no accounts.
+
+    Only absent lines are filled. A null measure of a line with accounts stays, for the guards.
+    """
+    zeros = ", ".join(f"CAST(0 AS {kind}) AS {name}" for name, kind in MEASURES.items())
+    # A date has at most one line per code.
+    by_code = f"map_from_entries(collect_list((funding_code, struct({', '.join(MEASURES)}))))"
     return (
-        mtd_average(daily_totals(cells))
-        .withColumns(rates)
-        .withColumn("margin", ftp_margin("vof_cof_rate", "interest_rate", scale=6))
-        .select(*_DAY, "book", "funding_code", *MEASURES)
+        lines.groupBy(_DAY)
+        .agg(F.expr(by_code).alias("by_code"))
+        .select("*", F.explode(code_array([*_COMPUTED_CODES, _NO_RULE])).alias("funding_code"))
+        .selectExpr(
+            *_DAY, "funding_code", f"inline(array(nvl(by_code[funding_code], struct({zeros}))))"
+        )
     )
 
 
-def guarded_lines(cells: DataFrame, indicators: DataFrame) -> DataFrame:
-    """:func:`line_measures`, each with its date's row counts and ``status``.
+def fan_out_totals(filled: DataFrame, indicators: DataFrame) -> DataFrame:
+    """Repeat each line for every indicator that shows it; ``funding_id`` is null if none does.
 
-    The status names the first guard that stops the date: only one book has rows; a row of the
-    month so far has no bucket in the dimension, or a line of the date has no id; or a line has
-    nothing but nulls for one of its measures.
+    A book's total is shown three times. Indicators that no rule fills all show one empty line, so
+    this plain join reaches the whole dimension.
     """
-    day = Window.partitionBy(*_DAY)
-    month_so_far = Window.partitionBy("month_start").orderBy("process_dt")
-    code, line_id = F.col("funding_code"), F.col("line_id")
+    shown = [
+        *((one_of("funding_code", book.totals), book.total_code) for book in BOOKS),
+        (one_of("funding_code", _COMPUTED_CODES), F.col("funding_code")),
+    ]
+    reported = indicators.where(F.col("funding_id") != UNCLASSIFIED).select(
+        "funding_id",
+        F.col("funding_code").alias("shown_as"),
+        first_match(shown, _NO_RULE).alias("funding_code"),
+    )
+    return filled.join(broadcast_if_small(reported), "funding_code", "left")
 
-    def rows_of(book: Book) -> Column:
-        return or_zero(F.max(F.when(code == book.total_code, F.col("acct_cnt"))).over(day))
 
-    no_bucket = code.isin(*BUCKET_CODES) & (line_id.isNull() | (line_id == UNCLASSIFIED))
-    unclassified = F.max(no_bucket).over(month_so_far) | F.max(line_id.isNull()).over(day)
-    null_measure = F.max(F.col("balance").isNull() | F.col("margin").isNull()).over(day)
-    deposit_rows, loan_rows = rows_of(DEPOSITS), rows_of(LOANS)
+def draft_summary(cells: DataFrame, indicators: DataFrame) -> DataFrame:
+    """The summary of every date with data, each row with its date's row counts and ``status``.
+
+    The status names the first guard that stops the date: only one book has rows; the dimension
+    lacks a bucket used in the month so far, or a line used that day; or a line has nothing but
+    nulls for one of its measures.
+    """
+    day = Window.partitionBy(*_DAY)
+    month_so_far = Window.partitionBy("month_start").orderBy("process_dt")
+    accounts = F.col("acct_cnt")
+    deposit_rows, loan_rows = (
+        F.max(F.when(F.col("funding_code") == book.total_code, accounts)).over(day) for book in BOOKS
+    )
+    no_line = F.isnull("funding_id") & (accounts > 0)
+    no_bucket = no_line & one_of("funding_code", BUCKET_CODES)
+    has_totals = [F.max(F.col("shown_as").eqNullSafe(b.total_code)).over(day) for b in BOOKS]
     guards = [
         (F.least(deposit_rows, loan_rows) == 0, ONE_BOOK),
-        (unclassified, LEFT_UNCLASSIFIED),
-        (null_measure, NULL_MEASURE),
+        (F.max(no_bucket).over(month_so_far), LEFT_UNCLASSIFIED),
+        (F.max(no_line).over(day) | ~F.least(*has_totals), LEFT_UNCLASSIFIED),
+        (F.max(F.isnull("balance") | F.isnull("margin")).over(day), NULL_MEASURE),
     ]
-    return (
-        resolve_codes(line_measures(cells), indicators, "funding_code", "line_id")
-        .withColumns(
-            {"deposit_rows": deposit_rows, "loan_rows": loan_rows, "status": first_match(guards, OK)}
-        )
-        .drop("line_id")
+    return fan_out_totals(zero_fill(line_measures(cells)), indicators).select(
+        "*",
+        day_key().alias("day_key"),
+        deposit_rows.alias("deposit_rows"),
+        loan_rows.alias("loan_rows"),
+        first_match(guards, OK).alias("status"),
     )
 
 
-def day_status(guarded: DataFrame) -> DataFrame:
+def day_status(draft: DataFrame) -> DataFrame:
     """One row per date with data: each book's rows and whether the daily run would succeed."""
-    days = guarded.select(*_DAY, "deposit_rows", "loan_rows", "status").distinct()
+    days = draft.select(*_DAY, "deposit_rows", "loan_rows", "status").distinct()
     return days.drop("month_start")
 
 
 def readiness(snapshots: DataFrame, indicators: DataFrame, days: DataFrame) -> DataFrame:
     """:func:`day_status` for every date with data and every ``process_dt`` in ``days``."""
-    found = day_status(guarded_lines(summary_cells(snapshots, indicators), indicators))
+    found = day_status(draft_summary(summary_cells(snapshots, indicators), indicators))
     without_data = {"deposit_rows": 0, "loan_rows": 0, "status": NO_INPUT}
     return found.join(days, "process_dt", "full").fillna(without_data)
 
 
-def fan_out_totals(lines: DataFrame) -> DataFrame:
-    """Repeat each book's total under all three codes that show the whole book."""
-    code = F.col("funding_code")
-    copies = [(code == book.total_code, F.lit(list(book.totals))) for book in BOOKS]
-    return lines.withColumn("funding_code", F.explode(first_match(copies, F.array(code))))
-
-
-def zero_fill(lines: DataFrame, indicators: DataFrame) -> DataFrame:
-    """One summary row per date of ``lines`` and indicator; all zero for one without accounts.
-
-    Each date offers every report code, plus one stand-in for the indicators that no rule fills,
-    so a plain join on the code reaches the whole dimension.
-    """
-    code = F.col("funding_code")
-    reported = indicators.where(F.col("funding_id") != UNCLASSIFIED).select(
-        "funding_id", F.when(code.isin(*REPORT_CODES), code).otherwise(_NO_ACCOUNTS).alias("source")
-    )
-    # A date has at most one line per report code.
-    by_code = F.map_from_entries(F.collect_list(F.struct(code, F.struct(*MEASURES))))
-    offered = (
-        lines.groupBy(_DAY)
-        .agg(by_code.alias("lines"))
-        .withColumn("source", F.explode(F.lit([*REPORT_CODES, _NO_ACCOUNTS])))
-        .select("process_dt", "source", F.try_element_at("lines", "source").alias("line"))
-    )
-    return offered.join(broadcast_if_small(reported), "source").select(
-        "process_dt",
-        "funding_id",
-        day_key().alias("day_key"),
-        *(or_zero(f"line.{name}").cast(kind).alias(name) for name, kind in MEASURES.items()),
-    )
-
-
-def summary_rows(guarded: DataFrame, indicators: DataFrame) -> DataFrame:
+def passing_rows(draft: DataFrame) -> DataFrame:
     """The summary of the dates that pass every guard."""
-    return zero_fill(fan_out_totals(guarded.where(F.col("status") == OK)), indicators)
+    reported = (F.col("status") == OK) & F.isnotnull("funding_id")
+    return draft.where(reported).selectExpr(SUMMARY_FIGURES)
 
 
 def summarize_cells(cells: DataFrame, indicators: DataFrame) -> DataFrame:
-    return summary_rows(guarded_lines(cells, indicators), indicators)
+    return passing_rows(draft_summary(cells, indicators))
 
 
 def summarize(snapshots: DataFrame, indicators: DataFrame) -> DataFrame:

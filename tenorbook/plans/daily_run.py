@@ -72,11 +72,11 @@ def compute_days(
     else:
         snapshots = snapshots.where(on_days(needed))
     indicators = warehouse.indicators.read()
-    lines = summary.guarded_lines(summary.summary_cells(snapshots, indicators), indicators)
-    lines = materialize(lines.where(on_days(days)))
-    found = {row.process_dt: DayOutcome(*row) for row in summary.day_status(lines).collect()}
+    draft = summary.draft_summary(summary.summary_cells(snapshots, indicators), indicators)
+    draft = materialize(draft.where(on_days(days)))
+    found = {row.process_dt: DayOutcome(*row) for row in summary.day_status(draft).collect()}
     outcomes = [found.get(day) or DayOutcome(day) for day in sorted(days)]
-    return outcomes, summary.summary_rows(lines, indicators)
+    return outcomes, summary.passing_rows(draft)
 
 
 def run_days(
@@ -133,4 +133,4 @@ def _storing_buckets(warehouse: Warehouse, run_date: date) -> AbstractContextMan
     if not days:
         return nullcontext()
     assigned = assign_buckets(month.where(on_days(days)), warehouse.indicators.read(), run_date)
-    return table.rewriting(assigned, days)
+    return table.rewriting(assigned)

@@ -82,7 +82,8 @@ def mtd_average(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each line's daily balance and month-to-date average, also on dates whose run would fail."""
     data = Extracts(spark, sf_dir)
     totals = summary.daily_totals(summary.summary_cells(data.snapshots(), data.indicators()))
-    return summary.mtd_average(totals).select("process_dt", "funding_code", "balance", "avg_balance_mtd")
+    average = summary.mtd_average().alias("avg_balance_mtd")
+    return totals.select("process_dt", "funding_code", "balance", average)
 
 
 def daily_summary(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -16,22 +16,26 @@ def _classified(data: Extracts) -> DataFrame:
 
 def bucket_segment_crosstab(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Buckets crossed with segments on every date, with subtotals and distinct customers."""
-    return pricing.crosstab(_classified(Extracts(spark, sf_dir)))
+    data = Extracts(spark, sf_dir)
+    return pricing.crosstab(data.snapshots(), data.indicators())
 
 
 def weighted_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Balance-weighted rates beside the report's simple means, per date and bucket."""
-    return pricing.simple_and_weighted_rates(_classified(Extracts(spark, sf_dir)))
+    data = Extracts(spark, sf_dir)
+    return pricing.simple_and_weighted_rates(data.snapshots(), data.indicators())
 
 
 def ftp_income_by_month(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The transfer-pricing margin in money, per month, bucket and segment."""
-    return pricing.ftp_income(_classified(Extracts(spark, sf_dir)))
+    data = Extracts(spark, sf_dir)
+    return pricing.ftp_income(data.snapshots(), data.indicators())
 
 
 def rate_volume_variance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each bucket's monthly change in interest came from volume, and from rates."""
-    return pricing.volume_and_rate_effects(_classified(Extracts(spark, sf_dir)))
+    data = Extracts(spark, sf_dir)
+    return pricing.volume_and_rate_effects(data.snapshots(), data.indicators())
 
 
 def new_business_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -42,7 +46,8 @@ def new_business_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def rate_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Account rates far from those of their bucket that day."""
-    return pricing.outlying_rates(_classified(Extracts(spark, sf_dir)))
+    data = Extracts(spark, sf_dir)
+    return pricing.outlying_rates(data.snapshots(), data.indicators())
 
 
 def maturity_ladder(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -11,8 +11,15 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording a Python call site for every column expression costs more than a small run.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job plans dozens of queries that share most of their generated code; compile it once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# For a JVM on one machine: collect garbage for throughput, and make it cheap for Hadoop's local
+# file system to start the ``chmod`` that it runs for every file.
+LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -Djdk.lang.Process.launchMechanism=vfork"
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master`` the one given to ``spark-submit`` applies."""
@@ -20,3 +27,13 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def local_session(cores: int | str = "*", settings: dict[str, str] | None = None) -> SparkSession:
+    """A session on this machine alone."""
+    local = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.driver.extraJavaOptions": LOCAL_JVM_OPTIONS,
+    }
+    return build_session(f"local[{cores}]", local | (settings or {}))

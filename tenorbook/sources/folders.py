@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -53,12 +55,16 @@ class Folder:
             raise OSError(f"could not move {self.path} to {target.path}")
 
     def write_note(self, name: str, text: str = "") -> None:
-        """Put a small text file into the folder, unless one of that name is there."""
-        note = self / name
-        if note.exists():
+        """Put a small text file into the folder, whole or not at all, unless it is there."""
+        if (self / name).exists():
             return
-        stream = self.file_system.create(note.hadoop_path, False)
-        try:
+        draft = self / f"{name}.{uuid.uuid4().hex}"
+        with closing(self.file_system.create(draft.hadoop_path, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
+        draft.move_to(self / name)
+
+    def read_note(self, name: str) -> str | None:
+        if not (self / name).exists():
+            return None
+        with closing(self.file_system.open((self / name).hadoop_path)) as stream:
+            return bytes(stream.readAllBytes()).decode()

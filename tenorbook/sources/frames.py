@@ -1,4 +1,4 @@
-"""Small DataFrames that are built from values rather than read."""
+"""Small DataFrames: building them from values, and telling whether one is small."""
 
 from __future__ import annotations
 
@@ -21,6 +21,11 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Dat
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def is_small(rows: DataFrame, limit_bytes: int) -> bool:
+    """Whether the files or values behind ``rows`` are known to fit the limit. Runs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit_bytes
+
+
 def book_rows(spark: SparkSession) -> DataFrame:
     """One row per book, for results that must show an empty book too."""
     return literal_rows(spark, [(name,) for name in BOOK_NAMES], "book string")

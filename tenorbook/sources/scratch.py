@@ -30,7 +30,7 @@ class OwnFolder(Folder):
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
-def _shared_folder(spark: SparkSession) -> Folder:
+def shared_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
@@ -43,7 +43,7 @@ def _shared_folder(spark: SparkSession) -> Folder:
 
 def scratch_folder(spark: SparkSession, label: str) -> Folder:
     """A new folder name in the shared working space."""
-    folder = OwnFolder.inside(_shared_folder(spark) / "tenorbook", label)
+    folder = OwnFolder.inside(shared_folder(spark) / "tenorbook", label)
     if (made := _scope.get()) is not None:
         made.append(folder)
     return folder

@@ -7,15 +7,20 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter
 
-from tenorbook.functions.dates import day_key, local_time, month_start, on_days
+from tenorbook.functions.dates import DAY_KEY, month_start, on_days
 from tenorbook.schemas import TableSpec
 from tenorbook.sources.folders import Folder
-from tenorbook.sources.frames import literal_rows
+from tenorbook.sources.frames import is_small, literal_rows
 from tenorbook.sources.scratch import OwnFolder
 
+SMALL_WRITE_BYTES = 16 * 1024 * 1024
+SMALL_WRITE_TASKS = 32
+
+_DECIDED = "_DECIDED"
+_APPLIED = "_APPLIED"
+
 
 def apply_defaults(rows: DataFrame, spec: TableSpec, now: datetime | None = None) -> DataFrame:
     """Bring rows into a table's shape, filling the columns that they leave out.
@@ -24,16 +29,17 @@ def apply_defaults(rows: DataFrame, spec: TableSpec, now: datetime | None = None
     the constraint checks to find. ``day_key`` is always derived from ``process_dt``.
     """
     given = set(rows.columns)
-    clock = local_time(now or datetime.now())
+    clock = f"'{(now or datetime.now()).isoformat()}'"
 
-    def source(name: str):
+    def source(name: str) -> object:
         if name == "day_key":
-            return day_key()
+            return DAY_KEY
         if name in given:
-            return F.col(name)
-        return clock if name in spec.stamped else F.lit(spec.defaults.get(name))
+            return name
+        return clock if name in spec.stamped else spec.defaults.get(name, "NULL")
 
-    return rows.select(*(source(name).cast(kind).alias(name) for name, kind in spec.columns.items()))
+    columns = spec.columns.items()
+    return rows.selectExpr(*(f"CAST({source(name)} AS {kind}) AS {name}" for name, kind in columns))
 
 
 @dataclass(frozen=True)
@@ -133,26 +139,26 @@ class DailyTable:
         self._empty(self._day_folders(days))
 
     @contextmanager
-    def rewriting(self, rows: DataFrame, days: Collection[date]) -> Iterator[None]:
-        """Make ``rows``, which may be read from this table, the whole content of ``days``.
+    def rewriting(self, rows: DataFrame, days: Collection[date] = ()) -> Iterator[None]:
+        """Replace days by ``rows`` that may be read from those same days.
 
-        The rows are first written beside the table. They take effect when the block ends, and
-        are dropped if it raises. Should the job die while they take effect, the copy is still
-        there and :meth:`recover` finishes the work.
+        Of ``days``, whatever ``rows`` has nothing for is emptied. The rows are first written
+        beside the table. They take effect when the block ends, and are dropped if it raises.
+        Should the job die while they take effect, the copy is still there and :meth:`recover`
+        finishes the work.
         """
         pending = OwnFolder.inside(self.folder / "_pending", "rewrite")
         try:
-            apply_defaults(rows, self.spec).write.parquet((pending / "rows").path)
+            Table(pending / "rows", self.spec).append(rows)
             yield
         except Exception:
             pending.discard()
             raise
-        listed = literal_rows(self.folder.spark, [(day,) for day in days], "process_dt date")
-        listed.coalesce(1).write.parquet((pending / "days").path)
-        self._apply(pending)
+        pending.write_note(_DECIDED, " ".join(day.isoformat() for day in days))
+        self._apply(pending, days)
         pending.discard()
 
-    def rewrite(self, rows: DataFrame, days: Collection[date]) -> None:
+    def rewrite(self, rows: DataFrame, days: Collection[date] = ()) -> None:
         """As :meth:`rewriting`, with nothing else to wait for."""
         with self.rewriting(rows, days):
             pass
@@ -160,24 +166,23 @@ class DailyTable:
     def upsert(self, rows: DataFrame, days: Collection[date]) -> None:
         """Store ``rows``, which all lie on ``days``, in place of any with the same key."""
         self.recover()
-        kept = self.read(days).join(rows, list(self.spec.key), "left_anti")
-        self.rewrite(kept.unionByName(rows), days)
+        self.rewrite(self.read(days).join(rows, list(self.spec.key), "left_anti").unionByName(rows))
 
     def recover(self) -> None:
         """Finish a rewrite that an earlier job left half applied. Jobs call this first."""
         for pending in self.folder.glob("_pending/rewrite-*"):
-            if (pending / "days").is_complete() and not (pending / "_APPLIED").exists():
-                self._apply(pending)
+            days = pending.read_note(_DECIDED)
+            if days is not None:
+                self._apply(pending, [date.fromisoformat(day) for day in days.split()])
 
-    def _apply(self, pending: Folder) -> None:
-        spark = self.folder.spark
-        listed = spark.read.schema("process_dt date").parquet((pending / "days").path)
+    def _apply(self, pending: Folder, days: Collection[date]) -> None:
         rows = Table(pending / "rows", self.spec).read()
-        filled = {self._day_path(*day) for day in rows.select(self._day_columns).distinct().collect()}
         self.replace_days(rows)
-        before = self._day_folders([row.process_dt for row in listed.collect()])
-        self._empty(folder for folder in before if not folder.path.endswith(tuple(filled)))
-        pending.write_note("_APPLIED")
+        if days:
+            kept = rows.select(self._day_columns).distinct().collect()
+            endings = tuple(self._day_path(*day) for day in kept)
+            self._empty(day for day in self._day_folders(days) if not day.path.endswith(endings))
+        (pending / _DECIDED).move_to(pending / _APPLIED)
 
     def _day_path(self, *day) -> str:
         *book, process_dt = day
@@ -200,7 +205,13 @@ class DailyTable:
             nothing = literal_rows(self.folder.spark, [], self.spec.ddl).drop(*self._levels)
             nothing.write.mode("overwrite").parquet(folder.path)
 
-    def _writer(self, rows: DataFrame):
-        # Rebalancing gives a small day one file and splits a large one over many tasks.
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         shaped = apply_defaults(rows, self.spec).withColumn("month_start", month_start(self.day))
-        return shaped.hint("rebalance", *self._day_columns).write.partitionBy(*self._levels)
+        if is_small(rows, SMALL_WRITE_BYTES):
+            # The cost is in creating the files, so share the days out however little they hold.
+            tasks = min(self.folder.spark.sparkContext.defaultParallelism, SMALL_WRITE_TASKS)
+            spread = shaped.repartition(tasks, *self._day_columns)
+        else:
+            # Rebalancing splits a large day over many tasks and files.
+            spread = shaped.hint("rebalance", *self._day_columns)
+        return spread.write.partitionBy(*self._levels)

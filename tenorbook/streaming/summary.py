@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tenorbook.functions.dates import month_to_date, on_days, rest_of_month
+from tenorbook.operators.classify import with_codes
 from tenorbook.operators.scaling import distinct_days
-from tenorbook.operators.summary import CELL_KEY, OK, guarded_lines, summary_cells, summary_rows
+from tenorbook.operators.summary import CELL_KEY, OK, account_sums, draft_summary, passing_rows
 from tenorbook.sources.scratch import materialize
 from tenorbook.sources.warehouse import Warehouse
 from tenorbook.streaming.batches import CarriedRows, start_batches
@@ -19,23 +20,22 @@ def start_summary(
 ) -> StreamingQuery:
     """Summarize a stream of both books, whose rows may come in any order but only once each.
 
-    The state is the summary's additive cells, a few dozen per date, so no account row is read
+    The state is the summary's additive cells, a hundred or so per date, so no account row is read
     twice. A batch revises the dates that it touches and the later dates of their months. A date
     is held back, or withdrawn, for as long as a guard of the daily run stops it.
     """
     folder = warehouse.streams / "summary"
     known_cells = CarriedRows(folder / "cells")
-    indicators = warehouse.indicators.read()
 
     def revise(batch: DataFrame, batch_id: int) -> None:
+        indicators = warehouse.indicators.read()
         updates = materialize(batch)
         unchanged = known_cells.received(batch_id, updates).join(updates, CELL_KEY, "left_anti")
         cells = known_cells.hand_on(unchanged.unionByName(updates), batch_id)
         affected = rest_of_month(distinct_days(updates))
-        lines = guarded_lines(cells.where(on_days(month_to_date(affected))), indicators)
-        lines = materialize(lines.where(on_days(affected)))
-        warehouse.summary.replace_days(summary_rows(lines, indicators))
-        warehouse.summary.empty_days(distinct_days(lines.where(F.col("status") != OK)))
+        months = with_codes(cells.where(on_days(month_to_date(affected))), indicators)
+        draft = materialize(draft_summary(months, indicators).where(on_days(affected)))
+        warehouse.summary.replace_days(passing_rows(draft))
+        warehouse.summary.empty_days(distinct_days(draft.where(F.col("status") != OK)))
 
-    cells = summary_cells(snapshots, indicators)
-    return start_batches(cells, folder, revise, every, output_mode="update")
+    return start_batches(account_sums(snapshots), folder, revise, every, output_mode="update")
