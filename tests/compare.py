@@ -10,6 +10,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from tenorbook.sources.extracts import TABLES
+from tenorbook.sources.folders import Folder
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -58,3 +59,16 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
         columns = list(zip(expected.columns, types))
         assert result.dtypes == columns, f"{result.dtypes} != {columns}"
         assert_same_rows(result, expected.fetchall())
+
+
+def by_key(rows: DataFrame, key: str, *values: str) -> dict:
+    """Each row's value, or tuple of values, under its key, which must not repeat."""
+    collected = rows.select(key, *values).collect()
+    found = {row[0]: row[1] if len(values) == 1 else row[1:] for row in collected}
+    assert len(found) == len(collected), f"{key} repeats"
+    return found
+
+
+def data_files(folder: Folder, containing: str = "") -> set[str]:
+    """The Parquet files of a stored table. A file that was rewritten has a new name."""
+    return {str(path) for path in Path(folder.path).rglob("*.parquet") if containing in str(path)}
