@@ -100,7 +100,7 @@ def stage_readings(loans: DataFrame) -> DataFrame:
     return loans.select("account_id", "process_dt", "customer_id", stage, "day_past_due", "balance")
 
 
-def stage_alerts(readings: DataFrame) -> DataFrame:
-    """The :func:`stage_readings` that are worse than the same loan's reading before."""
+def mark_worse_stages(readings: DataFrame) -> DataFrame:
+    """Add ``is_alert`` to :func:`stage_readings`: worse than the same loan's reading before."""
     before = F.lag("stage", default=0).over(Window.partitionBy("account_id").orderBy("process_dt"))
-    return readings.withColumn("previous_stage", before).where(F.col("stage") > F.col("previous_stage"))
+    return readings.withColumns({"previous_stage": before, "is_alert": F.col("stage") > before})

@@ -142,8 +142,8 @@ def deposit_readings(deposits: DataFrame) -> DataFrame:
     return known.groupBy("customer_id", "process_dt").agg(F.sum("balance").alias("balance"))
 
 
-def withdrawal_alerts(readings: DataFrame) -> DataFrame:
-    """The :func:`deposit_readings` that are sharply lower than the customer's reading before."""
+def mark_large_withdrawals(readings: DataFrame) -> DataFrame:
+    """Add ``is_alert`` to :func:`deposit_readings`: sharply below the customer's last reading."""
     history = Window.partitionBy("customer_id").orderBy("process_dt")
     outflow = F.col("outflow")
     large_part = wide(outflow) * LARGE_OUTFLOW_PARTS >= F.col("previous_balance")
@@ -151,5 +151,5 @@ def withdrawal_alerts(readings: DataFrame) -> DataFrame:
         readings.withColumn("previous_dt", F.lag("process_dt").over(history))
         .withColumn("previous_balance", F.lag("balance").over(history))
         .withColumn("outflow", F.col("previous_balance") - F.col("balance"))
-        .where((outflow >= LARGE_OUTFLOW) & large_part)
+        .withColumn("is_alert", (outflow >= LARGE_OUTFLOW) & large_part)
     )

@@ -66,7 +66,9 @@ def stable_core(deposits: DataFrame, days: int = CORE_DAYS) -> DataFrame:
         "account_id", "process_dt", F.greatest("balance", F.lit(0)).alias("balance")
     )
     recent = (
-        Window.partitionBy("account_id").orderBy(F.unix_date("process_dt")).rangeBetween(1 - days, 0)
+        Window.partitionBy("account_id")
+        .orderBy(F.unix_date("process_dt"))
+        .rangeBetween(1 - days, Window.currentRow)
     )
     return (
         held.withColumn("core", F.min("balance").over(recent))

@@ -53,8 +53,9 @@ def crosstab(snapshots: DataFrame, indicators: DataFrame) -> DataFrame:
     """
     line = ["book", "bucket_code", "segment_code"]
     customer_month = ["customer_id", month_start().alias("month_start")]
+    presence = _class_sums(snapshots, indicators, customer_month, days=F.bit_or(day_bit()))
     customers = (
-        _with_subtotals(_class_sums(snapshots, indicators, customer_month, days=F.bit_or(day_bit())))
+        _with_subtotals(presence)
         .groupBy("month_start", *line, "customer_id")
         .agg(F.bit_or("days").alias("days"))
         .groupBy("month_start", *line, "days")

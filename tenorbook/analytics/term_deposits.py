@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenorbook.analytics.accounts import earliest_rows
@@ -58,13 +58,13 @@ def placements(deposits: DataFrame) -> DataFrame:
 
 def _events(terms: DataFrame) -> DataFrame:
     """Each deposit's opening and, if it matured, its maturity: ``event_dt`` and ``is_opening``."""
-    dates = F.array("open_date", F.when(F.col("matured"), F.col("maturity_date")))
-    return (
-        terms.select("account_id", "customer_id", "amount", F.posexplode(dates).alias("at", "event_dt"))
-        .dropna(subset="event_dt")
-        .withColumn("is_opening", F.col("at") == 0)
-        .drop("at")
-    )
+
+    def event(day: Column, is_opening: bool) -> Column:
+        return F.struct(day.alias("event_dt"), F.lit(is_opening).alias("is_opening"))
+
+    matured_on = F.when(F.col("matured"), F.col("maturity_date"))
+    events = F.inline(F.array(event(F.col("open_date"), True), event(matured_on, False)))
+    return terms.select("account_id", "customer_id", "amount", events).dropna(subset="event_dt")
 
 
 def rollover_rates(deposits: DataFrame) -> DataFrame:

@@ -38,12 +38,18 @@ class Book:
     def segments(self) -> tuple[str, str]:
         return self.business_code, self.individual_code
 
+    @property
+    def computed_lines(self) -> tuple[str, ...]:
+        """The lines that are summed from accounts rather than copied from another line."""
+        return self.total_code, *self.buckets, *self.segments
+
     @property
     def totals(self) -> tuple[str, str, str]:
         """The three lines that all show the whole book."""
         return self.section_code, self.total_code, self.segment_total_code
 
 
+# Each book's report codes. Buckets are in report order.
 DEPOSITS = Book(
     name="dp",
     ftp_column="vof_rate",
@@ -53,7 +59,18 @@ DEPOSITS = Book(
     segment_total_code="DP02",
     business_code="DP02001",
     individual_code="DP02002",
-    rule_buckets=tuple(f"DP0100{number}" for number in range(1, 11)),
+    rule_buckets=(
+        "DP01001",
+        "DP01002",
+        "DP01003",
+        "DP01004",
+        "DP01005",
+        "DP01006",
+        "DP01007",
+        "DP01008",
+        "DP01009",
+        "DP010010",
+    ),
 )
 
 LOANS = Book(
@@ -65,9 +82,18 @@ LOANS = Book(
     segment_total_code="LN02",
     business_code="LN02001",
     individual_code="LN02002",
-    rule_buckets=tuple(f"LN0100{number}" for number in range(1, 9)),
+    rule_buckets=(
+        "LN01001",
+        "LN01002",
+        "LN01003",
+        "LN01004",
+        "LN01005",
+        "LN01006",
+        "LN01007",
+        "LN01008",
+    ),
     # The risk-weight lines. Snapshots carry no risk weight, so these are only set by hand.
-    manual_buckets=tuple(f"LN0100{number}" for number in range(9, 14)),
+    manual_buckets=("LN01009", "LN010010", "LN010011", "LN010012", "LN010013"),
 )
 
 BOOKS = (DEPOSITS, LOANS)

@@ -67,4 +67,5 @@ def ftp_margin(ftp_rate: Column | str, customer_rate: Column | str, scale: int)
     Each rate is rounded before the subtraction, so that the three printed figures agree.
     """
     rounded = f"decimal({scale + 6},{scale})"
-    return (as_column(ftp_rate).cast(rounded) - as_column(customer_rate).cast(rounded)).cast(rounded)
+    gap = as_column(ftp_rate).cast(rounded) - as_column(customer_rate).cast(rounded)
+    return gap.cast(rounded)

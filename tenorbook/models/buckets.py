@@ -41,7 +41,8 @@ def fit_bucket_model(accounts: DataFrame) -> PipelineModel | None:
     codes = list(DEPOSITS.buckets)
     label = position_among("supplied_code", codes).cast("double")
     labelled = accounts.dropna(subset="supplied_code")
-    counts = materialize(labelled.groupBy("tenor_days", "has_maturity", label.alias("label")).count())
+    alike = labelled.groupBy("tenor_days", "has_maturity", label.alias("label"))
+    counts = materialize(alike.count())
     examples = counts.agg(F.sum("count")).first()[0]
     if not examples:
         return None

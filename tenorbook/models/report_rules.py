@@ -83,6 +83,10 @@ def _score(rows: DataFrame, rule: str, printed: str, candidates: Mapping[str, Co
     )
 
 
+def _printed(candidates: Mapping[str, Column], places: int) -> dict[str, Column]:
+    return {name: F.round(value, places) for name, value in candidates.items()}
+
+
 def _segment_columns(profile: DataFrame, report: DataFrame) -> DataFrame:
     held = profile.groupBy(_DAY).agg(*(total("held", F.col(n)).alias(n) for n in SEGMENT_COLUMNS))
     rows = _lines(report, lambda book: (book.business_code,)).join(held, _DAY, "left")
@@ -98,10 +102,11 @@ def _averaging_rules(profile: DataFrame, report: DataFrame) -> list[DataFrame]:
     rows = materialize(days.join(_lines(report, lambda book: (book.total_code,)), _DAY, "full"))
 
     month = Window.partitionBy("book", month_start()).orderBy("process_dt")
+    by_day = Window.partitionBy("book").orderBy(F.unix_date("process_dt"))
     spans = {
         "month_to_date": month,
         "year_to_date": Window.partitionBy("book", F.year("process_dt")).orderBy("process_dt"),
-        "last_30_days": Window.partitionBy("book").orderBy(F.unix_date("process_dt")).rangeBetween(-29, 0),
+        "last_30_days": by_day.rangeBetween(-29, 0),
     }
     averages = {
         name: rounded_ratio(F.sum("held").over(span), F.count("held").over(span), 20, 2)
@@ -117,8 +122,8 @@ def _averaging_rules(profile: DataFrame, report: DataFrame) -> list[DataFrame]:
     }
     gap = F.col("vof_cof_rate") - F.col("interest_rate")
     return [
-        _score(rows, "average_balance", "avg_balance", {n: F.round(v) for n, v in averages.items()}),
-        _score(rows, "mean_rate", "interest_rate", {n: F.round(v, 2) for n, v in rates.items()}),
+        _score(rows, "average_balance", "avg_balance", _printed(averages, places=0)),
+        _score(rows, "mean_rate", "interest_rate", _printed(rates, places=2)),
         _score(rows, "margin", "margin", {"ftp_minus_customer": gap, "customer_minus_ftp": -gap}),
     ]
 

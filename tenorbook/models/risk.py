@@ -50,7 +50,7 @@ def _on_case_day() -> Column:
 
 
 def _seen_from_cases(events: DataFrame) -> DataFrame:
-    """Move each event to the case dates whose horizon it falls in, so that a plain join finds it."""
+    """Move each event to the case dates whose horizon it is in, for a plain join to find."""
     this_month = F.date_add(month_start(), CASE_DAY - 1)
     case_dates = F.array(*(F.add_months(this_month, -n) for n in range(HORIZON_DAYS // 28 + 2)))
     return (

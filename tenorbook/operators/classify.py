@@ -58,7 +58,7 @@ def with_supplied_bucket(snapshots: DataFrame, indicators: DataFrame) -> DataFra
 
 
 def with_class_key(snapshots: DataFrame) -> DataFrame:
-    """Apply the rules, which completes ``CLASS_KEY``: all that a row's bucket and segment depend on.
+    """Apply the rules. That completes ``CLASS_KEY``, which decides a row's bucket and segment.
 
     Rows can be summed by that key before the dimension is consulted.
     """
@@ -91,18 +91,19 @@ def resolve_codes(rows: DataFrame, indicators: DataFrame, code: str, as_id: str)
         .agg(F.min("funding_id").alias(as_id))
     )
     # At most one row per report code, however large the dimension is.
-    return rows.join(F.broadcast(ids), code, "left").select(*rows.columns, as_id)
+    return rows.join(F.broadcast(ids), code, "left")
 
 
 def with_bucket_ids(classified: DataFrame, indicators: DataFrame) -> DataFrame:
     """Add ``bucket_id``, which is -1 where the dimension lacks ``bucket_code``."""
     resolved = resolve_codes(classified, indicators, "bucket_code", "bucket_id")
-    return resolved.fillna({"bucket_id": UNCLASSIFIED})
+    return resolved.withColumn("bucket_id", F.coalesce("bucket_id", F.lit(UNCLASSIFIED)))
 
 
 def assign_buckets(snapshots: DataFrame, indicators: DataFrame, run_date: date) -> DataFrame:
     """Give the unclassified rows of the run date's month so far their bucket as ``funding_id``."""
     due = in_month_to_date(run_date) & (F.col("funding_id") == UNCLASSIFIED)
     funding_id = F.when(due, F.col("bucket_id")).otherwise(F.col("funding_id"))
-    classified = with_bucket_ids(classify(snapshots, indicators), indicators)
-    return classified.withColumn("funding_id", funding_id).select(snapshots.columns)
+    by_rule = snapshots.withColumn("bucket_code", bucket_code(rule_bucket_no()))
+    assigned = with_bucket_ids(by_rule, indicators).withColumn("funding_id", funding_id)
+    return assigned.drop("bucket_code", "bucket_id")

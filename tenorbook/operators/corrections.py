@@ -74,7 +74,7 @@ def _upserted() -> dict[str, Column]:
 
 
 def apply_corrections(snapshots: DataFrame, winners: DataFrame) -> DataFrame:
-    """``snapshots`` after inserts, updates and deletes. Columns beyond the shared shape are kept."""
+    """``snapshots`` after inserts, updates and deletes. Any further columns are kept."""
     upserted = _upserted()
 
     def afterwards(name: str) -> Column:

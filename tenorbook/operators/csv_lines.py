@@ -64,7 +64,8 @@ def _first_fault() -> Column:
     miscounted = F.isnotnull(_text("miscounted")) | (F.col("line_text") == "")
     faults = [(miscounted, fault("field_count", F.lit(None).cast("string")))]
     for name in FIELDS:
-        faults.append((F.isnotnull(_text(name)) & F.isnull(name), fault("bad_value", heading(name))))
+        misfit = F.isnotnull(_text(name)) & F.isnull(name)
+        faults.append((misfit, fault("bad_value", heading(name))))
     for name in FIELDS:
         if name in SNAPSHOTS.not_null:
             faults.append((F.isnull(name), fault("missing_value", heading(name))))
@@ -96,7 +97,7 @@ def invalid_lines(parsed: DataFrame) -> DataFrame:
 
 
 def repeated_keys(parsed: DataFrame, stored: DataFrame) -> DataFrame:
-    """Keys that occur more than once among valid lines and stored rows, and in how many versions."""
+    """Keys that repeat among the valid lines and stored rows, and in how many versions."""
     arrived = parsed.where(is_valid()).select("book", *FIELDS, F.lit(False).alias("is_stored"))
     return (
         arrived.unionByName(stored.select("book", *FIELDS, F.lit(True).alias("is_stored")))
@@ -217,7 +218,8 @@ def _beaten_files(contests: DataFrame) -> DataFrame:
     undecided = materialize(contests)
     beaten = undecided.select(FILE).limit(0)
     while not undecided.isEmpty():
-        standing = undecided.withColumn("leads", leads).groupBy(FILE).agg(F.min("leads").alias("wins"))
+        by_file = undecided.withColumn("leads", leads).groupBy(FILE)
+        standing = by_file.agg(F.bool_and("leads").alias("wins"))
         winners = standing.where("wins")
         won = undecided.join(winners, FILE, "left_semi")
         losers = undecided.join(won, contest, "left_semi").join(winners, FILE, "left_anti")

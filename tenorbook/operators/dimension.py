@@ -146,7 +146,8 @@ def tree_paths(indicators: DataFrame) -> DataFrame:
         pairs = paths.groupBy("funding_id", "ancestor_id")
         return materialize(pairs.agg(F.min("distance").alias("distance")))
 
-    steps = F.posexplode(F.array("funding_id", "funding_parent_id")).alias("distance", "ancestor_id")
+    itself_and_parent = F.array("funding_id", "funding_parent_id")
+    steps = F.posexplode(itself_and_parent).alias("distance", "ancestor_id")
     paths, reach = shortest(indicators.select("funding_id", steps).dropna()), 1
     while not (frontier := paths.where(F.col("distance") == reach)).isEmpty():
         onward = paths.select(
@@ -154,10 +155,17 @@ def tree_paths(indicators: DataFrame) -> DataFrame:
             "ancestor_id",
             (F.col("distance") + reach).alias("distance"),
         )
-        longer = frontier.select("funding_id", F.col("ancestor_id").alias("via")).join(onward, "via")
+        ends = frontier.select("funding_id", F.col("ancestor_id").alias("via"))
+        longer = ends.join(onward, "via")
         paths, reach = shortest(paths.unionByName(longer.drop("via"))), reach * 2
 
-    named = paths.join(members.fillna({"is_leaf": True}), "funding_id").join(ancestors, "ancestor_id")
+    named = paths.join(members, "funding_id").join(ancestors, "ancestor_id")
     return named.select(
-        "funding_id", "ancestor_id", "funding_code", "ancestor_code", "distance", "is_leaf", "is_root"
+        "funding_id",
+        "ancestor_id",
+        "funding_code",
+        "ancestor_code",
+        "distance",
+        F.coalesce("is_leaf", F.lit(True)).alias("is_leaf"),
+        "is_root",
     )

@@ -55,7 +55,7 @@ def failure_count() -> Column:
 
 
 def operations_status(log: DataFrame) -> DataFrame:
-    """One row: when a job last ran, whether it worked, how long it took and how often any failed."""
+    """One row: when a job last ran, whether it worked, how long it took, and all failures."""
     return log.agg(
         latest_run().alias("latest_start"),
         latest_status().alias("status"),

@@ -185,7 +185,7 @@ def tie_out(named: DataFrame, snapshots: DataFrame) -> DataFrame:
     average_gap = total("avg_balance_mtd", is_bucket) - total("avg_balance_mtd", is_total)
     day = ["process_dt", "book"]
     reported = (
-        named.withColumn("book", book_of("funding_code", lambda b: (b.total_code, *b.buckets, *b.segments)))
+        named.withColumn("book", book_of("funding_code", lambda book: book.computed_lines))
         .groupBy(day)
         .agg(
             display_rate(F.max(F.when(is_total, F.col("interest_rate")))).alias("reported_rate"),

@@ -94,8 +94,9 @@ def select_dates(view: DataFrame, days: DataFrame) -> DataFrame:
 
 def day_digest(summary: DataFrame, indicators: DataFrame) -> DataFrame:
     """One row per date of the summary: its number of rows, and each book's balance and average."""
+    code = F.col("funding_code")
     figures = [
-        F.max(F.when(F.col("funding_code") == book.total_code, F.col(measure))).alias(f"{side}_{name}")
+        F.max(F.when(code == book.total_code, F.col(measure))).alias(f"{side}_{name}")
         for side, book in (("deposit", DEPOSITS), ("loan", LOANS))
         for name, measure in (("balance", "balance"), ("avg_mtd", "avg_balance_mtd"))
     ]

@@ -24,7 +24,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def distinct_days(rows: DataFrame, column: str = "process_dt") -> list[date]:
-    """The dates that occur in ``rows``. The calendar bounds the list, however many rows there are."""
+    """The dates in ``rows``. The calendar bounds the list, however many rows there are."""
     return sorted(day for (day,) in rows.select(column).dropna().distinct().collect())
 
 
@@ -65,7 +65,8 @@ def running_sums(
     piece = [*group, "_slice"]
     whole_group = Window.partitionBy(*group)
     pieces_so_far = whole_group.orderBy("_slice")
-    rows_so_far = Window.partitionBy(piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    within_piece = Window.partitionBy(piece).orderBy(*order)
+    rows_so_far = within_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets, results = [], []
     for name in amounts:
         before, overall = f"_before_{name}", f"{name}_total"

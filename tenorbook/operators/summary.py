@@ -2,7 +2,7 @@
 
 One plan serves a day or many years. Only :func:`account_sums` sees account rows; before any join
 or shuffle it reduces them to additive cells, one per date and class of account. Everything after
-that works on those cells, one calendar month per task.
+that works on those cells, a calendar month at a time.
 """
 
 from __future__ import annotations
@@ -38,8 +38,10 @@ NULL_MEASURE = "null_measure"
 CELL_KEY = ["process_dt", *CLASS_KEY]
 ADDITIVE = ["acct_cnt", "balance", "rate_sum", "rate_count", "ftp_sum", "ftp_count"]
 
+MONTH_TASKS = 8
+
 _DAY = ["month_start", "process_dt"]
-_COMPUTED_CODES = [code for b in BOOKS for code in (b.total_code, *b.buckets, *b.segments)]
+_COMPUTED_CODES = DEPOSITS.computed_lines + LOANS.computed_lines
 _NO_RULE = "(no rule)"
 
 
@@ -59,6 +61,13 @@ def account_sums(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def add_sums(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The :func:`account_sums` of two sets of rows taken together."""
+    types = dict(later.dtypes)
+    cells = earlier.unionByName(later).groupBy(CELL_KEY)
+    return cells.agg(*(F.sum(name).cast(types[name]).alias(name) for name in ADDITIVE))
+
+
 def summary_cells(snapshots: DataFrame, indicators: DataFrame) -> DataFrame:
     """:func:`account_sums` with their buckets and segments. A pair of those may have several."""
     return with_codes(account_sums(snapshots), indicators)
@@ -68,9 +77,10 @@ def daily_totals(cells: DataFrame) -> DataFrame:
     """Add each cell to its three lines: its bucket, its segment and its book's total."""
     codes = F.array("bucket_code", "segment_code", per_book(lambda book: book.total_code))
     return (
-        cells.select("*", month_start().alias("month_start"), F.explode(codes).alias("funding_code"))
+        cells.withColumn("month_start", month_start())
         # Every later grouping and window includes the month, so this is the last shuffle.
-        .repartition("month_start")
+        .repartition(MONTH_TASKS, "month_start")
+        .withColumn("funding_code", F.explode(codes))
         .groupBy(*_DAY, "funding_code")
         .agg(*(F.sum(name).alias(name) for name in ADDITIVE))
     )
@@ -82,7 +92,8 @@ def mtd_average() -> Column:
     Days on which the line has no balance are skipped, not taken as zeros.
     """
     so_far = Window.partitionBy("month_start", "funding_code").orderBy("process_dt")
-    return rounded_ratio(F.sum(wide("balance")).over(so_far), F.count("balance").over(so_far), 20, 2)
+    balances, days = F.sum(wide("balance")).over(so_far), F.count("balance").over(so_far)
+    return rounded_ratio(balances, days, 20, 2)
 
 
 def line_measures(cells: DataFrame) -> DataFrame:
@@ -146,7 +157,8 @@ def draft_summary(cells: DataFrame, indicators: DataFrame) -> DataFrame:
     month_so_far = Window.partitionBy("month_start").orderBy("process_dt")
     accounts = F.col("acct_cnt")
     deposit_rows, loan_rows = (
-        F.max(F.when(F.col("funding_code") == book.total_code, accounts)).over(day) for book in BOOKS
+        F.max(F.when(F.col("funding_code") == book.total_code, accounts)).over(day)
+        for book in BOOKS
     )
     no_line = F.isnull("funding_id") & (accounts > 0)
     no_bucket = no_line & one_of("funding_code", BUCKET_CODES)

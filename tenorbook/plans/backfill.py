@@ -30,7 +30,7 @@ class ResumableBackfill:
     """A backfill that notes its finished dates, so that starting it again does only the rest.
 
     A date is noted after its rows are stored. One that was being written when the job stopped is
-    therefore not noted, and the next attempt replaces it.
+    therefore not noted, and the next attempt replaces it. Each attempt logs under its own name.
     """
 
     warehouse: Warehouse
@@ -59,7 +59,7 @@ class ResumableBackfill:
         return outcomes
 
     def run_step(self, days: list[date], attempt: int) -> list[DayOutcome]:
-        outcomes = run_days(self.warehouse, days, self.snapshots, PROCEDURE)
+        outcomes = run_days(self.warehouse, days, self.snapshots, f"{PROCEDURE}_attempt_{attempt}")
         noted = [(self.name, outcome.process_dt, attempt, outcome.status) for outcome in outcomes]
         progress = literal_rows(self.warehouse.spark, noted, BACKFILL_PROGRESS.ddl)
         self.warehouse.backfill_progress.append(progress.coalesce(1))

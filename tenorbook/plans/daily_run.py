@@ -7,7 +7,9 @@ changes only the run log.
 from __future__ import annotations
 
 from collections.abc import Collection
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, nullcontext
+from contextvars import copy_context
 from dataclasses import dataclass
 from datetime import date
 
@@ -65,12 +67,10 @@ def compute_days(
 
     ``snapshots`` stands in for the warehouse's own, for accounts that are kept elsewhere.
     """
-    needed = month_to_date(days)
     if snapshots is None:
-        warehouse.snapshots.recover()
-        snapshots = warehouse.snapshots.read(needed)
+        snapshots = _stored_months(warehouse, days)
     else:
-        snapshots = snapshots.where(on_days(needed))
+        snapshots = snapshots.where(on_days(month_to_date(days)))
     indicators = warehouse.indicators.read()
     draft = summary.draft_summary(summary.summary_cells(snapshots, indicators), indicators)
     draft = materialize(draft.where(on_days(days)))
@@ -107,30 +107,40 @@ def run_day(warehouse: Warehouse, run_date: date | None = None) -> DayOutcome:
     """
     run_date = run_date_or_yesterday(run_date)
     logger = RunLogger(warehouse, PROCEDURE)
-    with logger.recording_failure(f"run date {run_date}", run_date), scratch_scope():
-        (outcome,), rows = compute_days(warehouse, [run_date])
-        if outcome.succeeded:
-            with _storing_buckets(warehouse, run_date):
-                warehouse.summary.replace_days(rows)
-    logger.record({run_date: outcome.error_log})
-    if not outcome.succeeded:
-        raise RunError(outcome.error_log, outcome.status)
+    with (
+        logger.recording_failure(f"run date {run_date}", run_date),
+        scratch_scope(),
+        ThreadPoolExecutor(max_workers=1) as beside,
+    ):
+        month = _stored_months(warehouse, [run_date])
+        # The summary classifies as it reads, so it needn't wait for the buckets to be prepared.
+        computed = beside.submit(copy_context().run, compute_days, warehouse, [run_date], month)
+        with _storing_buckets(warehouse, month, run_date):
+            (outcome,), rows = computed.result()
+            if not outcome.succeeded:
+                raise RunError(outcome.error_log, outcome.status)
+            warehouse.summary.replace_days(rows)
+    logger.record({run_date: None})
     return outcome
 
 
 def store_buckets(warehouse: Warehouse, run_date: date) -> None:
     """Write buckets back to the unclassified rows of the run date's month so far."""
-    warehouse.snapshots.recover()
-    with _storing_buckets(warehouse, run_date):
+    with _storing_buckets(warehouse, _stored_months(warehouse, [run_date]), run_date):
         pass
 
 
-def _storing_buckets(warehouse: Warehouse, run_date: date) -> AbstractContextManager:
+def _stored_months(warehouse: Warehouse, days: Collection[date]) -> DataFrame:
+    warehouse.snapshots.recover()
+    return warehouse.snapshots.read(month_to_date(days))
+
+
+def _storing_buckets(
+    warehouse: Warehouse, month: DataFrame, run_date: date
+) -> AbstractContextManager:
     """Rewrites only the days that hold unclassified rows: in daily use, just the newest."""
-    table = warehouse.snapshots
-    month = table.read(month_to_date([run_date]))
     days = distinct_days(month.where(F.col("funding_id") == UNCLASSIFIED))
     if not days:
         return nullcontext()
     assigned = assign_buckets(month.where(on_days(days)), warehouse.indicators.read(), run_date)
-    return table.rewriting(assigned)
+    return warehouse.snapshots.rewriting(assigned)

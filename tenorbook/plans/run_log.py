@@ -10,7 +10,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenorbook.errors import error_text
+from tenorbook.errors import RunError, error_text
 from tenorbook.functions.dates import local_time
 from tenorbook.sources.frames import literal_rows
 from tenorbook.sources.warehouse import Warehouse
@@ -49,6 +49,9 @@ class RunLogger:
         """Log any error that leaves the block, and let it go on to the caller."""
         try:
             yield
+        except RunError as error:
+            self.record({process_dt: str(error)})
+            raise
         except Exception as error:
             message, _, detail = str(error).strip().partition("\n")
             text = error_text(f"{type(error).__name__}: {message}", detail.strip(), context)

@@ -31,11 +31,14 @@ def set_up(warehouse: Warehouse, indicators: DataFrame | None = None) -> None:
         warehouse.indicators.replace(dimension.insert_missing(stored, wanted))
 
 
-def change_indicators(warehouse: Warehouse, changes: DataFrame, now: datetime | None = None) -> None:
+def change_indicators(
+    warehouse: Warehouse, changes: DataFrame, now: datetime | None = None
+) -> None:
     """Update known lines and add new ones, all at once; set invalid changes aside with a reason."""
     stored = warehouse.indicators.read()
     screened = dimension.screen_changes(changes, stored)
     warehouse.refused_changes.append_missing(screened.where(F.isnotnull("reason")).distinct())
     with scratch_scope():
         accepted = screened.where(F.isnull("reason"))
-        warehouse.indicators.replace(dimension.apply_changes(stored, accepted, now or datetime.now()))
+        changed = dimension.apply_changes(stored, accepted, now or datetime.now())
+        warehouse.indicators.replace(changed)

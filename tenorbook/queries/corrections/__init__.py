@@ -80,4 +80,5 @@ def correction_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
 def book_total_revisions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How each corrected day's book total moved as the corrections came in."""
     data = Extracts(spark, sf_dir)
-    return total_revisions(usable_corrections(data.corrections(), data.indicators()), data.snapshots())
+    usable = usable_corrections(data.corrections(), data.indicators())
+    return total_revisions(usable, data.snapshots())

@@ -37,7 +37,8 @@ def forecast_book_balances(spark: SparkSession, sf_dir: str) -> DataFrame:
 def learn_deposit_buckets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A bucket for each unclassified deposit account, learned from those classified by hand."""
     data = Extracts(spark, sf_dir)
-    return buckets.predict_buckets(data.snapshots(DEPOSITS), data.indicators(), _model_folder(spark))
+    deposits = data.snapshots(DEPOSITS)
+    return buckets.predict_buckets(deposits, data.indicators(), _model_folder(spark))
 
 
 def predict_loan_arrears(spark: SparkSession, sf_dir: str) -> DataFrame:

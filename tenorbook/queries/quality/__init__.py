@@ -58,7 +58,7 @@ def input_present(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def constraint_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every declared rule of the snapshots, the dimension and the log, with the rows that break it."""
+    """Every declared rule of the snapshots, dimension and log, with the rows that break it."""
     data = Extracts(spark, sf_dir)
     parts = (
         quality.constraint_violations(data.table(name), TABLES[name]).select(

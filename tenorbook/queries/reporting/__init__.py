@@ -31,7 +31,9 @@ def _classified(data: Extracts, book: Book) -> DataFrame:
     indicators = data.indicators()
     rows = with_bucket_ids(classify(data.snapshots(book), indicators), indicators)
     tenor = tenor_days().alias("tenor_days")
-    return rows.select("process_dt", "account_id", tenor, "bucket_code", "bucket_id", "segment_code")
+    return rows.select(
+        "process_dt", "account_id", tenor, "bucket_code", "bucket_id", "segment_code"
+    )
 
 
 def classify_deposits(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -95,7 +97,8 @@ def daily_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 def run_readiness(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every date of the year, and any other with data: would its run succeed, and why not."""
     data = Extracts(spark, sf_dir)
-    return summary.readiness(data.snapshots(), data.indicators(), calendar(spark, YEAR_START, YEAR_END))
+    year = calendar(spark, YEAR_START, YEAR_END)
+    return summary.readiness(data.snapshots(), data.indicators(), year)
 
 
 def run_daily_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -116,7 +119,7 @@ def backfill_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def daily_funding_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The sources and uses of funds on the report date, from the stored summary, in report order."""
+    """The report date's sources and uses of funds, from the stored summary, in report order."""
     data = Extracts(spark, sf_dir)
     warehouse = trial_warehouse(data)
     run_days(warehouse, [REPORT_DATE], data.snapshots())

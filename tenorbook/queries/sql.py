@@ -18,7 +18,8 @@ def _ratio(match: re.Match) -> str:
     numerator, denominator, places = (part.strip() for part in match[1].split("|"))
     cents = f"CAST(({numerator}) * 100 AS HUGEINT)"
     divisor = f"nullif(CAST({denominator} AS HUGEINT) * 100, 0)"
-    units = f"sign({cents}) * ((2 * abs({cents}) * {10 ** int(places)} + {divisor}) // (2 * {divisor}))"
+    doubled = f"2 * abs({cents}) * {10 ** int(places)}"
+    units = f"sign({cents}) * (({doubled} + {divisor}) // (2 * {divisor}))"
     return f"(CAST({units} AS DECIMAL(28, 0)) * {Decimal(1).scaleb(-int(places)):f})"
 
 

@@ -96,5 +96,11 @@ def stream_import_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     replay_files(data.file_lines(), partial(start_import, warehouse))
     added = warehouse.snapshots.read().where(F.isnotnull("file_id"))
     return added.select(
-        *SNAPSHOT_KEY, "customer_id", "interest_rate", "vof_cof_rate", "balance", "file_id", "line_no"
+        *SNAPSHOT_KEY,
+        "customer_id",
+        "interest_rate",
+        "vof_cof_rate",
+        "balance",
+        "file_id",
+        "line_no",
     )

@@ -21,7 +21,9 @@ SETTINGS = {
 LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -Djdk.lang.Process.launchMechanism=vfork"
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Start or join a session. Without ``master`` the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("tenorbook").config(map=SETTINGS | (settings or {}))
     if master:
@@ -34,6 +36,8 @@ def local_session(cores: int | str = "*", settings: dict[str, str] | None = None
     local = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.files.openCostInBytes": "256k",
+        # Parquet has checksums of its own, so no checksum file is written beside each file.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.driver.extraJavaOptions": LOCAL_JVM_OPTIONS,
     }
     return build_session(f"local[{cores}]", local | (settings or {}))

@@ -63,10 +63,11 @@ def read_lines(landing: Folder, done: DataFrame | None = None) -> DataFrame:
     for book, folder in _book_folders(landing).items():
         paths = [folder.path] if folder.exists() else []
         if paths and done is not None:
-            listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+            listing = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
             files = listing.select("path", F.lit(book).alias("book"), _file_id().alias("file_id"))
             # One name per file: no more than the listing that Spark holds to plan any scan.
-            paths = [row.path for row in files.join(done, ["book", "file_id"], "left_anti").collect()]
+            new_files = files.join(done, ["book", "file_id"], "left_anti").collect()
+            paths = [file.path for file in new_files]
         texts[book] = spark.read.options(**_TEXT_OPTIONS).text(paths)
     return _raw_lines(texts)
 
@@ -83,7 +84,7 @@ def stream_lines(landing: Folder) -> DataFrame:
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
-    """Replace ``path`` and ``split`` of raw lines, still in scan order, by ``file_id`` and ``line_no``.
+    """Give raw lines, which must still be in scan order, their ``file_id`` and ``line_no``.
 
     A large file is read by many tasks. Each numbers its own split, and the splits' lengths then
     tell where each one starts, so no file is ever sorted or read in one task.
@@ -95,7 +96,8 @@ def number_lines(lines: DataFrame) -> DataFrame:
     starts = (
         stored.groupBy(split)
         .agg(F.count("*").alias("lines"), F.min("serial").alias("first_serial"))
-        .select(*split, _file_id().alias("file_id"), (first_line - F.col("first_serial")).alias("shift"))
+        .withColumns({"file_id": _file_id(), "shift": first_line - F.col("first_serial")})
+        .select(*split, "file_id", "shift")
     )
     return (
         stored.join(materialize(starts), split)

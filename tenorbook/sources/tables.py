@@ -9,6 +9,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from tenorbook.errors import ConstraintError
 from tenorbook.functions.dates import DAY_KEY, month_start, on_days
 from tenorbook.schemas import TableSpec
 from tenorbook.sources.folders import Folder
@@ -18,6 +19,7 @@ from tenorbook.sources.scratch import OwnFolder
 SMALL_WRITE_BYTES = 16 * 1024 * 1024
 SMALL_WRITE_TASKS = 32
 
+_SCHEMA = "_schema.ddl"
 _DECIDED = "_DECIDED"
 _APPLIED = "_APPLIED"
 
@@ -50,8 +52,10 @@ class Table:
     spec: TableSpec
 
     def create(self) -> None:
-        """Make the table's folder and note its schema there. Stored rows are kept."""
-        self.folder.create().write_note("_schema.ddl", self.spec.ddl)
+        """Make the table's folder and note its schema there, or check the one already noted."""
+        self.folder.create().write_note(_SCHEMA, self.spec.ddl)
+        if (noted := self.folder.read_note(_SCHEMA)) != self.spec.ddl:
+            raise ConstraintError(f"{self.folder.path} holds a table with other columns: {noted}")
 
     def read(self) -> DataFrame:
         if not self.folder.exists():
@@ -124,7 +128,9 @@ class DailyTable:
             return literal_rows(self.folder.spark, [], self.spec.ddl)
         reader = self.folder.spark.read.schema(f"{self.spec.ddl}, month_start date")
         rows = reader.option("basePath", self.folder.path).parquet(*(m.path for m in months))
-        return (rows if days is None else rows.where(on_days(days, self.day))).select(self.spec.names)
+        if days is not None:
+            rows = rows.where(on_days(days, self.day))
+        return rows.selectExpr(self.spec.names)
 
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).mode("append").parquet(self.folder.path)

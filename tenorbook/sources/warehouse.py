@@ -29,7 +29,6 @@ class Warehouse:
         self.reports = root / "reports"
         self.dashboard = root / "dashboard"
         self.terms_history = root / "terms_history"
-        self.models = root / "models"
         self.streams = root / "streams"
 
     @classmethod

@@ -10,13 +10,14 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tenorbook.analytics.arrears import stage_alerts, stage_readings
-from tenorbook.analytics.customers import deposit_readings, withdrawal_alerts
+from tenorbook.analytics.arrears import mark_worse_stages, stage_readings
+from tenorbook.analytics.customers import deposit_readings, mark_large_withdrawals
 from tenorbook.schemas import TableSpec
+from tenorbook.sources.scratch import materialize
 from tenorbook.sources.warehouse import Warehouse
 from tenorbook.streaming.batches import BatchTable, CarriedRows, start_batches
 
@@ -28,7 +29,7 @@ class AlertJob:
     name: str
     subject: str
     readings: Callable[[DataFrame], DataFrame]
-    alerts: Callable[[DataFrame], DataFrame]
+    mark_alerts: Callable[[DataFrame], DataFrame]
     spec: TableSpec
 
     def table(self, warehouse: Warehouse) -> BatchTable:
@@ -39,15 +40,21 @@ class AlertJob:
     ) -> StreamingQuery:
         folder = warehouse.streams / self.name
         last_readings = CarriedRows(folder / "last_readings")
+        history = Window.partitionBy(self.subject).orderBy("process_dt")
 
         def raise_alerts(batch: DataFrame, batch_id: int) -> None:
             fresh = self.readings(batch)
             earlier = last_readings.received(batch_id, fresh).withColumn("is_fresh", F.lit(False))
             readings = earlier.unionByName(fresh.withColumn("is_fresh", F.lit(True)))
-            self.table(warehouse).append(self.alerts(readings).where("is_fresh"), batch_id)
-            values = (name for name in fresh.columns if name != self.subject)
-            latest = (F.max_by(name, "process_dt").alias(name) for name in values)
-            last_readings.hand_on(readings.groupBy(self.subject).agg(*latest), batch_id)
+            marked = self.mark_alerts(readings).withColumns(
+                {
+                    "is_alert": F.col("is_alert") & F.col("is_fresh"),
+                    "is_latest": F.lead("process_dt").over(history).isNull(),
+                }
+            )
+            kept = materialize(marked.where("is_alert OR is_latest"))
+            self.table(warehouse).append(kept.where("is_alert"), batch_id)
+            last_readings.hand_on(kept.where("is_latest").select(fresh.columns), batch_id)
 
         return start_batches(snapshots, folder, raise_alerts, every)
 
@@ -56,7 +63,7 @@ ARREARS_ALERTS = AlertJob(
     name="arrears_alerts",
     subject="account_id",
     readings=stage_readings,
-    alerts=stage_alerts,
+    mark_alerts=mark_worse_stages,
     spec=TableSpec(
         columns={
             "account_id": "bigint",
@@ -76,7 +83,7 @@ WITHDRAWAL_ALERTS = AlertJob(
     name="withdrawal_alerts",
     subject="customer_id",
     readings=deposit_readings,
-    alerts=withdrawal_alerts,
+    mark_alerts=mark_large_withdrawals,
     spec=TableSpec(
         columns={
             "customer_id": "bigint",

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tenorbook.books import UNCLASSIFIED
 from tenorbook.functions.dates import on_days
 from tenorbook.operators.corrections import (
+    ARRIVAL_ORDER,
     apply_corrections,
     is_delete,
     refused_corrections,
@@ -75,7 +76,7 @@ def corrected_keys(warehouse: Warehouse) -> DataFrame:
     """Every key that the stream has corrected: the correction in force and the row now stored."""
     entries = ledger_table(warehouse).read()
     in_force = winning_corrections(
-        entries.select(*SNAPSHOT_KEY, "received_at", "correction_id", is_delete().alias("is_deleted"))
+        entries.select(*SNAPSHOT_KEY, *ARRIVAL_ORDER, is_delete().alias("is_deleted"))
     )
     stored = warehouse.snapshots.read(distinct_days(entries)).select(
         *SNAPSHOT_KEY, "customer_id", "interest_rate", "vof_cof_rate", "balance", "funding_id"

@@ -6,6 +6,8 @@ Their state has one row per day, or per procedure and day, whatever the number o
 
 from __future__ import annotations
 
+from threading import Lock
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,6 +24,11 @@ from tenorbook.sources.tables import DailyTable
 from tenorbook.sources.warehouse import Warehouse
 from tenorbook.streaming.batches import start_batches
 
+STATE_PARTITIONS = 8
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_starting = Lock()
+
 LENDING_ROOM = TableSpec(
     columns={
         "process_dt": "date",
@@ -85,7 +92,16 @@ def _keep_current(
         if days := distinct_days(updates, table.day):
             table.upsert(updates, days)
 
-    return start_batches(figures, folder, store, every, output_mode="update")
+    # A query keeps one state store per shuffle partition of the session that starts it. A setting
+    # that suits the account rows would spread this small state over thousands of stores.
+    settings = figures.sparkSession.conf
+    with _starting:
+        usual = settings.get(_SHUFFLE_PARTITIONS)
+        settings.set(_SHUFFLE_PARTITIONS, STATE_PARTITIONS)
+        try:
+            return start_batches(figures, folder, store, every, output_mode="update")
+        finally:
+            settings.set(_SHUFFLE_PARTITIONS, usual)
 
 
 def start_ldr_monitor(

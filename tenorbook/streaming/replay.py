@@ -24,7 +24,8 @@ def _delivery(tables: Sequence[DataFrame], position: Column, deliveries: int) ->
     """A number from 1 that rises with ``position``; equal positions are delivered together."""
     position = position.cast("double")
     positions = reduce(DataFrame.union, (rows.select(position.alias("at")) for rows in tables))
-    low, high = (F.lit(end).cast("double") for end in positions.agg(F.min("at"), F.max("at")).first())
+    ends = positions.agg(F.min("at"), F.max("at")).first()
+    low, high = (F.lit(end).cast("double") for end in ends)
     return F.least(F.width_bucket(position, low, high, deliveries), F.lit(deliveries))
 
 

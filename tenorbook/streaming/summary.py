@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tenorbook.functions.dates import month_to_date, on_days, rest_of_month
 from tenorbook.operators.classify import with_codes
 from tenorbook.operators.scaling import distinct_days
-from tenorbook.operators.summary import CELL_KEY, OK, account_sums, draft_summary, passing_rows
+from tenorbook.operators.summary import OK, account_sums, add_sums, draft_summary, passing_rows
 from tenorbook.sources.scratch import materialize
 from tenorbook.sources.warehouse import Warehouse
 from tenorbook.streaming.batches import CarriedRows, start_batches
@@ -29,13 +29,13 @@ def start_summary(
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         indicators = warehouse.indicators.read()
-        updates = materialize(batch)
-        unchanged = known_cells.received(batch_id, updates).join(updates, CELL_KEY, "left_anti")
-        cells = known_cells.hand_on(unchanged.unionByName(updates), batch_id)
-        affected = rest_of_month(distinct_days(updates))
+        arrived = materialize(account_sums(batch))
+        cells = add_sums(known_cells.received(batch_id, arrived), arrived)
+        cells = known_cells.hand_on(cells, batch_id)
+        affected = rest_of_month(distinct_days(arrived))
         months = with_codes(cells.where(on_days(month_to_date(affected))), indicators)
         draft = materialize(draft_summary(months, indicators).where(on_days(affected)))
         warehouse.summary.replace_days(passing_rows(draft))
         warehouse.summary.empty_days(distinct_days(draft.where(F.col("status") != OK)))
 
-    return start_batches(account_sums(snapshots), folder, revise, every, output_mode="update")
+    return start_batches(snapshots, folder, revise, every)

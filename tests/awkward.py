@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
+from itertools import product
 from pathlib import Path
 from random import Random
 
@@ -19,12 +20,15 @@ DAYS = [
     """.split()
 ]
 NEW_DAYS = [date(2024, 1, 3), date(2024, 1, 4)]
-WITHOUT_LOANS, WITHOUT_DEPOSITS, WITHOUT_FTP = date(2023, 12, 4), date(2023, 2, 28), date(2023, 12, 14)
+WITHOUT_LOANS = date(2023, 12, 4)
+WITHOUT_DEPOSITS = date(2023, 2, 28)
+WITHOUT_FTP = date(2023, 12, 14)
 
 DEPOSIT_TENORS = [None] * 4 + [-3, 0, 1, 24, 25, 165, 166, 195, 196, 225, 226, 345, 346, 375, 376]
 DEPOSIT_TENORS += [405, 406, 705, 706]
 LOAN_TENORS = [None, -3, 0, 365, 366, 1825, 1826, 3650, 3651, 5475, 5476]
-SEGMENTS = ["Business"] * 4 + ["Individual"] * 4 + [" business ", "BUSİNESS", 'Trust, "A"', "é" * 50, None]
+SEGMENTS = ["Business"] * 4 + ["Individual"] * 4
+SEGMENTS += [" business ", "BUSİNESS", 'Trust, "A"', "é" * 50, None]
 PRODUCTS = ["OTHER"] * 6 + ["CV CCSTK", "CV VND LS USD", "cv ccstk", None]
 BALANCES = [0, -70, 1, 333, 50_000_000, 200_000_000, 200_000_000, 2**53 + 1]
 RATES = ["0.00", "3.00", "3.00", "3.00", "3.09", "4.00", "4.01", "-0.55", "65.50"]
@@ -32,11 +36,11 @@ SUPPLIED_IDS = [-1] * 12 + [IDS["DP01001"], IDS["DP01003"], IDS["LN01004"], IDS[
 
 # Raw fields that are deliberately damaged, or only just valid.
 RAW_FIELDS = [
-    *(("process_dt", text) for text in ("", "2024-02-30", "2024-1-3", " 2024-01-03 ", "03/01/2024")),
-    *(("balance", text) for text in ("1e3", "+5", " 007 ", "9223372036854775808", "12.0", " ", "٣")),
-    *(("interest_rate", text) for text in ("9999.995", "-1.005", ".5", "5.", '"2,5"', "1.00499")),
-    *(("account_type", text) for text in ('""', "x" * 51, "😀" * 50, " padded ")),
-    *(("day_past_due", text) for text in ("", "2147483648")),
+    *product(["process_dt"], ["", "2024-02-30", "2024-1-3", " 2024-01-03 ", "03/01/2024"]),
+    *product(["balance"], ["1e3", "+5", " 007 ", "9223372036854775808", "12.0", " ", "٣"]),
+    *product(["interest_rate"], ["9999.995", "-1.005", ".5", "5.", '"2,5"', "1.00499"]),
+    *product(["account_type"], ['""', "x" * 51, "😀" * 50, " padded "]),
+    *product(["day_past_due"], ["", "2147483648"]),
     ("vof_cof_rate", "NaN"),
     ("customer_id", ""),
     ("close_date", ","),
@@ -54,7 +58,8 @@ def _history(rng: Random, make, account: int, tenor: int | None) -> list[dict]:
         "customer_type": rng.choice(SEGMENTS),
         "funding_id": rng.choice(SUPPLIED_IDS),
     }
-    first, last = rng.choice([0, 0, 0, rng.randrange(15)]), rng.choice([30, 30, rng.randrange(8, 21)])
+    first = rng.choice([0, 0, 0, rng.randrange(15)])
+    last = rng.choice([30, 30, rng.randrange(8, 21)])
     rows, rate, balance = [], rng.choice(RATES), rng.choice(BALANCES)
     for position, day in enumerate(DAYS):
         if not first <= position <= last + 1 or rng.random() < 0.08:
@@ -77,7 +82,8 @@ def _renewals(rng: Random) -> list[dict]:
         for opened, due in zip(DAYS[rng.randrange(3) :], DAYS[rng.randrange(1, 3) :]):
             terms = {"customer_id": customer, "open_date": opened, "maturity_date": due}
             account, closed = next(accounts), _or_null(rng, due, 0.1)
-            rows.append(deposit(min(opened, due - timedelta(1)), account, rng.choice(BALANCES), **terms))
+            first_seen = min(opened, due - timedelta(days=1))
+            rows.append(deposit(first_seen, account, rng.choice(BALANCES), **terms))
             rows.append(deposit(due, account, 0, close_date=closed, **terms))
     return [row for row in rows if row["process_dt"] in DAYS]
 
@@ -90,9 +96,10 @@ def _snapshots(rng: Random) -> list[dict]:
     rows += [loan(day, 500, funding_id=IDS["LN010010"], day_past_due=5) for day in DAYS[10:]]
     rows += [deposit(day, 500, tenor=90, open_date=None) for day in DAYS]
     absent = {("ln", WITHOUT_LOANS), ("dp", WITHOUT_DEPOSITS)}
+    blanked = {("ln", WITHOUT_FTP): {"vof_cof_rate": None}}
     rng.shuffle(rows)
     return [
-        row | {"vof_cof_rate": None} if (row["book"], row["process_dt"]) == ("ln", WITHOUT_FTP) else row
+        row | blanked.get((row["book"], row["process_dt"]), {})
         for row in rows
         if (row["book"], row["process_dt"]) not in absent
     ]
@@ -100,9 +107,15 @@ def _snapshots(rng: Random) -> list[dict]:
 
 def _file_lines(rng: Random, make) -> list[dict]:
     def clean(day: date, accounts) -> list[str]:
-        return [csv_line(make(day, n, rng.choice(BALANCES), customer_type=rng.choice(SEGMENTS))) for n in accounts]
-
-    damaged = [csv_line(make(NEW_DAYS[0], 100 + n), **{name: text}) for n, (name, text) in enumerate(RAW_FIELDS)]
+        return [
+            csv_line(make(day, account, rng.choice(BALANCES), customer_type=rng.choice(SEGMENTS)))
+            for account in accounts
+        ]
+
+    damaged = [
+        csv_line(make(NEW_DAYS[0], account), **{name: text})
+        for account, (name, text) in enumerate(RAW_FIELDS, 100)
+    ]
     files = [
         [*clean(NEW_DAYS[0], range(6)), *damaged, "", "2024-01-03,5"],
         clean(NEW_DAYS[0], range(6)),
@@ -114,7 +127,7 @@ def _file_lines(rng: Random, make) -> list[dict]:
         clean(NEW_DAYS[1], range(3) if make is deposit else ()),
     ]
     return [
-        {"file_id": 10 * number, "line_no": line_no, "received_at": datetime(2024, 1, 5), "line_text": text}
+        dict(file_id=10 * number, line_no=line_no, received_at=datetime(2024, 1, 5), line_text=text)
         for number, lines in enumerate(files)
         for line_no, text in enumerate(["header", *lines], 1)
         if (number, line_no) != (0, 4)
@@ -126,13 +139,14 @@ def _corrections(rng: Random, snapshots: list[dict]) -> list[dict]:
     rows = []
     for number in range(150):
         make = rng.choice([deposit, loan])
-        row = make(rng.choice(days), rng.choice([0, 1, 2, 3, 900]), _or_null(rng, rng.choice(BALANCES)))
+        day, account = rng.choice(days), rng.choice([0, 1, 2, 3, 900])
+        row = make(day, account, _or_null(rng, rng.choice(BALANCES)))
         changed = {
             "received_at": datetime(2024, 1, rng.randrange(2, 6), rng.randrange(2)),
             "funding_id": rng.choice([None] * 5 + [-1, IDS["DP01003"], IDS["LN01005"], 555]),
             "book": rng.choice([row["book"]] * 12 + ["DP", None]),
             "day_past_due": rng.choice([None, 0, 7]),
-            **{name: _or_null(rng, row[name]) for name in ("process_dt", "account_id", "customer_id")},
+            **{n: _or_null(rng, row[n]) for n in ("process_dt", "account_id", "customer_id")},
         }
         kind = rng.choice(["upsert"] * 9 + ["delete"] * 4 + ["void", None])
         rows += [correction(number, row, kind, **changed)] * rng.choice([1, 1, 1, 3])
@@ -144,24 +158,36 @@ def _corrections(rng: Random, snapshots: list[dict]) -> list[dict]:
 
 def _run_log(rng: Random) -> list[dict]:
     # Made-up error texts. The starts lie around an hour that some time zones skip.
-    errors = [None, "", "ERROR: ERROR: row 12", "a | b 7 | CONTEXT: x\n | DETAIL: y", "ERROR: 3\n4 | DETAIL: z"]
+    errors = [
+        None,
+        "",
+        "ERROR: ERROR: row 12",
+        "a | b 7 | CONTEXT: x\n | DETAIL: y",
+        "ERROR: 3\n4 | DETAIL: z",
+    ]
     rows = []
     for log_id in rng.sample(range(1000), 120):
-        start = datetime(2023, rng.choice([3, 4]), 12, rng.randrange(1, 4), 59, 59, rng.choice([0, 900_000]))
-        end = _or_null(rng, start + timedelta(seconds=rng.choice([-1.5, 0, 0.2, 0.2, 1, 3700])), 0.1)
-        own = {"procedure_name": rng.choice(["daily", "daily", "Daily ", "x"]), "error_log": rng.choice(errors)}
-        rows.append(run(log_id, str(start), end and str(end), rng.choice([True, True, False, None]), **own))
+        month, hour, micros = rng.choice([3, 4]), rng.randrange(1, 4), rng.choice([0, 900_000])
+        start = datetime(2023, month, 12, hour, 59, 59, micros)
+        seconds = rng.choice([-1.5, 0, 0.2, 0.2, 1, 3700])
+        end = _or_null(rng, start + timedelta(seconds=seconds), 0.1)
+        name = rng.choice(["daily", "daily", "Daily ", "x"])
+        own = {"procedure_name": name, "error_log": rng.choice(errors)}
+        outcome = rng.choice([True, True, False, None])
+        rows.append(run(log_id, str(start), end and str(end), outcome, **own))
     return rows
 
 
 def _indicator_changes(rng: Random) -> list[dict]:
+    codes = ["DP01001", "dp01001", "LN ", "LN", "Z" * 30, "Z" * 31, "😀", "ﬁ", None]
+    long_names = ["é" * 255, "é" * 256]
     rows = []
     for number in range(40):
         row = {
             "change_id": number,
             "changed_at": datetime(2023, 3, 12, 2, rng.randrange(3)),
-            "funding_code": rng.choice(["DP01001", "dp01001", "LN ", "LN", "Z" * 30, "Z" * 31, "😀", "ﬁ", None]),
-            "funding_name": _or_null(rng, rng.choice([f"Line {number}"] * 4 + ["é" * 255, "é" * 256])),
+            "funding_code": rng.choice(codes),
+            "funding_name": _or_null(rng, rng.choice([f"Line {number}"] * 4 + long_names)),
             "funding_parent_id": rng.choice([None, 1, 2, 3, 404]),
             "funding_level": _or_null(rng, 2),
             "sort_order": _or_null(rng, number),

@@ -11,8 +11,10 @@ MESSAGE = "staged failure"
 
 
 @contextmanager
-def failing(owner: object, method: str, after_calls: int = 0, when=lambda *_: True) -> Iterator[None]:
-    """Expect the block to die of a failure in ``method``, once it has worked ``after_calls`` times."""
+def failing(
+    owner: object, method: str, after_calls: int = 0, when=lambda *_: True
+) -> Iterator[None]:
+    """Expect the block to die in ``method``, once that has worked ``after_calls`` times."""
     original, calls = getattr(owner, method), []
 
     def replacement(*args, **options):

@@ -59,7 +59,7 @@ def loan(day, account, balance=80, rate="12.00", ftp="13.50", tenor=365, **other
 def correction(number: int, row: dict, kind: str | None = "upsert", **others) -> dict:
     """A correction that carries ``row``. Higher numbers are received later."""
     received = datetime(2024, 1, 2) + timedelta(minutes=number)
-    own = {"correction_id": number, "received_at": received, "change_kind": kind, "funding_id": None}
+    own = dict(correction_id=number, received_at=received, change_kind=kind, funding_id=None)
     return row | own | others
 
 

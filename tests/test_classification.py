@@ -83,7 +83,7 @@ def test_each_book_takes_its_segment_from_its_own_column(spark, indicators):
     check(spark, indicators, "segment_code", cases)
 
 
-def test_a_code_missing_from_the_dimension_is_not_confused_with_its_longer_sibling(spark, indicators):
+def test_a_missing_code_is_not_confused_with_its_longer_sibling(spark, indicators):
     cases = [(deposit(1, 0), -1), (deposit(1, 0, tenor=900), IDS["DP010010"])]
     check(spark, indicators.where("funding_code <> 'DP01001'"), "bucket_id", cases)
 

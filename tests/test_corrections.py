@@ -32,10 +32,12 @@ def test_a_merge_that_died_can_be_run_again_and_rewrites_only_corrected_days(spa
     warehouse.snapshots.empty_days([december(1)])
     assert merge_corrections(warehouse, corrections) == [december(1), december(5)]
 
-    merged = by_key(warehouse.snapshots.read(), "account_id", "balance", "funding_id", "day_past_due")
+    stored = warehouse.snapshots.read()
+    merged = by_key(stored, "account_id", "balance", "funding_id", "day_past_due")
     assert merged == {1: (None, 9, None), 2: (100, -1, None), 4: (100, -1, None), 5: (50, -1, 0)}
     assert untouched <= data_files(warehouse.snapshots.folder)
-    assert by_key(warehouse.refused_corrections.read(), "correction_id", "reason") == {5: "unknown_kind"}
+    refused = by_key(warehouse.refused_corrections.read(), "correction_id", "reason")
+    assert refused == {5: "unknown_kind"}
 
 
 def test_restating_reaches_the_rest_of_the_month_and_no_further(spark, warehouse):

@@ -54,7 +54,8 @@ def test_a_run_stores_its_date_its_buckets_and_a_log_row_and_can_be_repeated(loa
     assert data_files(loaded.snapshots.folder) == snapshot_files
 
     first, second = logged(loaded)
-    assert (first.log_id, second.log_id, second.is_successful, second.error_log) == (1, 2, True, None)
+    assert (first.log_id, second.log_id) == (1, 2)
+    assert second.is_successful and second.error_log is None
     assert started <= first.start_time < first.end_time <= second.start_time
 
 
@@ -113,7 +114,8 @@ def test_a_stopped_backfill_finishes_the_rest_and_repairs_a_half_written_date(sp
     with failing(DailyTable, "replace_days", after_calls=1):
         job.run()
     finished_files = data_files(loaded.summary.folder)
-    loaded.summary.append(literal_rows(spark, [(december(2), 1)], "process_dt date, funding_id int"))
+    one_line = literal_rows(spark, [(december(2), 1)], "process_dt date, funding_id int")
+    loaded.summary.append(one_line)
 
     assert [outcome.process_dt.day for outcome in job.run()] == [1, 2, 3]
     assert stored(loaded)[december(2)] == (33, 300, 200)
@@ -121,6 +123,7 @@ def test_a_stopped_backfill_finishes_the_rest_and_repairs_a_half_written_date(sp
     attempts = by_key(job.progress(), "process_dt", "attempt")
     assert attempts == {NOVEMBER: 1, december(1): 2, december(2): 2, december(3): 2}
     assert [row.is_successful for row in logged(loaded)] == [True, False, True, True, False]
+    assert [row.procedure_name[-1] for row in logged(loaded)] == list("11222")
     assert job.run() == []
 
 

@@ -64,7 +64,8 @@ def test_history_gets_defaults_and_loading_it_again_adds_nothing(spark, warehous
     append_snapshots(warehouse, LOANS, literal_rows(spark, [(december(1), 1, 5)], ddl))
     again = literal_rows(spark, [(december(1), 1, 6), (december(1), 2, 7)], ddl)
     append_snapshots(warehouse, LOANS, again)
-    rows = by_key(warehouse.snapshots.read(), "account_id", "customer_id", "day_past_due", "funding_id")
+    stored = warehouse.snapshots.read()
+    rows = by_key(stored, "account_id", "customer_id", "day_past_due", "funding_id")
     assert rows == {1: (5, 0, -1), 2: (7, 0, -1)}
 
 
@@ -167,5 +168,6 @@ def test_the_morning_job_completes_a_date_when_its_other_book_lands(warehouse, l
     lines = csv.DictReader(report.read_text(encoding="utf-8").splitlines())
     assert [line["funding_code"] for line in lines] == list(IDS)
     runs = sorted(warehouse.run_log.read().dropna(subset="process_dt").collect())
-    assert [(run.process_dt.day, run.is_successful) for run in runs] == [(1, False), (2, True), (1, True)]
+    outcomes = [(run.process_dt.day, run.is_successful) for run in runs]
+    assert outcomes == [(1, False), (2, True), (1, True)]
     assert not warehouse.import_checks.read().where("control_balance = 300").isEmpty()

@@ -70,7 +70,8 @@ def test_headline_figures(sample):
 def test_shares_by_term_and_segment(sample):
     assert kpis.short_term_share(sample).first()[-2:] == approx((0.621477, 0.429863), abs=1e-6)
     shares = by_key(kpis.segment_mix(sample), "segment", "deposit_share", "loan_share")
-    assert (shares["individual"][0], shares["business"][1]) == approx((0.608887, 0.661395), abs=1e-6)
+    assert shares["individual"][0] == approx(0.608887, abs=1e-6)
+    assert shares["business"][1] == approx(0.661395, abs=1e-6)
 
 
 def test_ring_chart_shares_are_of_the_buckets_shown(spark, indicators):
@@ -91,11 +92,18 @@ def test_a_selection_of_dates_gives_ratios_of_sums_and_its_latest_date(spark, in
     periods = by_key(kpis.period_kpis(selected), "period", "ldr", "deposit_rate", "as_of")
     assert periods == dict.fromkeys(("2023-12", "ALL"), (0.5, 3.5, december(2)))
     assert "02/12/2023" in kpis.as_of_caption(selected).first().caption
-    assert by_key(kpis.overview(view), "process_dt", "ldr", "ldr_band")[december(20)] == (None, None)
+    ratios = by_key(kpis.overview(view), "process_dt", "ldr", "ldr_band")
+    assert ratios[december(20)] == (None, None)
 
 
 def test_episodes_run_across_missing_dates_and_peak_on_the_earliest_tie(spark):
-    days = [(1, 0.8, "green"), (2, None, None), (5, 0.8, "green"), (6, 0.95, "red"), (7, 0.7, "green")]
+    days = [
+        (1, 0.8, "green"),
+        (2, None, None),
+        (5, 0.8, "green"),
+        (6, 0.95, "red"),
+        (7, 0.7, "green"),
+    ]
     daily = literal_rows(
         spark,
         [(december(day), ratio, band) for day, ratio, band in days],

@@ -64,7 +64,10 @@ KNOWN_BALANCES = """
 """
 RISKS = pytest.mark.parametrize(
     ("book", "cases_of", "statement"),
-    [(LOANS, risk.arrears_cases, ARREARS_CASES), (DEPOSITS, risk.settlement_cases, SETTLEMENT_CASES)],
+    [
+        (LOANS, risk.arrears_cases, ARREARS_CASES),
+        (DEPOSITS, risk.settlement_cases, SETTLEMENT_CASES),
+    ],
     ids=["arrears", "settlement"],
 )
 
@@ -92,7 +95,8 @@ def test_scores_rank_later_cases_as_well_as_the_spread(data, tmp_path, book, cas
     assert_same_rows([row[:3] for row in rows], [row[:3] for row in baseline])
     assert all(0 <= row.score <= 1 for row in rows)
     assert area_under_curve(rows) >= area_under_curve(baseline) - 0.02
-    assert data.spark.read.parquet(f"{tmp_path}/quality").first().auc == approx(area_under_curve(rows))
+    recorded = data.spark.read.parquet(f"{tmp_path}/quality").first()
+    assert recorded.auc == approx(area_under_curve(rows))
     assert PipelineModel.load(f"{tmp_path}/model").stages[-1].coefficients[0] > 0
 
 
@@ -102,7 +106,8 @@ def test_scores_do_not_look_ahead(spark, awkward_folder, tmp_path, book, cases_o
 
     def scored(rows, name: str):
         folder = str(tmp_path / name)
-        return risk.score_cases(cases_of(rows), modelling.LEARN_THROUGH, modelling.SCORE_DAYS, folder)
+        cases = cases_of(rows)
+        return risk.score_cases(cases, modelling.LEARN_THROUGH, modelling.SCORE_DAYS, folder)
 
     def scores(rows) -> dict:
         return by_key(rows.where(F.col("process_dt") == day), "account_id", "score")
@@ -117,7 +122,9 @@ def test_scores_do_not_look_ahead(spark, awkward_folder, tmp_path, book, cases_o
 def test_learned_buckets_are_more_often_right_than_their_labels(data):
     predicted = modelling.learn_deposit_buckets(data.spark, data.folder)
     by_rules = """
-        WITH snapshots AS (SELECT * REPLACE (-1 AS funding_id), funding_id AS label FROM (${both_books}))
+        WITH snapshots AS (
+            SELECT * REPLACE (-1 AS funding_id), funding_id AS label FROM (${both_books})
+        )
         SELECT account_id, arg_min(bucket_code, process_dt), arg_min(label, process_dt)
         FROM (${classified_rows}) WHERE book = 'dp' GROUP BY account_id
     """
@@ -171,7 +178,8 @@ def test_profiles_are_tight_and_every_customer_is_in_the_nearest(data, tmp_path)
 def test_customers_who_are_all_alike_share_a_profile(spark, tmp_path):
     rows = frame(spark, [deposit(1, 1, None), deposit(1, 2, -5), loan(1, 3, 0)])
     clustered = profiles.profile_customers(rows, f"{tmp_path}/model")
-    assert by_key(clustered, "customer_id", "demand_days", "cluster") == dict.fromkeys((1, 2, 3), (0, 0))
+    found = by_key(clustered, "customer_id", "demand_days", "cluster")
+    assert found == dict.fromkeys((1, 2, 3), (0, 0))
 
 
 def test_forecasts_stay_close_and_ignore_the_month_that_they_forecast(data):
@@ -179,7 +187,8 @@ def test_forecasts_stay_close_and_ignore_the_month_that_they_forecast(data):
     table = pd.DataFrame(result.collect(), columns=result.columns)
     assert len(table) == 4 * 31
     for _, series in table.groupby(["book", "segment"]):
-        error, naive = ((series[n] - series.actual).abs().mean() for n in ("forecast", "last_known"))
+        error = (series.forecast - series.actual).abs().mean()
+        naive = (series.last_known - series.actual).abs().mean()
         assert error <= max(2 * naive, 0.05 * series.actual.abs().mean())
 
     cutoff = modelling.FORECAST_KNOWN_THROUGH
@@ -220,7 +229,8 @@ def test_rules_are_recovered_from_a_report_made_by_other_rules(spark, indicators
     typo = (F.col("process_dt") == december(4)) & (F.col("funding_code") == "DP01002")
     report = report.withColumn("balance", F.col("balance") + typo.cast("int"))
 
-    found = report_rules.recover_rules(snapshots, indicators, report).where("is_best AND book = 'dp'")
+    candidates = report_rules.recover_rules(snapshots, indicators, report)
+    found = candidates.where("is_best AND book = 'dp'")
     best = by_key(found, "rule", "candidate", "limit_from", "limit_to", "reproduced")
     assert best["limit_of_DP01002"] == ("original_tenor", 30, 30, 3)
     assert best["limit_of_DP01003"] == ("original_tenor", 59, None, 3)

@@ -19,8 +19,7 @@ def test_import_checks_see_gaps_repeats_nulls_and_an_empty_book(spark):
         deposit(4, 2, None, "1.01", tenor=7),
         deposit(None, 3),
     ]
-    checks = {row.book: row for row in quality.import_checks(frame(spark, rows), december(4)).collect()}
-    deposits, loans = checks["dp"], checks["ln"]
+    deposits, loans = sorted(quality.import_checks(frame(spark, rows), december(4)).collect())
     assert deposits[1:7] == (6, 2, december(1), december(4), 2, 1)
     assert deposits[7:13] == (1, 0, 0, 1, 1, 5)
     assert deposits[13:] == (2, 70, Decimal("1.01"))
@@ -31,7 +30,7 @@ def test_every_kind_of_constraint_is_counted(spark):
     rows = literal_rows(
         spark,
         [(december(1), 1, 5, "x" * 51, "9999.99"), (december(1), 1, None, "é" * 50, "10000")],
-        "process_dt date, account_id bigint, customer_id bigint, account_type string, cof_rate string",
+        "process_dt date, account_id int, customer_id int, account_type string, cof_rate string",
     )
     found = quality.constraint_violations(rows, schemas.BOOK_SNAPSHOTS[LOANS])
     assert by_key(found.where("violations > 0"), "rule", "column_name", "violations") == {

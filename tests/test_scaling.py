@@ -91,7 +91,7 @@ def test_a_long_renewal_chain_is_followed_to_its_root(spark):
 
 def test_a_day_is_summarized_from_one_pruned_scan_per_book_and_two_shuffles(spark, plan_of):
     plan = plan_of(reporting.daily_summary(spark, data_folder("sf0.001")))
-    scans = re.findall(r"Location: .*_snapshots\.parquet.*\nPushedFilters: (.*)\nReadSchema: (.*)", plan)
+    scans = re.findall(r"_snapshots\.parquet.*\nPushedFilters: (.*)\nReadSchema: (.*)", plan)
     assert len(scans) == 2
     for filters, columns in scans:
         assert "GreaterThanOrEqual(process_dt,2023-12-01)" in filters

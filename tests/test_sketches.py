@@ -35,7 +35,8 @@ def test_customers_per_line(spark, folder):
            GROUP BY ALL""",
     )
     estimates = treasury.approx_customers_per_indicator(spark, folder).collect()
-    assert sorted(estimates) == [(*row[:3], approx(row[3], rel=0.05, abs=2)) for row in sorted(truth)]
+    expected = [(*row[:3], approx(row[3], rel=0.05, abs=2)) for row in sorted(truth)]
+    assert sorted(estimates) == expected
 
 
 def test_balance_quantiles_are_within_half_a_percent_in_rank(spark, folder):
@@ -89,4 +90,5 @@ def test_estimates_hold_with_more_customers_than_a_sketch_has_room_for(spark):
     for line in sketches.customers_per_line(rows).collect():
         assert line.customers == approx(size + 2 * turnover * (line.period == "ALL"), rel=0.05)
     for month in sketches.balance_quantiles(rows).collect():
-        assert month[4:7] == approx([q * size for q in sketches.QUANTILES.values()], abs=0.005 * size)
+        expected = [quantile * size for quantile in sketches.QUANTILES.values()]
+        assert month[4:7] == approx(expected, abs=0.005 * size)

@@ -85,7 +85,8 @@ def test_a_running_monitor_sees_tied_runs_that_arrive_apart(warehouse, feeds, de
 
     try:
         other = run(9, "2023-12-15 01:00", procedure_name="other")
-        first = status_after(run(1, "2023-12-15 06:00"), run(2, "2023-12-15 05:00", ok=False), other)
+        earlier = run(2, "2023-12-15 05:00", ok=False)
+        first = status_after(run(1, "2023-12-15 06:00"), earlier, other)
         second = status_after(run(3, "2023-12-15 06:00", ok=None))
     finally:
         query.stop()
@@ -101,7 +102,8 @@ def test_a_stage_is_remembered_through_absences_and_restarts(warehouse, feeds, d
     catch_up(loan(1, 1, day_past_due=5), loan(1, 2, day_past_due=40))
     with failing(CarriedRows, "hand_on"):
         catch_up(loan(2, 2), loan(3, 2, day_past_due=95))
-    catch_up(loan(9, 1, day_past_due=30), loan(10, 1, day_past_due=31), loan(10, 2, day_past_due=99))
+    worsening = [loan(9, 1, day_past_due=30), loan(10, 1, day_past_due=31)]
+    catch_up(*worsening, loan(10, 2, day_past_due=99))
 
     alerts = ARREARS_ALERTS.table(warehouse).read()
     found = alerts.selectExpr("account_id", "day(process_dt)", "previous_stage", "stage")
@@ -111,7 +113,8 @@ def test_a_stage_is_remembered_through_absences_and_restarts(warehouse, feeds, d
 def test_only_money_that_leaves_the_customer_raises_an_alert(warehouse, feeds, deliver):
     held, quarter = 200_000_000, 50_000_000
     moved = [deposit(5, 1, 0), deposit(5, 11, held, customer_id=1)]
-    withdrawn = [deposit(5, 2, held - quarter), deposit(5, 3, held - quarter + 1), deposit(5, 4, None)]
+    balances = {2: held - quarter, 3: held - quarter + 1, 4: None}
+    withdrawn = [deposit(5, customer, balance) for customer, balance in balances.items()]
     for rows in ([deposit(1, customer, held) for customer in (1, 2, 3, 4)], moved + withdrawn):
         deliver(rows)
         WITHDRAWAL_ALERTS.start(warehouse, feeds.snapshots(DEPOSITS)).awaitTermination()
@@ -143,7 +146,8 @@ def test_older_corrections_that_come_later_change_nothing(spark, warehouse, feed
     assert rows == {2: (5, 9), 3: (5, 9), 4: (100, 9)}
     in_force = by_key(corrected_keys(warehouse), "account_id", "correction_id", "is_deleted")
     assert in_force == {1: (10, True), 2: (20, False), 3: (21, False)}
-    assert by_key(warehouse.refused_corrections.read(), "correction_id", "reason") == {30: "unknown_book"}
+    refused = by_key(warehouse.refused_corrections.read(), "correction_id", "reason")
+    assert refused == {30: "unknown_book"}
 
 
 def test_files_are_imported_once_however_late_their_dates(warehouse, tmp_path):

@@ -53,7 +53,8 @@ def worked(spark, indicators):
 
 
 def statuses(spark, rows, indicators) -> list[str]:
-    found = summary.readiness(frame(spark, rows), indicators, calendar(spark, december(1), december(4)))
+    days = calendar(spark, december(1), december(4))
+    found = summary.readiness(frame(spark, rows), indicators, days)
     return [status for _, status in sorted(by_key(found, "process_dt", "status").items())]
 
 
@@ -105,7 +106,8 @@ def test_the_copies_of_a_total_do_not_stand_in_for_it(spark, indicators):
 
 
 def test_closed_accounts_count(spark, indicators):
-    rows = [deposit(1, 1, 100, "2.00"), deposit(1, 2, 0, "4.00", close_date=december(1)), loan(1, 1)]
+    closed = deposit(1, 2, 0, "4.00", close_date=december(1))
+    rows = [deposit(1, 1, 100, "2.00"), closed, loan(1, 1)]
     lines = summary.daily_summary(frame(spark, rows), indicators, december(1))
     assert by_key(lines, "funding_id", "acct_cnt", "interest_rate")[IDS["DP"]] == (2, 3)
 
