@@ -16,7 +16,7 @@ from tenorbook.operators import kpis, monitoring, quality
 from tenorbook.operators.report import report_view
 from tenorbook.plans import backfill, corrections, daily_run, imports, morning, publish, setup
 from tenorbook.plans.run_requests import serve_requests
-from tenorbook.session import build_session
+from tenorbook.session import build_session, local_session
 from tenorbook.sources.extracts import Extracts, Feeds
 from tenorbook.sources.scratch import scratch_scope
 from tenorbook.sources.warehouse import Warehouse
@@ -170,6 +170,7 @@ COMMANDS: dict[str, tuple[Callable[[Warehouse, Namespace], None], list[str]]] =
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tenorbook", description="Daily funding reports on Spark.")
     parser.add_argument("--warehouse", required=True, help="root folder of the stored tables")
+    parser.add_argument("--local", action="store_true", help="tune Spark for this machine alone")
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for name, (handler, arguments) in COMMANDS.items():
         command = subparsers.add_parser(name, help=handler.__doc__, description=handler.__doc__)
@@ -182,9 +183,10 @@ def build_parser() -> ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit code is 1 if a guard or a constraint stopped it."""
     args = build_parser().parse_args(argv)
+    spark = local_session() if args.local else build_session()
     try:
         with scratch_scope():
-            args.handler(Warehouse(build_session(), args.warehouse), args)
+            args.handler(Warehouse(spark, args.warehouse), args)
     except (ConstraintError, RunError) as error:
         print(error, file=sys.stderr)
         return 1

@@ -38,6 +38,7 @@ NULL_MEASURE = "null_measure"
 CELL_KEY = ["process_dt", *CLASS_KEY]
 ADDITIVE = ["acct_cnt", "balance", "rate_sum", "rate_count", "ftp_sum", "ftp_count"]
 
+# A month has a few thousand cells whatever the size of the books, so a few tasks are enough.
 MONTH_TASKS = 8
 
 _DAY = ["month_start", "process_dt"]
@@ -46,7 +47,7 @@ _NO_RULE = "(no rule)"
 
 
 def account_sums(snapshots: DataFrame) -> DataFrame:
-    """Sums and counts per ``CELL_KEY``, from which every measure follows. Works on streams too."""
+    """Sums and counts per ``CELL_KEY``, from which every measure follows."""
     return (
         with_class_key(snapshots)
         .groupBy(CELL_KEY)

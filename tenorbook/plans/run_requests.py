@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenorbook.functions.exact import or_zero
@@ -16,10 +18,6 @@ from tenorbook.sources.scratch import materialize
 from tenorbook.sources.warehouse import Warehouse
 
 
-def _requested_date() -> Column:
-    return F.coalesce("run_date", F.date_sub(F.col("requested_at").cast("date"), 1))
-
-
 def serve_requests(
     warehouse: Warehouse, requests: DataFrame, snapshots: DataFrame | None = None
 ) -> DataFrame:
@@ -29,28 +27,36 @@ def serve_requests(
     once, however often it is asked for, but every call gets its own row in the run log.
     """
     logger = RunLogger(warehouse, PROCEDURE)
+    day_before = F.date_sub(F.col("requested_at").cast("date"), 1)
+    dated = requests.withColumn("process_dt", F.coalesce("run_date", day_before))
     with logger.recording_failure("serving run requests"):
-        calls = requests.distinct().withColumn("process_dt", _requested_date())
-        calls = numbered(calls, [], ["requested_at", "request_id"], "turn")
-        days = distinct_days(requests.select(_requested_date().alias("process_dt")))
-        stored = warehouse.summary.read(days).groupBy("process_dt")
-        stored_before = materialize(stored.agg(F.count("*").alias("rows_before")))
-        outcomes, rows = compute_days(warehouse, days, snapshots)
-        warehouse.summary.replace_days(rows)
+        calls = numbered(dated.distinct(), [], ["requested_at", "request_id"], "turn")
+        results = _store_dates(warehouse, distinct_days(dated), snapshots)
+        receipts = _receipts(calls, results, logger.last_id())
+    logger.append(receipts)
+    return receipts
 
-    dates = (
-        literal_rows(
-            warehouse.spark,
-            [(outcome.process_dt, outcome.status, outcome.error_log) for outcome in outcomes],
-            "process_dt date, status string, error_log string",
-        )
+
+def _store_dates(warehouse: Warehouse, days: list[date], snapshots: DataFrame | None) -> DataFrame:
+    """Store the dates that pass; one row per date tells what was there before and what is now."""
+    stored = warehouse.summary.read(days).groupBy("process_dt")
+    before = materialize(stored.agg(F.count("*").alias("rows_before")))
+    outcomes, rows = compute_days(warehouse, days, snapshots)
+    warehouse.summary.replace_days(rows)
+    found = [(outcome.process_dt, outcome.status, outcome.error_log) for outcome in outcomes]
+    return (
+        literal_rows(warehouse.spark, found, "process_dt date, status string, error_log string")
         .join(day_digest(rows, warehouse.indicators.read()), "process_dt", "left")
-        .join(stored_before, "process_dt", "left")
-        .join(calls.groupBy("process_dt").agg(F.min("turn").alias("first_turn")), "process_dt")
+        .join(before, "process_dt", "left")
     )
+
+
+def _receipts(calls: DataFrame, results: DataFrame, last_log_id: int) -> DataFrame:
+    first_calls = calls.groupBy("process_dt").agg(F.min("turn").alias("first_turn"))
+    dates = broadcast_if_small(materialize(results.join(first_calls, "process_dt")))
     succeeded, is_first = F.col("status") == OK, F.col("turn") == F.col("first_turn")
     replaced = F.when(is_first, F.col("rows_before")).otherwise(F.col("indicator_rows"))
-    receipts = calls.join(broadcast_if_small(materialize(dates)), "process_dt").select(
+    return calls.join(dates, "process_dt").select(
         "request_id",
         "process_dt",
         "status",
@@ -59,8 +65,6 @@ def serve_requests(
         or_zero(F.when(succeeded, replaced)).alias("rows_replaced"),
         "deposit_balance",
         "loan_balance",
-        (F.col("turn") + logger.last_id()).alias("log_id"),
+        (F.col("turn") + last_log_id).alias("log_id"),
         "error_log",
     )
-    logger.append(receipts)
-    return receipts

@@ -38,6 +38,7 @@ def local_session(cores: int | str = "*", settings: dict[str, str] | None = None
         "spark.sql.files.openCostInBytes": "256k",
         # Parquet has checksums of its own, so no checksum file is written beside each file.
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": LOCAL_JVM_OPTIONS,
     }
     return build_session(f"local[{cores}]", local | (settings or {}))

@@ -2,30 +2,32 @@
 
 Each book has a subfolder, and each file a number that rises in order of arrival::
 
-    book=dp/deposits-17.csv                       a whole file; its name ends in its number
+    book=dp/deposits-17.csv                       a whole file; its only digits are its number
     book=ln/file_id=18/first_line=1/part.csv      a very large file, delivered in parts
     book=ln/file_id=18/first_line=1000001/part.csv
 
-Files must appear complete: write them elsewhere, or under a name that starts with ``_``, and
-then move them in.
+A file must appear complete, with all of its parts: write it elsewhere, or under a name that
+starts with a full stop, and then move it in.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tenorbook.books import BOOK_NAMES
+from tenorbook.errors import ConstraintError
 from tenorbook.sources.folders import Folder
 from tenorbook.sources.scratch import materialize
 
 LINES_PER_PART = 1_000_000
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+_BOOK = r".*/book=([a-z]+)/"
 _PART = r"/file_id=(-?[0-9]+)/first_line=(-?[0-9]+)/[^/]+$"
-_WHOLE_FILE = r"([0-9]+)\.csv(?:\.\w+)?$"
+_WHOLE_FILE = r"/[A-Za-z_.-]*([0-9]+)\.csv(?:\.\w+)?$"
 
 
 def _number(pattern: str, group: int) -> Column:
@@ -33,10 +35,14 @@ def _number(pattern: str, group: int) -> Column:
 
 
 def _file_id() -> Column:
-    unnumbered = F.raise_error(F.concat(F.lit("landed file has no number in its name: "), "path"))
+    unnumbered = F.raise_error(F.concat(F.lit("file is not named <name><number>.csv: "), "path"))
     return F.coalesce(_number(_PART, 1), _number(_WHOLE_FILE, 1), unnumbered)
 
 
+def _first_line() -> Column:
+    return F.coalesce(_number(_PART, 2), F.lit(1))
+
+
 def _book_folders(landing: Folder) -> dict[str, Folder]:
     return {book: landing / f"book={book}" for book in BOOK_NAMES}
 
@@ -56,20 +62,43 @@ def _raw_lines(texts: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def landed_files(landing: Folder, done: DataFrame | None = None) -> list[Row]:
+    """The ``book`` and ``path`` of each landed file that ``done`` doesn't list by its number.
+
+    No file is opened, and the list is no longer than the one that Spark holds to plan a scan.
+    """
+    folders = [folder.path for folder in _book_folders(landing).values() if folder.exists()]
+    if not folders:
+        return []
+    listing = landing.spark.read.load(folders, format="binaryFile", recursiveFileLookup=True)
+    files = listing.select(
+        "path",
+        F.regexp_extract("path", _BOOK, 1).alias("book"),
+        _file_id().alias("file_id"),
+        _first_line().alias("first_line"),
+    )
+    if done is None:
+        done = files.limit(0)
+    finished = done.select("book", "file_id", F.lit(True).alias("is_done"))
+    found = files.join(finished, ["book", "file_id"], "left").collect()
+
+    # Were two files to share a number, the second would pass for one that is already imported.
+    paths = {}
+    for file in found:
+        other = paths.setdefault((file.book, file.file_id, file.first_line), file.path)
+        if other != file.path:
+            raise ConstraintError(f"{other} and {file.path} have the same number")
+    return [file for file in found if not file.is_done]
+
+
 def read_lines(landing: Folder, done: DataFrame | None = None) -> DataFrame:
-    """The raw lines of the landed files, without opening those that ``done`` lists by number."""
-    spark = landing.spark
-    texts = {}
-    for book, folder in _book_folders(landing).items():
-        paths = [folder.path] if folder.exists() else []
-        if paths and done is not None:
-            listing = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
-            files = listing.select("path", F.lit(book).alias("book"), _file_id().alias("file_id"))
-            # One name per file: no more than the listing that Spark holds to plan any scan.
-            new_files = files.join(done, ["book", "file_id"], "left_anti").collect()
-            paths = [file.path for file in new_files]
-        texts[book] = spark.read.options(**_TEXT_OPTIONS).text(paths)
-    return _raw_lines(texts)
+    """The raw lines of the :func:`landed_files`."""
+    files = landed_files(landing, done)
+    reader = landing.spark.read.options(**_TEXT_OPTIONS)
+    books = sorted({file.book for file in files}) or BOOK_NAMES[:1]
+    return _raw_lines(
+        {book: reader.text([file.path for file in files if file.book == book]) for book in books}
+    )
 
 
 def stream_lines(landing: Folder) -> DataFrame:
@@ -92,7 +121,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
     stored = materialize(lines.withColumn("serial", F.monotonically_increasing_id()))
     split = ["path", "split"]
     lines_so_far = F.sum("lines").over(Window.partitionBy("path").orderBy("split"))
-    first_line = F.coalesce(_number(_PART, 2), F.lit(1)) + lines_so_far - F.col("lines")
+    first_line = _first_line() + lines_so_far - F.col("lines")
     starts = (
         stored.groupBy(split)
         .agg(F.count("*").alias("lines"), F.min("serial").alias("first_serial"))

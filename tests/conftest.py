@@ -15,8 +15,7 @@ from tests.rows import frame, members
 @pytest.fixture(scope="session")
 def spark():
     # A zone with daylight saving, so that a result which depends on the zone shows up.
-    settings = {"spark.driver.memory": "6g", "spark.sql.session.timeZone": "America/New_York"}
-    session = local_session(settings=settings)
+    session = local_session(settings={"spark.sql.session.timeZone": "America/New_York"})
     session.sparkContext.setLogLevel("ERROR")
     with scratch_scope():
         yield session

@@ -8,6 +8,7 @@ from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from tenorbook.books import LOANS
 from tenorbook.errors import ConstraintError
@@ -50,6 +51,17 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, land
     assert_same_rows(read_back(session, landing), expected)
 
 
+def test_files_that_cannot_be_told_apart_by_number_are_not_read(spark, landing):
+    first = land(landing, "dp", 1, ["a"])
+    twin = first.with_name("branch-01.csv")
+    twin.write_text("header\nb")
+    with pytest.raises(ConstraintError, match="same number"):
+        read_back(spark, landing)
+    twin.rename(first.with_name("accounts-2024-02-01.csv"))
+    with pytest.raises(SparkRuntimeException, match="accounts-2024-02-01.csv"):
+        read_back(spark, landing)
+
+
 def test_archived_lines_survive_the_trip_through_files_in_parts(spark, landing):
     texts = ["", " padded ", '"a,b",', "carriage\rreturn", "trailing\r", "😀", "\\"]
     lines = [("dp", 3, number, texts[number % 7]) for number in range(2, 40) if number != 13]
