@@ -42,8 +42,13 @@ def tenor_days() -> Column:
 
 def on_days(days: Iterable[date], column: str = "process_dt") -> Column:
     """Whether ``column`` is one of ``days``, as a literal filter that reaches the scan."""
-    literals = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(set(days)))
-    return F.expr(f"{column} IN ({literals})") if literals else F.lit(False)
+    ordered = sorted(set(days))
+    if not ordered:
+        return F.lit(False)
+    literals = [f"DATE '{day.isoformat()}'" for day in ordered]
+    if (ordered[-1] - ordered[0]).days + 1 == len(ordered):
+        return F.expr(f"{column} >= {literals[0]} AND {column} <= {literals[-1]}")
+    return F.expr(f"{column} IN ({', '.join(literals)})")
 
 
 def local_time(moment: date) -> Column:

@@ -34,7 +34,7 @@ def merge_corrections(warehouse: Warehouse, corrections: DataFrame) -> list[date
     usable = usable_corrections(corrections, indicators)
     days = distinct_days(usable)
     if days:
-        table.rewrite(apply_corrections(table.read(days), winning_corrections(usable)), days)
+        table.replace_days(apply_corrections(table.read(days), winning_corrections(usable)), days)
     return days
 
 
@@ -46,6 +46,7 @@ def restate(warehouse: Warehouse, corrections: DataFrame) -> DataFrame:
     """
     corrected = merge_corrections(warehouse, corrections)
     affected = {*corrected, *distinct_days(warehouse.snapshots.read(rest_of_month(corrected)))}
+    warehouse.summary.recover()
     before = materialize(warehouse.summary.read(affected))
     outcomes = run_days(warehouse, affected, procedure=PROCEDURE)
     rewritten = [outcome.process_dt for outcome in outcomes if outcome.succeeded]

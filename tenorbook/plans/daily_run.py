@@ -143,4 +143,4 @@ def _storing_buckets(
     if not days:
         return nullcontext()
     assigned = assign_buckets(month.where(on_days(days)), warehouse.indicators.read(), run_date)
-    return warehouse.snapshots.rewriting(assigned)
+    return warehouse.snapshots.replacing_days(assigned)

@@ -9,11 +9,19 @@ from pyspark.sql import DataFrame
 
 from tenorbook.analytics.accounts import terms_history
 from tenorbook.operators.report import daily_report, report_lines, report_view
-from tenorbook.sources.folders import Folder
 from tenorbook.sources.frames import calendar
+from tenorbook.sources.staging import staged
 from tenorbook.sources.warehouse import Warehouse
 
 VIEW_NAME = "funding_report"
+TERMS_HISTORY = "terms_history"
+
+_CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def stored_report(warehouse: Warehouse, report_date: date) -> DataFrame:
@@ -25,35 +33,31 @@ def stored_report(warehouse: Warehouse, report_date: date) -> DataFrame:
 def write_reports(warehouse: Warehouse, days: Collection[date]) -> DataFrame:
     """Write each date's report as one CSV file in report order, and return the lines."""
     lines = report_lines(warehouse.summary.read(days), warehouse.indicators.read())
-    (
-        lines.sortWithinPartitions("process_dt", "report_line")
-        .write.partitionBy("process_dt")
-        .options(header=True, escape='"', partitionOverwriteMode="dynamic")
-        .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-        .mode("overwrite")
-        .csv(warehouse.reports.path)
-    )
+    in_order = lines.sortWithinPartitions("process_dt", "report_line")
+    with staged(warehouse.reports, depth=1) as new:
+        in_order.write.partitionBy("process_dt").options(**_CSV_OPTIONS).csv(new.path)
     return lines
 
 
-def _refresh(rows: DataFrame, folder: Folder) -> DataFrame:
-    """Replace a derived table, and read it back."""
-    rows.write.mode("overwrite").parquet(folder.path)
-    return folder.spark.read.schema(rows.schema).parquet(folder.path)
-
-
 def publish_dashboard(warehouse: Warehouse, first: date, last: date) -> DataFrame:
-    """Offer the report as a SQL view, refresh the dashboard's copy of it and return that copy.
+    """Offer the report as a SQL view, replace the dashboard's copy of it and return that copy.
 
     Beside the copy goes a gap-free calendar from ``first`` through ``last`` to select dates by.
+    The previous copy stays readable until both are complete.
     """
+    warehouse.summary.recover()
     view = report_view(warehouse.summary.read(), warehouse.indicators.read())
     view.createOrReplaceTempView(VIEW_NAME)
-    _refresh(calendar(warehouse.spark, first, last), warehouse.dashboard / "calendar")
-    return _refresh(view.hint("rebalance"), warehouse.dashboard / VIEW_NAME)
+    with staged(warehouse.dashboard, depth=1) as new:
+        view.hint("rebalance").write.parquet((new / VIEW_NAME).path)
+        calendar(warehouse.spark, first, last).write.parquet((new / "calendar").path)
+    return warehouse.spark.read.schema(view.schema).parquet((warehouse.dashboard / VIEW_NAME).path)
 
 
 def write_terms_history(warehouse: Warehouse, snapshots: DataFrame | None = None) -> DataFrame:
     """Compact the daily snapshots into the table of account versions, and return that table."""
-    rows = warehouse.snapshots.read() if snapshots is None else snapshots
-    return _refresh(terms_history(rows), warehouse.terms_history)
+    versions = terms_history(warehouse.snapshots.read() if snapshots is None else snapshots)
+    with staged(warehouse.derived, depth=1) as new:
+        versions.write.parquet((new / TERMS_HISTORY).path)
+    stored = warehouse.derived / TERMS_HISTORY
+    return warehouse.spark.read.schema(versions.schema).parquet(stored.path)

@@ -39,6 +39,7 @@ def serve_requests(
 
 def _store_dates(warehouse: Warehouse, days: list[date], snapshots: DataFrame | None) -> DataFrame:
     """Store the dates that pass; one row per date tells what was there before and what is now."""
+    warehouse.summary.recover()
     stored = warehouse.summary.read(days).groupBy("process_dt")
     before = materialize(stored.agg(F.count("*").alias("rows_before")))
     outcomes, rows = compute_days(warehouse, days, snapshots)

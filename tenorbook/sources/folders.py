@@ -5,11 +5,23 @@ from __future__ import annotations
 import uuid
 from contextlib import closing
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
 
+@lru_cache(maxsize=8)
+def _path_class(spark: SparkSession):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+
+
+@lru_cache(maxsize=8)
+def _file_system(spark: SparkSession, scheme: str, host: str):
+    root = _path_class(spark)(f"{scheme}://{host}/" if scheme else "/")
+    return root.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
 @dataclass(frozen=True)
 class Folder:
     """A path, with the few file operations that DataFrame readers and writers lack."""
@@ -22,23 +34,23 @@ class Folder:
 
     @property
     def name(self) -> str:
-        return self.path.rstrip("/").rsplit("/", 1)[-1]
+        return self.tail(1)
+
+    def tail(self, levels: int) -> str:
+        """The last few names of the path."""
+        return "/".join(self.path.rstrip("/").split("/")[-levels:])
 
     @cached_property
     def hadoop_path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return _path_class(self.spark)(self.path)
 
-    @cached_property
+    @property
     def file_system(self):
-        return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return _file_system(self.spark, *urlsplit(self.path)[:2])
 
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
-    def is_complete(self) -> bool:
-        """Whether a Spark write into this folder has finished."""
-        return (self / "_SUCCESS").exists()
-
     def create(self) -> Folder:
         self.file_system.mkdirs(self.hadoop_path)
         return self
@@ -50,7 +62,7 @@ class Folder:
         return [Folder(self.spark, path) for path in paths]
 
     def move_to(self, target: Folder) -> None:
-        self.file_system.mkdirs(target.hadoop_path.getParent())
+        """Rename to ``target``, whose parent must exist."""
         if not self.file_system.rename(self.hadoop_path, target.hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")
 

@@ -17,7 +17,7 @@ from tenorbook.sources.folders import Folder
 
 
 class OwnFolder(Folder):
-    """A folder with a fresh random name. It is the only kind that the library ever removes."""
+    """A folder that this process made. It is the only kind that the library ever removes."""
 
     @classmethod
     def inside(cls, parent: Folder, label: str) -> OwnFolder:

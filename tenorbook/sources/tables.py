@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -14,14 +14,12 @@ from tenorbook.functions.dates import DAY_KEY, month_start, on_days
 from tenorbook.schemas import TableSpec
 from tenorbook.sources.folders import Folder
 from tenorbook.sources.frames import is_small, literal_rows
-from tenorbook.sources.scratch import OwnFolder
+from tenorbook.sources.staging import finish_staged, staged, write_once
 
 SMALL_WRITE_BYTES = 16 * 1024 * 1024
 SMALL_WRITE_TASKS = 32
 
 _SCHEMA = "_schema.ddl"
-_DECIDED = "_DECIDED"
-_APPLIED = "_APPLIED"
 
 
 def apply_defaults(rows: DataFrame, spec: TableSpec, now: datetime | None = None) -> DataFrame:
@@ -77,7 +75,7 @@ class Table:
 class VersionedTable:
     """A small table that is replaced as a whole or not at all.
 
-    Each write goes to a new numbered folder, and readers take the newest finished one.
+    Each write goes to a new numbered folder, and readers take the newest.
     """
 
     folder: Folder
@@ -87,14 +85,14 @@ class VersionedTable:
         return self.folder.glob("version-*")
 
     def read(self) -> DataFrame:
-        for version in reversed(self._versions()):
-            if version.is_complete():
-                return Table(version, self.spec).read()
+        if versions := self._versions():
+            return Table(versions[-1], self.spec).read()
         return literal_rows(self.folder.spark, [], self.spec.ddl)
 
     def replace(self, rows: DataFrame) -> None:
         newest = max((int(v.name.removeprefix("version-")) for v in self._versions()), default=0)
-        Table(self.folder / f"version-{newest + 1:08d}", self.spec).append(rows.hint("rebalance"))
+        shaped = apply_defaults(rows, self.spec).hint("rebalance")
+        write_once(shaped, self.folder, f"version-{newest + 1:08d}")
 
 
 @dataclass(frozen=True)
@@ -135,65 +133,31 @@ class DailyTable:
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).mode("append").parquet(self.folder.path)
 
-    def replace_days(self, rows: DataFrame) -> None:
-        """Replace each day that occurs in ``rows``, and no other."""
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.folder.path)
+    def replace_days(self, rows: DataFrame, days: Collection[date] = ()) -> None:
+        """Replace each day that occurs in ``rows``, which may be read from this same table.
 
-    def empty_days(self, days: Collection[date]) -> None:
-        """Leave no rows on ``days``."""
-        self._empty(self._day_folders(days))
+        Of ``days``, whatever ``rows`` has nothing for is left without rows.
+        """
+        with self.replacing_days(rows, days):
+            pass
 
     @contextmanager
-    def rewriting(self, rows: DataFrame, days: Collection[date] = ()) -> Iterator[None]:
-        """Replace days by ``rows`` that may be read from those same days.
-
-        Of ``days``, whatever ``rows`` has nothing for is emptied. The rows are first written
-        beside the table. They take effect when the block ends, and are dropped if it raises.
-        Should the job die while they take effect, the copy is still there and :meth:`recover`
-        finishes the work.
-        """
-        pending = OwnFolder.inside(self.folder / "_pending", "rewrite")
-        try:
-            Table(pending / "rows", self.spec).append(rows)
+    def replacing_days(self, rows: DataFrame, days: Collection[date] = ()) -> Iterator[None]:
+        """As :meth:`replace_days`: written now, but in force only if the block doesn't raise."""
+        self.recover()
+        with staged(self.folder, len(self._levels), self._day_folders(days)) as new:
+            self._writer(rows).parquet(new.path)
             yield
-        except Exception:
-            pending.discard()
-            raise
-        pending.write_note(_DECIDED, " ".join(day.isoformat() for day in days))
-        self._apply(pending, days)
-        pending.discard()
-
-    def rewrite(self, rows: DataFrame, days: Collection[date] = ()) -> None:
-        """As :meth:`rewriting`, with nothing else to wait for."""
-        with self.rewriting(rows, days):
-            pass
 
     def upsert(self, rows: DataFrame, days: Collection[date]) -> None:
         """Store ``rows``, which all lie on ``days``, in place of any with the same key."""
         self.recover()
-        self.rewrite(self.read(days).join(rows, list(self.spec.key), "left_anti").unionByName(rows))
+        kept = self.read(days).join(rows, list(self.spec.key), "left_anti")
+        self.replace_days(kept.unionByName(rows))
 
     def recover(self) -> None:
-        """Finish a rewrite that an earlier job left half applied. Jobs call this first."""
-        for pending in self.folder.glob("_pending/rewrite-*"):
-            days = pending.read_note(_DECIDED)
-            if days is not None:
-                self._apply(pending, [date.fromisoformat(day) for day in days.split()])
-
-    def _apply(self, pending: Folder, days: Collection[date]) -> None:
-        rows = Table(pending / "rows", self.spec).read()
-        self.replace_days(rows)
-        if days:
-            kept = rows.select(self._day_columns).distinct().collect()
-            endings = tuple(self._day_path(*day) for day in kept)
-            self._empty(day for day in self._day_folders(days) if not day.path.endswith(endings))
-        (pending / _DECIDED).move_to(pending / _APPLIED)
-
-    def _day_path(self, *day) -> str:
-        *book, process_dt = day
-        values = (*book, process_dt.replace(day=1), process_dt)
-        return "/".join(f"{level}={value}" for level, value in zip(self._levels, values))
+        """Finish a replacement that a dead job left half done. Jobs call this before they read."""
+        finish_staged(self.folder)
 
     def _months(self, days: Collection[date] | None) -> list[Folder]:
         wanted = {"*"} if days is None else {day.replace(day=1).isoformat() for day in days}
@@ -206,11 +170,6 @@ class DailyTable:
         pattern = self.day + "={" + ",".join(day.isoformat() for day in days) + "}"
         return [folder for month in self._months(days) for folder in month.glob(pattern)]
 
-    def _empty(self, day_folders: Iterable[Folder]) -> None:
-        for folder in day_folders:
-            nothing = literal_rows(self.folder.spark, [], self.spec.ddl).drop(*self._levels)
-            nothing.write.mode("overwrite").parquet(folder.path)
-
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         shaped = apply_defaults(rows, self.spec).withColumn("month_start", month_start(self.day))
         if is_small(rows, SMALL_WRITE_BYTES):

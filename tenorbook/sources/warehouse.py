@@ -28,7 +28,7 @@ class Warehouse:
         self.refused_changes = Table(root / "refused_changes", schemas.REFUSED_CHANGES)
         self.reports = root / "reports"
         self.dashboard = root / "dashboard"
-        self.terms_history = root / "terms_history"
+        self.derived = root / "derived"
         self.streams = root / "streams"
 
     @classmethod

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tenorbook.schemas import TableSpec
 from tenorbook.sources.folders import Folder
-from tenorbook.sources.scratch import scratch_scope
+from tenorbook.sources.scratch import OwnFolder, scratch_scope
+from tenorbook.sources.staging import write_once
 from tenorbook.sources.tables import Table, apply_defaults
 
 
@@ -44,15 +46,16 @@ def start_batches(
 
 @dataclass(frozen=True)
 class BatchTable:
-    """A table to which each batch appends exactly once, in a folder of its own."""
+    """A table to which each batch appends exactly once, in a folder of its own.
+
+    Batches are numbered by the stream's checkpoint, so the two are kept or reset together.
+    """
 
     folder: Folder
     spec: TableSpec
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        part = self.folder / f"batch={batch_id}"
-        if not part.is_complete():
-            apply_defaults(rows, self.spec).write.mode("overwrite").parquet(part.path)
+        write_once(apply_defaults(rows, self.spec), self.folder, f"batch={batch_id}")
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the batches before the given one."""
@@ -64,22 +67,24 @@ class BatchTable:
 class CarriedRows:
     """Rows that each batch hands to the next.
 
-    Batches write to two folders in turn, so a batch that is replayed still finds what its
-    predecessor left.
+    Every batch writes a folder of its own, so one that is replayed still finds what its
+    predecessor left. A running job removes those of its own that no replay can need any more.
     """
 
     folder: Folder
-
-    def _slot(self, batch_id: int) -> str:
-        return (self.folder / f"slot-{batch_id % 2}").path
+    _written: deque[OwnFolder] = field(default_factory=deque, init=False)
 
     def received(self, batch_id: int, like: DataFrame) -> DataFrame:
         """What the previous batch left, with the columns of ``like``."""
         if batch_id == 0:
             return like.limit(0)
-        return self.folder.spark.read.schema(like.schema).parquet(self._slot(batch_id - 1))
+        left = self.folder / f"after-{batch_id - 1}"
+        return self.folder.spark.read.schema(like.schema).parquet(left.path)
 
     def hand_on(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store ``rows`` for the next batch, and return the stored copy."""
-        rows.write.mode("overwrite").parquet(self._slot(batch_id))
+        if written := write_once(rows, self.folder, f"after-{batch_id}"):
+            self._written.append(written)
+        while len(self._written) > 2:
+            self._written.popleft().discard()
         return self.received(batch_id + 1, rows)

@@ -67,7 +67,7 @@ def start_corrections(
         in_force = winning_corrections(entries).withColumn(
             "funding_id", F.coalesce("funding_id", "original_id")
         )
-        table.rewrite(apply_corrections(stored, in_force), days)
+        table.replace_days(apply_corrections(stored, in_force), days)
 
     return start_batches(corrections, warehouse.streams / "corrections", apply, every)
 

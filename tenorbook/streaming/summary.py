@@ -22,7 +22,8 @@ def start_summary(
 
     The state is the summary's additive cells, a hundred or so per date, so no account row is read
     twice. A batch revises the dates that it touches and the later dates of their months. A date
-    is held back, or withdrawn, for as long as a guard of the daily run stops it.
+    is held back, or withdrawn, for as long as a guard of the daily run stops it. Only streamed
+    rows count, so the stream must bring the whole of each month that it touches.
     """
     folder = warehouse.streams / "summary"
     known_cells = CarriedRows(folder / "cells")
@@ -35,7 +36,7 @@ def start_summary(
         affected = rest_of_month(distinct_days(arrived))
         months = with_codes(cells.where(on_days(month_to_date(affected))), indicators)
         draft = materialize(draft_summary(months, indicators).where(on_days(affected)))
-        warehouse.summary.replace_days(passing_rows(draft))
-        warehouse.summary.empty_days(distinct_days(draft.where(F.col("status") != OK)))
+        stopped = distinct_days(draft.where(F.col("status") != OK))
+        warehouse.summary.replace_days(passing_rows(draft), stopped)
 
     return start_batches(snapshots, folder, revise, every)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import pytest
 
+from tenorbook.sources.folders import Folder
+
 MESSAGE = "staged failure"
 
 
@@ -27,3 +29,8 @@ def failing(
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=MESSAGE):
         patch.setattr(owner, method, replacement)
         yield
+
+
+def dying_between_renames(after_calls: int = 0) -> AbstractContextManager:
+    """The worst moment to die: a stored day is out of its place, and the new one not yet in it."""
+    return failing(Folder, "move_to", after_calls, when=lambda source, _: "/new/" in source.path)

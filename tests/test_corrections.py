@@ -7,9 +7,8 @@ from datetime import date
 from tenorbook import schemas
 from tenorbook.plans.backfill import backfill
 from tenorbook.plans.corrections import merge_corrections, restate
-from tenorbook.sources.tables import DailyTable
 from tests.compare import by_key, data_files
-from tests.faults import failing
+from tests.faults import dying_between_renames
 from tests.rows import IDS, correction, december, deposit, frame, loan
 
 
@@ -26,10 +25,9 @@ def test_a_merge_that_died_can_be_run_again_and_rewrites_only_corrected_days(spa
     ]
     corrections = frame(spark, received, schemas.CORRECTIONS)
 
-    with failing(DailyTable, "replace_days"):
+    with dying_between_renames():
         merge_corrections(warehouse, corrections)
-    # The worst moment to die: the old rows are gone, and the new ones not yet in place.
-    warehouse.snapshots.empty_days([december(1)])
+    assert warehouse.snapshots.read([december(1)]).isEmpty()
     assert merge_corrections(warehouse, corrections) == [december(1), december(5)]
 
     stored = warehouse.snapshots.read()

@@ -151,7 +151,7 @@ def test_publishing_replaces_the_dashboard_copy(spark, loaded):
     year = (date(2023, 1, 1), december(31))
     backfill(loaded, december(1), december(2))
     publish_dashboard(loaded, *year)
-    loaded.summary.empty_days([december(1)])
+    loaded.summary.replace_days(frame(spark, [], schemas.SUMMARY), [december(1)])
 
     assert publish_dashboard(loaded, *year).count() == 33
     assert spark.sql(f"SELECT sum(is_tenor_leaf) FROM {VIEW_NAME}").first() == (23,)

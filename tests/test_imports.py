@@ -120,7 +120,7 @@ def test_each_line_is_added_or_set_aside_even_if_the_import_dies_first(spark, wa
 def test_a_finished_file_does_not_bring_back_a_row_that_was_withdrawn(warehouse, landing):
     land(landing, "dp", 1, [deposit(1, 1)])
     import_files(warehouse, landing)
-    warehouse.snapshots.empty_days([december(1)])
+    warehouse.snapshots.replace_days(frame(warehouse.spark, []), [december(1)])
     land(landing, "ln", 1, [loan(2, 2)])
     assert import_files(warehouse, landing) == [december(2)]
     assert by_key(warehouse.snapshots.read(), "account_id", "book") == {2: "ln"}

@@ -12,7 +12,7 @@ from tenorbook.books import DEPOSITS, LOANS
 from tenorbook.operators.summary import summarize
 from tenorbook.schemas import SUMMARY_FIGURES
 from tenorbook.sources.extracts import TABLES, Feeds
-from tenorbook.sources.tables import DailyTable, Table
+from tenorbook.sources.tables import Table
 from tenorbook.streaming import monitors
 from tenorbook.streaming.alerts import ARREARS_ALERTS, WITHDRAWAL_ALERTS
 from tenorbook.streaming.batches import CarriedRows
@@ -20,7 +20,7 @@ from tenorbook.streaming.corrections import corrected_keys, start_corrections
 from tenorbook.streaming.imports import start_import
 from tenorbook.streaming.summary import start_summary
 from tests.compare import assert_same_rows, by_key
-from tests.faults import failing
+from tests.faults import dying_between_renames, failing
 from tests.rows import correction, december, deposit, frame, land, loan, run, write_parquet
 
 
@@ -53,7 +53,7 @@ def test_late_rows_revise_complete_and_withdraw_dates(spark, warehouse, indicato
 
     late = [loan(1, 1, 20), deposit(2, 2, rate=None, tenor=7)]
     deliver(late)
-    with failing(DailyTable, "empty_days"):
+    with dying_between_renames(after_calls=1):
         stored_days()
     assert stored_days() == {1, 3}
     in_one_batch = summarize(frame(spark, first + late), indicators)
@@ -69,7 +69,7 @@ def test_the_ratio_waits_for_both_books_and_counts_a_replayed_batch_once(warehou
     deliver([deposit(1, 1, 100), loan(1, 1, 80), deposit(2, 1, None)])
     assert ratios() == {december(1): (0.8, "green", 5)}
     deliver([loan(1, 2, 11), loan(2, 1, 5)])
-    with failing(DailyTable, "replace_days"):
+    with dying_between_renames():
         ratios()
     assert ratios() == {december(1): (0.91, "red", -6), december(2): (None, None, -5)}
 
@@ -110,6 +110,16 @@ def test_a_stage_is_remembered_through_absences_and_restarts(warehouse, feeds, d
     assert_same_rows(found, [(1, 1, 0, 1), (1, 10, 1, 2), (2, 1, 0, 2), (2, 3, 0, 4)])
 
 
+def test_a_job_removes_only_the_carried_rows_that_it_wrote_and_no_longer_needs(spark, warehouse):
+    CarriedRows(warehouse.streams).hand_on(spark.range(1), batch_id=0)
+    restarted = CarriedRows(warehouse.streams)
+    for batch_id in (1, 2, 3, 3):
+        rows = restarted.received(batch_id, spark.range(0))
+        carried = restarted.hand_on(rows.selectExpr("id + 1 AS id"), batch_id)
+    assert carried.collect() == [(3,)]
+    assert [left.name for left in warehouse.streams.glob("*")] == ["after-0", "after-2", "after-3"]
+
+
 def test_only_money_that_leaves_the_customer_raises_an_alert(warehouse, feeds, deliver):
     held, quarter = 200_000_000, 50_000_000
     moved = [deposit(5, 1, 0), deposit(5, 11, held, customer_id=1)]
@@ -137,7 +147,7 @@ def test_older_corrections_that_come_later_change_nothing(spark, warehouse, feed
         correction(12, deposit(1, 3), "delete"),
         unusable,
     )
-    with failing(DailyTable, "_day_folders"):
+    with dying_between_renames():
         later = [correction(n, deposit(1, account, 5)) for n, account in ((1, 1), (20, 2), (21, 3))]
         catch_up(*later, unusable)
     catch_up()
