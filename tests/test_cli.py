@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 
-from tenorbook.cli import main
-from tests.rows import deposit, land, loan
+from tenorbook.cli import STREAMS, main
+from tenorbook.sources.extracts import TABLES
+from tests.rows import correction, deposit, land, loan, members, write_parquet
 
 
 @pytest.fixture
@@ -31,6 +34,38 @@ def test_from_files_to_a_report(tenorbook, tmp_path):
     assert "|OK" in tenorbook("status")[1]
 
 
+def test_from_extracts_to_a_corrected_dashboard(spark, tenorbook, tmp_path):
+    extracts, asked = tmp_path / "extracts", datetime(2023, 12, 3, 6)
+    renamed = {"change_id": 1, "changed_at": asked, "funding_name": "Funding"}
+    tables = {
+        "deposit_snapshots": [deposit(1, 1), deposit(2, 1)],
+        "loan_snapshots": [loan(1, 1)],
+        "funding_indicators": members(),
+        "indicator_changes": [members()[0] | renamed],
+        "snapshot_corrections": [correction(1, loan(2, 1))],
+        "run_requests": [{"request_id": 1, "requested_at": asked}],
+    }
+    for name, rows in tables.items():
+        write_parquet(extracts / f"{name}.parquet", rows, TABLES[name])
+
+    assert tenorbook("setup", "--extracts", extracts) == (0, "")
+    assert tenorbook("change-indicators", extracts) == (0, "")
+    assert tenorbook("load-history", extracts) == (0, "")
+    assert "|12.00" in tenorbook("check", "2023-12-01")[1]
+    assert "1 of 2 dates" in tenorbook("backfill", "2023-12-01", "2023-12-02", "--resumable")[1]
+    assert "|one_book|1" in tenorbook("serve", extracts)[1]
+    assert "|new   |33" in tenorbook("correct", extracts, "--restate")[1]
+    assert tenorbook("publish", "2023-12-01", "2023-12-31") == (0, "")
+
+    published = spark.read.parquet(f"{tmp_path}/warehouse/dashboard/funding_report")
+    assert published.where("funding_name = 'Funding'").count() == 2
+
+
+@pytest.mark.parametrize("job", STREAMS)
+def test_a_stream_with_nothing_to_read_starts_and_stops(tenorbook, tmp_path, job):
+    assert tenorbook("stream", job, tmp_path / "feeds") == (0, "")
+
+
 def test_a_failed_run_tells_the_scheduler(tenorbook):
     code, printed = tenorbook("run", "2023-12-15")
     assert code == 1 and "no input rows for 2023-12-15" in printed

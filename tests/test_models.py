@@ -145,12 +145,17 @@ def test_the_stored_bucket_model_has_learned_limits_that_no_rule_knows(spark, in
     short, long = IDS["DP01004"], IDS["DP01002"]
     rows = [deposit(1, n, tenor=n, funding_id=short if n <= 50 else long) for n in range(1, 101)]
     rows[19] |= {"funding_id": long}
+    # No maturity and no opening date both leave the tenor null, but are different things.
+    rows += [deposit(1, n, funding_id=IDS["DP01001"]) for n in range(200, 203)]
+    rows += [deposit(1, n, tenor=9, open_date=None, funding_id=long) for n in range(300, 303)]
     buckets.predict_buckets(frame(spark, rows), indicators, f"{tmp_path}/model")
 
-    later = frame(spark, [deposit(2, tenor, tenor=tenor) for tenor in (5, 50, 51, 900)])
+    undated = [deposit(2, 1), deposit(2, 2, tenor=9, open_date=None)]
+    later = frame(spark, [deposit(2, tenor, tenor=tenor) for tenor in (5, 50, 51, 900)] + undated)
     model = PipelineModel.load(f"{tmp_path}/model")
     predicted = model.transform(buckets.described_accounts(later, indicators))
     expected = {5: "DP01004", 50: "DP01004", 51: "DP01002", 900: "DP01002"}
+    expected |= {1: "DP01001", 2: "DP01002"}
     assert by_key(predicted, "account_id", "predicted_code") == expected
 
 
@@ -175,6 +180,14 @@ def test_profiles_are_tight_and_every_customer_is_in_the_nearest(data, tmp_path)
     assert np.array(centres) == approx(means, abs=0.02)
 
 
+def test_equal_holdings_get_equal_profiles_whatever_the_rows_hold(spark, awkward_folder):
+    clustered = modelling.cluster_customers(spark, awkward_folder)
+    assert_matches_sql(clustered.drop("cluster"), sql.expand(HOLDINGS), awkward_folder)
+    points = {row[1:] for row in clustered.collect()}
+    assert len({point[:-1] for point in points}) == len(points)
+    assert {point[-1] for point in points} == set(range(profiles.PROFILES))
+
+
 def test_customers_who_are_all_alike_share_a_profile(spark, tmp_path):
     rows = frame(spark, [deposit(1, 1, None), deposit(1, 2, -5), loan(1, 3, 0)])
     clustered = profiles.profile_customers(rows, f"{tmp_path}/model")

@@ -162,6 +162,7 @@ def test_older_corrections_that_come_later_change_nothing(spark, warehouse, feed
 
 def test_files_are_imported_once_however_late_their_dates(warehouse, tmp_path):
     landing = tmp_path / "landing"
+    # The second line is made up, and deliberately lacks most of its fields.
     land(landing, "dp", 1, [deposit(1, 1, rate="1.00"), "cut,short"])
     with failing(Table, "append_missing", after_calls=1):
         start_import(warehouse, landing).awaitTermination()
