@@ -30,7 +30,8 @@ TERMS = [
 
 
 def account_history() -> WindowSpec:
-    return Window.partitionBy(ACCOUNT).orderBy("process_dt")
+    # Spark sorts quickly on the first key only, so the one that tells rows apart goes first.
+    return Window.partitionBy("account_id", "book").orderBy("process_dt")
 
 
 def _book_history() -> WindowSpec:

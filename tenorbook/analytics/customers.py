@@ -69,7 +69,7 @@ def largest_customers(snapshots: DataFrame, places: int = TOP_CUSTOMERS) -> Data
     are brought together.
     """
     holdings = materialize(_holdings(snapshots))
-    by_size = Window.partitionBy(_BOOK_DAY).orderBy(F.desc("balance"))
+    by_size = Window.partitionBy("process_dt", "book").orderBy(F.desc("balance"))
     books = holdings.groupBy(_BOOK_DAY).agg(F.sum("balance").alias("book_balance"))
     return (
         holdings.withColumn("size_rank", F.rank().over(by_size))

@@ -103,7 +103,7 @@ def repeated_keys(parsed: DataFrame, stored: DataFrame) -> DataFrame:
         arrived.unionByName(stored.select("book", *FIELDS, F.lit(True).alias("is_stored")))
         .groupBy("book", *FIELDS)
         .agg(F.count("*").alias("copies"), F.max("is_stored").alias("is_stored"))
-        .groupBy(SNAPSHOT_KEY)
+        .groupBy(*SNAPSHOTS.key)
         .agg(
             F.sum("copies").alias("copies"),
             F.max("is_stored").alias("is_stored"),
@@ -145,7 +145,7 @@ def rejected_lines(parsed: DataFrame, arrivals: DataFrame) -> DataFrame:
     reason = F.coalesce("reason", first_match(repeats))
     return (
         parsed.where(is_data())
-        .join(arrivals.select(*LINE, "is_taken", "held_by"), LINE, "left")
+        .join(arrivals.select(*LINE, "is_taken", "held_by"), ["line_no", *FILE], "left")
         .withColumn("reason", reason)
         .where(F.isnotnull("reason"))
         .select(REJECTED_LINES.names)

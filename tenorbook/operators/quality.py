@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import reduce
 
@@ -15,7 +15,7 @@ from tenorbook.functions.choices import one_of
 from tenorbook.functions.exact import display_rate, rounded_ratio, total
 from tenorbook.functions.rules import book_of, in_book
 from tenorbook.operators.scaling import broadcast_if_small
-from tenorbook.schemas import SNAPSHOT_KEY, TableSpec
+from tenorbook.schemas import SNAPSHOTS, TableSpec
 from tenorbook.sources.frames import book_rows
 
 # The columns whose nulls are counted after an import. A null maturity is a demand deposit.
@@ -91,9 +91,9 @@ def control_totals(snapshots: DataFrame, control_date: date) -> DataFrame:
     return _per_book(_day_profile(snapshots.where(chosen)), *_controls(chosen))
 
 
-def duplicate_keys(rows: DataFrame, key: list[str] = SNAPSHOT_KEY) -> DataFrame:
+def duplicate_keys(rows: DataFrame, key: Sequence[str] = SNAPSHOTS.key) -> DataFrame:
     """The keys that occur more than once, with their number of ``copies``."""
-    return rows.groupBy(key).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
+    return rows.groupBy(*key).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
 
 
 def import_checks(snapshots: DataFrame, control_date: date) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tenorbook.books import DEPOSITS, LOANS, Book
 from tenorbook.queries.common import trial_warehouse
-from tenorbook.schemas import SNAPSHOT_KEY, SUMMARY_FIGURES
+from tenorbook.schemas import SNAPSHOTS, SUMMARY_FIGURES
 from tenorbook.sources.extracts import SNAPSHOT_TABLES, Extracts
 from tenorbook.sources.warehouse import Warehouse
 from tenorbook.streaming import monitors
@@ -96,7 +96,7 @@ def stream_import_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     replay_files(data.file_lines(), partial(start_import, warehouse))
     added = warehouse.snapshots.read().where(F.isnotnull("file_id"))
     return added.select(
-        *SNAPSHOT_KEY,
+        *SNAPSHOTS.key,
         "customer_id",
         "interest_rate",
         "vof_cof_rate",

@@ -67,7 +67,9 @@ SNAPSHOTS = TableSpec(
 )
 """Both books in one shape: one row per book, day and account. Most operators take this."""
 
-SNAPSHOT_KEY = list(SNAPSHOTS.key)
+# The key for joins. Spark sorts quickly on the first column only, so the most selective leads.
+SNAPSHOT_KEY = ["account_id", "process_dt", "book"]
+
 STORED_SNAPSHOTS = SNAPSHOTS.extended(day_key="int", file_id="bigint", line_no="bigint")
 
 

@@ -17,7 +17,7 @@ from tenorbook.operators.corrections import (
     winning_corrections,
 )
 from tenorbook.operators.scaling import distinct_days
-from tenorbook.schemas import CORRECTIONS, SNAPSHOT_KEY
+from tenorbook.schemas import CORRECTIONS, SNAPSHOTS, SNAPSHOT_KEY
 from tenorbook.sources.scratch import materialize
 from tenorbook.sources.warehouse import Warehouse
 from tenorbook.streaming.batches import BatchTable, start_batches
@@ -78,7 +78,6 @@ def corrected_keys(warehouse: Warehouse) -> DataFrame:
     in_force = winning_corrections(
         entries.select(*SNAPSHOT_KEY, *ARRIVAL_ORDER, is_delete().alias("is_deleted"))
     )
-    stored = warehouse.snapshots.read(distinct_days(entries)).select(
-        *SNAPSHOT_KEY, "customer_id", "interest_rate", "vof_cof_rate", "balance", "funding_id"
-    )
-    return in_force.drop("received_at").join(stored, SNAPSHOT_KEY, "left")
+    rows = in_force.join(warehouse.snapshots.read(distinct_days(entries)), SNAPSHOT_KEY, "left")
+    values = ("customer_id", "interest_rate", "vof_cof_rate", "balance", "funding_id")
+    return rows.select(*SNAPSHOTS.key, "correction_id", "is_deleted", *values)
