@@ -66,13 +66,13 @@ class Folder:
         if not self.file_system.rename(self.hadoop_path, target.hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
-    def write_note(self, name: str, text: str = "") -> None:
-        """Put a small text file into the folder, whole or not at all, unless it is there."""
+    def write_note(self, name: str, content: str | bytes = "") -> None:
+        """Put a small file into the folder, whole or not at all, unless it is there."""
         if (self / name).exists():
             return
         draft = self / f"{name}.{uuid.uuid4().hex}"
         with closing(self.file_system.create(draft.hadoop_path, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         draft.move_to(self / name)
 
     def read_note(self, name: str) -> str | None:

@@ -65,9 +65,12 @@ def scratch_scope() -> Iterator[None]:
             folder.discard()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and read them back, with their lineage cut and their size known."""
+def materialize(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
+    """Compute ``rows`` once and read them back, with their lineage cut and their size known.
+
+    A result that must outlive a ``scratch_scope`` goes into a ``folder`` named before entering it.
+    """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
+    folder = folder or scratch_folder(spark, "rows")
     rows.write.parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
