@@ -4,48 +4,73 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenorbook.functions.dates import ONE_DAY
 from tenorbook.functions.exact import or_zero
 from tenorbook.functions.rules import segment_name
 from tenorbook.sources.scratch import materialize
 
 TREND_DAYS = 90
-DAMPING = 0.97
-
-# A few large accounts can tilt the recent trend, so it may move the level by this much at most.
-GREATEST_DRIFT = 0.02
+BACKTEST_WEEKS = 26
+# The share of a trend that is still there a day later: from none of it to all of it.
+DAMPINGS = (0.0, 0.8, 0.9, 0.95, 0.98, 1.0)
 
 _SERIES = ["book", "segment"]
 
 
-def forecast_balances(snapshots: DataFrame, known_through: date, last: date) -> DataFrame:
+def forecast_balances(
+    snapshots: DataFrame,
+    known_through: date,
+    last: date,
+    trend_days: int = TREND_DAYS,
+    backtest_weeks: int = BACKTEST_WEEKS,
+) -> DataFrame:
     """Forecast every day after ``known_through`` up to ``last``, beside the ``actual`` if any.
 
-    Book balances are close to a random walk. The forecast is therefore the last known balance
-    plus the trend of the last 90 days, fading by the day. Later rows don't influence it.
+    The forecast is the last known balance plus the trend of the last ``trend_days``, fading by the
+    day. How fast it fades is chosen for each series by making the same forecast in each of the
+    ``backtest_weeks`` before: a steady trend is followed in full, and one that a few large accounts
+    caused is ignored. Rows after ``known_through`` influence nothing.
     """
     daily = snapshots.groupBy("book", segment_name().alias("segment"), "process_dt")
     actuals = materialize(daily.agg(F.sum("balance").alias("actual")).dropna())
+    horizon, ahead = (last - known_through).days, F.col("ahead")
 
-    day = F.datediff("process_dt", F.lit(known_through))
-    fitted = (
-        actuals.where(day <= 0)
-        .groupBy(_SERIES)
+    history = (
+        actuals.where(F.col("process_dt") <= known_through)
+        .withColumn("weeks_back", F.explode(F.sequence(F.lit(0), F.lit(backtest_weeks))))
+        .withColumn("ahead", F.datediff("process_dt", F.lit(known_through)) + 7 * F.col("weeks_back"))
+    )
+    fits = materialize(
+        history.where(ahead <= 0)
+        .groupBy(*_SERIES, "weeks_back")
         .agg(
             F.max_by("actual", "process_dt").alias("last_known"),
-            or_zero(F.regr_slope("actual", F.when(day > -TREND_DAYS, day))).alias("daily_trend"),
+            or_zero(F.regr_slope("actual", F.when(ahead > -trend_days, ahead))).alias("trend"),
         )
     )
-    faded_days = DAMPING * (1 - F.pow(F.lit(DAMPING), day)) / (1 - DAMPING)
-    room = F.abs(F.col("last_known") * GREATEST_DRIFT)
-    drift = F.greatest(-room, F.least(room, F.col("daily_trend") * faded_days))
-    horizon = F.sequence(F.lit(known_through + ONE_DAY), F.lit(last), F.expr("INTERVAL 1 DAY"))
+    dampings = (
+        history.where(ahead.between(1, horizon))
+        .join(fits, [*_SERIES, "weeks_back"])
+        .withColumn("damping", F.explode(F.lit(list(DAMPINGS))))
+        .groupBy(*_SERIES, "damping")
+        .agg(F.round(F.avg(F.abs(_damped_trend() - F.col("actual"))), 2).alias("error"))
+        .groupBy(_SERIES)
+        .agg(F.min(F.struct("error", "damping"))["damping"].alias("damping"))
+    )
     return (
-        fitted.withColumn("process_dt", F.explode(horizon))
-        .withColumn("forecast", F.col("last_known") + drift)
+        fits.where("weeks_back = 0")
+        .join(dampings, _SERIES, "left")
+        .fillna({"damping": 0.0})
+        .withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon), F.lit(1))))
+        .withColumn("process_dt", F.date_add(F.lit(known_through), ahead))
         .join(actuals, [*_SERIES, "process_dt"], "left")
-        .select(*_SERIES, "process_dt", "forecast", "actual", "last_known")
+        .select(*_SERIES, "process_dt", _damped_trend().alias("forecast"), "actual", "last_known")
     )
+
+
+def _damped_trend() -> Column:
+    damping, ahead = F.col("damping"), F.col("ahead")
+    faded_days = F.try_divide(damping * (1 - F.pow(damping, ahead)), 1 - damping)
+    return F.col("last_known") + F.col("trend") * F.coalesce(faded_days, ahead)

@@ -27,9 +27,6 @@ from tenorbook.sources.scratch import materialize
 CASE_DAY = 15
 HORIZON_DAYS = 60
 
-# A gap of more points than this between the two rates is a mistyped rate, not a price.
-WIDEST_SPREAD = 15
-
 _CASE = ["account_id", "process_dt"]
 
 
@@ -61,11 +58,12 @@ def _seen_from_cases(events: DataFrame) -> DataFrame:
 
 
 def _features(spread: Column, **flags: Column) -> list[Column]:
-    plausible = F.when(F.abs(spread) <= WIDEST_SPREAD, spread)
+    # The signed logarithm keeps all spreads in order, without letting a mistyped rate dominate.
+    tamed = F.signum(spread) * F.log1p(F.abs(spread))
     days_at_risk = F.least(F.datediff("maturity_date", "process_dt"), F.lit(HORIZON_DAYS))
     features = {
-        "spread": or_zero(plausible),
-        "spread_unknown": plausible.isNull(),
+        "spread": or_zero(tamed),
+        "spread_unknown": spread.isNull(),
         "time_at_risk": F.greatest(days_at_risk, F.lit(0)) / HORIZON_DAYS,
         **{name: flag.eqNullSafe(True) for name, flag in flags.items()},
     }

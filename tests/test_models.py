@@ -13,6 +13,7 @@ from pytest import approx
 
 from tenorbook.books import DEPOSITS, LOANS
 from tenorbook.functions import rules
+from tenorbook.functions.dates import days_between
 from tenorbook.models import buckets, forecast, profiles, report_rules, risk
 from tenorbook.operators.report import report_lines
 from tenorbook.operators.summary import summarize
@@ -224,6 +225,23 @@ def test_a_forecast_follows_a_steady_trend(spark):
     )
 
 
+def test_a_steep_trend_is_followed_in_full_and_a_single_jump_is_not_continued(spark):
+    days = days_between(date(2023, 8, 1), date(2023, 11, 30))
+    rising = [deposit(day, 1, 13_000 - 100 * (days[-1] - day).days) for day in days]
+    jumped = [loan(day, 1, 900 if day.month > 9 else 100) for day in days]
+    result = forecast.forecast_balances(frame(spark, rising + jumped), days[-1], december(31))
+    year_end = result.where(F.col("process_dt") == december(31))
+    assert by_key(year_end, "book", "forecast") == approx({"dp": 16_100, "ln": 900})
+
+
+def test_wide_spreads_keep_their_order_and_are_not_taken_for_missing(spark):
+    rates = ["1.00", "19.00", "21.00", "90.00", None]
+    loans = frame(spark, [loan(15, n, rate=rate, ftp="5.00") for n, rate in enumerate(rates)])
+    cases = sorted(risk.arrears_cases(loans).rows.collect())
+    assert cases[0].spread < 0 < cases[1].spread < cases[2].spread < cases[3].spread
+    assert [case.spread_unknown for case in cases] == [0, 0, 0, 0, 1]
+
+
 def test_rules_are_recovered_from_a_report_made_by_other_rules(spark, indicators, monkeypatch):
     rows = [
         make(day, n, 1000 + 37 * n * day + n * n, f"{n % 7}.25", tenor=n, **terms)
