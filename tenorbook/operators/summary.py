@@ -7,6 +7,7 @@ that works on those cells, a calendar month at a time.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tenorbook.books import BOOKS, BUCKET_CODES, DEPOSITS, LOANS, UNCLASSIFIED
 from tenorbook.functions.choices import code_array, first_match, one_of
-from tenorbook.functions.dates import day_key, month_start
+from tenorbook.functions.dates import day_key, month_start, month_to_date, on_days
 from tenorbook.functions.exact import ftp_margin, rounded_ratio, total, wide
 from tenorbook.functions.rules import in_book, per_book
 from tenorbook.operators.classify import (
@@ -207,9 +208,16 @@ def summarize(snapshots: DataFrame, indicators: DataFrame) -> DataFrame:
     return summarize_cells(summary_cells(snapshots, indicators), indicators)
 
 
+def summarize_days(
+    snapshots: DataFrame, indicators: DataFrame, days: Collection[date]
+) -> DataFrame:
+    """The summary of some dates. Guards and averages never cross a month, so no other is read."""
+    return summarize(snapshots.where(on_days(month_to_date(days))), indicators).where(on_days(days))
+
+
 def daily_summary(snapshots: DataFrame, indicators: DataFrame, run_date: date) -> DataFrame:
     """The summary of one date, which reads only that month so far; empty if a guard stops it."""
-    return day_slice(summarize(mtd_slice(snapshots, run_date), indicators), run_date)
+    return summarize_days(snapshots, indicators, [run_date])
 
 
 def populated_lines(

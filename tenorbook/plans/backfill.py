@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 from itertools import groupby
@@ -9,7 +10,9 @@ from itertools import groupby
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenorbook.functions.dates import days_between
+from tenorbook.functions.dates import days_between, month_to_date
+from tenorbook.operators.scaling import latest_per_key
+from tenorbook.operators.summary import OK
 from tenorbook.plans.daily_run import DayOutcome, run_days
 from tenorbook.schemas import BACKFILL_PROGRESS
 from tenorbook.sources.frames import literal_rows
@@ -19,10 +22,26 @@ PROCEDURE = "backfill"
 
 
 def backfill(
-    warehouse: Warehouse, first: date, last: date, snapshots: DataFrame | None = None
+    warehouse: Warehouse,
+    first: date,
+    last: date,
+    snapshots: DataFrame | None = None,
+    also: Collection[date] = (),
 ) -> list[DayOutcome]:
-    """Summarize every date from ``first`` through ``last`` from one scan of their months."""
-    return run_days(warehouse, days_between(first, last), snapshots, PROCEDURE)
+    """Summarize every date from ``first`` through ``last``, and ``also`` some others.
+
+    All account rows of their months are read again, in one scan, and no bucket is stored.
+    """
+    return _recompute(warehouse, {*days_between(first, last), *also}, snapshots, PROCEDURE)
+
+
+def _recompute(
+    warehouse: Warehouse, days: Collection[date], snapshots: DataFrame | None, procedure: str
+) -> list[DayOutcome]:
+    if snapshots is None:
+        warehouse.snapshots.recover()
+        snapshots = warehouse.snapshots.read(month_to_date(days))
+    return run_days(warehouse, days, snapshots, procedure)
 
 
 @dataclass(frozen=True)
@@ -30,13 +49,15 @@ class ResumableBackfill:
     """A backfill that notes its finished dates, so that starting it again does only the rest.
 
     A date is noted after its rows are stored. One that was being written when the job stopped is
-    therefore not noted, and the next attempt replaces it. Each attempt logs under its own name.
+    therefore not noted, and the next attempt replaces it. A date that a guard stopped is tried
+    again, since its input may have been repaired. Each attempt logs under its own name.
     """
 
     warehouse: Warehouse
     first: date
     last: date
     snapshots: DataFrame | None = None
+    also: Collection[date] = ()
     months_per_step: int = 3
 
     @property
@@ -44,14 +65,16 @@ class ResumableBackfill:
         return f"{self.first}..{self.last}"
 
     def progress(self) -> DataFrame:
-        """The dates finished so far, each with its status and the attempt that ran it."""
-        return self.warehouse.backfill_progress.read().where(F.col("backfill") == self.name)
+        """The dates tried so far, each with its latest status and the attempt that found it."""
+        noted = self.warehouse.backfill_progress.read().where(F.col("backfill") == self.name)
+        return latest_per_key(noted, ["process_dt"], ["attempt"])
 
     def run(self) -> list[DayOutcome]:
-        """Run the dates that no earlier attempt finished, and return their outcomes."""
-        finished = dict(self.progress().select("process_dt", "attempt").collect())
-        attempt = max(finished.values(), default=0) + 1
-        remaining = (day for day in days_between(self.first, self.last) if day not in finished)
+        """Run the dates that no earlier attempt stored, and return their outcomes."""
+        tried = self.progress().collect()
+        attempt = max((row.attempt for row in tried), default=0) + 1
+        finished = {row.process_dt for row in tried if row.status == OK}
+        remaining = sorted({*days_between(self.first, self.last), *self.also} - finished)
         outcomes = []
         # Steps end with a month, so no month is read by two of them.
         for _, days in groupby(remaining, self._step_of):
@@ -59,7 +82,8 @@ class ResumableBackfill:
         return outcomes
 
     def run_step(self, days: list[date], attempt: int) -> list[DayOutcome]:
-        outcomes = run_days(self.warehouse, days, self.snapshots, f"{PROCEDURE}_attempt_{attempt}")
+        procedure = f"{PROCEDURE}_attempt_{attempt}"
+        outcomes = _recompute(self.warehouse, days, self.snapshots, procedure)
         noted = [(self.name, outcome.process_dt, attempt, outcome.status) for outcome in outcomes]
         progress = literal_rows(self.warehouse.spark, noted, BACKFILL_PROGRESS.ddl)
         self.warehouse.backfill_progress.append(progress.coalesce(1))

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tenorbook.books import Book
 from tenorbook.operators.report import named_summary, report_view
+from tenorbook.operators.scaling import distinct_days
 from tenorbook.operators.summary import summarize
+from tenorbook.plans.backfill import backfill
 from tenorbook.sources.extracts import Extracts
 from tenorbook.sources.landing import restore_files
 from tenorbook.sources.scratch import scratch_folder
@@ -20,11 +22,14 @@ YEAR_START = date(2023, 1, 1)
 YEAR_END = date(2023, 12, 31)
 
 
-def history_span(data: Extracts) -> tuple[date, date]:
-    """The report year, widened to take in every date that has snapshots."""
-    first = F.least(F.min("process_dt"), F.lit(YEAR_START))
-    last = F.greatest(F.max("process_dt"), F.lit(YEAR_END))
-    return tuple(data.snapshots().agg(first, last).first())
+def days_beyond_year(data: Extracts) -> list[date]:
+    """The dates outside the report year that have snapshots."""
+    return distinct_days(data.snapshots().where(~F.col("process_dt").between(YEAR_START, YEAR_END)))
+
+
+def backfill_history(warehouse: Warehouse, data: Extracts) -> None:
+    """Summarize the report year, and every other date that has snapshots."""
+    backfill(warehouse, YEAR_START, YEAR_END, data.snapshots(), days_beyond_year(data))
 
 
 def named_history(data: Extracts) -> DataFrame:

@@ -16,10 +16,9 @@ from tenorbook.operators.corrections import (
 )
 from tenorbook.operators.report import reconcile, report_view
 from tenorbook.operators.summary import summarize_cells, summary_cells
-from tenorbook.plans.backfill import backfill
 from tenorbook.plans.corrections import merge_corrections, restate
 from tenorbook.plans.daily_run import run_day
-from tenorbook.queries.common import history_span, trial_warehouse
+from tenorbook.queries.common import backfill_history, trial_warehouse
 from tenorbook.schemas import SNAPSHOTS, SUMMARY_FIGURES
 from tenorbook.sources.extracts import Extracts
 from tenorbook.sources.scratch import materialize
@@ -30,7 +29,7 @@ RERUN_DATE = date(2023, 12, 5)
 
 def _summarized_warehouse(data: Extracts) -> Warehouse:
     warehouse = trial_warehouse(data, data.snapshots())
-    backfill(warehouse, *history_span(data), data.snapshots())
+    backfill_history(warehouse, data)
     return warehouse
 
 

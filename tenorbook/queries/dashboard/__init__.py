@@ -4,32 +4,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tenorbook.functions.dates import days_between
 from tenorbook.operators import kpis
-from tenorbook.operators.report import period_changes, select_dates
-from tenorbook.plans.backfill import backfill
+from tenorbook.operators.report import period_changes, report_view
+from tenorbook.operators.summary import summarize_days
 from tenorbook.plans.publish import publish_dashboard
 from tenorbook.queries.common import (
     REPORT_DATE,
     YEAR_END,
     YEAR_START,
-    history_span,
+    backfill_history,
     history_view,
     named_history,
     trial_warehouse,
 )
 from tenorbook.sources.extracts import Extracts
-from tenorbook.sources.frames import calendar
 
 
 def _report_year(data: Extracts) -> DataFrame:
-    return select_dates(history_view(data), calendar(data.spark, YEAR_START, YEAR_END))
+    year, indicators = days_between(YEAR_START, YEAR_END), data.indicators()
+    return report_view(summarize_days(data.snapshots(), indicators, year), indicators)
 
 
 def publish_report_view(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The dashboard's copy of the report view, published after a backfill of the whole history."""
     data = Extracts(spark, sf_dir)
     warehouse = trial_warehouse(data)
-    backfill(warehouse, *history_span(data), data.snapshots())
+    backfill_history(warehouse, data)
     return publish_dashboard(warehouse, YEAR_START, YEAR_END)
 
 

@@ -6,12 +6,11 @@ from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenorbook.books import BUCKET_CODES, DEPOSITS, LOANS, Book
+from tenorbook.books import BOOKS, BUCKET_CODES, DEPOSITS, LOANS, Book
 from tenorbook.errors import RunError
 from tenorbook.functions.dates import tenor_days
 from tenorbook.operators import summary
 from tenorbook.operators.classify import classify, mtd_slice, with_bucket_ids
-from tenorbook.plans.backfill import backfill
 from tenorbook.plans.daily_run import run_day, run_days
 from tenorbook.plans.publish import stored_report
 from tenorbook.plans.run_requests import serve_requests
@@ -19,7 +18,7 @@ from tenorbook.queries.common import (
     REPORT_DATE,
     YEAR_END,
     YEAR_START,
-    history_span,
+    backfill_history,
     trial_warehouse,
 )
 from tenorbook.schemas import SUMMARY_FIGURES
@@ -47,7 +46,8 @@ def classify_loans(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _lines(data: Extracts, codes: tuple[str, ...]) -> DataFrame:
-    return summary.populated_lines(data.snapshots(), data.indicators(), REPORT_DATE, codes)
+    books = [book for book in BOOKS if set(codes) & set(book.computed_lines)]
+    return summary.populated_lines(data.snapshots(*books), data.indicators(), REPORT_DATE, codes)
 
 
 def deposits_by_tenor(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -114,7 +114,7 @@ def backfill_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored summary after a backfill of the whole history."""
     data = Extracts(spark, sf_dir)
     warehouse = trial_warehouse(data)
-    backfill(warehouse, *history_span(data), data.snapshots())
+    backfill_history(warehouse, data)
     return warehouse.summary.read().select(SUMMARY_FIGURES)
 
 

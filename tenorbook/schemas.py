@@ -241,5 +241,5 @@ IMPORT_CHECKS = TableSpec(
 
 BACKFILL_PROGRESS = TableSpec(
     columns={"backfill": "string", "process_dt": "date", "attempt": "int", "status": "string"},
-    key=("backfill", "process_dt"),
+    key=("backfill", "process_dt", "attempt"),
 )

@@ -124,9 +124,20 @@ def test_a_stopped_backfill_finishes_the_rest_and_repairs_a_half_written_date(sp
     assert attempts == {NOVEMBER: 1, december(1): 2, december(2): 2, december(3): 2}
     assert [row.is_successful for row in logged(loaded)] == [True, False, True, True, False]
     assert [row.procedure_name[-1] for row in logged(loaded)] == list("11222")
+
+    loaded.snapshots.append(frame(spark, [loan(3, 2)]))
+    assert [(outcome.process_dt.day, outcome.status) for outcome in job.run()] == [(3, "ok")]
+    assert stored(loaded)[december(3)] == (33, 800, 400)
     assert job.run() == []
 
 
+def test_one_far_off_date_adds_one_run(spark, loaded):
+    loaded.snapshots.append(frame(spark, [deposit(date.max, 1), loan(date.max, 1)]))
+    backfill(loaded, december(1), december(1), also=[date.max])
+    assert [row.process_dt for row in logged(loaded)] == [december(1), date.max]
+    assert stored(loaded).keys() == {december(1), date.max}
+
+
 def test_every_call_is_logged_and_every_date_stored_once(spark, loaded):
     backfill(loaded, december(1), december(1))
     calls = [

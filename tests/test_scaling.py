@@ -100,6 +100,27 @@ def test_a_day_is_summarized_from_one_pruned_scan_per_book_and_two_shuffles(spar
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 2
 
 
+@pytest.mark.parametrize(
+    ("query", "book"),
+    [
+        (reporting.deposits_by_tenor, "deposit"),
+        (reporting.deposits_by_segment, "deposit"),
+        (reporting.loans_by_category, "loan"),
+        (reporting.loans_by_segment, "loan"),
+    ],
+)
+def test_a_query_on_one_book_reads_only_that_book(spark, plan_of, query, book):
+    plan = plan_of(query(spark, data_folder("sf0.001")))
+    assert re.findall(r"(\w+)_snapshots\.parquet", plan) == [book]
+
+
+@pytest.mark.parametrize("query", [dashboard.monthly_kpis, dashboard.as_of_caption])
+def test_a_selection_of_dates_reaches_the_scans(spark, plan_of, query):
+    plan = plan_of(query(spark, data_folder("sf0.001")))
+    year = "GreaterThanOrEqual(process_dt,2023-01-01), LessThanOrEqual(process_dt,2023-12-31)"
+    assert plan.count(year) == 2
+
+
 def test_top_customers_are_thinned_out_before_their_shuffle(spark, plan_of):
     plan = plan_of(treasury.top_customers(spark, data_folder("sf0.001")))
     assert re.search(r"WindowGroupLimit\n.*\nArguments: .*Partial", plan)
