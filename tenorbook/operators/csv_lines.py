@@ -23,7 +23,8 @@ INVALID_LINES = "invalid_lines"
 REPEATED_KEY = "repeated_key"
 KEY_EXISTS = "key_exists"
 
-_CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "miscounted"}
+# A field in quotes, inside which a quote is doubled, or a plain one.
+_FIELD = r'(?:(?:"[^"]*+")++|(?!")[^,]*+)'
 
 
 def file_fields(book: Book) -> list[str]:
@@ -45,12 +46,18 @@ def is_invalid() -> Column:
 
 
 def _split_fields(book: Book) -> Column:
-    schema = ", ".join(f"{name} string" for name in (*file_fields(book), "miscounted"))
-    return F.when(in_book(book), F.from_csv("line_text", schema, _CSV_OPTIONS))
+    """The line's fields, or null unless there are as many as the book has.
+
+    They are counted first, because the CSV parser fails the whole job on a very wide line.
+    """
+    names = file_fields(book)
+    fits = F.col("line_text").rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(names) - 1}}}\z")
+    schema = ", ".join(f"{name} string" for name in names)
+    return F.when(in_book(book) & fits, F.from_csv("line_text", schema, {"escape": '"'}))
 
 
 def _text(name: str) -> Column:
-    holders = (book for book in BOOKS if name == "miscounted" or name in file_fields(book))
+    holders = (book for book in BOOKS if name in file_fields(book))
     return F.coalesce(*(f"{book.name}_fields.{name}" for book in holders))
 
 
@@ -61,7 +68,7 @@ def _first_fault() -> Column:
     def heading(name: str) -> Column:
         return per_book(lambda book: book.ftp_column) if name == "vof_cof_rate" else F.lit(name)
 
-    miscounted = F.isnotnull(_text("miscounted")) | (F.col("line_text") == "")
+    miscounted = per_book(lambda book: F.isnull(f"{book.name}_fields"))
     faults = [(miscounted, fault("field_count", F.lit(None).cast("string")))]
     for name in FIELDS:
         misfit = F.isnotnull(_text(name)) & F.isnull(name)

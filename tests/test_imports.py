@@ -117,6 +117,23 @@ def test_each_line_is_added_or_set_aside_even_if_the_import_dies_first(spark, wa
     assert verdicts == {1: (4, 1), 2: (2, 1)}
 
 
+@pytest.mark.parametrize("load", [import_files, load_whole_files])
+def test_no_line_is_too_wide_to_be_judged(warehouse, landing, load):
+    commas = "," * 25_000
+    wide = [
+        csv_line(deposit(1, 1)) + commas,
+        csv_line(deposit(1, 2), account_type=f'a"{commas}"b'),
+        csv_line(deposit(1, 3, account_type=commas)),
+        csv_line(deposit(1, 4, account_type='",' * 25_000)),
+    ]
+    land(landing, "dp", 1, wide)
+    land(landing, "dp", 2, [deposit(1, 5)])
+    load(warehouse, landing)
+    reasons = by_key(warehouse.rejected_lines.read(), "line_no", "reason")
+    assert reasons == {2: "field_count", 3: "field_count", 4: "bad_value", 5: "bad_value"}
+    assert by_key(warehouse.snapshots.read(), "account_id", "file_id") == {5: 2}
+
+
 def test_a_finished_file_does_not_bring_back_a_row_that_was_withdrawn(warehouse, landing):
     land(landing, "dp", 1, [deposit(1, 1)])
     import_files(warehouse, landing)
