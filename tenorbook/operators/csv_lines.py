@@ -22,6 +22,7 @@ PARTLY_LOADED = "partly_loaded"
 INVALID_LINES = "invalid_lines"
 REPEATED_KEY = "repeated_key"
 KEY_EXISTS = "key_exists"
+REUSED_NUMBER = "reused_number"
 
 # A field in quotes, inside which a quote is doubled, or a plain one.
 _FIELD = r'(?:(?:"[^"]*+")++|(?!")[^,]*+)'
@@ -120,6 +121,15 @@ def repeated_keys(parsed: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def file_contents(lines: DataFrame) -> DataFrame:
+    """One row per ``source``: a hash of its ``content``, its ``data_lines`` and its ``listings``."""
+    return lines.groupBy(*FILE, "source").agg(
+        F.bit_xor(F.xxhash64("line_no", "line_text")).alias("content"),
+        F.count_if(is_data()).alias("data_lines"),
+        F.collect_set("listing").alias("listings"),
+    )
+
+
 def against_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """Add ``is_stored``, the file that the key is ``held_by``, and ``is_taken`` unless by its own.
 
@@ -160,7 +170,7 @@ def rejected_lines(parsed: DataFrame, arrivals: DataFrame) -> DataFrame:
 
 
 def _line_counts(parsed: DataFrame) -> DataFrame:
-    return parsed.groupBy(FILE).agg(
+    return parsed.groupBy(*FILE, "content").agg(
         F.count_if(is_data()).alias("data_lines"), F.count_if(is_invalid()).alias("invalid_lines")
     )
 
@@ -193,6 +203,7 @@ def strict_verdicts(parsed: DataFrame, stored: DataFrame) -> DataFrame:
     verdict = F.coalesce("fault", "beaten", F.lit(LOADED))
     return files.join(beaten, FILE, "left").select(
         *FILE,
+        "content",
         "data_lines",
         "invalid_lines",
         verdict.alias("verdict"),

@@ -3,6 +3,9 @@
 Stored rows remember the file and line that they came from, and a file's verdict is recorded
 last. An import that was cut short is simply run again: it skips the files with a verdict and
 adds only what the others still lack.
+
+A number belongs to the first file that comes under it. The same content sent again is skipped.
+Other content is refused with the verdict ``reused_number``, and all its lines are set aside.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from tenorbook.books import Book
 from tenorbook.errors import ConstraintError
 from tenorbook.operators import csv_lines
 from tenorbook.operators.quality import orphan_keys, require_valid
-from tenorbook.operators.scaling import broadcast_if_small, distinct_days
+from tenorbook.operators.scaling import broadcast_if_small, distinct_days, earliest_per_key
 from tenorbook.schemas import BOOK_SNAPSHOTS, SNAPSHOT_KEY
 from tenorbook.sources.extracts import as_snapshots
 from tenorbook.sources.folders import Folder
@@ -49,17 +52,49 @@ def append_snapshots(warehouse: Warehouse, book: Book, rows: DataFrame) -> None:
 
 
 def new_lines(warehouse: Warehouse, landing: str) -> DataFrame:
-    """The raw lines of the landed files that have no verdict yet."""
-    verdicts = warehouse.file_verdicts
-    done = verdicts.read() if verdicts.folder.exists() else None
-    return read_lines(Folder(warehouse.spark, str(landing)), done)
+    """The raw lines of the landed files that are new, or changed since they were imported."""
+    seen = warehouse.seen_files
+    folder = Folder(warehouse.spark, str(landing))
+    return read_lines(folder, seen.read() if seen.folder.exists() else None)
 
 
-def _parsed_and_stored(warehouse: Warehouse, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The parsed lines, and the stored rows of just the days that they mention."""
+@contextmanager
+def _admitted(warehouse: Warehouse, lines: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The parsed lines of the files to import, and the stored rows of the days that they mention."""
     warehouse.snapshots.recover()
-    parsed = number_lines(csv_lines.parse_lines(lines))
-    return parsed, warehouse.snapshots.read(distinct_days(parsed.where(csv_lines.is_valid())))
+    with scratch_scope():
+        parsed = number_lines(csv_lines.parse_lines(lines))
+        sources = materialize(csv_lines.file_contents(parsed))
+        files = materialize(_claim_numbers(warehouse, sources))
+        labels = files.select("source", "content", "owns_number")
+        parsed = parsed.join(broadcast_if_small(labels), "source")
+        if not (refused := files.where("NOT owns_number")).isEmpty():
+            _refuse(warehouse, refused, parsed.where("NOT owns_number"))
+
+        parsed = parsed.where("owns_number")
+        yield parsed, warehouse.snapshots.read(distinct_days(parsed.where(csv_lines.is_valid())))
+        warehouse.seen_files.append_missing(sources.select(F.explode("listings").alias("listing")))
+
+
+def _claim_numbers(warehouse: Warehouse, sources: DataFrame) -> DataFrame:
+    """One source for each content without a verdict, and whether it ``owns_number``."""
+    version = [*csv_lines.FILE, "content"]
+    warehouse.file_claims.append_missing(earliest_per_key(sources, csv_lines.FILE, ["source"]))
+    claims = warehouse.file_claims.read().withColumn("owns_number", F.lit(True))
+    return (
+        earliest_per_key(sources, version, ["source"])
+        .join(warehouse.file_verdicts.read(), version, "left_anti")
+        .join(claims, version, "left")
+        .fillna({"owns_number": False})
+    )
+
+
+def _refuse(warehouse: Warehouse, files: DataFrame, lines: DataFrame) -> None:
+    reason, none = F.lit(csv_lines.REUSED_NUMBER), F.lit(0)
+    data = lines.where(csv_lines.is_data()).drop("column_name")
+    warehouse.rejected_lines.append_missing(data.withColumn("reason", reason))
+    verdicts = files.withColumns({"verdict": reason, "invalid_lines": none, "rows_added": none})
+    warehouse.file_verdicts.append_missing(verdicts)
 
 
 @contextmanager
@@ -69,8 +104,7 @@ def importing(warehouse: Warehouse, lines: DataFrame) -> Iterator[list[date]]:
     The files count as done only when the block has ended, so work on those dates is not lost if
     it fails.
     """
-    with scratch_scope():
-        parsed, stored = _parsed_and_stored(warehouse, lines)
+    with _admitted(warehouse, lines) as (parsed, stored):
         arrivals = materialize(csv_lines.first_arrivals(parsed, stored))
         warehouse.rejected_lines.append_missing(csv_lines.rejected_lines(parsed, arrivals))
         warehouse.snapshots.append(arrivals.where(~F.col("is_stored")))
@@ -91,8 +125,7 @@ def import_files(warehouse: Warehouse, landing: str) -> list[date]:
 
 def load_whole_files(warehouse: Warehouse, landing: str) -> None:
     """Load each new file completely, or not at all if a line is invalid or a key would repeat."""
-    with scratch_scope():
-        parsed, stored = _parsed_and_stored(warehouse, new_lines(warehouse, landing))
+    with _admitted(warehouse, new_lines(warehouse, landing)) as (parsed, stored):
         verdicts = materialize(csv_lines.strict_verdicts(parsed, stored))
         loaded = broadcast_if_small(verdicts.where(F.col("verdict") == csv_lines.LOADED))
         rows = parsed.where(csv_lines.is_data()).join(loaded, csv_lines.FILE, "left_semi")

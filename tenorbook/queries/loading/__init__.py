@@ -110,7 +110,7 @@ def load_files_all_or_nothing(spark: SparkSession, sf_dir: str) -> DataFrame:
     data, warehouse = Extracts(spark, sf_dir), Warehouse.temporary(spark)
     warehouse.snapshots.append(data.snapshots())
     load_whole_files(warehouse, trial_landing(data))
-    return warehouse.file_verdicts.read()
+    return warehouse.file_verdicts.read().drop("content")
 
 
 def files_to_report(spark: SparkSession, sf_dir: str) -> DataFrame:

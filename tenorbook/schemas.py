@@ -199,8 +199,9 @@ REJECTED_LINES = TableSpec(
         "line_text": "string",
         "reason": "string",
         "column_name": "string",
+        "content": "bigint",
     },
-    key=("book", "file_id", "line_no"),
+    key=("book", "file_id", "content", "line_no"),
 )
 
 FILE_VERDICTS = TableSpec(
@@ -211,10 +212,19 @@ FILE_VERDICTS = TableSpec(
         "invalid_lines": "bigint",
         "verdict": "string",
         "rows_added": "bigint",
+        "content": "bigint",
     },
-    key=("book", "file_id"),
+    key=("book", "file_id", "content"),
 )
 
+FILE_CLAIMS = TableSpec(
+    columns={"book": "string", "file_id": "bigint", "content": "bigint"}, key=("book", "file_id")
+)
+"""The hash of the first file that came under each number."""
+
+SEEN_FILES = TableSpec(columns={"listing": "bigint"}, key=("listing",))
+"""The landed files that needn't be opened again."""
+
 IMPORT_CHECKS = TableSpec(
     columns={
         "book": "string",

@@ -47,6 +47,16 @@ def _book_folders(landing: Folder) -> dict[str, Folder]:
     return {book: landing / f"book={book}" for book in BOOK_NAMES}
 
 
+def _listing() -> Column:
+    """What tells a file from another without opening it: its path, size and time."""
+    return F.xxhash64(*(f"_metadata.file_{n}" for n in ("path", "size", "modification_time")))
+
+
+def _source() -> Column:
+    """The path of a whole file, or of the folder that holds its parts."""
+    return F.regexp_replace("path", r"/first_line=[^/]+/[^/]+$", "")
+
+
 def _raw_lines(texts: dict[str, DataFrame]) -> DataFrame:
     line = F.col("value")
     without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
@@ -55,6 +65,7 @@ def _raw_lines(texts: dict[str, DataFrame]) -> DataFrame:
             F.lit(book).alias("book"),
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_block_start").alias("split"),
+            _listing().alias("listing"),
             without_return.alias("line_text"),
         )
         for book, text in texts.items()
@@ -62,10 +73,10 @@ def _raw_lines(texts: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def landed_files(landing: Folder, done: DataFrame | None = None) -> list[Row]:
-    """The ``book`` and ``path`` of each landed file that ``done`` doesn't list by its number.
+def landed_files(landing: Folder, seen: DataFrame | None = None) -> list[Row]:
+    """The ``book`` and ``path`` of each landed file whose ``listing`` isn't in ``seen``.
 
-    No file is opened, and the list is no longer than the one that Spark holds to plan a scan.
+    No file is opened, and only the new ones are collected, with all of their parts.
     """
     folders = [folder.path for folder in _book_folders(landing).values() if folder.exists()]
     if not folders:
@@ -73,27 +84,29 @@ def landed_files(landing: Folder, done: DataFrame | None = None) -> list[Row]:
     listing = landing.spark.read.load(folders, format="binaryFile", recursiveFileLookup=True)
     files = listing.select(
         "path",
+        _listing().alias("listing"),
         F.regexp_extract("path", _BOOK, 1).alias("book"),
         _file_id().alias("file_id"),
         _first_line().alias("first_line"),
     )
-    if done is None:
-        done = files.limit(0)
-    finished = done.select("book", "file_id", F.lit(True).alias("is_done"))
-    found = files.join(finished, ["book", "file_id"], "left").collect()
+    if seen is not None:
+        marked = files.join(seen.withColumn("is_seen", F.lit(True)), "listing", "left")
+        has_new_part = F.bool_or(F.isnull("is_seen")).over(Window.partitionBy(_source()))
+        files = marked.withColumn("is_new", has_new_part).where("is_new")
+    found = files.collect()
 
-    # Were two files to share a number, the second would pass for one that is already imported.
+    # Of two new files with one number, nothing tells which is meant.
     paths = {}
     for file in found:
         other = paths.setdefault((file.book, file.file_id, file.first_line), file.path)
         if other != file.path:
             raise ConstraintError(f"{other} and {file.path} have the same number")
-    return [file for file in found if not file.is_done]
+    return found
 
 
-def read_lines(landing: Folder, done: DataFrame | None = None) -> DataFrame:
+def read_lines(landing: Folder, seen: DataFrame | None = None) -> DataFrame:
     """The raw lines of the :func:`landed_files`."""
-    files = landed_files(landing, done)
+    files = landed_files(landing, seen)
     reader = landing.spark.read.options(**_TEXT_OPTIONS)
     books = sorted({file.book for file in files}) or BOOK_NAMES[:1]
     return _raw_lines(
@@ -113,7 +126,7 @@ def stream_lines(landing: Folder) -> DataFrame:
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
-    """Give raw lines, which must still be in scan order, their ``file_id`` and ``line_no``.
+    """Give raw lines, still in scan order, their ``source``, ``file_id`` and ``line_no``.
 
     A large file is read by many tasks. Each numbers its own split, and the splits' lengths then
     tell where each one starts, so no file is ever sorted or read in one task.
@@ -126,7 +139,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
         stored.groupBy(split)
         .agg(F.count("*").alias("lines"), F.min("serial").alias("first_serial"))
         .withColumns({"file_id": _file_id(), "shift": first_line - F.col("first_serial")})
-        .select(*split, "file_id", "shift")
+        .select(*split, _source().alias("source"), "file_id", "shift")
     )
     return (
         stored.join(materialize(starts), split)

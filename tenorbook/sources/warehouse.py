@@ -23,6 +23,8 @@ class Warehouse:
         self.backfill_progress = Table(root / "backfill_progress", schemas.BACKFILL_PROGRESS)
         self.import_checks = Table(root / "import_checks", schemas.IMPORT_CHECKS)
         self.file_verdicts = Table(root / "file_verdicts", schemas.FILE_VERDICTS)
+        self.file_claims = Table(root / "file_claims", schemas.FILE_CLAIMS)
+        self.seen_files = Table(root / "seen_files", schemas.SEEN_FILES)
         self.rejected_lines = Table(root / "rejected_lines", schemas.REJECTED_LINES)
         self.refused_corrections = Table(root / "refused_corrections", schemas.REFUSED_CORRECTIONS)
         self.refused_changes = Table(root / "refused_changes", schemas.REFUSED_CHANGES)

@@ -16,8 +16,9 @@ from tenorbook.plans import morning
 from tenorbook.plans.imports import append_snapshots, import_files, load_whole_files
 from tenorbook.sources.folders import Folder
 from tenorbook.sources.frames import literal_rows
-from tenorbook.sources.landing import number_lines, read_lines, restore_files
+from tenorbook.sources.landing import landed_files, number_lines, read_lines, restore_files
 from tenorbook.sources.tables import Table
+from tenorbook.streaming.imports import start_import
 from tests.compare import assert_same_rows, by_key, data_files
 from tests.faults import failing
 from tests.rows import IDS, csv_line, december, deposit, frame, land, loan
@@ -143,6 +144,36 @@ def test_a_finished_file_does_not_bring_back_a_row_that_was_withdrawn(warehouse,
     assert by_key(warehouse.snapshots.read(), "account_id", "book") == {2: "ln"}
 
 
+def stream_files(warehouse, landing) -> None:
+    start_import(warehouse, landing).awaitTermination()
+
+
+@pytest.mark.parametrize("load", [import_files, load_whole_files, stream_files])
+def test_other_content_under_a_known_number_is_refused_visibly(warehouse, landing, load):
+    first = land(landing, "dp", 1, [deposit(1, 1, 100)])
+    load(warehouse, landing)
+    first.with_name("copy-1.csv").write_bytes(first.read_bytes())
+    load(warehouse, landing)
+    resent = [csv_line(deposit(1, 1, 999)), csv_line(deposit(1, 2))]
+    first.with_name("resent-1.csv").write_text("\n".join(["header", *resent]))
+    for _ in range(2):
+        load(warehouse, landing)
+
+    assert by_key(warehouse.snapshots.read(), "account_id", "balance") == {1: 100}
+    rejected = by_key(warehouse.rejected_lines.read(), "line_text", "reason")
+    assert rejected == dict.fromkeys(resent, "reused_number")
+    verdicts = by_key(warehouse.file_verdicts.read(), "verdict", "data_lines", "rows_added")
+    assert verdicts == {"loaded": (1, 1), "reused_number": (2, 0)}
+    assert landed_files(Folder(warehouse.spark, str(landing)), warehouse.seen_files.read()) == []
+
+
+def test_a_file_that_was_replaced_in_place_is_noticed(warehouse, landing):
+    for account in (1, 22):
+        land(landing, "dp", 1, [deposit(1, account)])
+        import_files(warehouse, landing)
+    assert by_key(warehouse.rejected_lines.read(), "line_no", "reason") == {2: "reused_number"}
+
+
 def test_whole_file_loading_equals_loading_one_file_after_another(warehouse, landing):
     rng = Random(4)
     held, verdicts = {}, {}
