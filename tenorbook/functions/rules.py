@@ -42,6 +42,11 @@ ARREARS_BANDS = ("current", "1-30", "31-60", "61-90", "91+")
 ARREARS_LIMITS = (0, 30, 60, 90)
 
 
+def rules_text() -> str:
+    """The settings that decide an account's class, to tell when stored sums were made by others."""
+    return repr((BOOKS, BUSINESS, DEPOSIT_TENOR_LIMITS, LOAN_TENOR_LIMITS, LOAN_PRODUCTS))
+
+
 def in_book(book: Book) -> Column:
     return F.col("book") == book.name
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tenorbook.books import BUCKET_CODES, REPORT_CODES, UNCLASSIFIED
 from tenorbook.functions.choices import one_of
-from tenorbook.functions.dates import run_date_or_yesterday
+from tenorbook.functions.dates import month_to_date, on_days, run_date_or_yesterday
 from tenorbook.functions.rules import (
     book_of,
     bucket_code,
@@ -100,10 +101,16 @@ def with_bucket_ids(classified: DataFrame, indicators: DataFrame) -> DataFrame:
     return resolved.withColumn("bucket_id", F.coalesce("bucket_id", F.lit(UNCLASSIFIED)))
 
 
-def assign_buckets(snapshots: DataFrame, indicators: DataFrame, run_date: date) -> DataFrame:
-    """Give the unclassified rows of the run date's month so far their bucket as ``funding_id``."""
-    due = in_month_to_date(run_date) & (F.col("funding_id") == UNCLASSIFIED)
+def with_rule_ids(keyed: DataFrame, indicators: DataFrame, days: Collection[date]) -> DataFrame:
+    """Give the unclassified rows of ``days`` the id of their ``rule_bucket_no`` as ``funding_id``."""
+    due = on_days(days) & (F.col("funding_id") == UNCLASSIFIED)
     funding_id = F.when(due, F.col("bucket_id")).otherwise(F.col("funding_id"))
-    by_rule = snapshots.withColumn("bucket_code", bucket_code(rule_bucket_no()))
+    by_rule = keyed.withColumn("bucket_code", bucket_code(F.col("rule_bucket_no")))
     assigned = with_bucket_ids(by_rule, indicators).withColumn("funding_id", funding_id)
     return assigned.drop("bucket_code", "bucket_id")
+
+
+def assign_buckets(snapshots: DataFrame, indicators: DataFrame, *run_dates: date) -> DataFrame:
+    """Give the unclassified rows of each run date's month so far their bucket as ``funding_id``."""
+    keyed = snapshots.withColumn("rule_bucket_no", rule_bucket_no())
+    return with_rule_ids(keyed, indicators, month_to_date(run_dates)).drop("rule_bucket_no")

@@ -96,11 +96,19 @@ def duplicate_keys(rows: DataFrame, key: Sequence[str] = SNAPSHOTS.key) -> DataF
     return rows.groupBy(*key).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
 
 
-def import_checks(snapshots: DataFrame, control_date: date) -> DataFrame:
-    """Row counts, date coverage, repeated keys, nulls and control totals, one row per book."""
-    repeated = duplicate_keys(snapshots).select("book", F.lit(1).alias("repeated_keys"))
+def day_profiles(snapshots: DataFrame) -> DataFrame:
+    """One row per book and day, from which :func:`profile_checks` follow."""
+    day = ["book", "process_dt"]
+    profile = _day_profile(snapshots)
+    repeated = duplicate_keys(snapshots).select(*day, F.lit(1).alias("repeated_keys"))
+    figures = (F.max(name).alias(name) for name in profile.columns if name not in day)
+    both = profile.unionByName(repeated, allowMissingColumns=True)
+    return both.groupBy(day).agg(*figures, *_counts("repeated_keys"))
+
+
+def profile_checks(profiles: DataFrame, control_date: date) -> DataFrame:
     return _per_book(
-        _day_profile(snapshots).unionByName(repeated, allowMissingColumns=True),
+        profiles,
         *_counts("row_count"),
         *_coverage(),
         *_counts("repeated_keys", *PROFILED_COLUMNS),
@@ -108,6 +116,11 @@ def import_checks(snapshots: DataFrame, control_date: date) -> DataFrame:
     )
 
 
+def import_checks(snapshots: DataFrame, control_date: date) -> DataFrame:
+    """Row counts, date coverage, repeated keys, nulls and control totals, one row per book."""
+    return profile_checks(day_profiles(snapshots), control_date)
+
+
 def input_present(snapshots: DataFrame, days: DataFrame) -> DataFrame:
     """Whether each book has rows on each ``process_dt`` of ``days``."""
     flags = {"has_deposits": DEPOSITS, "has_loans": LOANS}

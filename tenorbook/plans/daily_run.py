@@ -1,28 +1,29 @@
-"""The daily run: guard, summarize, replace the date and log.
+"""The daily run: guard, summarize, replace the date, store its buckets and log.
 
 A date is computed and checked in full before anything is stored, so a date that fails a guard
-changes only the run log.
+changes only the run log. Each day's sums are kept, so of the month that an average needs, a run
+reads only the days that changed: in daily use, the new one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, nullcontext
-from contextvars import copy_context
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenorbook.books import UNCLASSIFIED
 from tenorbook.errors import RunError, error_text
 from tenorbook.functions.dates import month_to_date, on_days, run_date_or_yesterday
+from tenorbook.functions.rules import rules_text
 from tenorbook.operators import summary
-from tenorbook.operators.classify import assign_buckets
+from tenorbook.operators.classify import assign_buckets, with_codes, with_rule_ids
 from tenorbook.operators.scaling import distinct_days
 from tenorbook.plans.run_log import RunLogger
+from tenorbook.sources.digests import Digests
 from tenorbook.sources.scratch import materialize, scratch_scope
 from tenorbook.sources.warehouse import Warehouse
 
@@ -60,32 +61,56 @@ class DayOutcome:
         )
 
 
+def stored_cells(warehouse: Warehouse, days: Collection[date]) -> Digests:
+    """The account sums that the summary of ``days`` rests on."""
+    months = month_to_date(days)
+    return Digests(
+        warehouse.snapshots, warehouse.day_cells, summary.account_sums, months, rules_text()
+    )
+
+
 def compute_days(
-    warehouse: Warehouse, days: Collection[date], snapshots: DataFrame | None = None
+    sums: DataFrame, indicators: DataFrame, days: Collection[date]
 ) -> tuple[list[DayOutcome], DataFrame]:
-    """Each date's outcome, and the summary rows of those that pass, from one scan.
-
-    ``snapshots`` stands in for the warehouse's own, for accounts that are kept elsewhere.
-    """
-    if snapshots is None:
-        snapshots = _stored_months(warehouse, days)
-    else:
-        snapshots = snapshots.where(on_days(month_to_date(days)))
-    indicators = warehouse.indicators.read()
-    draft = summary.draft_summary(summary.summary_cells(snapshots, indicators), indicators)
+    """Each date's outcome, and the summary rows of those that pass, from their months' sums."""
+    draft = summary.draft_summary(with_codes(sums, indicators), indicators)
     draft = materialize(draft.where(on_days(days)))
     found = {row.process_dt: DayOutcome(*row) for row in summary.day_status(draft).collect()}
     outcomes = [found.get(day) or DayOutcome(day) for day in sorted(days)]
     return outcomes, summary.passing_rows(draft)
 
 
+def store_days(
+    warehouse: Warehouse, days: Collection[date], snapshots: DataFrame | None = None
+) -> tuple[list[DayOutcome], DataFrame]:
+    """Store the dates that pass the guards, and the buckets of their months so far.
+
+    ``snapshots`` stands in for the warehouse's own; then only the summary is stored.
+    """
+    indicators = warehouse.indicators.read()
+    if snapshots is not None:
+        sums = summary.account_sums(snapshots.where(on_days(month_to_date(days))))
+        outcomes, rows = compute_days(sums, indicators, days)
+        warehouse.summary.replace_days(rows)
+        return outcomes, rows
+
+    cells = stored_cells(warehouse, days)
+    outcomes, rows = compute_days(cells.rows, indicators, days)
+    if due := month_to_date(outcome.process_dt for outcome in outcomes if outcome.succeeded):
+        open_days = distinct_days(cells.rows.where(on_days(due) & _is_unclassified()))
+        with _storing_buckets(warehouse, indicators, open_days):
+            warehouse.summary.replace_days(rows)
+        cells.store(with_rule_ids(cells.rows, indicators, due), {*cells.outdated, *open_days})
+    return outcomes, rows
+
+
 def run_days(
     warehouse: Warehouse,
     days: Collection[date],
     snapshots: DataFrame | None = None,
     procedure: str = PROCEDURE,
 ) -> list[DayOutcome]:
-    """Replace the summary of several dates in one pass, and log a row for each.
+    """Run several dates in one pass, as :func:`store_days` does, and log a row for each.
 
     A date that fails a guard keeps whatever was stored for it and doesn't stop the others.
     """
@@ -93,8 +118,7 @@ def run_days(
         return []
     logger = RunLogger(warehouse, procedure)
     with logger.recording_failure(f"dates {min(days)} to {max(days)}"), scratch_scope():
-        outcomes, rows = compute_days(warehouse, days, snapshots)
-        warehouse.summary.replace_days(rows)
+        outcomes, _ = store_days(warehouse, days, snapshots)
     logger.record({outcome.process_dt: outcome.error_log for outcome in outcomes})
     return outcomes
 
@@ -107,40 +131,31 @@ def run_day(warehouse: Warehouse, run_date: date | None = None) -> DayOutcome:
     """
     run_date = run_date_or_yesterday(run_date)
     logger = RunLogger(warehouse, PROCEDURE)
-    with (
-        logger.recording_failure(f"run date {run_date}", run_date),
-        scratch_scope(),
-        ThreadPoolExecutor(max_workers=1) as beside,
-    ):
-        month = _stored_months(warehouse, [run_date])
-        # The summary classifies as it reads, so it needn't wait for the buckets to be prepared.
-        computed = beside.submit(copy_context().run, compute_days, warehouse, [run_date], month)
-        with _storing_buckets(warehouse, month, run_date):
-            (outcome,), rows = computed.result()
-            if not outcome.succeeded:
-                raise RunError(outcome.error_log, outcome.status)
-            warehouse.summary.replace_days(rows)
+    with logger.recording_failure(f"run date {run_date}", run_date), scratch_scope():
+        (outcome,), _ = store_days(warehouse, [run_date])
+        if not outcome.succeeded:
+            raise RunError(outcome.error_log, outcome.status)
     logger.record({run_date: None})
     return outcome
 
 
 def store_buckets(warehouse: Warehouse, run_date: date) -> None:
     """Write buckets back to the unclassified rows of the run date's month so far."""
-    with _storing_buckets(warehouse, _stored_months(warehouse, [run_date]), run_date):
+    warehouse.snapshots.recover()
+    month = warehouse.snapshots.read(month_to_date([run_date]))
+    open_days = distinct_days(month.where(_is_unclassified()))
+    with _storing_buckets(warehouse, warehouse.indicators.read(), open_days):
         pass
 
 
-def _stored_months(warehouse: Warehouse, days: Collection[date]) -> DataFrame:
-    warehouse.snapshots.recover()
-    return warehouse.snapshots.read(month_to_date(days))
+def _is_unclassified() -> Column:
+    return F.col("funding_id") == UNCLASSIFIED
 
 
 def _storing_buckets(
-    warehouse: Warehouse, month: DataFrame, run_date: date
+    warehouse: Warehouse, indicators: DataFrame, days: Collection[date]
 ) -> AbstractContextManager:
-    """Rewrites only the days that hold unclassified rows: in daily use, just the newest."""
-    days = distinct_days(month.where(F.col("funding_id") == UNCLASSIFIED))
     if not days:
         return nullcontext()
-    assigned = assign_buckets(month.where(on_days(days)), warehouse.indicators.read(), run_date)
+    assigned = assign_buckets(warehouse.snapshots.read(days), indicators, *days)
     return warehouse.snapshots.replacing_days(assigned)

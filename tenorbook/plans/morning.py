@@ -2,19 +2,31 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenorbook.operators.quality import import_checks
+from tenorbook.operators.quality import day_profiles, profile_checks
 from tenorbook.plans.daily_run import run_days
 from tenorbook.plans.imports import importing, new_lines
 from tenorbook.plans.publish import write_reports
 from tenorbook.plans.run_log import RunLogger
+from tenorbook.sources.digests import Digests
 from tenorbook.sources.warehouse import Warehouse
 
 PROCEDURE = "morning_job"
 
 
+def record_checks(warehouse: Warehouse, control_date: date) -> DataFrame:
+    """Check both whole books and record the result. Only days that changed since are read."""
+    profiles = Digests(warehouse.snapshots, warehouse.day_profiles, day_profiles)
+    profiles.store(profiles.rows, profiles.outdated)
+    checks = profile_checks(profiles.rows, control_date)
+    warehouse.import_checks.append(checks.withColumn("control_dt", F.lit(control_date)))
+    return checks
+
+
 def run_morning(warehouse: Warehouse, landing: str) -> DataFrame:
     """Import the new files, check and run every date that gained rows, and return its report.
 
@@ -27,8 +39,7 @@ def run_morning(warehouse: Warehouse, landing: str) -> DataFrame:
         importing(warehouse, new_lines(warehouse, landing)) as days,
     ):
         if days:
-            checks = import_checks(warehouse.snapshots.read(days), control_date=days[-1])
-            warehouse.import_checks.append(checks.withColumn("control_dt", F.lit(days[-1])))
+            record_checks(warehouse, control_date=days[-1])
         outcomes = run_days(warehouse, days)
         reports = write_reports(warehouse, [day.process_dt for day in outcomes if day.succeeded])
     logger.record({None: None})

@@ -11,7 +11,7 @@ from tenorbook.functions.exact import or_zero
 from tenorbook.operators.report import day_digest
 from tenorbook.operators.scaling import broadcast_if_small, distinct_days, numbered
 from tenorbook.operators.summary import OK
-from tenorbook.plans.daily_run import PROCEDURE, compute_days
+from tenorbook.plans.daily_run import PROCEDURE, store_days
 from tenorbook.plans.run_log import RunLogger
 from tenorbook.sources.frames import literal_rows
 from tenorbook.sources.scratch import materialize
@@ -42,8 +42,7 @@ def _store_dates(warehouse: Warehouse, days: list[date], snapshots: DataFrame |
     warehouse.summary.recover()
     stored = warehouse.summary.read(days).groupBy("process_dt")
     before = materialize(stored.agg(F.count("*").alias("rows_before")))
-    outcomes, rows = compute_days(warehouse, days, snapshots)
-    warehouse.summary.replace_days(rows)
+    outcomes, rows = store_days(warehouse, days, snapshots)
     found = [(outcome.process_dt, outcome.status, outcome.error_log) for outcome in outcomes]
     return (
         literal_rows(warehouse.spark, found, "process_dt date, status string, error_log string")

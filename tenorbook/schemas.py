@@ -157,6 +157,44 @@ SUMMARY = TableSpec(
 )
 SUMMARY_FIGURES = [name for name in SUMMARY.columns if name not in SUMMARY.stamped]
 
+DAY_CELLS = TableSpec(
+    columns={
+        "process_dt": "date",
+        "book": "string",
+        "funding_id": "bigint",
+        "rule_bucket_no": "int",
+        "is_business": "boolean",
+        "acct_cnt": "bigint",
+        "balance": "bigint",
+        "rate_sum": "decimal(16,2)",
+        "rate_count": "bigint",
+        "ftp_sum": "decimal(16,2)",
+        "ftp_count": "bigint",
+        "version": "string",
+    }
+)
+"""Each stored day's accounts, summed by class. The summary follows from these alone."""
+
+DAY_PROFILES = TableSpec(
+    columns={
+        "book": "string",
+        "process_dt": "date",
+        "row_count": "bigint",
+        "balance": "bigint",
+        "rate_sum": "decimal(16,2)",
+        "rate_count": "bigint",
+        "null_process_dt": "bigint",
+        "null_account_id": "bigint",
+        "null_interest_rate": "bigint",
+        "null_ftp_rate": "bigint",
+        "null_balance": "bigint",
+        "null_maturity_date": "bigint",
+        "repeated_keys": "bigint",
+        "version": "string",
+    }
+)
+"""What the checks after an import need to know about each book's stored days."""
+
 RUN_LOG = TableSpec(
     columns={
         "log_id": "bigint",

@@ -18,6 +18,8 @@ class Warehouse:
         self.root = root = Folder(spark, str(path))
         self.snapshots = DailyTable(root / "snapshots", schemas.STORED_SNAPSHOTS, by_book=True)
         self.summary = DailyTable(root / "summary", schemas.SUMMARY)
+        self.day_cells = DailyTable(root / "day_cells", schemas.DAY_CELLS)
+        self.day_profiles = DailyTable(root / "day_profiles", schemas.DAY_PROFILES)
         self.indicators = VersionedTable(root / "indicators", schemas.INDICATORS)
         self.run_log = Table(root / "run_log", schemas.STORED_RUN_LOG)
         self.backfill_progress = Table(root / "backfill_progress", schemas.BACKFILL_PROGRESS)

@@ -8,16 +8,20 @@ import pytest
 
 from tenorbook import schemas
 from tenorbook.errors import RunError
+from tenorbook.functions import rules
+from tenorbook.operators import summary
 from tenorbook.operators.report import day_digest
+from tenorbook.operators.scaling import distinct_days
 from tenorbook.plans.backfill import ResumableBackfill, backfill
 from tenorbook.plans.daily_run import run_day
+from tenorbook.plans.morning import run_morning
 from tenorbook.plans.publish import VIEW_NAME, publish_dashboard
 from tenorbook.plans.run_requests import serve_requests
 from tenorbook.sources.frames import literal_rows
 from tenorbook.sources.tables import DailyTable
 from tests.compare import by_key, data_files
 from tests.faults import MESSAGE, failing
-from tests.rows import IDS, december, deposit, frame, loan
+from tests.rows import IDS, december, deposit, frame, land, loan
 
 NOVEMBER = date(2023, 11, 30)
 
@@ -59,6 +63,40 @@ def test_a_run_stores_its_date_its_buckets_and_a_log_row_and_can_be_repeated(loa
     assert started <= first.start_time < first.end_time <= second.start_time
 
 
+def test_a_run_reads_only_the_days_that_changed_since_the_last(spark, loaded, monkeypatch):
+    summed, account_sums = [], summary.account_sums
+
+    def noting_days(snapshots):
+        summed.append([day.day for day in distinct_days(snapshots)])
+        return account_sums(snapshots)
+
+    monkeypatch.setattr(summary, "account_sums", noting_days)
+    for day in (1, 2, 2):
+        run_day(loaded, december(day))
+    loaded.snapshots.append(frame(spark, [deposit(1, 7, 600)]))
+    run_day(loaded, december(2))
+    assert stored(loaded)[december(2)] == (33, 300, 500)
+
+    monkeypatch.setitem(rules.DEPOSIT_TENOR_LIMITS, "DP01002", 30)
+    run_day(loaded, december(2))
+    assert summed == [[1], [2], [1], [1, 2]]
+
+
+@pytest.mark.parametrize("job", ["run", "serve", "morning"])
+def test_every_job_stores_the_same_buckets(spark, loaded, tmp_path, job):
+    if job == "morning":
+        land(tmp_path, "dp", 1, [deposit(2, 9), deposit(3, 9)])
+        run_morning(loaded, tmp_path)
+    elif job == "serve":
+        calls = [(day, datetime(2023, 12, day + 1), None) for day in (2, 3)]
+        serve_requests(loaded, literal_rows(spark, calls, schemas.RUN_REQUESTS.ddl))
+    else:
+        run_day(loaded, december(2))
+    buckets = by_key(loaded.snapshots.read().where("account_id = 1"), "process_dt", "funding_id")
+    demand = IDS["DP01001"]
+    assert buckets == {NOVEMBER: -1, december(1): demand, december(2): demand, december(3): -1}
+
+
 def test_a_backdated_run_replaces_its_date_and_leaves_later_averages_stale(spark, loaded):
     backfill(loaded, december(1), december(2))
     later_files = data_files(loaded.summary.folder, "process_dt=2023-12-02")

@@ -12,6 +12,7 @@ from pyspark.errors import SparkRuntimeException
 
 from tenorbook.books import LOANS
 from tenorbook.errors import ConstraintError
+from tenorbook.operators.quality import import_checks
 from tenorbook.plans import morning
 from tenorbook.plans.imports import append_snapshots, import_files, load_whole_files
 from tenorbook.sources.folders import Folder
@@ -231,3 +232,18 @@ def test_the_morning_job_completes_a_date_when_its_other_book_lands(warehouse, l
     outcomes = [(run.process_dt.day, run.is_successful) for run in runs]
     assert outcomes == [(1, False), (2, True), (1, True)]
     assert not warehouse.import_checks.read().where("control_balance = 300").isEmpty()
+
+
+def test_the_morning_job_checks_the_whole_store_after_late_files(spark, warehouse, landing):
+    history = [make(day, 1) for day in range(2, 10) for make in (deposit, loan) if day != 5]
+    warehouse.snapshots.append(frame(spark, [*history, deposit(3, 1, None)]))
+    for number, day in enumerate((10, 1), 1):
+        land(landing, "dp", number, [deposit(day, 1), deposit(day, 2)])
+        morning.run_morning(warehouse, landing)
+        expected = import_checks(warehouse.snapshots.read(), december(day))
+        recorded = warehouse.import_checks.read().where(f"day(control_dt) = {day}")
+        assert_same_rows(recorded.select(expected.columns), expected)
+        warehouse.snapshots.replace_days(frame(spark, []), [december(9)])
+
+    found = by_key(recorded, "book", "row_count", "day_count", "missing_days", "repeated_keys")
+    assert found == {"dp": (11, 8, 2, 1), "ln": (6, 6, 1, 0)}
