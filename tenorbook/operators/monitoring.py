@@ -76,6 +76,17 @@ def daily_status(log: DataFrame) -> DataFrame:
     )
 
 
+def combined_status(parts: DataFrame) -> DataFrame:
+    """The :func:`daily_status` of a log, from that of its parts."""
+    latest = F.struct("latest_start", F.col("status") != "OK")
+    return parts.groupBy("procedure_name", "run_day").agg(
+        F.sum("runs").alias("runs"),
+        F.sum("failures").alias("failures"),
+        F.max("latest_start").alias("latest_start"),
+        F.max_by("status", latest).alias("status"),
+    )
+
+
 def history(log: DataFrame) -> DataFrame:
     """Every run with its result and duration."""
     return log.select(

@@ -10,14 +10,14 @@ Other content is refused with the verdict ``reused_number``, and all its lines a
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenorbook.books import Book
+from tenorbook.books import BOOK_NAMES, Book
 from tenorbook.errors import ConstraintError
 from tenorbook.operators import csv_lines
 from tenorbook.operators.quality import orphan_keys, require_valid
@@ -37,15 +37,26 @@ def append_snapshots(warehouse: Warehouse, book: Book, rows: DataFrame) -> None:
     The batch is refused as a whole if a required column is null, a key repeats within it, or a
     ``funding_id`` is unknown to the warehouse's dimension, once there is one.
     """
-    spec, table = BOOK_SNAPSHOTS[book], warehouse.snapshots
+    spec = BOOK_SNAPSHOTS[book]
     require_valid(rows, spec, f"book {book.name}")
     snapshots = as_snapshots(apply_defaults(rows, spec), book)
     indicators = warehouse.indicators.read()
     if not indicators.isEmpty():
         if orphan := orphan_keys(snapshots, "funding_id", indicators).first():
             raise ConstraintError(f"funding_id {orphan.missing_id} is not in the dimension")
+    append_new_keys(warehouse, snapshots, distinct_days(snapshots), [book.name])
+
+
+def append_new_keys(
+    warehouse: Warehouse,
+    snapshots: DataFrame,
+    days: Collection[date],
+    books: Collection[str] = BOOK_NAMES,
+) -> None:
+    """Store the rows whose key isn't stored yet. They must all lie on ``days`` and in ``books``."""
+    table = warehouse.snapshots
     table.recover()
-    stored = table.read(distinct_days(snapshots)).where(F.col("book") == book.name)
+    stored = table.read(days).where(F.col("book").isin(*books))
     if not stored.isEmpty():
         snapshots = snapshots.join(stored, SNAPSHOT_KEY, "left_anti")
     table.append(snapshots)

@@ -63,7 +63,7 @@ def stream_run_monitor(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.unix_date(F.col("rec_created_dt").cast("date")),
         lambda feeds: monitors.start_run_monitor(warehouse, feeds.run_log()),
     )
-    return monitors.run_status_table(warehouse).read()
+    return monitors.run_status_table(warehouse).read().drop("batch_id")
 
 
 def stream_arrears_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -149,12 +149,6 @@ class DailyTable:
             self._writer(rows).parquet(new.path)
             yield
 
-    def upsert(self, rows: DataFrame, days: Collection[date]) -> None:
-        """Store ``rows``, which all lie on ``days``, in place of any with the same key."""
-        self.recover()
-        kept = self.read(days).join(rows, list(self.spec.key), "left_anti")
-        self.replace_days(kept.unionByName(rows))
-
     def recover(self) -> None:
         """Finish a replacement that a dead job left half done. Jobs call this before they read."""
         finish_staged(self.folder)

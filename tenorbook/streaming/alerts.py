@@ -35,25 +35,36 @@ class AlertJob:
     def table(self, warehouse: Warehouse) -> BatchTable:
         return BatchTable(warehouse.root / self.name, self.spec)
 
+    def late_readings(self, warehouse: Warehouse) -> BatchTable:
+        """Readings that raised no alert because their date, or a later one, was already judged."""
+        key = {name: self.spec.columns[name] for name in self.spec.key}
+        return BatchTable(warehouse.root / f"{self.name}_late", TableSpec(key))
+
     def start(
         self, warehouse: Warehouse, snapshots: DataFrame, every: str | None = None
     ) -> StreamingQuery:
         folder = warehouse.streams / self.name
         last_readings = CarriedRows(folder / "last_readings")
         history = Window.partitionBy(self.subject).orderBy("process_dt")
+        whole = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        judged_through = F.max(F.when(~F.col("is_fresh"), F.col("process_dt"))).over(whole)
+        is_late = F.col("is_fresh") & (F.col("process_dt") <= judged_through).eqNullSafe(True)
 
         def raise_alerts(batch: DataFrame, batch_id: int) -> None:
             fresh = self.readings(batch)
             earlier = last_readings.received(batch_id, fresh).withColumn("is_fresh", F.lit(False))
             readings = earlier.unionByName(fresh.withColumn("is_fresh", F.lit(True)))
-            marked = self.mark_alerts(readings).withColumns(
+            readings = readings.withColumn("is_late", is_late)
+            marked = self.mark_alerts(readings.where("NOT is_late")).withColumns(
                 {
                     "is_alert": F.col("is_alert") & F.col("is_fresh"),
                     "is_latest": F.lead("process_dt").over(history).isNull(),
                 }
             )
-            kept = materialize(marked.where("is_alert OR is_latest"))
+            kept = marked.where("is_alert OR is_latest")
+            kept = materialize(kept.unionByName(readings.where("is_late"), allowMissingColumns=True))
             self.table(warehouse).append(kept.where("is_alert"), batch_id)
+            self.late_readings(warehouse).append(kept.where("is_late"), batch_id)
             last_readings.hand_on(kept.where("is_latest").select(fresh.columns), batch_id)
 
         return start_batches(snapshots, folder, raise_alerts, every)

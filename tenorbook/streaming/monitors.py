@@ -1,33 +1,26 @@
 """Live figures per day: the loan-to-deposit ratio, and the status of each procedure.
 
-Both are streaming aggregations without a watermark, since no row may be dropped for being late.
-Their state has one row per day, or per procedure and day, whatever the number of input rows.
+No row may be dropped for being late, so a streaming aggregation could never let go of its state.
+Instead each batch is summed by itself and added to the stored totals of the days that it touches.
 """
 
 from __future__ import annotations
 
-from threading import Lock
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tenorbook.books import DEPOSITS, LOANS
+from tenorbook.functions.dates import on_days
 from tenorbook.functions.exact import share, total, wide
 from tenorbook.functions.rules import LDR_LIMIT, in_book, ldr_band
-from tenorbook.operators.monitoring import daily_status
+from tenorbook.operators.monitoring import combined_status, daily_status
 from tenorbook.operators.scaling import distinct_days
 from tenorbook.schemas import TableSpec
-from tenorbook.sources.folders import Folder
 from tenorbook.sources.scratch import materialize
 from tenorbook.sources.tables import DailyTable
 from tenorbook.sources.warehouse import Warehouse
-from tenorbook.streaming.batches import start_batches
-
-STATE_PARTITIONS = 8
-
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_starting = Lock()
+from tenorbook.streaming.batches import CarriedRows, start_batches
 
 LENDING_ROOM = TableSpec(
     columns={
@@ -49,6 +42,7 @@ RUN_STATUS = TableSpec(
         "failures": "bigint",
         "latest_start": "timestamp_ntz",
         "status": "string",
+        "batch_id": "bigint",
     },
     key=("procedure_name", "run_day"),
 )
@@ -62,6 +56,10 @@ def run_status_table(warehouse: Warehouse) -> DailyTable:
     return DailyTable(warehouse.root / "run_status", RUN_STATUS, day="run_day")
 
 
+def _book_totals(snapshots: DataFrame) -> DataFrame:
+    return snapshots.groupBy("book", "process_dt").agg(F.sum("balance").alias("balance"))
+
+
 def lending_room(snapshots: DataFrame) -> DataFrame:
     """The ratio, and what may still be lent under its limit, on each date with both books."""
     deposits, loans = F.col("deposit_balance"), F.col("loan_balance")
@@ -84,37 +82,37 @@ def lending_room(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _keep_current(
-    figures: DataFrame, table: DailyTable, folder: Folder, every: str | None
-) -> StreamingQuery:
-    def store(batch: DataFrame, _batch_id: int) -> None:
-        updates = materialize(batch)
-        if days := distinct_days(updates, table.day):
-            table.upsert(updates, days)
-
-    # A query keeps one state store per shuffle partition of the session that starts it. A setting
-    # that suits the account rows would spread this small state over thousands of stores.
-    settings = figures.sparkSession.conf
-    with _starting:
-        usual = settings.get(_SHUFFLE_PARTITIONS)
-        settings.set(_SHUFFLE_PARTITIONS, STATE_PARTITIONS)
-        try:
-            return start_batches(figures, folder, store, every, output_mode="update")
-        finally:
-            settings.set(_SHUFFLE_PARTITIONS, usual)
-
-
 def start_ldr_monitor(
     warehouse: Warehouse, snapshots: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep :func:`lending_room_table` current from a stream of both books, in any order."""
-    table, folder = lending_room_table(warehouse), warehouse.streams / "ldr_monitor"
-    return _keep_current(lending_room(snapshots), table, folder, every)
+    folder = warehouse.streams / "ldr_monitor"
+    known = CarriedRows(folder / "book_totals")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        arrived = materialize(_book_totals(batch))
+        totals = _book_totals(known.received(batch_id, arrived).unionByName(arrived))
+        touched = known.hand_on(totals, batch_id).where(on_days(distinct_days(arrived)))
+        lending_room_table(warehouse).replace_days(lending_room(touched))
+
+    return start_batches(snapshots, folder, add, every)
 
 
 def start_run_monitor(
     warehouse: Warehouse, log: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep :func:`run_status_table` current from a stream of run-log rows, in any order."""
-    table, folder = run_status_table(warehouse), warehouse.streams / "run_monitor"
-    return _keep_current(daily_status(log), table, folder, every)
+    """Keep :func:`run_status_table` current from a stream of run-log rows, in any order.
+
+    A batch's days are replaced together and marked with its number, so a replay adds nothing.
+    """
+    table = run_status_table(warehouse)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        table.recover()
+        arrived = materialize(daily_status(batch))
+        stored = table.read(distinct_days(arrived, table.day))
+        if stored.where(F.col("batch_id") >= batch_id).isEmpty():
+            merged = combined_status(stored.drop("batch_id").unionByName(arrived))
+            table.replace_days(merged.withColumn("batch_id", F.lit(batch_id)))
+
+    return start_batches(log, warehouse.streams / "run_monitor", add, every)

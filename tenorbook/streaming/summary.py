@@ -3,40 +3,38 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tenorbook.functions.dates import month_to_date, on_days, rest_of_month
-from tenorbook.operators.classify import with_codes
+from tenorbook.functions.dates import rest_of_month
 from tenorbook.operators.scaling import distinct_days
-from tenorbook.operators.summary import OK, account_sums, add_sums, draft_summary, passing_rows
-from tenorbook.sources.scratch import materialize
+from tenorbook.operators.summary import NO_INPUT, OK
+from tenorbook.plans.daily_run import compute_days, stored_cells
+from tenorbook.plans.imports import append_new_keys
+from tenorbook.schemas import SNAPSHOT_KEY
 from tenorbook.sources.warehouse import Warehouse
-from tenorbook.streaming.batches import CarriedRows, start_batches
+from tenorbook.streaming.batches import start_batches
 
 
 def start_summary(
     warehouse: Warehouse, snapshots: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Summarize a stream of both books, whose rows may come in any order but only once each.
+    """Store and summarize a stream of both books, whose rows may come in any order.
 
-    The state is the summary's additive cells, a hundred or so per date, so no account row is read
-    twice. A batch revises the dates that it touches and the later dates of their months. A date
-    is held back, or withdrawn, for as long as a guard of the daily run stops it. Only streamed
-    rows count, so the stream must bring the whole of each month that it touches.
+    A row joins the stored snapshots unless its key is there already, so it counts once, beside the
+    rows that other jobs stored. A batch reads the days that it touches, and revises them and the
+    later dates of their months. A date is held back, or withdrawn, for as long as a guard of the
+    daily run stops it.
     """
-    folder = warehouse.streams / "summary"
-    known_cells = CarriedRows(folder / "cells")
-
-    def revise(batch: DataFrame, batch_id: int) -> None:
-        indicators = warehouse.indicators.read()
-        arrived = materialize(account_sums(batch))
-        cells = add_sums(known_cells.received(batch_id, arrived), arrived)
-        cells = known_cells.hand_on(cells, batch_id)
-        affected = rest_of_month(distinct_days(arrived))
-        months = with_codes(cells.where(on_days(month_to_date(affected))), indicators)
-        draft = materialize(draft_summary(months, indicators).where(on_days(affected)))
-        stopped = distinct_days(draft.where(F.col("status") != OK))
-        warehouse.summary.replace_days(passing_rows(draft), stopped)
-
-    return start_batches(snapshots, folder, revise, every)
+
+    def revise(batch: DataFrame, _batch_id: int) -> None:
+        if not (touched := distinct_days(batch)):
+            return
+        append_new_keys(warehouse, batch.dropDuplicates(SNAPSHOT_KEY), touched)
+        affected = rest_of_month(touched)
+        cells = stored_cells(warehouse, affected)
+        outcomes, rows = compute_days(cells.rows, warehouse.indicators.read(), affected)
+        stopped = [day.process_dt for day in outcomes if day.status not in (OK, NO_INPUT)]
+        warehouse.summary.replace_days(rows, stopped)
+        cells.store(cells.rows, cells.outdated)
+
+    return start_batches(snapshots, warehouse.streams / "summary", revise, every)

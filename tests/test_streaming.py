@@ -10,6 +10,7 @@ import pytest
 
 from tenorbook.books import DEPOSITS, LOANS
 from tenorbook.operators.summary import summarize
+from tenorbook.plans.backfill import backfill
 from tenorbook.schemas import SUMMARY_FIGURES
 from tenorbook.sources.extracts import TABLES, Feeds
 from tenorbook.sources.tables import Table
@@ -60,6 +61,20 @@ def test_late_rows_revise_complete_and_withdraw_dates(spark, warehouse, indicato
     assert_same_rows(warehouse.summary.read().select(SUMMARY_FIGURES), in_one_batch)
 
 
+def test_a_late_row_adds_to_a_backfilled_date_once(spark, warehouse, indicators, feeds, deliver):
+    history = [make(day, 1) for day in (1, 2, 3) for make in (deposit, loan)]
+    warehouse.snapshots.append(frame(spark, history))
+    backfill(warehouse, december(1), december(3))
+
+    late = deposit(2, 9, 700)
+    deliver([late, late, history[0]])
+    with dying_between_renames():
+        start_summary(warehouse, feeds.snapshots()).awaitTermination()
+    start_summary(warehouse, feeds.snapshots()).awaitTermination()
+    over_all_rows = summarize(frame(spark, [*history, late]), indicators)
+    assert_same_rows(warehouse.summary.read().select(SUMMARY_FIGURES), over_all_rows)
+
+
 def test_the_ratio_waits_for_both_books_and_counts_a_replayed_batch_once(warehouse, feeds, deliver):
     def ratios() -> dict:
         monitors.start_ldr_monitor(warehouse, feeds.snapshots()).awaitTermination()
@@ -94,6 +109,32 @@ def test_a_running_monitor_sees_tied_runs_that_arrive_apart(warehouse, feeds, de
     assert second == {"daily_summary": (3, 2, "FAILED"), "other": (1, 0, "OK")}
 
 
+def test_the_run_monitor_counts_a_replayed_batch_once_and_changes_no_setting(
+    warehouse, feeds, deliver, monkeypatch
+):
+    def catch_up() -> None:
+        monitors.start_run_monitor(warehouse, feeds.run_log()).awaitTermination()
+
+    monkeypatch.delattr(type(warehouse.spark.conf), "set")
+    deliver([run(1, "2023-12-15 06:00")], "run_log")
+    catch_up()
+    deliver([run(2, "2023-12-15 05:00", ok=False)], "run_log")
+    with dying_between_renames():
+        catch_up()
+    catch_up()
+    stored = monitors.run_status_table(warehouse).read()
+    assert by_key(stored, "run_day", "runs", "failures", "status") == {december(15): (2, 1, "OK")}
+
+
+def test_a_late_reading_is_set_aside_and_raises_no_alert(warehouse, feeds, deliver):
+    for day, accounts in ((5, [1]), (3, [1, 2]), (6, [1])):
+        deliver([loan(day, account, day_past_due=40) for account in accounts])
+        ARREARS_ALERTS.start(warehouse, feeds.snapshots(LOANS)).awaitTermination()
+    alerts = by_key(ARREARS_ALERTS.table(warehouse).read(), "account_id", "process_dt")
+    assert alerts == {1: december(5), 2: december(3)}
+    assert ARREARS_ALERTS.late_readings(warehouse).read().collect() == [(1, december(3))]
+
+
 def test_a_stage_is_remembered_through_absences_and_restarts(warehouse, feeds, deliver):
     def catch_up(*rows: dict) -> None:
         deliver(list(rows))
