@@ -60,6 +60,40 @@ def winning_corrections(usable: DataFrame) -> DataFrame:
     return latest_per_key(usable, SNAPSHOT_KEY, ARRIVAL_ORDER)
 
 
+def _stored_ids(stored: DataFrame) -> DataFrame:
+    return stored.select(*SNAPSHOT_KEY, F.col("funding_id").alias("stored_id"))
+
+
+def new_ledger_entries(winners: DataFrame, ledger: DataFrame, stored: DataFrame) -> DataFrame:
+    """The winners that the ledger lacks, each with its key's ``original_id``."""
+    noted = ledger.groupBy(SNAPSHOT_KEY).agg(F.min("original_id").alias("noted_id"))
+    return (
+        winners.join(ledger, [*SNAPSHOT_KEY, *ARRIVAL_ORDER], "left_anti")
+        .join(noted, SNAPSHOT_KEY, "left")
+        .join(_stored_ids(stored), SNAPSHOT_KEY, "left")
+        .withColumn("original_id", F.coalesce("noted_id", "stored_id", F.lit(UNCLASSIFIED)))
+    )
+
+
+def corrections_in_force(ledger: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each key's latest ledger entry, with the bucket that it leaves the row in.
+
+    An entry without a bucket keeps the stored one, unless a superseded correction put that there
+    or removed the row. Then it falls back on the row's original bucket.
+    """
+    entry = F.struct(*(name for name in ledger.columns if name not in SNAPSHOT_KEY))
+    latest = ledger.groupBy(SNAPSHOT_KEY).agg(
+        F.max_by(entry, F.struct(*ARRIVAL_ORDER)).alias("entry"),
+        F.collect_set("funding_id").alias("supplied_ids"),
+    )
+    own_id = F.when(~F.array_contains("supplied_ids", F.col("stored_id")), F.col("stored_id"))
+    return (
+        latest.join(_stored_ids(stored), SNAPSHOT_KEY, "left")
+        .select(*SNAPSHOT_KEY, "entry.*", own_id.alias("own_id"))
+        .withColumn("funding_id", F.coalesce("funding_id", "own_id", "original_id"))
+    )
+
+
 def _packed(snapshots: DataFrame) -> DataFrame:
     values = (name for name in snapshots.columns if name not in SNAPSHOT_KEY)
     return snapshots.select(*SNAPSHOT_KEY, F.struct(*values).alias("stored"))

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from tenorbook.functions.dates import rest_of_month
 from tenorbook.operators.corrections import (
     apply_corrections,
+    corrections_in_force,
+    new_ledger_entries,
     refused_corrections,
     usable_corrections,
     winning_corrections,
@@ -16,7 +18,8 @@ from tenorbook.operators.corrections import (
 from tenorbook.operators.report import restatement
 from tenorbook.operators.scaling import distinct_days
 from tenorbook.plans.daily_run import run_days
-from tenorbook.sources.scratch import materialize
+from tenorbook.schemas import SNAPSHOT_KEY
+from tenorbook.sources.scratch import materialize, scratch_scope
 from tenorbook.sources.warehouse import Warehouse
 
 PROCEDURE = "restatement"
@@ -25,16 +28,22 @@ PROCEDURE = "restatement"
 def merge_corrections(warehouse: Warehouse, corrections: DataFrame) -> list[date]:
     """Apply the latest usable correction of each key, and return the dates that were touched.
 
-    Only those dates are rewritten. Unusable corrections are set aside with a reason. Order is
-    settled within one call; ``streaming.corrections`` also settles it between deliveries.
+    Only those dates are read and rewritten. Unusable corrections are set aside with a reason.
+    Corrections are entered in a ledger before they change anything, and what is applied is each
+    key's latest entry there. So an older correction that comes in a later merge overwrites nothing.
     """
-    table, indicators = warehouse.snapshots, warehouse.indicators.read()
+    table, ledger = warehouse.snapshots, warehouse.correction_ledger
+    indicators = warehouse.indicators.read()
     table.recover()
     warehouse.refused_corrections.append_missing(refused_corrections(corrections, indicators))
-    usable = usable_corrections(corrections, indicators)
-    days = distinct_days(usable)
-    if days:
-        table.replace_days(apply_corrections(table.read(days), winning_corrections(usable)), days)
+    with scratch_scope():
+        winners = materialize(winning_corrections(usable_corrections(corrections, indicators)))
+        if days := distinct_days(winners):
+            stored = table.read(days)
+            ledger.append(new_ledger_entries(winners, ledger.read(days), stored))
+            entries = ledger.read(days).join(winners, SNAPSHOT_KEY, "left_semi")
+            in_force = corrections_in_force(entries, stored)
+            table.replace_days(apply_corrections(stored, in_force), days)
     return days
 
 

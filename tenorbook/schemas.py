@@ -103,6 +103,8 @@ CORRECTIONS = TableSpec(
     required=("received_at",),
 )
 REFUSED_CORRECTIONS = CORRECTIONS.extended(reason="string")
+CORRECTION_LEDGER = CORRECTIONS.extended(original_id="bigint")
+"""Each merge's best correction per key, with the ``funding_id`` that the key had at first."""
 
 _INDICATOR_FIELDS = {
     "funding_code": "string",

@@ -20,6 +20,7 @@ class Warehouse:
         self.summary = DailyTable(root / "summary", schemas.SUMMARY)
         self.day_cells = DailyTable(root / "day_cells", schemas.DAY_CELLS)
         self.day_profiles = DailyTable(root / "day_profiles", schemas.DAY_PROFILES)
+        self.correction_ledger = DailyTable(root / "corrections", schemas.CORRECTION_LEDGER)
         self.indicators = VersionedTable(root / "indicators", schemas.INDICATORS)
         self.run_log = Table(root / "run_log", schemas.STORED_RUN_LOG)
         self.backfill_progress = Table(root / "backfill_progress", schemas.BACKFILL_PROGRESS)

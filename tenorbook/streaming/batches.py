@@ -7,7 +7,6 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tenorbook.schemas import TableSpec
@@ -57,10 +56,8 @@ class BatchTable:
     def append(self, rows: DataFrame, batch_id: int) -> None:
         write_once(apply_defaults(rows, self.spec), self.folder, f"batch={batch_id}")
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those of the batches before the given one."""
-        rows = Table(self.folder, self.spec.extended(batch="bigint")).read()
-        return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
+    def read(self) -> DataFrame:
+        return Table(self.folder, self.spec.extended(batch="bigint")).read().drop("batch")
 
 
 @dataclass(frozen=True)

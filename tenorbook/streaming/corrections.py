@@ -3,78 +3,30 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tenorbook.books import UNCLASSIFIED
-from tenorbook.functions.dates import on_days
-from tenorbook.operators.corrections import (
-    ARRIVAL_ORDER,
-    apply_corrections,
-    is_delete,
-    refused_corrections,
-    usable_corrections,
-    winning_corrections,
-)
+from tenorbook.operators.corrections import ARRIVAL_ORDER, is_delete, winning_corrections
 from tenorbook.operators.scaling import distinct_days
-from tenorbook.schemas import CORRECTIONS, SNAPSHOTS, SNAPSHOT_KEY
-from tenorbook.sources.scratch import materialize
+from tenorbook.plans.corrections import merge_corrections
+from tenorbook.schemas import SNAPSHOTS, SNAPSHOT_KEY
 from tenorbook.sources.warehouse import Warehouse
-from tenorbook.streaming.batches import BatchTable, start_batches
-
-LEDGER = CORRECTIONS.extended(original_id="bigint")
-
-
-def ledger_table(warehouse: Warehouse) -> BatchTable:
-    """Each batch's best correction per key, with the ``funding_id`` that the key had at first."""
-    return BatchTable(warehouse.root / "correction_ledger", LEDGER)
-
-
-def _with_original_ids(winners: DataFrame, earlier: DataFrame, stored: DataFrame) -> DataFrame:
-    noted = earlier.groupBy(SNAPSHOT_KEY).agg(F.min("original_id").alias("noted_id"))
-    current = stored.select(*SNAPSHOT_KEY, F.col("funding_id").alias("stored_id"))
-    return (
-        winners.join(noted, SNAPSHOT_KEY, "left")
-        .join(current, SNAPSHOT_KEY, "left")
-        .withColumn("original_id", F.coalesce("noted_id", "stored_id", F.lit(UNCLASSIFIED)))
-    )
+from tenorbook.streaming.batches import start_batches
 
 
 def start_corrections(
     warehouse: Warehouse, corrections: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Apply a stream of corrections to the stored snapshots.
-
-    A batch is entered in the ledger before it changes anything, and what is applied is each
-    key's latest entry there. So an older correction that comes later overwrites nothing, and one
-    without a bucket falls back on the row's original bucket, not on a superseded correction's.
-    """
-    table, ledger = warehouse.snapshots, ledger_table(warehouse)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        table.recover()
-        indicators = warehouse.indicators.read()
-        warehouse.refused_corrections.append_missing(refused_corrections(batch, indicators))
-        winners = materialize(winning_corrections(usable_corrections(batch, indicators)))
-        days = distinct_days(winners)
-        if not days:
-            return
-        stored = table.read(days)
-        earlier = ledger.read(before=batch_id).where(on_days(days))
-        ledger.append(_with_original_ids(winners, earlier, stored), batch_id)
+    """Merge each batch of corrections. The merge's ledger makes order and replays harmless."""
 
-        entries = ledger.read().where(on_days(days)).join(winners, SNAPSHOT_KEY, "left_semi")
-        in_force = winning_corrections(entries).withColumn(
-            "funding_id", F.coalesce("funding_id", "original_id")
-        )
-        table.replace_days(apply_corrections(stored, in_force), days)
+    def apply(batch: DataFrame, _batch_id: int) -> None:
+        merge_corrections(warehouse, batch)
 
     return start_batches(corrections, warehouse.streams / "corrections", apply, every)
 
 
 def corrected_keys(warehouse: Warehouse) -> DataFrame:
-    """Every key that the stream has corrected: the correction in force and the row now stored."""
-    entries = ledger_table(warehouse).read()
+    """Every key that was ever corrected: the correction in force and the row now stored."""
+    entries = warehouse.correction_ledger.read()
     in_force = winning_corrections(
         entries.select(*SNAPSHOT_KEY, *ARRIVAL_ORDER, is_delete().alias("is_deleted"))
     )

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
+import pytest
+
 from tenorbook import schemas
 from tenorbook.plans.backfill import backfill
 from tenorbook.plans.corrections import merge_corrections, restate
+from tenorbook.plans.daily_run import run_day
 from tests.compare import by_key, data_files
 from tests.faults import dying_between_renames
 from tests.rows import IDS, correction, december, deposit, frame, loan
@@ -38,6 +41,36 @@ def test_a_merge_that_died_can_be_run_again_and_rewrites_only_corrected_days(spa
     assert refused == {5: "unknown_kind"}
 
 
+@pytest.mark.parametrize("order", [(0, 1), (1, 0)])
+def test_two_merges_in_either_order_equal_one(spark, warehouse, order):
+    warehouse.snapshots.append(frame(spark, [deposit(1, n, funding_id=9) for n in (1, 2, 3)]))
+    older = [
+        correction(1, deposit(1, 1, 111), funding_id=10),
+        correction(2, deposit(1, 2, 111)),
+        correction(3, deposit(1, 3), "delete"),
+    ]
+    newer = [
+        correction(4, deposit(1, 1, 900)),
+        correction(5, deposit(1, 2), "delete"),
+        correction(6, deposit(1, 3, 900)),
+    ]
+    for turn in order:
+        merge_corrections(warehouse, frame(spark, (older, newer)[turn], schemas.CORRECTIONS))
+    merged = by_key(warehouse.snapshots.read(), "account_id", "balance", "funding_id")
+    assert merged == {1: (900, 9), 3: (900, 9)}
+
+
+def test_a_bucket_that_a_run_stored_between_two_merges_sticks(spark, warehouse):
+    warehouse.snapshots.append(frame(spark, [deposit(1, 1), loan(1, 2)]))
+    received = [correction(1, deposit(1, 1, 5)), correction(2, deposit(1, 1, 6, tenor=90))]
+    merge_corrections(warehouse, frame(spark, received[:1], schemas.CORRECTIONS))
+    run_day(warehouse, december(1))
+    merge_corrections(warehouse, frame(spark, received, schemas.CORRECTIONS))
+    merged = by_key(warehouse.snapshots.read(), "account_id", "balance", "funding_id")
+    assert merged[1] == (6, IDS["DP01001"])
+    assert warehouse.correction_ledger.read([date(2023, 11, 1)]).inputFiles() == []
+
+
 def test_restating_reaches_the_rest_of_the_month_and_no_further(spark, warehouse):
     january = date(2024, 1, 1)
     rows = [deposit(day, 1) for day in (1, 2, 3, 4, january)]
