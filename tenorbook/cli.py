@@ -26,8 +26,6 @@ from tenorbook.streaming.imports import start_import
 from tenorbook.streaming.monitors import start_ldr_monitor, start_run_monitor
 from tenorbook.streaming.summary import start_summary
 
-SHOWN_ROWS = 1000
-
 # Each streaming job, and the input that it takes from the folder it watches.
 STREAMS = {
     "import": (start_import, lambda feeds: feeds.folder),
@@ -56,7 +54,7 @@ ARGUMENTS = {
 
 
 def _show(rows: DataFrame) -> None:
-    rows.show(SHOWN_ROWS, truncate=False)
+    rows.show(rows.count(), truncate=False)
 
 
 def _setup(warehouse: Warehouse, args: Namespace) -> None:
@@ -138,6 +136,11 @@ def _publish(warehouse: Warehouse, args: Namespace) -> None:
     publish.publish_dashboard(warehouse, args.first, args.last)
 
 
+def _refresh(warehouse: Warehouse, args: Namespace) -> None:
+    """Refresh the dashboard's overview, trend, mixes and monthly figures from the summary."""
+    publish.refresh_figures(warehouse, run_date_or_yesterday(args.date))
+
+
 def _status(warehouse: Warehouse, _args: Namespace) -> None:
     """Print how the latest run went."""
     _show(monitoring.operations_status(warehouse.run_log.read()))
@@ -162,6 +165,7 @@ COMMANDS: dict[str, tuple[Callable[[Warehouse, Namespace], None], list[str]]] =
     "correct": (_correct, ["extracts", "--restate"]),
     "report": (_report, ["date"]),
     "publish": (_publish, ["first", "last"]),
+    "refresh": (_refresh, ["date"]),
     "status": (_status, []),
     "stream": (_stream, ["job", "folder", "--every"]),
 }

@@ -4,19 +4,49 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenorbook.books import DEPOSITS, LOANS
 from tenorbook.functions.dates import month_start
-from tenorbook.functions.exact import display_rate, ftp_margin
 from tenorbook.operators.classify import day_slice
 from tenorbook.operators.scaling import broadcast_if_small
 from tenorbook.schemas import MEASURES, SUMMARY, SUMMARY_FIGURES
 
-INDENT = "   "
 _FIGURE = "decimal(22,2)"
 
+# The view's columns are SQL text, so that a named view can be defined by them too.
+DISPLAY_RATES = (
+    "CAST(interest_rate AS decimal(8,2)) AS interest_rate",
+    "CAST(vof_cof_rate AS decimal(8,2)) AS vof_cof_rate",
+    "CAST(round(vof_cof_rate, 2) - round(interest_rate, 2) AS decimal(8,2)) AS margin",
+)
+BOOK_LABEL = (
+    f"if(startswith(upper(trim(funding_code)), '{DEPOSITS.section_code}'), "
+    f"'{DEPOSITS.name}', '{LOANS.name}')"
+)
+"""The book under which a dashboard files a line, including lines added by hand."""
+
+TENOR_LEAF_FLAG = "CAST(funding_level = 2 AND substring(funding_code, 3, 2) = '01' AS int)"
+"""1 for the lines that a chart by tenor may add up without counting an account twice."""
+
+VIEW_COLUMNS = (
+    "process_dt",
+    "funding_id",
+    "funding_code",
+    "concat(repeat('   ', greatest(funding_level, 0)), funding_name) AS funding_name",
+    "funding_level",
+    "sort_order",
+    "avg_balance_mtd",
+    "balance",
+    "acct_cnt",
+    *DISPLAY_RATES,
+    f"{BOOK_LABEL} AS book",
+    f"{TENOR_LEAF_FLAG} AS is_tenor_leaf",
+)
+
+PRINTED_FIGURES = ("CAST(avg_balance_mtd AS decimal(20,0)) AS avg_balance", "balance", *DISPLAY_RATES)
+
 
 def named_summary(summary: DataFrame, indicators: DataFrame) -> DataFrame:
     """The summary with each indicator's code, name, level and order."""
@@ -26,43 +56,9 @@ def named_summary(summary: DataFrame, indicators: DataFrame) -> DataFrame:
     return summary.join(broadcast_if_small(labels), "funding_id")
 
 
-def _display_rates() -> list[Column]:
-    return [
-        display_rate("interest_rate").alias("interest_rate"),
-        display_rate("vof_cof_rate").alias("vof_cof_rate"),
-        ftp_margin("vof_cof_rate", "interest_rate", scale=2).alias("margin"),
-    ]
-
-
-def book_label() -> Column:
-    """The book under which a dashboard files a line, including lines added by hand."""
-    is_deposit = F.upper(F.trim("funding_code")).startswith(DEPOSITS.section_code)
-    return F.when(is_deposit, DEPOSITS.name).otherwise(LOANS.name)
-
-
-def tenor_leaf_flag() -> Column:
-    """1 for the lines that a chart by tenor may add up without counting an account twice."""
-    by_tenor = F.substring("funding_code", 3, 2) == "01"
-    return ((F.col("funding_level") == 2) & by_tenor).cast("int")
-
-
 def report_view(summary: DataFrame, indicators: DataFrame) -> DataFrame:
     """The dashboard's data set: every date's lines with indented names and two-place rates."""
-    indent = F.repeat(F.lit(INDENT), F.greatest("funding_level", F.lit(0)))
-    return named_summary(summary, indicators).select(
-        "process_dt",
-        "funding_id",
-        "funding_code",
-        F.concat(indent, "funding_name").alias("funding_name"),
-        "funding_level",
-        "sort_order",
-        "avg_balance_mtd",
-        "balance",
-        "acct_cnt",
-        *_display_rates(),
-        book_label().alias("book"),
-        tenor_leaf_flag().alias("is_tenor_leaf"),
-    )
+    return named_summary(summary, indicators).selectExpr(*VIEW_COLUMNS)
 
 
 def report_lines(summary: DataFrame, indicators: DataFrame) -> DataFrame:
@@ -73,9 +69,7 @@ def report_lines(summary: DataFrame, indicators: DataFrame) -> DataFrame:
         "funding_code",
         F.row_number().over(report_order).alias("report_line"),
         "funding_name",
-        F.col("avg_balance_mtd").cast("decimal(20,0)").alias("avg_balance"),
-        "balance",
-        *_display_rates(),
+        *map(F.expr, PRINTED_FIGURES),
         F.when(F.col("acct_cnt") > 0, F.col("process_dt")).alias("data_date"),
     )
 

@@ -8,12 +8,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tenorbook.analytics.accounts import terms_history
-from tenorbook.operators.report import daily_report, report_lines, report_view
+from tenorbook.operators.panels import dashboard_figures
+from tenorbook.operators.report import VIEW_COLUMNS, daily_report, report_lines
 from tenorbook.sources.frames import calendar
+from tenorbook.sources.scratch import materialize, scratch_scope
 from tenorbook.sources.staging import staged
 from tenorbook.sources.warehouse import Warehouse
 
 VIEW_NAME = "funding_report"
+FIGURES = "figures"
 TERMS_HISTORY = "terms_history"
 
 _CSV_OPTIONS = {
@@ -39,6 +42,18 @@ def write_reports(warehouse: Warehouse, days: Collection[date]) -> DataFrame:
     return lines
 
 
+def offer_view(warehouse: Warehouse, name: str = VIEW_NAME) -> DataFrame:
+    """Name the report view in this session.
+
+    It is defined by SQL text, which Spark resolves anew for every query. So it shows new dates,
+    re-runs and renamed indicators at once, whichever process stored them.
+    """
+    summary, indicators = warehouse.summary.live_sql(), warehouse.indicators.live_sql()
+    rows = f"SELECT {', '.join(VIEW_COLUMNS)} FROM ({summary}) JOIN ({indicators}) USING (funding_id)"
+    warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {rows}")
+    return warehouse.spark.sql(rows)
+
+
 def publish_dashboard(warehouse: Warehouse, first: date, last: date) -> DataFrame:
     """Offer the report as a SQL view, replace the dashboard's copy of it and return that copy.
 
@@ -46,14 +61,24 @@ def publish_dashboard(warehouse: Warehouse, first: date, last: date) -> DataFram
     The previous copy stays readable until both are complete.
     """
     warehouse.summary.recover()
-    view = report_view(warehouse.summary.read(), warehouse.indicators.read())
-    view.createOrReplaceTempView(VIEW_NAME)
+    view = offer_view(warehouse)
     with staged(warehouse.dashboard, depth=1) as new:
         view.hint("rebalance").write.parquet((new / VIEW_NAME).path)
         calendar(warehouse.spark, first, last).write.parquet((new / "calendar").path)
     return warehouse.spark.read.schema(view.schema).parquet((warehouse.dashboard / VIEW_NAME).path)
 
 
+def refresh_figures(warehouse: Warehouse, report_date: date) -> DataFrame:
+    """Replace the dashboard's figures with those of the stored summary; no account row is read."""
+    warehouse.summary.recover()
+    with scratch_scope(), staged(warehouse.dashboard, depth=1) as new:
+        # Six panels read the summary, so its many small files are opened once.
+        summary = materialize(warehouse.summary.read().hint("rebalance"))
+        figures = dashboard_figures(summary, warehouse.indicators.read(), report_date)
+        figures.hint("rebalance").write.parquet((new / FIGURES).path)
+    return warehouse.spark.read.schema(figures.schema).parquet((warehouse.dashboard / FIGURES).path)
+
+
 def write_terms_history(warehouse: Warehouse, snapshots: DataFrame | None = None) -> DataFrame:
     """Compact the daily snapshots into the table of account versions, and return that table."""
     versions = terms_history(warehouse.snapshots.read() if snapshots is None else snapshots)

@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
-from datetime import date
+from contextlib import suppress
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenorbook.books import Book
+from tenorbook.errors import RunError
 from tenorbook.operators.report import named_summary, report_view
 from tenorbook.operators.scaling import distinct_days
 from tenorbook.operators.summary import summarize
 from tenorbook.plans.backfill import backfill
+from tenorbook.plans.corrections import merge_corrections
+from tenorbook.plans.daily_run import run_day
 from tenorbook.sources.extracts import Extracts
 from tenorbook.sources.landing import restore_files
 from tenorbook.sources.scratch import scratch_folder
 from tenorbook.sources.warehouse import Warehouse
 
 REPORT_DATE = date(2023, 12, 15)
+RERUN_DATE = date(2023, 12, 5)
+CHANGES_APPLIED_AT = datetime(2024, 1, 15)
 YEAR_START = date(2023, 1, 1)
 YEAR_END = date(2023, 12, 31)
 
@@ -53,6 +59,20 @@ def trial_warehouse(data: Extracts, snapshots: DataFrame | None = None) -> Wareh
     return warehouse
 
 
+def summarized_warehouse(data: Extracts) -> Warehouse:
+    """A new warehouse that holds all snapshots and their summary."""
+    warehouse = trial_warehouse(data, data.snapshots())
+    backfill_history(warehouse, data)
+    return warehouse
+
+
+def correct_and_rerun(warehouse: Warehouse, data: Extracts) -> None:
+    """Merge the corrections and run one past date again. If that fails, its old rows stay."""
+    merge_corrections(warehouse, data.corrections())
+    with suppress(RunError):
+        run_day(warehouse, RERUN_DATE)
+
+
 def trial_landing(data: Extracts, *books: Book) -> str:
     """A new landing folder that holds the archived CSV files of the given books, or of both."""
     landing = scratch_folder(data.spark, "landing")

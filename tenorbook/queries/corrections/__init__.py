@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-from contextlib import suppress
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tenorbook.errors import RunError
 from tenorbook.operators.corrections import (
     audit_trail,
     corrected_cells,
@@ -17,20 +13,10 @@ from tenorbook.operators.corrections import (
 from tenorbook.operators.report import reconcile, report_view
 from tenorbook.operators.summary import summarize_cells, summary_cells
 from tenorbook.plans.corrections import merge_corrections, restate
-from tenorbook.plans.daily_run import run_day
-from tenorbook.queries.common import backfill_history, trial_warehouse
+from tenorbook.queries.common import correct_and_rerun, summarized_warehouse, trial_warehouse
 from tenorbook.schemas import SNAPSHOTS, SUMMARY_FIGURES
 from tenorbook.sources.extracts import Extracts
 from tenorbook.sources.scratch import materialize
-from tenorbook.sources.warehouse import Warehouse
-
-RERUN_DATE = date(2023, 12, 5)
-
-
-def _summarized_warehouse(data: Extracts) -> Warehouse:
-    warehouse = trial_warehouse(data, data.snapshots())
-    backfill_history(warehouse, data)
-    return warehouse
 
 
 def merge_snapshot_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -44,17 +30,15 @@ def merge_snapshot_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
 def rerun_backdated_day(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored summary after the snapshots were corrected and one past date was run again."""
     data = Extracts(spark, sf_dir)
-    warehouse = _summarized_warehouse(data)
-    merge_corrections(warehouse, data.corrections())
-    with suppress(RunError):
-        run_day(warehouse, RERUN_DATE)
+    warehouse = summarized_warehouse(data)
+    correct_and_rerun(warehouse, data)
     return warehouse.summary.read().select(SUMMARY_FIGURES)
 
 
 def restate_corrected_days(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The summary rows that the corrections caused to be rewritten, marked new, changed or same."""
     data = Extracts(spark, sf_dir)
-    return restate(_summarized_warehouse(data), data.corrections())
+    return restate(summarized_warehouse(data), data.corrections())
 
 
 def reconcile_report(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,14 +8,18 @@ from tenorbook.functions.dates import days_between
 from tenorbook.operators import kpis
 from tenorbook.operators.report import period_changes, report_view
 from tenorbook.operators.summary import summarize_days
-from tenorbook.plans.publish import publish_dashboard
+from tenorbook.plans.publish import publish_dashboard, refresh_figures
+from tenorbook.plans.setup import change_indicators
 from tenorbook.queries.common import (
+    CHANGES_APPLIED_AT,
     REPORT_DATE,
     YEAR_END,
     YEAR_START,
     backfill_history,
+    correct_and_rerun,
     history_view,
     named_history,
+    summarized_warehouse,
     trial_warehouse,
 )
 from tenorbook.sources.extracts import Extracts
@@ -34,6 +38,16 @@ def publish_report_view(spark: SparkSession, sf_dir: str) -> DataFrame:
     return publish_dashboard(warehouse, YEAR_START, YEAR_END)
 
 
+def refresh_dashboard(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every panel's figures from the store, after a date was run again and lines were renamed."""
+    data = Extracts(spark, sf_dir)
+    warehouse = summarized_warehouse(data)
+    publish_dashboard(warehouse, YEAR_START, YEAR_END)
+    correct_and_rerun(warehouse, data)
+    change_indicators(warehouse, data.indicator_changes(), CHANGES_APPLIED_AT)
+    return refresh_figures(warehouse, REPORT_DATE)
+
+
 def dashboard_overview(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Size, loan-to-deposit ratio, rates, spread, margins and demand share on every date."""
     return kpis.overview(history_view(Extracts(spark, sf_dir)))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,13 +13,11 @@ from tenorbook.plans.daily_run import store_buckets
 from tenorbook.plans.imports import append_snapshots, import_files, load_whole_files
 from tenorbook.plans.morning import run_morning
 from tenorbook.plans.setup import change_indicators, set_up
-from tenorbook.queries.common import REPORT_DATE, trial_landing, trial_warehouse
+from tenorbook.queries.common import CHANGES_APPLIED_AT, REPORT_DATE, trial_landing, trial_warehouse
 from tenorbook.schemas import BOOK_SNAPSHOTS
 from tenorbook.sources.extracts import Extracts
 from tenorbook.sources.warehouse import Warehouse
 
-CHANGES_APPLIED_AT = datetime(2024, 1, 15)
-
 
 def setup_reporting_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored dimension after setting up the same warehouse twice."""

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import io
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tenorbook.errors import ConstraintError
 from tenorbook.functions.dates import DAY_KEY, month_start, on_days
@@ -42,6 +46,10 @@ def apply_defaults(rows: DataFrame, spec: TableSpec, now: datetime | None = None
     return rows.selectExpr(*(f"CAST({source(name)} AS {kind}) AS {name}" for name, kind in columns))
 
 
+def _parquet_sql(folder: Folder) -> str:
+    return f"parquet.`{folder.path.replace('`', '``')}`"
+
+
 @dataclass(frozen=True)
 class Table:
     """A table that only grows, such as a log or a quarantine."""
@@ -89,6 +97,13 @@ class VersionedTable:
             return Table(versions[-1], self.spec).read()
         return literal_rows(self.folder.spark, [], self.spec.ddl)
 
+    def live_sql(self) -> str:
+        """SQL for whichever version is the newest when it is run. There must be one."""
+        version = "regexp_extract(_metadata.file_path, '.*/version-([0-9]+)/')"
+        ranked = f"SELECT *, rank() OVER (ORDER BY {version} DESC) AS age"
+        versions = _parquet_sql(self.folder / "version-*")
+        return f"SELECT {', '.join(self.spec.names)} FROM ({ranked} FROM {versions}) WHERE age = 1"
+
     def replace(self, rows: DataFrame) -> None:
         newest = max((int(v.name.removeprefix("version-")) for v in self._versions()), default=0)
         shaped = apply_defaults(rows, self.spec).hint("rebalance")
@@ -130,6 +145,17 @@ class DailyTable:
             rows = rows.where(on_days(days, self.day))
         return rows.selectExpr(self.spec.names)
 
+    def live_sql(self) -> str:
+        """SQL that lists the table's files anew each time that it is run.
+
+        It leaves the schema in Parquet's summary file, so that the SQL works on an empty table.
+        """
+        summary_file = io.BytesIO()
+        pq.write_metadata(to_arrow_schema(StructType.fromDDL(self.spec.ddl)), summary_file)
+        self.folder.create().write_note("_common_metadata", summary_file.getvalue())
+        columns = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.columns.items())
+        return f"SELECT {', '.join(columns)} FROM {_parquet_sql(self.folder)}"
+
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).mode("append").parquet(self.folder.path)
 

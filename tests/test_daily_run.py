@@ -15,10 +15,11 @@ from tenorbook.operators.scaling import distinct_days
 from tenorbook.plans.backfill import ResumableBackfill, backfill
 from tenorbook.plans.daily_run import run_day
 from tenorbook.plans.morning import run_morning
-from tenorbook.plans.publish import VIEW_NAME, publish_dashboard
+from tenorbook.plans.publish import VIEW_NAME, offer_view, publish_dashboard, refresh_figures
 from tenorbook.plans.run_requests import serve_requests
 from tenorbook.sources.frames import literal_rows
 from tenorbook.sources.tables import DailyTable
+from tenorbook.sources.warehouse import Warehouse
 from tests.compare import by_key, data_files
 from tests.faults import MESSAGE, failing
 from tests.rows import IDS, december, deposit, frame, land, loan
@@ -205,3 +206,38 @@ def test_publishing_replaces_the_dashboard_copy(spark, loaded):
     assert publish_dashboard(loaded, *year).count() == 33
     assert spark.sql(f"SELECT sum(is_tenor_leaf) FROM {VIEW_NAME}").first() == (23,)
     assert spark.read.parquet((loaded.dashboard / "calendar").path).count() == 365
+
+
+def test_the_named_view_keeps_up_without_being_published_again(spark, loaded):
+    reader = spark.newSession()
+    offer_view(Warehouse(reader, loaded.root.path))
+
+    def shown() -> dict:
+        top = reader.sql(f"SELECT * FROM {VIEW_NAME} WHERE funding_code = 'DP'")
+        return by_key(top, "process_dt", "funding_name", "balance")
+
+    assert shown() == {}
+    run_day(loaded, december(1))
+    assert shown() == {december(1): ("Sources of funds", 100)}
+
+    loaded.snapshots.append(frame(spark, [deposit(1, 8, 11)]))
+    for day in (december(1), NOVEMBER):
+        run_day(loaded, day)
+    loaded.indicators.replace(loaded.indicators.read().replace("Sources of funds", "Funding"))
+    assert shown() == {NOVEMBER: ("Funding", 900), december(1): ("Funding", 111)}
+
+
+def test_figures_are_refreshed_from_a_store_without_account_rows(spark, warehouse):
+    for balance in (1, 300):
+        rows = [deposit(3, 1, balance), deposit(3, 2, 100, tenor=30), loan(3, 1, 350)]
+        backfill(warehouse, december(3), december(3), frame(spark, rows))
+        figures = refresh_figures(warehouse, december(15))
+
+    found = {row[:4]: row[4:] for row in figures.collect()}
+    assert len(found) == figures.count() == 9 + 2 * 10 + 3 + 3 * 2 + 2 * 5 + 4
+    assert found["dashboard_overview", "2023-12-03", "ALL", "ldr"] == (0.875, "yellow")
+    assert found["monthly_kpis", "2023-12", "ALL", "day_count"] == (1, None)
+    assert found["weekly_kpi_trend", "2023-12-03", "ALL", "net_spread"] == (9, None)
+    assert found["tenor_mix", "2023-12-03", "DP01001", "share_pct"] == (75, "Demand")
+    assert found["segment_mix", "2023-12-03", "individual", "funding_surplus"] == (50, None)
+    assert found["short_term_deposit_share", "2023-12-03", "ALL", "short_term_share"][0] == 0.25
