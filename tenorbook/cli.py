@@ -13,6 +13,7 @@ from tenorbook.books import BOOKS, DEPOSITS, LOANS
 from tenorbook.errors import ConstraintError, RunError
 from tenorbook.functions.dates import run_date_or_yesterday
 from tenorbook.operators import kpis, monitoring, quality
+from tenorbook.operators.drafts import as_draft
 from tenorbook.operators.report import report_view
 from tenorbook.plans import backfill, corrections, daily_run, imports, morning, publish, setup
 from tenorbook.plans.run_requests import serve_requests
@@ -68,6 +69,16 @@ def _change_indicators(warehouse: Warehouse, args: Namespace) -> None:
     setup.change_indicators(warehouse, Extracts(warehouse.spark, args.extracts).indicator_changes())
 
 
+def _install_indicators(warehouse: Warehouse, args: Namespace) -> None:
+    """Replace the whole indicator dimension with that of an extract folder, if it is sound."""
+    draft = as_draft(Extracts(warehouse.spark, args.extracts).indicators())
+    verdicts, faults = setup.install_drafts(warehouse, draft)
+    if verdicts.dropna(subset="stored_draft_id").isEmpty():
+        _show(verdicts)
+        _show(faults)
+        raise ConstraintError("the dimension was refused")
+
+
 def _load_history(warehouse: Warehouse, args: Namespace) -> None:
     """Store both books' snapshots from Parquet extracts."""
     data = Extracts(warehouse.spark, args.extracts)
@@ -155,6 +166,7 @@ def _stream(warehouse: Warehouse, args: Namespace) -> None:
 COMMANDS: dict[str, tuple[Callable[[Warehouse, Namespace], None], list[str]]] = {
     "setup": (_setup, ["--extracts"]),
     "change-indicators": (_change_indicators, ["extracts"]),
+    "install-indicators": (_install_indicators, ["extracts"]),
     "load-history": (_load_history, ["extracts"]),
     "import": (_import, ["landing", "--whole-files"]),
     "check": (_check, ["date"]),

@@ -4,31 +4,81 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tenorbook.errors import ConstraintError
 from tenorbook.operators import dimension
+from tenorbook.operators.drafts import (
+    INSTALLED,
+    as_draft,
+    draft_verdicts,
+    line_faults,
+    with_unknown_members,
+)
 from tenorbook.operators.quality import require_valid
 from tenorbook.schemas import INDICATORS
-from tenorbook.sources.scratch import scratch_scope
+from tenorbook.sources.scratch import materialize, scratch_scope
 from tenorbook.sources.tables import apply_defaults
 from tenorbook.sources.warehouse import Warehouse
 
 
-def set_up(warehouse: Warehouse, indicators: DataFrame | None = None) -> None:
+def set_up(warehouse: Warehouse, indicators: DataFrame | None = None, strict: bool = True) -> None:
     """Create the tables and fill the dimension, with the standard lines unless others are given.
 
-    Stored rows and members are kept, so running it again changes nothing.
+    Stored rows and members are kept, so running it again changes nothing. A repeated code, an
+    unknown parent or overlong text is refused; unless ``strict``, it is stored and noted in
+    ``dimension_faults``.
     """
     if indicators is None:
         indicators = dimension.standard_indicators(warehouse.spark)
     require_valid(indicators, INDICATORS, "indicators")
-    for table in (warehouse.snapshots, warehouse.summary, warehouse.run_log):
-        table.create()
     wanted = dimension.with_unknown_member(apply_defaults(indicators, INDICATORS))
     stored = warehouse.indicators.read()
-    if not dimension.missing_members(stored, wanted).isEmpty():
-        warehouse.indicators.replace(dimension.insert_missing(stored, wanted))
+    grows = not dimension.missing_members(stored, wanted).isEmpty()
+    filled = dimension.insert_missing(stored, wanted)
+    faults = line_faults(as_draft(filled))
+    if grows and (found := faults.collect()):
+        if strict:
+            broken = (f"{fault.rule}({fault.column_name}) at id {fault.funding_id}" for fault in found)
+            raise ConstraintError(f"the indicators break their rules: {'; '.join(sorted(broken))}")
+        warehouse.dimension_faults.append(faults)
+
+    for table in (warehouse.snapshots, warehouse.summary, warehouse.run_log):
+        table.create()
+    if grows:
+        warehouse.indicators.replace(filled)
+
+
+def install_drafts(
+    warehouse: Warehouse, drafts: DataFrame, snapshots: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Offer whole dimensions in order of ``draft_id``; the last sound one replaces the stored one.
+
+    Returns each draft's verdict, with the dimension in force after it, and the faults of the lines.
+    Use ``as_draft`` to offer a single dimension. ``snapshots`` stands in for the warehouse's own.
+    """
+    if snapshots is None:
+        warehouse.snapshots.recover()
+        snapshots = warehouse.snapshots.read()
+    drafts = materialize(with_unknown_members(drafts))
+    faults = materialize(line_faults(drafts))
+    used_ids = materialize(snapshots.groupBy("funding_id").count())
+
+    # The window sees one row per draft.
+    installed = F.when(F.col("verdict") == INSTALLED, F.struct("draft_id", "count"))
+    in_force = F.max(installed).over(Window.orderBy("draft_id"))
+    lines = F.coalesce(in_force["count"], F.lit(warehouse.indicators.read().count()))
+    verdicts = materialize(
+        draft_verdicts(drafts, faults, used_ids)
+        .join(drafts.groupBy("draft_id").count(), "draft_id")
+        .withColumns({"stored_draft_id": in_force["draft_id"], "stored_lines": lines})
+        .drop("count")
+    )
+    warehouse.dimension_faults.append(faults)
+    if (chosen := verdicts.agg(F.max("stored_draft_id")).first()[0]) is not None:
+        warehouse.indicators.replace(drafts.where(F.col("draft_id") == chosen))
+    return verdicts, faults
 
 
 def change_indicators(

@@ -12,7 +12,7 @@ from tenorbook.operators.dimension import MEMBER_COLUMNS, tree_paths
 from tenorbook.plans.daily_run import store_buckets
 from tenorbook.plans.imports import append_snapshots, import_files, load_whole_files
 from tenorbook.plans.morning import run_morning
-from tenorbook.plans.setup import change_indicators, set_up
+from tenorbook.plans.setup import change_indicators, install_drafts, set_up
 from tenorbook.queries.common import CHANGES_APPLIED_AT, REPORT_DATE, trial_landing, trial_warehouse
 from tenorbook.schemas import BOOK_SNAPSHOTS
 from tenorbook.sources.extracts import Extracts
@@ -22,8 +22,8 @@ from tenorbook.sources.warehouse import Warehouse
 def setup_reporting_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored dimension after setting up the same warehouse twice."""
     warehouse, indicators = Warehouse.temporary(spark), Extracts(spark, sf_dir).indicators()
-    set_up(warehouse, indicators)
-    set_up(warehouse, indicators)
+    set_up(warehouse, indicators, strict=False)
+    set_up(warehouse, indicators, strict=False)
     return warehouse.indicators.read().select(MEMBER_COLUMNS)
 
 
@@ -35,6 +35,14 @@ def maintain_indicator_dimension(spark: SparkSession, sf_dir: str) -> DataFrame:
     return warehouse.indicators.read()
 
 
+def install_indicator_drafts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each draft of the dimension is installed or refused, and what is stored after it."""
+    data, warehouse = Extracts(spark, sf_dir), Warehouse.temporary(spark)
+    set_up(warehouse, data.indicators(), strict=False)
+    verdicts, _ = install_drafts(warehouse, data.table("indicator_drafts"), data.snapshots())
+    return verdicts
+
+
 def indicator_tree_paths(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The indicator tree as pairs of a line and each of its ancestors."""
     return tree_paths(Extracts(spark, sf_dir).indicators())

@@ -128,6 +128,25 @@ INDICATORS = TableSpec(
     stamped=("rec_created_dt", "rec_updated_dt"),
 )
 
+INDICATOR_DRAFTS = TableSpec(
+    columns={"draft_id": "bigint", "line_no": "bigint", **INDICATORS.columns},
+    key=("draft_id", "line_no"),
+)
+"""Unchecked versions of the whole dimension."""
+
+DIMENSION_FAULTS = TableSpec(
+    columns={
+        "draft_id": "bigint",
+        "line_no": "bigint",
+        "funding_id": "bigint",
+        "funding_code": "string",
+        "rule": "string",
+        "column_name": "string",
+        "rec_created_dt": "timestamp_ntz",
+    },
+    stamped=("rec_created_dt",),
+)
+
 INDICATOR_CHANGES = TableSpec(
     columns={"change_id": "bigint", "changed_at": "timestamp_ntz", **_INDICATOR_FIELDS},
     key=("change_id",),
@@ -220,6 +239,25 @@ RUN_REQUESTS = TableSpec(
     required=("requested_at",),
 )
 
+CUSTOMER_BRANCHES = TableSpec(
+    columns={"customer_id": "bigint", "branch_id": "bigint"}, key=("customer_id",)
+)
+
+MANUAL_REPORTS = TableSpec(
+    columns={
+        "branch_id": "bigint",
+        "process_dt": "date",
+        "funding_code": "string",
+        "balance": "bigint",
+        "avg_balance": "bigint",
+        "interest_rate": RATE,
+        "vof_cof_rate": RATE,
+        "margin": RATE,
+    },
+    key=("branch_id", "process_dt", "funding_code"),
+)
+"""Reports made by hand: a sheet of lines for each branch and date."""
+
 ARCHIVED_LINES = TableSpec(
     columns={
         "file_id": "bigint",

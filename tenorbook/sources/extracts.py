@@ -20,6 +20,9 @@ TABLES = {
     "snapshot_corrections": schemas.CORRECTIONS,
     "funding_indicators": schemas.INDICATORS,
     "indicator_changes": schemas.INDICATOR_CHANGES,
+    "indicator_drafts": schemas.INDICATOR_DRAFTS,
+    "customer_branches": schemas.CUSTOMER_BRANCHES,
+    "manual_reports": schemas.MANUAL_REPORTS,
     "run_log": schemas.RUN_LOG,
     "run_requests": schemas.RUN_REQUESTS,
 }

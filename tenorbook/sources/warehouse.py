@@ -31,6 +31,7 @@ class Warehouse:
         self.rejected_lines = Table(root / "rejected_lines", schemas.REJECTED_LINES)
         self.refused_corrections = Table(root / "refused_corrections", schemas.REFUSED_CORRECTIONS)
         self.refused_changes = Table(root / "refused_changes", schemas.REFUSED_CHANGES)
+        self.dimension_faults = Table(root / "dimension_faults", schemas.DIMENSION_FAULTS)
         self.reports = root / "reports"
         self.dashboard = root / "dashboard"
         self.derived = root / "derived"

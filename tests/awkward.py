@@ -196,6 +196,29 @@ def _indicator_changes(rng: Random) -> list[dict]:
     return rows
 
 
+def _indicator_drafts() -> list[dict]:
+    sound = members(*STANDARD_LINES, (777, "é" * 30, "é" * 255, 777, 1, 1))
+    flaws = [
+        {"funding_name": None, "funding_parent_id": 404},
+        {},
+        {"funding_code": "x" * 29 + "  "},
+        {"funding_code": "DP"},
+        {"funding_code": "UNKNOWN"},
+        {"funding_id": 1},
+        {"funding_id": None},
+        {"funding_id": -1, "funding_code": "dp"},
+        {"funding_parent_id": 404},
+        {"rec_updated_dt": None},
+    ]
+    (extra,) = members((50, "NEW", "New", -1, 1, 1))
+    drafts = [[extra | flaw, *sound] for flaw in flaws] + [sound[:-1]]
+    return [
+        line | {"draft_id": 10 * number, "line_no": line_no}
+        for number, lines in enumerate(drafts)
+        for line_no, line in enumerate(lines, 1)
+    ]
+
+
 def write_awkward_extracts(folder: Path, seed: int = 0) -> None:
     rng = Random(seed)
     snapshots = _snapshots(rng)
@@ -223,6 +246,14 @@ def write_awkward_extracts(folder: Path, seed: int = 0) -> None:
         "snapshot_corrections": _corrections(rng, snapshots),
         "funding_indicators": members(*STANDARD_LINES, *extra_lines),
         "indicator_changes": _indicator_changes(rng),
+        "indicator_drafts": _indicator_drafts(),
+        "customer_branches": [
+            {"customer_id": customer, "branch_id": customer % 3 or None} for customer in range(50)
+        ],
+        "manual_reports": [
+            {"branch_id": branch, "process_dt": day, "funding_code": code, "balance": 0}
+            for branch, day, code in product((1, 2, 9), DAYS, ("DP", "DP", "dp", "LN01009"))
+        ],
         "run_log": _run_log(rng),
         "run_requests": requests + requests[:4],
     }

@@ -49,6 +49,7 @@ def test_from_extracts_to_a_corrected_dashboard(spark, tenorbook, tmp_path):
         write_parquet(extracts / f"{name}.parquet", rows, TABLES[name])
 
     assert tenorbook("setup", "--extracts", extracts) == (0, "")
+    assert tenorbook("install-indicators", extracts) == (0, "")
     assert tenorbook("change-indicators", extracts) == (0, "")
     assert tenorbook("load-history", extracts) == (0, "")
     assert "|12.00" in tenorbook("check", "2023-12-01")[1]
@@ -56,6 +57,7 @@ def test_from_extracts_to_a_corrected_dashboard(spark, tenorbook, tmp_path):
     assert "|one_book|1" in tenorbook("serve", extracts)[1]
     assert "|new   |33" in tenorbook("correct", extracts, "--restate")[1]
     assert tenorbook("publish", "2023-12-01", "2023-12-31") == (0, "")
+    assert tenorbook("refresh", "2023-12-02") == (0, "")
 
     published = spark.read.parquet(f"{tmp_path}/warehouse/dashboard/funding_report")
     assert published.where("funding_name = 'Funding'").count() == 2
