@@ -13,13 +13,15 @@ from tenorbook.books import BOOKS, DEPOSITS, LOANS
 from tenorbook.errors import ConstraintError, RunError
 from tenorbook.functions.dates import run_date_or_yesterday
 from tenorbook.operators import kpis, monitoring, quality
+from tenorbook.operators.acceptance import MATCH, SHEET, reconcile_sheets
 from tenorbook.operators.drafts import as_draft
 from tenorbook.operators.report import report_view
 from tenorbook.plans import backfill, corrections, daily_run, imports, morning, publish, setup
 from tenorbook.plans.run_requests import serve_requests
 from tenorbook.session import build_session, local_session
 from tenorbook.sources.extracts import Extracts, Feeds
-from tenorbook.sources.scratch import scratch_scope
+from tenorbook.sources.scratch import materialize, scratch_scope
+from tenorbook.sources.sheets import read_sheets
 from tenorbook.sources.warehouse import Warehouse
 from tenorbook.streaming.alerts import ARREARS_ALERTS, WITHDRAWAL_ALERTS
 from tenorbook.streaming.corrections import start_corrections
@@ -41,6 +43,8 @@ STREAMS = {
 ARGUMENTS = {
     "extracts": {"help": "folder of <table>.parquet extracts"},
     "--extracts": {"help": "take the indicators from this extract folder"},
+    "file": {"help": "a report as Parquet, or as CSV with a header"},
+    "--branches": {"help": "take each customer's branch from this extract folder"},
     "landing": {"help": "folder in which the CSV files arrive"},
     "date": {"type": date.fromisoformat, "nargs": "?", "help": "yyyy-mm-dd; yesterday if omitted"},
     "first": {"type": date.fromisoformat, "help": "yyyy-mm-dd"},
@@ -142,6 +146,18 @@ def _report(warehouse: Warehouse, args: Namespace) -> None:
     _show(publish.stored_report(warehouse, day))
 
 
+def _reconcile(warehouse: Warehouse, args: Namespace) -> None:
+    """Hold a hand-made report against the stored accounts, and print the figures that fail."""
+    spark, indicators = warehouse.spark, warehouse.indicators.read()
+    branches = Extracts(spark, args.branches).table("customer_branches") if args.branches else None
+    sheets = read_sheets(spark, args.file)
+    figures = materialize(reconcile_sheets(sheets, warehouse.snapshots.read(), indicators, branches))
+    _show(figures.select(*SHEET, "sheet_accepted").distinct().orderBy(SHEET))
+    if not (failing := figures.where(figures.status != MATCH)).isEmpty():
+        _show(failing.drop("sheet_accepted").orderBy(*SHEET, "funding_code", "measure"))
+        raise ConstraintError("not every sheet was accepted")
+
+
 def _publish(warehouse: Warehouse, args: Namespace) -> None:
     """Refresh the dashboard's data set, with a calendar from the first to the last date."""
     publish.publish_dashboard(warehouse, args.first, args.last)
@@ -176,6 +192,7 @@ COMMANDS: dict[str, tuple[Callable[[Warehouse, Namespace], None], list[str]]] =
     "morning": (_morning, ["landing"]),
     "correct": (_correct, ["extracts", "--restate"]),
     "report": (_report, ["date"]),
+    "reconcile": (_reconcile, ["file", "--branches"]),
     "publish": (_publish, ["first", "last"]),
     "refresh": (_refresh, ["date"]),
     "status": (_status, []),

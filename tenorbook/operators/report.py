@@ -13,7 +13,7 @@ from tenorbook.operators.classify import day_slice
 from tenorbook.operators.scaling import broadcast_if_small
 from tenorbook.schemas import MEASURES, SUMMARY, SUMMARY_FIGURES
 
-_FIGURE = "decimal(22,2)"
+FIGURE = "decimal(22,2)"
 
 # The view's columns are SQL text, so that a named view can be defined by them too.
 DISPLAY_RATES = (
@@ -117,18 +117,19 @@ def period_changes(named: DataFrame) -> DataFrame:
     )
 
 
-def reconcile(actual: DataFrame, expected: DataFrame) -> DataFrame:
-    """Compare two report views figure by figure. A figure that one side lacks never matches."""
-    line = ["process_dt", "funding_code"]
+def figure_rows(lines: DataFrame, key: list[str], measures: list[str], name: str) -> DataFrame:
+    """One row per line and ``measure``, with its figure in the column ``name``."""
+    alike = lines.select(*key, *(F.col(measure).cast(FIGURE) for measure in measures))
+    return alike.unpivot(key, measures, "measure", name)
 
-    def figures(view: DataFrame, side: str) -> DataFrame:
-        alike = view.select(*line, *(F.col(name).cast(_FIGURE).alias(name) for name in MEASURES))
-        return alike.unpivot(line, list(MEASURES), "measure", side)
 
-    difference = (F.col("actual") - F.col("expected")).cast(_FIGURE)
+def reconcile(actual: DataFrame, expected: DataFrame) -> DataFrame:
+    """Compare two report views figure by figure. A figure that one side lacks never matches."""
+    line, measures = ["process_dt", "funding_code"], list(MEASURES)
+    difference = (F.col("actual") - F.col("expected")).cast(FIGURE)
     return (
-        figures(expected, "expected")
-        .join(figures(actual, "actual"), [*line, "measure"], "full")
+        figure_rows(expected, line, measures, "expected")
+        .join(figure_rows(actual, line, measures, "actual"), [*line, "measure"], "full")
         .withColumns({"difference": difference, "matches": difference.eqNullSafe(0)})
     )
 

@@ -3,11 +3,14 @@
 One plan serves a day or many years. Only :func:`account_sums` sees account rows; before any join
 or shuffle it reduces them to additive cells, one per date and class of account. Everything after
 that works on those cells, a calendar month at a time.
+
+Where a function takes ``per``, those columns divide the accounts into parts, such as branches,
+that are each summarized and guarded like a bank of their own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -47,11 +50,11 @@ _COMPUTED_CODES = DEPOSITS.computed_lines + LOANS.computed_lines
 _NO_RULE = "(no rule)"
 
 
-def account_sums(snapshots: DataFrame) -> DataFrame:
+def account_sums(snapshots: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Sums and counts per ``CELL_KEY``, from which every measure follows."""
     return (
         with_class_key(snapshots)
-        .groupBy(CELL_KEY)
+        .groupBy(*per, *CELL_KEY)
         .agg(
             F.count("*").alias("acct_cnt"),
             F.sum("balance").alias("balance"),
@@ -63,48 +66,45 @@ def account_sums(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def add_sums(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """The :func:`account_sums` of two sets of rows taken together."""
-    types = dict(later.dtypes)
-    cells = earlier.unionByName(later).groupBy(CELL_KEY)
-    return cells.agg(*(F.sum(name).cast(types[name]).alias(name) for name in ADDITIVE))
-
-
 def summary_cells(snapshots: DataFrame, indicators: DataFrame) -> DataFrame:
     """:func:`account_sums` with their buckets and segments. A pair of those may have several."""
     return with_codes(account_sums(snapshots), indicators)
 
 
-def daily_totals(cells: DataFrame) -> DataFrame:
+def daily_totals(cells: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Add each cell to its three lines: its bucket, its segment and its book's total."""
     codes = F.array("bucket_code", "segment_code", per_book(lambda book: book.total_code))
+    cells = cells.withColumn("month_start", month_start())
+    # Every later grouping and window includes the month, so this is the last shuffle.
+    if per:
+        months = cells.repartition(*per, "month_start")
+    else:
+        months = cells.repartition(MONTH_TASKS, "month_start")
     return (
-        cells.withColumn("month_start", month_start())
-        # Every later grouping and window includes the month, so this is the last shuffle.
-        .repartition(MONTH_TASKS, "month_start")
-        .withColumn("funding_code", F.explode(codes))
-        .groupBy(*_DAY, "funding_code")
+        months.withColumn("funding_code", F.explode(codes))
+        .groupBy(*per, *_DAY, "funding_code")
         .agg(*(F.sum(name).alias(name) for name in ADDITIVE))
     )
 
 
-def mtd_average() -> Column:
+def mtd_average(per: Sequence[str] = ()) -> Column:
     """Over :func:`daily_totals`: the mean of a line's daily balances since the 1st.
 
     Days on which the line has no balance are skipped, not taken as zeros.
     """
-    so_far = Window.partitionBy("month_start", "funding_code").orderBy("process_dt")
+    so_far = Window.partitionBy(*per, "month_start", "funding_code").orderBy("process_dt")
     balances, days = F.sum(wide("balance")).over(so_far), F.count("balance").over(so_far)
     return rounded_ratio(balances, days, 20, 2)
 
 
-def line_measures(cells: DataFrame) -> DataFrame:
+def line_measures(cells: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The six measures of every bucket, segment and book total that has accounts on a date."""
-    lines = daily_totals(cells).select(
+    lines = daily_totals(cells, per).select(
+        *per,
         *_DAY,
         "funding_code",
         "balance",
-        mtd_average().alias("avg_balance_mtd"),
+        mtd_average(per).alias("avg_balance_mtd"),
         "acct_cnt",
         rounded_ratio("rate_sum", "rate_count", 12, 6).alias("interest_rate"),
         rounded_ratio("ftp_sum", "ftp_count", 12, 6).alias("vof_cof_rate"),
@@ -112,21 +112,20 @@ def line_measures(cells: DataFrame) -> DataFrame:
     return lines.withColumn("margin", ftp_margin("vof_cof_rate", "interest_rate", scale=6))
 
 
-def zero_fill(lines: DataFrame) -> DataFrame:
+def zero_fill(lines: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Give each date of ``lines`` every computed line, all zero where it has no accounts.
 
     Only absent lines are filled. A null measure of a line with accounts stays, for the guards.
     """
-    zeros = ", ".join(f"CAST(0 AS {kind}) AS {name}" for name, kind in MEASURES.items())
+    fields = (f"CAST(0 AS {kind}) AS {name}" for name, kind in MEASURES.items())
+    zeros = f"struct({', '.join(fields)})"
     # A date has at most one line per code.
     by_code = f"map_from_entries(collect_list((funding_code, struct({', '.join(MEASURES)}))))"
     return (
-        lines.groupBy(_DAY)
+        lines.groupBy(*per, *_DAY)
         .agg(F.expr(by_code).alias("by_code"))
         .select("*", F.explode(code_array([*_COMPUTED_CODES, _NO_RULE])).alias("funding_code"))
-        .selectExpr(
-            *_DAY, "funding_code", f"inline(array(nvl(by_code[funding_code], struct({zeros}))))"
-        )
+        .selectExpr("* EXCEPT (by_code)", f"inline(array(nvl(by_code[funding_code], {zeros})))")
     )
 
 
@@ -148,15 +147,15 @@ def fan_out_totals(filled: DataFrame, indicators: DataFrame) -> DataFrame:
     return filled.join(broadcast_if_small(reported), "funding_code", "left")
 
 
-def draft_summary(cells: DataFrame, indicators: DataFrame) -> DataFrame:
+def draft_summary(cells: DataFrame, indicators: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The summary of every date with data, each row with its date's row counts and ``status``.
 
     The status names the first guard that stops the date: only one book has rows; the dimension
     lacks a bucket used in the month so far, or a line used that day; or a line has nothing but
     nulls for one of its measures.
     """
-    day = Window.partitionBy(*_DAY)
-    month_so_far = Window.partitionBy("month_start").orderBy("process_dt")
+    day = Window.partitionBy(*per, *_DAY)
+    month_so_far = Window.partitionBy(*per, "month_start").orderBy("process_dt")
     accounts = F.col("acct_cnt")
     deposit_rows, loan_rows = (
         F.max(F.when(F.col("funding_code") == book.total_code, accounts)).over(day)
@@ -171,7 +170,7 @@ def draft_summary(cells: DataFrame, indicators: DataFrame) -> DataFrame:
         (F.max(no_line).over(day) | ~F.least(*has_totals), LEFT_UNCLASSIFIED),
         (F.max(F.isnull("balance") | F.isnull("margin")).over(day), NULL_MEASURE),
     ]
-    return fan_out_totals(zero_fill(line_measures(cells)), indicators).select(
+    return fan_out_totals(zero_fill(line_measures(cells, per), per), indicators).select(
         "*",
         day_key().alias("day_key"),
         deposit_rows.alias("deposit_rows"),
@@ -193,19 +192,20 @@ def readiness(snapshots: DataFrame, indicators: DataFrame, days: DataFrame) -> D
     return found.join(days, "process_dt", "full").fillna(without_data)
 
 
-def passing_rows(draft: DataFrame) -> DataFrame:
+def passing_rows(draft: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The summary of the dates that pass every guard."""
     reported = (F.col("status") == OK) & F.isnotnull("funding_id")
-    return draft.where(reported).selectExpr(SUMMARY_FIGURES)
+    return draft.where(reported).selectExpr(*per, *SUMMARY_FIGURES)
 
 
 def summarize_cells(cells: DataFrame, indicators: DataFrame) -> DataFrame:
     return passing_rows(draft_summary(cells, indicators))
 
 
-def summarize(snapshots: DataFrame, indicators: DataFrame) -> DataFrame:
+def summarize(snapshots: DataFrame, indicators: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The summary of every date in ``snapshots`` that passes the guards, from one scan."""
-    return summarize_cells(summary_cells(snapshots, indicators), indicators)
+    cells = with_codes(account_sums(snapshots, per), indicators)
+    return passing_rows(draft_summary(cells, indicators, per), per)
 
 
 def summarize_days(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tenorbook.functions.dates import on_days
 from tenorbook.operators import csv_lines, quality
+from tenorbook.operators.acceptance import reconcile_sheets
 from tenorbook.operators.scaling import distinct_days
 from tenorbook.queries.common import REPORT_DATE, YEAR_END, YEAR_START, named_history
 from tenorbook.sources.extracts import SNAPSHOT_TABLES, TABLES, Extracts
@@ -93,3 +94,10 @@ def summary_tie_out(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each date's summary held against control totals from the accounts, and its own leaves."""
     data = Extracts(spark, sf_dir)
     return quality.tie_out(named_history(data), data.snapshots())
+
+
+def reconcile_manual_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every figure of the branches' hand-made reports against the one from their accounts."""
+    data = Extracts(spark, sf_dir)
+    sheets, branches = data.table("manual_reports"), data.table("customer_branches")
+    return reconcile_sheets(sheets, data.snapshots(), data.indicators(), branches)

@@ -7,8 +7,9 @@ from datetime import datetime
 import pytest
 
 from tenorbook.cli import STREAMS, main
+from tenorbook.plans.publish import stored_report
 from tenorbook.sources.extracts import TABLES
-from tests.rows import correction, deposit, land, loan, members, write_parquet
+from tests.rows import correction, december, deposit, frame, land, loan, members, write_parquet
 
 
 @pytest.fixture
@@ -34,6 +35,20 @@ def test_from_files_to_a_report(tenorbook, tmp_path):
     assert "|OK" in tenorbook("status")[1]
 
 
+def test_one_mistyped_figure_in_a_report_file_is_found(spark, tenorbook, warehouse, tmp_path):
+    warehouse.snapshots.append(frame(spark, [deposit(15, 1, 1234), loan(15, 1, 567)]))
+    tenorbook("run", "2023-12-15")
+    sheet = stored_report(warehouse, december(15)).toPandas().assign(process_dt="2023-12-15")
+    sheet.to_csv(tmp_path / "right.csv", index=False)
+    assert tenorbook("reconcile", tmp_path / "right.csv")[0] == 0
+
+    sheet.loc[sheet.funding_code == "DP01001", "balance"] = 1243
+    sheet.to_csv(tmp_path / "mistyped.csv", index=False)
+    code, printed = tenorbook("reconcile", tmp_path / "mistyped.csv")
+    (failing,) = (line.replace(" ", "") for line in printed.splitlines() if "differs" in line)
+    assert code == 1 and "|DP01001|balance|1243.00|1234.00|-9.00|" in failing
+
+
 def test_from_extracts_to_a_corrected_dashboard(spark, tenorbook, tmp_path):
     extracts, asked = tmp_path / "extracts", datetime(2023, 12, 3, 6)
     renamed = {"change_id": 1, "changed_at": asked, "funding_name": "Funding"}
