@@ -14,6 +14,7 @@ from tenorbook.errors import ConstraintError, RunError
 from tenorbook.functions.dates import run_date_or_yesterday
 from tenorbook.operators import kpis, monitoring, quality
 from tenorbook.operators.acceptance import MATCH, SHEET, reconcile_sheets
+from tenorbook.operators.classify import audit_buckets
 from tenorbook.operators.drafts import as_draft
 from tenorbook.operators.report import report_view
 from tenorbook.plans import backfill, corrections, daily_run, imports, morning, publish, setup
@@ -102,6 +103,12 @@ def _check(warehouse: Warehouse, args: Namespace) -> None:
     _show(quality.import_checks(warehouse.snapshots.read(), run_date_or_yesterday(args.date)))
 
 
+def _audit(warehouse: Warehouse, _args: Namespace) -> None:
+    """Count the stored rows whose bucket is missing, fits the rules or differs from them."""
+    audit = audit_buckets(warehouse.snapshots.read(), warehouse.indicators.read())
+    _show(audit.groupBy("book", "state").sum("row_count").orderBy("book", "state"))
+
+
 def _run(warehouse: Warehouse, args: Namespace) -> None:
     """Run one date, or run it again."""
     outcome = daily_run.run_day(warehouse, args.date)
@@ -186,6 +193,7 @@ COMMANDS: dict[str, tuple[Callable[[Warehouse, Namespace], None], list[str]]] =
     "load-history": (_load_history, ["extracts"]),
     "import": (_import, ["landing", "--whole-files"]),
     "check": (_check, ["date"]),
+    "audit": (_audit, []),
     "run": (_run, ["date"]),
     "backfill": (_backfill, ["first", "last", "--resumable"]),
     "serve": (_serve, ["extracts"]),

@@ -114,3 +114,25 @@ def assign_buckets(snapshots: DataFrame, indicators: DataFrame, *run_dates: date
     """Give the unclassified rows of each run date's month so far their bucket as ``funding_id``."""
     keyed = snapshots.withColumn("rule_bucket_no", rule_bucket_no())
     return with_rule_ids(keyed, indicators, month_to_date(run_dates)).drop("rule_bucket_no")
+
+
+def audit_buckets(snapshots: DataFrame, indicators: DataFrame) -> DataFrame:
+    """Rows per date, stored bucket and ``rule_code``: the bucket that the rules would give now.
+
+    ``state`` is ``unassigned``, ``agrees`` or ``differs``. Buckets differ when they were set by
+    hand, or when a correction changed the row after its bucket was stored.
+    """
+    group = ["book", "process_dt", "funding_id"]
+    stored = indicators.select("funding_id", F.col("funding_code").alias("stored_code"))
+    state = (
+        F.when(F.col("funding_id") == UNCLASSIFIED, "unassigned")
+        .when(F.col("stored_code") == F.col("rule_code"), "agrees")
+        .otherwise("differs")
+    )
+    return (
+        snapshots.groupBy(*group, rule_bucket_no().alias("rule_bucket_no"))
+        .agg(F.count("*").alias("row_count"), F.sum("balance").alias("balance"))
+        .withColumn("rule_code", bucket_code(F.col("rule_bucket_no")))
+        .join(broadcast_if_small(stored), "funding_id", "left")
+        .select(*group, "rule_code", "row_count", "balance", state.alias("state"))
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenorbook.functions.exact import or_zero
+from tenorbook.operators.freshness import dated_requests
 from tenorbook.operators.report import day_digest
 from tenorbook.operators.scaling import broadcast_if_small, distinct_days, numbered
 from tenorbook.operators.summary import OK
@@ -27,8 +28,7 @@ def serve_requests(
     once, however often it is asked for, but every call gets its own row in the run log.
     """
     logger = RunLogger(warehouse, PROCEDURE)
-    day_before = F.date_sub(F.col("requested_at").cast("date"), 1)
-    dated = requests.withColumn("process_dt", F.coalesce("run_date", day_before))
+    dated = dated_requests(requests)
     with logger.recording_failure("serving run requests"):
         calls = numbered(dated.distinct(), [], ["requested_at", "request_id"], "turn")
         results = _store_dates(warehouse, distinct_days(dated), snapshots)

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from tenorbook.books import BOOKS, DEPOSITS, LOANS, Book
 from tenorbook.functions.dates import month_start
 from tenorbook.functions.exact import or_zero, wide
+from tenorbook.operators.classify import audit_buckets
 from tenorbook.operators.dimension import MEMBER_COLUMNS, tree_paths
+from tenorbook.plans.corrections import merge_corrections
 from tenorbook.plans.daily_run import store_buckets
 from tenorbook.plans.imports import append_snapshots, import_files, load_whole_files
 from tenorbook.plans.morning import run_morning
+from tenorbook.plans.run_requests import serve_requests
 from tenorbook.plans.setup import change_indicators, install_drafts, set_up
 from tenorbook.queries.common import CHANGES_APPLIED_AT, REPORT_DATE, trial_landing, trial_warehouse
 from tenorbook.schemas import BOOK_SNAPSHOTS
@@ -121,3 +124,14 @@ def files_to_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The reports that the morning job delivers for the dates to which the files add rows."""
     data = Extracts(spark, sf_dir)
     return run_morning(trial_warehouse(data, data.snapshots()), trial_landing(data))
+
+
+def audit_stored_buckets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which stored buckets are missing or outdated after runs, a morning job and corrections."""
+    data = Extracts(spark, sf_dir)
+    warehouse = trial_warehouse(data, data.snapshots())
+    warehouse.run_log.append(data.run_log())
+    serve_requests(warehouse, data.run_requests())
+    run_morning(warehouse, trial_landing(data))
+    merge_corrections(warehouse, data.corrections())
+    return audit_buckets(warehouse.snapshots.read(), warehouse.indicators.read())

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tenorbook.operators import monitoring
+from tenorbook.operators.corrections import usable_corrections
+from tenorbook.operators.freshness import freshness
+from tenorbook.queries.reporting import run_readiness
 from tenorbook.sources.extracts import Extracts
 
 
@@ -31,3 +34,10 @@ def run_error_causes(spark: SparkSession, sf_dir: str) -> DataFrame:
 def run_outages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each procedure's streaks of failures and the time until it recovered."""
     return monitoring.outages(Extracts(spark, sf_dir).run_log())
+
+
+def report_freshness(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which dates' reports came late, never came, or went stale through later corrections."""
+    data = Extracts(spark, sf_dir)
+    usable = usable_corrections(data.corrections(), data.indicators())
+    return freshness(run_readiness(spark, sf_dir), data.run_requests(), usable)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tenorbook.analytics import customers, liquidity, pricing, sketches
+from tenorbook.analytics.rate_risk import income_under_shocks
 from tenorbook.books import DEPOSITS
 from tenorbook.operators.classify import classify
 from tenorbook.sources.extracts import Extracts
@@ -60,6 +61,11 @@ def core_demand_deposits(spark: SparkSession, sf_dir: str) -> DataFrame:
     return liquidity.stable_core(Extracts(spark, sf_dir).snapshots(DEPOSITS))
 
 
+def rate_shock_income(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the next year's net interest changes if rates move and accounts reprice at maturity."""
+    return income_under_shocks(Extracts(spark, sf_dir).snapshots())
+
+
 def customer_monthly_positions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each customer's average deposits, average loans and net funding per month."""
     return customers.monthly_positions(Extracts(spark, sf_dir).snapshots())

@@ -71,6 +71,7 @@ def test_from_extracts_to_a_corrected_dashboard(spark, tenorbook, tmp_path):
     assert "1 of 2 dates" in tenorbook("backfill", "2023-12-01", "2023-12-02", "--resumable")[1]
     assert "|one_book|1" in tenorbook("serve", extracts)[1]
     assert "|new   |33" in tenorbook("correct", extracts, "--restate")[1]
+    assert "|dp  |agrees|2" in tenorbook("audit")[1]
     assert tenorbook("publish", "2023-12-01", "2023-12-31") == (0, "")
     assert tenorbook("refresh", "2023-12-02") == (0, "")
 
