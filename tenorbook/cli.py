@@ -23,6 +23,7 @@ from tenorbook.session import build_session, local_session
 from tenorbook.sources.extracts import Extracts, Feeds
 from tenorbook.sources.scratch import materialize, scratch_scope
 from tenorbook.sources.sheets import read_sheets
+from tenorbook.sources.staging import replaced_before
 from tenorbook.sources.warehouse import Warehouse
 from tenorbook.streaming.alerts import ARREARS_ALERTS, WITHDRAWAL_ALERTS
 from tenorbook.streaming.corrections import start_corrections
@@ -180,6 +181,12 @@ def _status(warehouse: Warehouse, _args: Namespace) -> None:
     _show(monitoring.operations_status(warehouse.run_log.read()))
 
 
+def _expired(warehouse: Warehouse, args: Namespace) -> None:
+    """List the folders that were replaced before a date, for a retention job to remove."""
+    for folder in replaced_before(warehouse.root, run_date_or_yesterday(args.date)):
+        print(folder.path)
+
+
 def _stream(warehouse: Warehouse, args: Namespace) -> None:
     """Run a streaming job."""
     start, source = STREAMS[args.job]
@@ -204,6 +211,7 @@ COMMANDS: dict[str, tuple[Callable[[Warehouse, Namespace], None], list[str]]] =
     "publish": (_publish, ["first", "last"]),
     "refresh": (_refresh, ["date"]),
     "status": (_status, []),
+    "expired": (_expired, ["date"]),
     "stream": (_stream, ["job", "folder", "--every"]),
 }
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
@@ -57,6 +57,11 @@ def finish_staged(root: Folder) -> None:
             change.move_to((root / "_replaced").create() / change.name)
 
 
+def replaced_before(root: Folder, day: date) -> list[Folder]:
+    """What the tables under ``root`` replaced before ``day``. No job reads these folders again."""
+    return [kept for kept in root.glob("*/_replaced/*") if kept.name < f"{day:%Y%m%d}"]
+
+
 def _set_aside(root: Folder, change: Folder, name: str) -> None:
     if (root / name).exists():
         (change / "old" / name.rpartition("/")[0]).create()

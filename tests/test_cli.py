@@ -33,6 +33,8 @@ def test_from_files_to_a_report(tenorbook, tmp_path):
     _, report = tenorbook("report", "2023-12-15")
     assert report.index("green") < report.index("Sources of funds") < report.index("Uses of funds")
     assert "|OK" in tenorbook("status")[1]
+    assert tenorbook("expired") == (0, "")
+    assert "/snapshots/_replaced/" in tenorbook("expired", "9999-01-01")[1]
 
 
 def test_one_mistyped_figure_in_a_report_file_is_found(spark, tenorbook, warehouse, tmp_path):
