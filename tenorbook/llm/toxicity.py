@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tenorbook.llm.lexicon import STEM_MARK, Matcher, fold
 from tenorbook.llm.tasks import (
+    MB,
     Columns,
     blocks,
     columns_of,
@@ -48,7 +50,7 @@ MAX_TERM_LENGTH = 40
 # A term is tried if the G statistic of its lean to toxic texts is this high (p is about 0.0003),
 # and it is at least this many times as common in them.
 MIN_SIGNIFICANCE = 12.0
-MIN_LIFT = 10.0
+MIN_LIFT = 5.0
 
 RESULTS = "doc_id long, score double, predicted int, terms map<string, int>"
 
@@ -150,24 +152,16 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
 
 def _telling_terms(examples: DataFrame, limit: int) -> list[str]:
     """The words and stems that toxic texts hold more often than chance and length explain."""
-    rows = examples.select("toxic", F.array_distinct(F.split("text", " ")).alias("words"))
-    sizes = dict(rows.groupBy("toxic").agg(F.sum(F.size("words"))).collect())
+    sizes = dict(examples.groupBy("toxic").agg(F.sum(F.length("text"))).collect())
     if len(sizes) < 2:
         return []
     toxic_share = sizes[True] / (sizes[True] + sizes[False])
-
-    def stems(length: int) -> Column:
-        long = F.filter("words", lambda word: F.length(word) >= length)
-        cut = F.transform(long, lambda word: F.concat(word.substr(1, length), F.lit(STEM_MARK)))
-        return F.array_distinct(cut)
-
-    held = rows.select("toxic", F.explode(F.concat("words", *map(stems, STEM_LENGTHS))).alias("term"))
-    counts = held.where(F.length("term") <= MAX_TERM_LENGTH).groupBy("term")
-    counts = counts.agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("texts"))
-    toxic, clean = F.col("toxic"), F.col("texts") - F.col("toxic")
+    counted = map_blocks(examples, _count_terms, "term string, toxic long, clean long", MB)
+    counts = counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    toxic, clean = F.col("toxic"), F.col("clean")
 
     def surprise(observed: Column, share: float) -> Column:
-        return F.coalesce(2 * observed * F.log(observed / (F.col("texts") * share)), F.lit(0.0))
+        return F.coalesce(2 * observed * F.log(observed / ((toxic + clean) * share)), F.lit(0.0))
 
     significance = surprise(toxic, toxic_share) + surprise(clean, 1 - toxic_share)
     leaning = counts.where(toxic / toxic_share >= MIN_LIFT * clean / (1 - toxic_share))
@@ -175,6 +169,17 @@ def _telling_terms(examples: DataFrame, limit: int) -> list[str]:
     return [row.term for row in best.take(limit)]
 
 
+def _count_terms(block: pa.RecordBatch) -> Columns:
+    """Each term's count in both classes. Within one text, each doubling adds one."""
+    clean, toxic = totals = Counter(), Counter()
+    for text, label in zip(strings(block["text"]), block["toxic"].to_pylist()):
+        words = [word for word in text.split() if len(word) <= MAX_TERM_LENGTH]
+        stems = [word[:n] + STEM_MARK for n in STEM_LENGTHS for word in words if len(word) >= n]
+        totals[label].update({term: n.bit_length() for term, n in Counter(words + stems).items()})
+    terms = list(clean.keys() | toxic.keys())
+    return {"term": terms, "toxic": [toxic[t] for t in terms], "clean": [clean[t] for t in terms]}
+
+
 def _match_examples(terms: list[str], exceptions: Sequence[str], block: pa.RecordBatch) -> Columns:
     matcher, numbers = Matcher(terms, exceptions), {term: n for n, term in enumerate(terms)}
     texts = strings(block["text"])
