@@ -2,7 +2,8 @@
 
 1. Shingles are counted over the corpus, and each set is ordered from its rarest shingle up. Similar
    sets must share one of their first few, so a set that starts with unique shingles is done.
-2. Equal sets are collapsed into one.
+2. Sets that differ only in their unique shingles overlap every other set alike, and are collapsed
+   into one. That takes care of exact copies, and of templates with a few words filled in.
 3. The first set to start with a shingle is that shingle's leader. A set goes to the group of each
    of its leaders, which are few, as a near copy leads most of its shingles.
 4. A group is searched in an inverted index, by DivideSkip. A large group is cut into slices, and a
@@ -20,7 +21,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenorbook.llm.arrays import bounds_of, distinct
@@ -36,7 +37,7 @@ SLICE_SHINGLES = 400_000
 SET_WEIGHT = 200
 
 _PROFILES = (
-    "doc_id long, row_id long, n_shingles long, digest binary, "
+    "doc_id long, row_id long, n_shingles long, n_shared long, digest binary, "
     "prefix array<long>, shared array<long>"
 )
 _LINKS = "digest binary, node long, root long, links long"
@@ -46,6 +47,7 @@ def similar_documents(
     docs: DataFrame,
     threshold: float = 0.8,
     shingle_words: int = 5,
+    count_links: bool = True,
     layout: Layout = Layout(),
     slice_shingles: int = SLICE_SHINGLES,
 ) -> DataFrame:
@@ -55,14 +57,17 @@ def similar_documents(
     ``shingle_words`` is one shingle. Shingles are compared by 64-bit hash.
 
     Returns a row per document: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that
-    links lead to) and ``n_links`` (the other documents that it is linked with). A null text, or one
-    without words, has no shingles and no links. Rows that share an id each get a row and count as
-    separate documents, but lie in one component.
+    links lead to) and, with ``count_links``, ``n_links`` (the documents that it is linked with).
+    Counting takes time in proportion to the links between different sets. Without it, sets that are
+    already connected aren't compared, and the components are the same.
+
+    A null text, or one without words, has no shingles and no links. Rows that share an id each get
+    a row and count as separate documents, but lie in one component.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     spark = docs.sparkSession
-    join = _Join(Fraction(str(threshold)), shingle_words)
+    join = _Join(Fraction(str(threshold)), shingle_words, slice_shingles)
     result = scratch_folder(spark, "similar")
     with scratch_scope():
         shards = Shards(documents(docs), layout)
@@ -70,15 +75,17 @@ def similar_documents(
         release_shuffles(spark)
 
         sets = _different_sets(profiles)
-        tiles = _tiles(sets, slice_shingles).groupBy("leader", "low_slice", "high_slice")
-        links = materialize(map_groups(tiles, join.search, _LINKS))
-        found = materialize(_per_document(profiles, sets, links), result)
+        seats = join.seats(_group_members(sets), is_connected=F.lit(False))
+        links = join.links(sets, seats) if count_links else join.connecting_links(sets, seats)
+        found = join.per_document(profiles, sets, links)
+        found = materialize(found if count_links else found.drop("n_links"), result)
     release_shuffles(spark)
     return found
 
 
 def _different_sets(profiles: DataFrame) -> DataFrame:
-    """One row for each set that may have a link, with the number of documents that have it."""
+    """One row for each set that may have a link, with the number of documents that it stands for."""
+    alike = ("n_shingles", "n_shared", "prefix", "shared")
     return (
         profiles.where(F.col("digest").isNotNull())
         .groupBy("digest")
@@ -86,60 +93,103 @@ def _different_sets(profiles: DataFrame) -> DataFrame:
             F.min("row_id").alias("set_id"),
             F.min("doc_id").alias("node"),
             F.count("*").alias("copies"),
-            *(F.first(name).alias(name) for name in ("n_shingles", "prefix", "shared")),
+            *(F.first(name).alias(name) for name in alike),
         )
     )
 
 
-def _tiles(sets: DataFrame, slice_shingles: int) -> DataFrame:
-    """Each set once for every task that must see it: per group, per pair of slices."""
-    prefixes = materialize(sets.select("set_id", "n_shingles", "prefix"))
-    holders = prefixes.select("set_id", "n_shingles", F.explode("prefix").alias("shingle"))
+def _group_members(sets: DataFrame) -> DataFrame:
+    """Each set with each of its leaders. A shingle that only one set starts with leads nowhere."""
+    member = ["set_id", "node", "n_shingles"]
+    prefixes = materialize(sets.select(*member, "prefix"))
+    holders = prefixes.select(*member, F.explode("prefix").alias("shingle"))
     led = with_group_totals(
         holders, "shingle", "set_id", leader=(F.min, "set_id"), last=(F.max, "set_id")
     )
-    members = led.where("leader != last").select("set_id", "n_shingles", "leader").distinct()
-    weight = F.col("n_shingles") + SET_WEIGHT
-    sized = with_group_totals(materialize(members), "leader", "set_id", load=(F.sum, weight))
-    group = F.struct("leader", F.ceil(F.col("load") / slice_shingles).alias("slices"))
-    groups = sized.groupBy("set_id").agg(F.collect_list(group).alias("groups"))
-    return (
-        sets.drop("prefix")
-        .join(groups, "set_id")
-        .select("*", F.col("groups.leader").alias("leaders"), F.inline("groups"))
-        .withColumn("slice", F.pmod(F.xxhash64("set_id"), "slices"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-        .withColumn("low_slice", F.least("slice", "other"))
-        .withColumn("high_slice", F.greatest("slice", "other"))
-        .drop("groups", "slices", "other")
-    )
-
-
-def _per_document(profiles: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
-    linked = links.groupBy("digest").agg(F.sum("links").alias("links"))
-    per_set = sets.join(linked, "digest", "left").selectExpr(
-        "digest", "node AS root", "copies - 1 + coalesce(links, 0) AS n_links"
-    )
-    rows = profiles.select("doc_id", "n_shingles", "digest")
-    rows = materialize(salted_lookup(rows, per_set, "digest", "doc_id").drop("digest"))
-    copies = rows.selectExpr("doc_id AS node", "root").dropna()
-    roots = connected_components(links.select("node", "root").union(copies))
-    return (
-        rows.drop("root")
-        .join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .selectExpr(
-            "doc_id",
-            "n_shingles",
-            "coalesce(root, doc_id) AS component_id",
-            "coalesce(n_links, 0) AS n_links",
-        )
-    )
+    return materialize(led.where("leader != last").select(*member, "leader").distinct())
 
 
 @dataclass(frozen=True)
 class _Join:
     threshold: Fraction
     width: int
+    slice_shingles: int
+
+    def is_link(self, overlap, union):
+        """The exact test, for columns and arrays alike."""
+        return overlap * self.threshold.denominator >= union * self.threshold.numerator
+
+    def seats(self, members: DataFrame, is_connected: Column) -> DataFrame:
+        """Add each member's ``slice``, and the ``first`` and ``last`` slice that it must meet.
+
+        Members that are known to be connected get slices of their own, and only meet the others.
+        """
+        weight = F.col("n_shingles") + SET_WEIGHT
+        loads = {
+            "loose_load": (F.sum, weight * (~is_connected).cast("int")),
+            "connected_load": (F.sum, weight * is_connected.cast("int")),
+        }
+        loose, connected = (F.ceil(F.col(load) / self.slice_shingles) for load in loads)
+        lot = F.xxhash64("set_id")
+        own = F.when(is_connected, loose + F.pmod(lot, connected)).otherwise(F.pmod(lot, loose))
+        partners = F.when(is_connected, loose).otherwise(loose + connected)
+        sized = with_group_totals(members, "leader", "set_id", **loads).where(loose > 0)
+        return sized.withColumns({"slice": own, "first": F.lit(0), "last": partners - 1}).drop(*loads)
+
+    def links(self, sets: DataFrame, seats: DataFrame) -> DataFrame:
+        """Send each set to the tile of every pair of slices that it is in, and search there."""
+        seat = F.struct("leader", "slice", "first", "last")
+        tiles = (
+            sets.drop("prefix")
+            .join(seats.groupBy("set_id").agg(F.collect_list(seat).alias("seats")), "set_id")
+            .select("*", F.col("seats.leader").alias("leaders"), F.inline("seats"))
+            .withColumn("other", F.explode(F.sequence("first", "last")))
+            .withColumn("low_slice", F.least("slice", "other"))
+            .withColumn("high_slice", F.greatest("slice", "other"))
+            .drop("seats", "first", "last", "other")
+            .groupBy("leader", "low_slice", "high_slice")
+        )
+        return materialize(map_groups(tiles, self.search, _LINKS))
+
+    def connecting_links(self, sets: DataFrame, seats: DataFrame) -> DataFrame:
+        """Enough links to connect whatever all links connect.
+
+        Neighbouring slices alone join most of a large group into one component. After that, only
+        the members outside it have to meet every slice.
+        """
+        seats, own = materialize(seats), F.col("slice")
+        neighbours = {"first": F.greatest("first", own - 1), "last": F.least("last", own + 1)}
+        links = self.links(sets, seats.withColumns(neighbours))
+        if (large := seats.where("last > 1")).isEmpty():
+            return links
+        placed = large.join(connected_components(links), "node", "left")
+        placed = materialize(placed.withColumn("root", F.coalesce("root", "node")))
+        sizes = placed.groupBy("leader", "root").count()
+        largest = sizes.groupBy("leader").agg(F.max(F.struct("count", "root")).root.alias("main"))
+        members = materialize(salted_lookup(placed, largest, "leader", "set_id"))
+        return links.union(self.links(sets, self.seats(members, F.expr("root = main"))))
+
+    def per_document(self, profiles: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
+        linked = links.groupBy("digest").agg(F.sum("links").alias("links"))
+        mutual = self.is_link(F.col("n_shared"), 2 * F.col("n_shingles") - F.col("n_shared"))
+        n_links = F.when(mutual, F.col("copies") - 1).otherwise(0) + F.coalesce("links", F.lit(0))
+        per_set = sets.join(linked, "digest", "left")
+        per_set = per_set.select("digest", F.col("node").alias("root"), n_links.alias("n_links"))
+
+        rows = profiles.select("doc_id", "n_shingles", "digest")
+        rows = materialize(salted_lookup(rows, per_set, "digest", "doc_id").drop("digest"))
+        to_own_set = rows.where("n_links > 0").selectExpr("doc_id AS node", "root")
+        roots = connected_components(links.select("node", "root").union(to_own_set))
+        return (
+            rows.drop("root")
+            .join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+            .selectExpr(
+                "doc_id",
+                "n_shingles",
+                "coalesce(root, doc_id) AS component_id",
+                "coalesce(n_links, 0) AS n_links",
+            )
+        )
 
     def _sets(self, shard: Shard) -> list[np.ndarray]:
         words = Words(shard.texts, lower=True)
@@ -153,19 +203,20 @@ class _Join:
     def profiles(self, shard: Shard, counts: Counts) -> Columns:
         """Each set's size and, if it may have a link, its digest, prefix and shared shingles."""
         sets = self._sets(shard)
-        digests, prefixes, shared = ([None] * len(sets) for _ in range(3))
+        digests, prefixes, shared, n_shared = ([None] * len(sets) for _ in range(4))
         for row, shingles in enumerate(sets):
             holders = counts.of(shingles)
             common = shingles[holders > 1].view(np.int64)
             prefix_length = len(common) - math.ceil(self.threshold * len(shingles)) + 1
             if len(common) and prefix_length > 0:
                 rarest = np.argsort(holders[holders > 1], kind="stable")[:prefix_length]
-                digests[row] = xxhash.xxh3_128_digest(shingles)
-                prefixes[row], shared[row] = common[rarest], common
+                digests[row] = xxhash.xxh3_128_digest(np.append(common, len(shingles)))
+                prefixes[row], shared[row], n_shared[row] = common[rarest], common, len(common)
         return {
             "doc_id": shard.rows["doc_id"],
             "row_id": (shard.number << 32) + np.arange(len(sets)),
             "n_shingles": [len(shingles) for shingles in sets],
+            "n_shared": n_shared,
             "digest": digests,
             "prefix": prefixes,
             "shared": shared,
@@ -184,8 +235,7 @@ class _Join:
             if not wanted.any():
                 continue
             found, overlaps = index.search(query, needed, wanted)
-            unions = sizes[query] + sizes[found] - overlaps
-            found = found[overlaps * self.threshold.denominator >= unions * self.threshold.numerator]
+            found = found[self.is_link(overlaps, sizes[query] + sizes[found] - overlaps)]
             links[query] += copies[found].sum()
             links[found] += copies[query]
             joined = distinct(np.append(roots[found], roots[query]))

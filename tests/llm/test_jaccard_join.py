@@ -53,6 +53,24 @@ def test_a_large_group_of_near_copies_is_cut_into_tiles_without_losing_a_link(sp
     assert sorted(result.collect()) == plain.similar(docs)
 
 
+def test_skipping_connected_sets_gives_the_same_components(spark):
+    rng = Random(8)
+    original = prose(rng, 90)
+    docs = list(enumerate(" ".join(edited(rng, original, rng.randrange(1, 6))) for _ in range(300)))
+    result = similar_documents(docs_frame(spark, docs), count_links=False, slice_shingles=3_000)
+    assert sorted(result.collect()) == [row[:3] for row in plain.similar(docs)]
+
+
+def test_filled_in_templates_link_only_if_enough_of_them_is_the_template(spark):
+    sizes = {"a": 60, "b": 32, "c": 32}
+    templates = {name: " ".join(f"{name}{n}" for n in range(size)) for name, size in sizes.items()}
+    texts = [f"{text} {f'{name}-{n} ' * 5}" for name, text in templates.items() for n in range(9)]
+    docs = list(enumerate([*texts, templates["c"]]))
+    result = sorted(similar_documents(docs_frame(spark, docs)).collect())
+    assert result == plain.similar(docs)
+    assert [row[2:] for row in result[8::9]] == [(0, 8), (17, 0), (18, 1)]
+
+
 def test_a_chain_of_near_copies_is_one_component_though_its_ends_share_nothing(spark):
     words = [f"w{n}" for n in range(500)]
     ids = Random(7).sample(range(100), 40)
