@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -101,21 +100,15 @@ def with_bucket_ids(classified: DataFrame, indicators: DataFrame) -> DataFrame:
     return resolved.withColumn("bucket_id", F.coalesce("bucket_id", F.lit(UNCLASSIFIED)))
 
 
-def with_rule_ids(keyed: DataFrame, indicators: DataFrame, days: Collection[date]) -> DataFrame:
-    """Give the unclassified rows of ``days`` the id of their ``rule_bucket_no`` as ``funding_id``."""
-    due = on_days(days) & (F.col("funding_id") == UNCLASSIFIED)
+def assign_buckets(snapshots: DataFrame, indicators: DataFrame, *run_dates: date) -> DataFrame:
+    """Give the unclassified rows of each run date's month so far their bucket as ``funding_id``."""
+    due = on_days(month_to_date(run_dates)) & (F.col("funding_id") == UNCLASSIFIED)
     funding_id = F.when(due, F.col("bucket_id")).otherwise(F.col("funding_id"))
-    by_rule = keyed.withColumn("bucket_code", bucket_code(F.col("rule_bucket_no")))
+    by_rule = snapshots.withColumn("bucket_code", bucket_code(rule_bucket_no()))
     assigned = with_bucket_ids(by_rule, indicators).withColumn("funding_id", funding_id)
     return assigned.drop("bucket_code", "bucket_id")
 
 
-def assign_buckets(snapshots: DataFrame, indicators: DataFrame, *run_dates: date) -> DataFrame:
-    """Give the unclassified rows of each run date's month so far their bucket as ``funding_id``."""
-    keyed = snapshots.withColumn("rule_bucket_no", rule_bucket_no())
-    return with_rule_ids(keyed, indicators, month_to_date(run_dates)).drop("rule_bucket_no")
-
-
 def audit_buckets(snapshots: DataFrame, indicators: DataFrame) -> DataFrame:
     """Rows per date, stored bucket and ``rule_code``: the bucket that the rules would give now.
 

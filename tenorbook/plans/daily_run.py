@@ -8,11 +8,14 @@ reads only the days that changed: in daily use, the new one.
 from __future__ import annotations
 
 from collections.abc import Collection
-from contextlib import AbstractContextManager, nullcontext
-from dataclasses import dataclass
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
+from dataclasses import dataclass, fields
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenorbook.books import UNCLASSIFIED
@@ -20,11 +23,11 @@ from tenorbook.errors import RunError, error_text
 from tenorbook.functions.dates import month_to_date, on_days, run_date_or_yesterday
 from tenorbook.functions.rules import rules_text
 from tenorbook.operators import summary
-from tenorbook.operators.classify import assign_buckets, with_codes, with_rule_ids
+from tenorbook.operators.classify import assign_buckets, with_codes
 from tenorbook.operators.scaling import distinct_days
 from tenorbook.plans.run_log import RunLogger
-from tenorbook.sources.digests import Digests
-from tenorbook.sources.scratch import materialize, scratch_scope
+from tenorbook.sources.digests import Digests, days_of
+from tenorbook.sources.frames import from_arrow
 from tenorbook.sources.warehouse import Warehouse
 
 PROCEDURE = "daily_summary"
@@ -61,11 +64,11 @@ class DayOutcome:
         )
 
 
-def stored_cells(warehouse: Warehouse, days: Collection[date]) -> Digests:
-    """The account sums that the summary of ``days`` rests on."""
-    months = month_to_date(days)
+def stored_cells(warehouse: Warehouse, indicators: DataFrame, days: Collection[date]) -> Digests:
+    """The account sums that the summary of ``days`` rests on, under the stored ``indicators``."""
+    settings = f"{rules_text()} {sorted(indicators.inputFiles())}"
     return Digests(
-        warehouse.snapshots, warehouse.day_cells, summary.account_sums, months, rules_text()
+        warehouse.snapshots, warehouse.day_cells, summary.account_sums, month_to_date(days), settings
     )
 
 
@@ -73,35 +76,72 @@ def compute_days(
     sums: DataFrame, indicators: DataFrame, days: Collection[date]
 ) -> tuple[list[DayOutcome], DataFrame]:
     """Each date's outcome, and the summary rows of those that pass, from their months' sums."""
-    draft = summary.draft_summary(with_codes(sums, indicators), indicators)
-    draft = materialize(draft.where(on_days(days)))
-    found = {row.process_dt: DayOutcome(*row) for row in summary.day_status(draft).collect()}
+    # A row per date and report line, whatever the size of the books.
+    draft = summary.draft_summary(with_codes(sums, indicators), indicators).toArrow()
+    statuses = draft.group_by([field.name for field in fields(DayOutcome)]).aggregate([])
+    found = {row["process_dt"]: DayOutcome(**row) for row in statuses.to_pylist()}
     outcomes = [found.get(day) or DayOutcome(day) for day in sorted(days)]
-    return outcomes, summary.passing_rows(draft)
+    return outcomes, summary.passing_rows(from_arrow(sums.sparkSession, draft).where(on_days(days)))
 
 
 def store_days(
-    warehouse: Warehouse, days: Collection[date], snapshots: DataFrame | None = None
+    warehouse: Warehouse,
+    days: Collection[date],
+    snapshots: DataFrame | None = None,
+    must_pass: bool = False,
 ) -> tuple[list[DayOutcome], DataFrame]:
     """Store the dates that pass the guards, and the buckets of their months so far.
 
-    ``snapshots`` stands in for the warehouse's own; then only the summary is stored.
+    Everything is written first and put in force last. With ``must_pass``, a date that a guard stops
+    raises :class:`RunError` and nothing is stored. ``snapshots`` stands in for the warehouse's own;
+    then only the summary is stored.
     """
     indicators = warehouse.indicators.read()
-    if snapshots is not None:
-        sums = summary.account_sums(snapshots.where(on_days(month_to_date(days))))
+    if snapshots is None:
+        cells = stored_cells(warehouse, indicators, days)
+        sums = cells.rows
+    else:
+        cells, sums = None, summary.account_sums(snapshots.where(on_days(month_to_date(days))))
+
+    def prepare_summary() -> tuple[list[DayOutcome], DataFrame]:
         outcomes, rows = compute_days(sums, indicators, days)
-        warehouse.summary.replace_days(rows)
+        for outcome in outcomes:
+            if must_pass and not outcome.succeeded:
+                raise RunError(outcome.error_log, outcome.status)
+        if passed := _passed(outcomes):
+            changes.enter_context(warehouse.summary.replacing_days(rows, day_count=len(passed)))
         return outcomes, rows
 
-    cells = stored_cells(warehouse, days)
-    outcomes, rows = compute_days(cells.rows, indicators, days)
-    if due := month_to_date(outcome.process_dt for outcome in outcomes if outcome.succeeded):
-        open_days = distinct_days(cells.rows.where(on_days(due) & _is_unclassified()))
-        with _storing_buckets(warehouse, indicators, open_days):
-            warehouse.summary.replace_days(rows)
-        cells.store(with_rule_ids(cells.rows, indicators, due), {*cells.outdated, *open_days})
-    return outcomes, rows
+    with ExitStack() as changes, ThreadPoolExecutor(max_workers=1) as beside:
+        prepared = beside.submit(prepare_summary)
+        if cells is not None:
+            # If all dates must pass, their buckets needn't wait for the guards.
+            passed = days if must_pass else _passed(prepared.result()[0])
+            _prepare_buckets(warehouse, indicators, cells, month_to_date(passed), changes)
+        return prepared.result()
+
+
+def _passed(outcomes: list[DayOutcome]) -> list[date]:
+    return [outcome.process_dt for outcome in outcomes if outcome.succeeded]
+
+
+def _prepare_buckets(
+    warehouse: Warehouse, indicators: DataFrame, cells: Digests, due: list[date], changes: ExitStack
+) -> None:
+    """Rewrite those of the ``due`` days that hold unclassified rows, and keep the days' sums."""
+    if not due:
+        return
+    sums, versions = cells.current, {}
+    is_due = pc.is_in(sums["process_dt"], pa.array(due))
+    is_open = pc.and_(is_due, pc.equal(sums["funding_id"], UNCLASSIFIED))
+    if days := days_of(sums.filter(is_open)):
+        assigned = assign_buckets(warehouse.snapshots.read(days), indicators, *days)
+        new = changes.enter_context(warehouse.snapshots.replacing_days(assigned, day_count=len(days)))
+        versions = cells.versions_of(new.read())
+        # These accounts now hold their rule's bucket, which is what a sum without an id stands for.
+        ids = pc.if_else(is_open, None, sums["funding_id"])
+        sums = sums.drop_columns("funding_id").append_column("funding_id", ids)
+    changes.enter_context(cells.storing(sums, versions))
 
 
 def run_days(
@@ -117,7 +157,7 @@ def run_days(
     if not days:
         return []
     logger = RunLogger(warehouse, procedure)
-    with logger.recording_failure(f"dates {min(days)} to {max(days)}"), scratch_scope():
+    with logger.recording_failure(f"dates {min(days)} to {max(days)}"):
         outcomes, _ = store_days(warehouse, days, snapshots)
     logger.record({outcome.process_dt: outcome.error_log for outcome in outcomes})
     return outcomes
@@ -131,11 +171,11 @@ def run_day(warehouse: Warehouse, run_date: date | None = None) -> DayOutcome:
     """
     run_date = run_date_or_yesterday(run_date)
     logger = RunLogger(warehouse, PROCEDURE)
-    with logger.recording_failure(f"run date {run_date}", run_date), scratch_scope():
-        (outcome,), _ = store_days(warehouse, [run_date])
-        if not outcome.succeeded:
-            raise RunError(outcome.error_log, outcome.status)
-    logger.record({run_date: None})
+    with ThreadPoolExecutor(max_workers=1) as beside:
+        last_log_id = beside.submit(logger.last_id)
+        with logger.recording_failure(f"run date {run_date}", run_date):
+            (outcome,), _ = store_days(warehouse, [run_date], must_pass=True)
+    logger.record({run_date: None}, last_log_id.result())
     return outcome
 
 
@@ -143,19 +183,6 @@ def store_buckets(warehouse: Warehouse, run_date: date) -> None:
     """Write buckets back to the unclassified rows of the run date's month so far."""
     warehouse.snapshots.recover()
     month = warehouse.snapshots.read(month_to_date([run_date]))
-    open_days = distinct_days(month.where(_is_unclassified()))
-    with _storing_buckets(warehouse, warehouse.indicators.read(), open_days):
-        pass
-
-
-def _is_unclassified() -> Column:
-    return F.col("funding_id") == UNCLASSIFIED
-
-
-def _storing_buckets(
-    warehouse: Warehouse, indicators: DataFrame, days: Collection[date]
-) -> AbstractContextManager:
-    if not days:
-        return nullcontext()
-    assigned = assign_buckets(warehouse.snapshots.read(days), indicators, *days)
-    return warehouse.snapshots.replacing_days(assigned)
+    if days := distinct_days(month.where(F.col("funding_id") == UNCLASSIFIED)):
+        assigned = assign_buckets(month.where(on_days(days)), warehouse.indicators.read(), run_date)
+        warehouse.snapshots.replace_days(assigned)

@@ -21,7 +21,7 @@ PROCEDURE = "morning_job"
 def record_checks(warehouse: Warehouse, control_date: date) -> DataFrame:
     """Check both whole books and record the result. Only days that changed since are read."""
     profiles = Digests(warehouse.snapshots, warehouse.day_profiles, day_profiles)
-    profiles.store(profiles.rows, profiles.outdated)
+    profiles.store()
     checks = profile_checks(profiles.rows, control_date)
     warehouse.import_checks.append(checks.withColumn("control_dt", F.lit(control_date)))
     return checks

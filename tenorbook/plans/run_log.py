@@ -38,9 +38,10 @@ class RunLogger:
         }
         self.warehouse.run_log.append(runs.withColumns(known))
 
-    def record(self, errors: Mapping[date | None, str | None]) -> None:
+    def record(self, errors: Mapping[date | None, str | None], last_id: int | None = None) -> None:
         """Log one row per date, which succeeded unless it has an error text."""
-        runs = [(log_id, *run) for log_id, run in enumerate(errors.items(), self.last_id() + 1)]
+        last_id = self.last_id() if last_id is None else last_id
+        runs = [(log_id, *run) for log_id, run in enumerate(errors.items(), last_id + 1)]
         ddl = "log_id bigint, process_dt date, error_log string"
         self.append(literal_rows(self.warehouse.spark, runs, ddl).coalesce(1))
 

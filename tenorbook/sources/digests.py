@@ -9,20 +9,23 @@ from __future__ import annotations
 
 import hashlib
 from collections import defaultdict
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
+from contextlib import AbstractContextManager, nullcontext
 from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tenorbook.functions.dates import on_days
+from tenorbook.sources.frames import from_arrow
 from tenorbook.sources.tables import DailyTable
 
 
 class Digests:
-    """The current ``rows`` of ``days``, or of all days: stored ones, and new ones where needed.
+    """The digests of ``days``, or of all days: stored ones, and new ones where those are outdated.
 
-    ``derive`` must reduce each day to a bounded number of rows, since they are held locally.
-    ``rules`` describes whatever else they depend on.
+    ``derive`` must reduce each day to a bounded number of rows, since ``current`` holds them
+    locally. ``settings`` describes whatever else they depend on.
     """
 
     def __init__(
@@ -31,37 +34,53 @@ class Digests:
         table: DailyTable,
         derive: Callable[[DataFrame], DataFrame],
         days: Collection[date] | None = None,
-        rules: str = "",
+        settings: str = "",
     ):
-        self._source, self._table, self._rules = source, table, rules
+        self._table, self._settings = table, settings
         source.recover()
         table.recover()
-        versions, stored = self._versions(days), table.read(days).toArrow()
+        accounts, stored = source.read(days), table.read(days).toArrow()
+        versions = self.versions_of(accounts)
         noted = zip(stored["process_dt"].to_pylist(), stored["version"].to_pylist())
         is_current = pa.array([versions.get(day) == version for day, version in noted], pa.bool_())
-        current = stored.filter(is_current).drop_columns("version")
-
-        self.outdated = sorted(versions.keys() - set(current["process_dt"].unique().to_pylist()))
-        if self.outdated:
-            derived = derive(source.read(self.outdated)).toArrow().select(current.column_names)
-            current = pa.concat_tables([current, derived.cast(current.schema)])
-        self.rows = source.folder.spark.createDataFrame(current.combine_chunks())
-
-    def store(self, rows: DataFrame, days: Collection[date]) -> None:
-        """Note those of ``rows`` that lie on ``days`` as the digests of these days' present files."""
-        if not days:
-            return
-        versions, digests = self._versions(days), rows.toArrow()
-        noted = pa.array(map(versions.get, digests["process_dt"].to_pylist()), pa.string())
-        digests = digests.append_column("version", noted).filter(noted.is_valid())
-        self._table.replace_days(rows.sparkSession.createDataFrame(digests.combine_chunks()))
+        self.current = stored.filter(is_current).drop_columns("version")
+
+        wanted = versions.keys() if days is None else versions.keys() & days
+        self._outdated = {day: versions[day] for day in wanted - days_of(self.current)}
+        if self._outdated:
+            derived = derive(accounts.where(on_days(self._outdated))).toArrow()
+            derived = derived.select(self.current.column_names).cast(self.current.schema)
+            self.current = pa.concat_tables([self.current, derived])
 
-    def _versions(self, days: Collection[date] | None) -> dict[date, str]:
+    @property
+    def rows(self) -> DataFrame:
+        return from_arrow(self._table.folder.spark, self.current)
+
+    def versions_of(self, accounts: DataFrame) -> dict[date, str]:
+        """The version of each day among the files that ``accounts`` is read from."""
         names = defaultdict(list)
-        for path in self._source.read(days).inputFiles():
+        for path in accounts.inputFiles():
             *_, book, _, day, name = path.split("/")
             names[date.fromisoformat(day.partition("=")[2])].append(f"{book}/{name}")
         return {
-            day: hashlib.sha256("\n".join([self._rules, *sorted(names[day])]).encode()).hexdigest()
-            for day in (names.keys() if days is None else names.keys() & days)
+            day: hashlib.sha256("\n".join([self._settings, *sorted(own)]).encode()).hexdigest()
+            for day, own in names.items()
         }
+
+    def store(self) -> None:
+        """Keep the digests that had to be made."""
+        with self.storing(self.current, {}):
+            pass
+
+    def storing(self, digests: pa.Table, rewritten: Mapping[date, str]) -> AbstractContextManager:
+        """Prepare to keep ``digests`` for the outdated days, and for days that get new versions."""
+        if not (versions := {**self._outdated, **rewritten}):
+            return nullcontext()
+        noted = pa.array(map(versions.get, digests["process_dt"].to_pylist()), pa.string())
+        digests = digests.append_column("version", noted).filter(noted.is_valid())
+        rows = from_arrow(self._table.folder.spark, digests)
+        return self._table.replacing_days(rows, day_count=len(versions))
+
+
+def days_of(digests: pa.Table) -> set[date]:
+    return set(digests["process_dt"].unique().to_pylist())

@@ -21,6 +21,11 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Dat
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def from_arrow(spark: SparkSession, table: pa.Table) -> DataFrame:
+    """A small Arrow table as a local relation."""
+    return spark.createDataFrame(table.combine_chunks())
+
+
 def is_small(rows: DataFrame, limit_bytes: int) -> bool:
     """Whether the files or values behind ``rows`` are known to fit the limit. Runs no job."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit_bytes

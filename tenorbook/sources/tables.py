@@ -5,7 +5,7 @@ from __future__ import annotations
 import io
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
@@ -168,12 +168,18 @@ class DailyTable:
             pass
 
     @contextmanager
-    def replacing_days(self, rows: DataFrame, days: Collection[date] = ()) -> Iterator[None]:
-        """As :meth:`replace_days`: written now, but in force only if the block doesn't raise."""
+    def replacing_days(
+        self, rows: DataFrame, days: Collection[date] = (), day_count: int | None = None
+    ) -> Iterator[DailyTable]:
+        """As :meth:`replace_days`: written now, but in force only if the block doesn't raise.
+
+        The block gets the new days as a table of their own. Knowing the ``day_count`` of ``rows``
+        can save a shuffle.
+        """
         self.recover()
         with staged(self.folder, len(self._levels), self._day_folders(days)) as new:
-            self._writer(rows).parquet(new.path)
-            yield
+            self._writer(rows, one_day=day_count == 1).parquet(new.path)
+            yield replace(self, folder=new)
 
     def recover(self) -> None:
         """Finish a replacement that a dead job left half done. Jobs call this before they read."""
@@ -190,13 +196,15 @@ class DailyTable:
         pattern = self.day + "={" + ",".join(day.isoformat() for day in days) + "}"
         return [folder for month in self._months(days) for folder in month.glob(pattern)]
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, one_day: bool = False) -> DataFrameWriter:
         shaped = apply_defaults(rows, self.spec).withColumn("month_start", month_start(self.day))
-        if is_small(rows, SMALL_WRITE_BYTES):
+        if not is_small(rows, SMALL_WRITE_BYTES):
+            # Rebalancing splits a large day over many tasks and files.
+            spread = shaped.hint("rebalance", *self._day_columns)
+        elif one_day:
+            spread = shaped.coalesce(1)
+        else:
             # The cost is in creating the files, so share the days out however little they hold.
             tasks = min(self.folder.spark.sparkContext.defaultParallelism, SMALL_WRITE_TASKS)
             spread = shaped.repartition(tasks, *self._day_columns)
-        else:
-            # Rebalancing splits a large day over many tasks and files.
-            spread = shaped.hint("rebalance", *self._day_columns)
         return spread.write.partitionBy(*self._levels)

@@ -30,11 +30,11 @@ def start_summary(
         if not (touched := distinct_days(batch)):
             return
         append_new_keys(warehouse, batch.dropDuplicates(SNAPSHOT_KEY), touched)
-        affected = rest_of_month(touched)
-        cells = stored_cells(warehouse, affected)
-        outcomes, rows = compute_days(cells.rows, warehouse.indicators.read(), affected)
+        affected, indicators = rest_of_month(touched), warehouse.indicators.read()
+        cells = stored_cells(warehouse, indicators, affected)
+        outcomes, rows = compute_days(cells.rows, indicators, affected)
         stopped = [day.process_dt for day in outcomes if day.status not in (OK, NO_INPUT)]
         warehouse.summary.replace_days(rows, stopped)
-        cells.store(cells.rows, cells.outdated)
+        cells.store()
 
     return start_batches(snapshots, warehouse.streams / "summary", revise, every)

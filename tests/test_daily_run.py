@@ -122,13 +122,20 @@ def test_a_run_that_a_guard_stops_changes_only_the_log(spark, loaded):
 
 def test_a_run_that_cannot_write_stores_no_buckets_and_logs_why(loaded):
     before = data_files(loaded.root)
-    with failing(DailyTable, "replace_days"):
+    with failing(DailyTable, "replacing_days", when=lambda table, *_: table is loaded.summary):
         run_day(loaded, december(2))
     assert all("/run_log/" in path for path in data_files(loaded.root) ^ before)
     (failure,) = logged(loaded)
     assert failure.error_log == f"ERROR: OSError: {MESSAGE} | CONTEXT: run date 2023-12-02"
 
 
+def test_a_run_that_cannot_write_its_buckets_stores_no_summary(loaded):
+    before = data_files(loaded.root)
+    with failing(DailyTable, "replacing_days", when=lambda table, *_: table is loaded.snapshots):
+        run_day(loaded, december(2))
+    assert all("/run_log/" in path for path in data_files(loaded.root) ^ before)
+
+
 def test_the_default_run_date_is_yesterday(warehouse):
     with pytest.raises(RunError, match=f"no input rows for {date.today() - timedelta(days=1)}"):
         run_day(warehouse)
@@ -150,7 +157,7 @@ def test_a_backfill_skips_failing_dates_and_doubles_nothing(loaded):
 
 def test_a_stopped_backfill_finishes_the_rest_and_repairs_a_half_written_date(spark, loaded):
     job = ResumableBackfill(loaded, NOVEMBER, december(3), months_per_step=1)
-    with failing(DailyTable, "replace_days", after_calls=1):
+    with failing(DailyTable, "replacing_days", after_calls=1):
         job.run()
     finished_files = data_files(loaded.summary.folder)
     one_line = literal_rows(spark, [(december(2), 1)], "process_dt date, funding_id int")
