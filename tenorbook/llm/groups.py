@@ -29,8 +29,8 @@ def with_group_totals(rows: DataFrame, key: str, spread: str, **totals: Total) -
         *(total(value).alias(name) for name, (total, value) in totals.items())
     )
     group = Window.partitionBy(key)
-    whole = parts.withColumns({name: total(name).over(group) for name, (total, _) in totals.items()})
-    return salted.join(whole, [key, "_salt"]).drop("_salt")
+    whole = {name: total(name).over(group) for name, (total, _) in totals.items()}
+    return salted.join(parts.withColumns(whole), [key, "_salt"]).drop("_salt")
 
 
 def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread: str) -> DataFrame:

@@ -84,7 +84,7 @@ def similar_documents(
 
 
 def _different_sets(profiles: DataFrame) -> DataFrame:
-    """One row for each set that may have a link, with the number of documents that it stands for."""
+    """One row for each set that may have a link, with the number of documents it stands for."""
     alike = ("n_shingles", "n_shared", "prefix", "shared")
     return (
         profiles.where(F.col("digest").isNotNull())
@@ -134,7 +134,8 @@ class _Join:
         own = F.when(is_connected, loose + F.pmod(lot, connected)).otherwise(F.pmod(lot, loose))
         partners = F.when(is_connected, loose).otherwise(loose + connected)
         sized = with_group_totals(members, "leader", "set_id", **loads).where(loose > 0)
-        return sized.withColumns({"slice": own, "first": F.lit(0), "last": partners - 1}).drop(*loads)
+        seated = sized.withColumns({"slice": own, "first": F.lit(0), "last": partners - 1})
+        return seated.drop(*loads)
 
     def links(self, sets: DataFrame, seats: DataFrame) -> DataFrame:
         """Send each set to the tile of every pair of slices that it is in, and search there."""

@@ -53,13 +53,14 @@ class _Folding(dict):
         parts = unicodedata.normalize("NFKD", _LATIN.get(chr(point), chr(point)))
         visible = (part for part in parts if unicodedata.category(part) not in ("Mn", "Cf"))
         plain = "".join(_LATIN.get(part, part) for part in visible).casefold()
-        self[point] = "".join(
-            _LATIN.get(part, part) if unicodedata.category(part)[0] in "LMN" or part in "@$!" else " "
-            for part in plain
-        )
+        self[point] = "".join(_LATIN.get(part, part) if _in_words(part) else " " for part in plain)
         return self[point]
 
 
+def _in_words(character: str) -> bool:
+    return unicodedata.category(character)[0] in "LMN" or character in SUBSTITUTES
+
+
 _FOLDING = _Folding()
 
 

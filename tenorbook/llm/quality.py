@@ -224,7 +224,9 @@ def _bisect(highest: Column, holds: Callable[[Column], Column]) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(40)), whole, halve)[1]
 
 
-def apply_cutoffs(signals: DataFrame, cutoffs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+def apply_cutoffs(
+    signals: DataFrame, cutoffs: DataFrame, rules: Sequence[Rule] = RULES
+) -> DataFrame:
     """Add ``kept``, the ``failed_rules`` and the stratum's ``false_rejection_bound``.
 
     A value equal to its cutoff passes. In a stratum without cutoffs only the base rules apply, and

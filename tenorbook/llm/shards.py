@@ -22,7 +22,7 @@ from tenorbook.llm.arrays import run_heads
 from tenorbook.llm.exchange import FAN_OUT, PARCELS, Channel, Route
 from tenorbook.llm.tasks import MB, Columns, arrow_schema, as_table, map_groups, text_bytes
 
-# Each counting task tells this many bits of a hash apart: a few hundred cells for each hash it sees.
+# Each counting task tells this many bits of a hash apart: a few hundred cells per hash it sees.
 CELL_BITS = 28
 
 

@@ -30,7 +30,6 @@ from tenorbook.llm.arrays import (
     Coverage,
     flat_bytes,
     has_twin,
-    merge_spans,
     mix,
     octets,
     ranges,

@@ -157,7 +157,7 @@ def _telling_terms(examples: DataFrame, limit: int) -> list[str]:
         return []
     toxic_share = sizes[True] / (sizes[True] + sizes[False])
     counted = map_blocks(examples, _count_terms, "term string, toxic long, clean long", MB)
-    counts = counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    counts = counted.groupBy("term").sum().toDF(*counted.columns)
     toxic, clean = F.col("toxic"), F.col("clean")
 
     def surprise(observed: Column, share: float) -> Column:

@@ -69,7 +69,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """
     listing = spark.read.format("binaryFile")
     listing = listing.options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
-    schema = "archive string, offset long, headers map<string, string>, payload binary, error string"
+    schema = "archive string, offset long, headers map<string,string>, payload binary, error string"
     records = map_partitions(listing.load(str(path)).select("path"), _read_archives, schema)
     headers = F.col("headers")
     return records.select(

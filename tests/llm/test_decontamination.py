@@ -71,4 +71,5 @@ def test_long_texts_are_searched_to_their_end(spark):
 
 def test_either_table_may_be_empty(spark):
     assert search(spark, [], [(1, "a b")]) == []
-    assert search(spark, [(1, "a b"), (2, None)], []) == plain.contamination([(1, "a b"), (2, None)], [])
+    docs = [(1, "a b"), (2, None)]
+    assert search(spark, docs, []) == plain.contamination(docs, [])

@@ -30,9 +30,8 @@ NOISE = [Rule("noise", "x", tuple(n / 20 for n in range(1, 20)))]
 
 
 def exact_cdf(successes: int, trials: int, rate: float) -> float:
-    rate = Fraction(rate).limit_denominator(10**12)
-    terms = (math.comb(trials, n) * rate**n * (1 - rate) ** (trials - n) for n in range(successes + 1))
-    return float(sum(terms))
+    rate, counts = Fraction(rate).limit_denominator(10**12), range(successes + 1)
+    return float(sum(math.comb(trials, n) * rate**n * (1 - rate) ** (trials - n) for n in counts))
 
 
 def holdout(spark, rows: list[tuple]) -> tuple:
@@ -54,7 +53,9 @@ def test_signals_equal_a_plain_count(spark):
     assert sorted(found.select("doc_id", *SIGNALS).collect()) == sorted(expected)
 
 
-@pytest.mark.parametrize(("successes", "trials", "rate"), [(0, 9, 0.05), (7, 7, 0.3), (900, 2000, 0.5)])
+@pytest.mark.parametrize(
+    ("successes", "trials", "rate"), [(0, 9, 0.05), (7, 7, 0.3), (900, 2000, 0.5)]
+)
 def test_the_binomial_tail_is_exact(spark, successes, trials, rate):
     (found,) = spark.range(1).select(binomial_cdf(*map(F.lit, (successes, trials, rate)))).first()
     assert found == pytest.approx(exact_cdf(successes, trials, rate), rel=1e-9)
@@ -96,7 +97,8 @@ def test_one_label_too_few_certifies_nothing_and_repeats_add_none(spark):
     cutoffs = calibrate(signals.union(signals), labels.union(labels), rules=NOISE)
     judged = apply_cutoffs(signals, cutoffs, NOISE)
     assert by_key(cutoffs, "stratum", "max_noise") == {"a": 0.5}
-    assert by_key(judged.where("NOT kept"), "stratum", "x", "failed_rules") == {"a": (0.55, ["noise"])}
+    rejected = by_key(judged.where("NOT kept"), "stratum", "x", "failed_rules")
+    assert rejected == {"a": (0.55, ["noise"])}
 
 
 def test_junk_is_rejected_with_no_python_on_the_executors(spark, capsys):

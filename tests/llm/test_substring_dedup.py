@@ -24,7 +24,9 @@ def test_every_difference_occurs_in_each_cover(period, cover):
     assert {(one - other) % period for one, other in product(cover, cover)} == set(range(period))
 
 
-@pytest.mark.parametrize(("window", "layout"), [*product([20], LAYOUTS), *product([1, 6, 33], LAYOUTS[:1])])
+@pytest.mark.parametrize(
+    ("window", "layout"), [*product([20], LAYOUTS), *product([1, 6, 33], LAYOUTS[:1])]
+)
 def test_it_removes_what_a_plain_search_removes(spark, window, layout):
     docs = repetitive_corpus()
     result = remove_repeated_passages(cluttered(docs_frame(spark, docs)), window, layout=layout)

@@ -73,7 +73,8 @@ def test_a_match_never_runs_from_one_document_into_the_next(spark):
 
 def test_repeated_rows_remove_each_other(spark):
     docs = [(1, Random(4).randbytes(150).hex())] * 2
-    assert remove_repeated_bytes(docs_frame(spark, docs)).collect() == [(1, b"", 300, 300, [(0, 300)])] * 2
+    result = remove_repeated_bytes(docs_frame(spark, docs))
+    assert result.collect() == [(1, b"", 300, 300, [(0, 300)])] * 2
 
 
 def test_long_texts_are_searched_to_their_end(spark):

@@ -37,7 +37,8 @@ def test_terms_are_found_through_disguises_but_not_in_exceptions(text, found):
 
 def test_the_score_follows_weights_and_length(spark):
     filler = "calm " * 299
-    docs = [(1, None), (2, ""), (3, filler + "oaf"), (4, "calm " * 999_899 + "oaf"), (5, "oaf " * 300)]
+    docs = [(1, None), (2, ""), (3, filler + "oaf"), (4, "calm " * 999_899 + "oaf")]
+    docs.append((5, "oaf " * 300))
     scored = score_toxicity(cluttered(docs_frame(spark, docs + docs[:1])), Lexicon({"oaf": 8}))
 
     def logistic(value: float) -> float:

@@ -69,7 +69,8 @@ def test_records_are_framed_wherever_the_reads_end(monkeypatch, step):
     members = [resource(content) for content in contents]
     found = list(read_records(io.BytesIO(b"".join(members))))
     offsets = [sum(map(len, members[:count])) for count in range(4)]
-    assert [(r.offset, r.payload, r.error) for r in found] == list(zip(offsets, contents, [None] * 4))
+    assert [(record.offset, record.payload) for record in found] == list(zip(offsets, contents))
+    assert not any(record.error for record in found)
 
 
 @pytest.mark.parametrize(
