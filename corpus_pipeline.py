@@ -31,7 +31,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies; of rows with that id, the first by text."""
+    """Keep the smallest id of each group of near copies; of repeats of it, the first by text."""
     firsts = similar_documents(docs, count_links=False).where("doc_id = component_id")
     kept = docs.select(*COLUMNS).join(firsts, "doc_id", "left_semi")
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy("text", *METADATA))
