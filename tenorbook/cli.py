@@ -158,8 +158,8 @@ def _reconcile(warehouse: Warehouse, args: Namespace) -> None:
     """Hold a hand-made report against the stored accounts, and print the figures that fail."""
     spark, indicators = warehouse.spark, warehouse.indicators.read()
     branches = Extracts(spark, args.branches).table("customer_branches") if args.branches else None
-    sheets = read_sheets(spark, args.file)
-    figures = materialize(reconcile_sheets(sheets, warehouse.snapshots.read(), indicators, branches))
+    sheets, snapshots = read_sheets(spark, args.file), warehouse.snapshots.read()
+    figures = materialize(reconcile_sheets(sheets, snapshots, indicators, branches))
     _show(figures.select(*SHEET, "sheet_accepted").distinct().orderBy(SHEET))
     if not (failing := figures.where(figures.status != MATCH)).isEmpty():
         _show(failing.drop("sheet_accepted").orderBy(*SHEET, "funding_code", "measure"))

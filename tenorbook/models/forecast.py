@@ -37,10 +37,11 @@ def forecast_balances(
     actuals = materialize(daily.agg(F.sum("balance").alias("actual")).dropna())
     horizon, ahead = (last - known_through).days, F.col("ahead")
 
+    origin = F.date_sub(F.lit(known_through), 7 * F.col("weeks_back"))
     history = (
         actuals.where(F.col("process_dt") <= known_through)
         .withColumn("weeks_back", F.explode(F.sequence(F.lit(0), F.lit(backtest_weeks))))
-        .withColumn("ahead", F.datediff("process_dt", F.lit(known_through)) + 7 * F.col("weeks_back"))
+        .withColumn("ahead", F.datediff("process_dt", origin))
     )
     fits = materialize(
         history.where(ahead <= 0)

@@ -122,7 +122,7 @@ def repeated_keys(parsed: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def file_contents(lines: DataFrame) -> DataFrame:
-    """One row per ``source``: a hash of its ``content``, its ``data_lines`` and its ``listings``."""
+    """One row per ``source``: a hash of its ``content``, its ``data_lines`` and ``listings``."""
     return lines.groupBy(*FILE, "source").agg(
         F.bit_xor(F.xxhash64("line_no", "line_text")).alias("content"),
         F.count_if(is_data()).alias("data_lines"),

@@ -13,7 +13,7 @@ from tenorbook.sources.scratch import materialize
 
 
 def dated_requests(requests: DataFrame) -> DataFrame:
-    """Add the ``process_dt`` that each call means: its run date, or else the day before the call."""
+    """Add the ``process_dt`` that each call means: its run date, or the day before the call."""
     day_before = F.date_sub(F.col("requested_at").cast("date"), 1)
     return requests.withColumn("process_dt", F.coalesce("run_date", day_before))
 

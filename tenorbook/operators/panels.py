@@ -15,7 +15,7 @@ from tenorbook.sources.frames import calendar
 
 
 def dashboard_figures(summary: DataFrame, indicators: DataFrame, report_date: date) -> DataFrame:
-    """One row per ``panel``, ``period``, ``item`` and ``measure``, with its ``value`` and ``label``.
+    """One row per ``panel``, ``period``, ``item`` and ``measure``, with ``value`` and ``label``.
 
     The monthly figures cover the report date's year; the other panels cover every date.
     """

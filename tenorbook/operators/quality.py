@@ -134,7 +134,7 @@ def constraint_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """How many rows break each rule of a table: ``rule``, ``column_name`` and ``violations``.
 
     Columns that ``rows`` leaves out pass if the table has a default for them. For uniqueness
-    the count is of surplus rows.
+    the count is of surplus rows, and a null equals nothing.
     """
     given = dict(rows.dtypes)
     filled = {*spec.defaults, *spec.stamped}
@@ -160,7 +160,7 @@ def constraint_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
     for rule, key in [("primary_key", list(spec.key)), *(("unique", [n]) for n in spec.unique)]:
         if key and given.keys() >= set(key):
             surplus = finding(rule, ", ".join(key), total(F.col("copies") - 1))
-            parts.append(listed(duplicate_keys(rows, key), surplus))
+            parts.append(listed(duplicate_keys(rows.dropna(subset=key), key), surplus))
     return reduce(DataFrame.unionByName, parts)
 
 

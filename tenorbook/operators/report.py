@@ -45,7 +45,11 @@ VIEW_COLUMNS = (
     f"{TENOR_LEAF_FLAG} AS is_tenor_leaf",
 )
 
-PRINTED_FIGURES = ("CAST(avg_balance_mtd AS decimal(20,0)) AS avg_balance", "balance", *DISPLAY_RATES)
+PRINTED_FIGURES = (
+    "CAST(avg_balance_mtd AS decimal(20,0)) AS avg_balance",
+    "balance",
+    *DISPLAY_RATES,
+)
 
 
 def named_summary(summary: DataFrame, indicators: DataFrame) -> DataFrame:

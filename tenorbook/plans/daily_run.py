@@ -67,9 +67,8 @@ class DayOutcome:
 def stored_cells(warehouse: Warehouse, indicators: DataFrame, days: Collection[date]) -> Digests:
     """The account sums that the summary of ``days`` rests on, under the stored ``indicators``."""
     settings = f"{rules_text()} {sorted(indicators.inputFiles())}"
-    return Digests(
-        warehouse.snapshots, warehouse.day_cells, summary.account_sums, month_to_date(days), settings
-    )
+    months = month_to_date(days)
+    return Digests(warehouse.snapshots, warehouse.day_cells, summary.account_sums, months, settings)
 
 
 def compute_days(
@@ -136,8 +135,8 @@ def _prepare_buckets(
     is_open = pc.and_(is_due, pc.equal(sums["funding_id"], UNCLASSIFIED))
     if days := days_of(sums.filter(is_open)):
         assigned = assign_buckets(warehouse.snapshots.read(days), indicators, *days)
-        new = changes.enter_context(warehouse.snapshots.replacing_days(assigned, day_count=len(days)))
-        versions = cells.versions_of(new.read())
+        rewriting = warehouse.snapshots.replacing_days(assigned, day_count=len(days))
+        versions = cells.versions_of(changes.enter_context(rewriting).read())
         # These accounts now hold their rule's bucket, which is what a sum without an id stands for.
         ids = pc.if_else(is_open, None, sums["funding_id"])
         sums = sums.drop_columns("funding_id").append_column("funding_id", ids)

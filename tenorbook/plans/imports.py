@@ -71,7 +71,7 @@ def new_lines(warehouse: Warehouse, landing: str) -> DataFrame:
 
 @contextmanager
 def _admitted(warehouse: Warehouse, lines: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """The parsed lines of the files to import, and the stored rows of the days that they mention."""
+    """The parsed lines of the files to import, and the stored rows of the days they mention."""
     warehouse.snapshots.recover()
     with scratch_scope():
         parsed = number_lines(csv_lines.parse_lines(lines))

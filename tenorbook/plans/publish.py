@@ -49,7 +49,8 @@ def offer_view(warehouse: Warehouse, name: str = VIEW_NAME) -> DataFrame:
     re-runs and renamed indicators at once, whichever process stored them.
     """
     summary, indicators = warehouse.summary.live_sql(), warehouse.indicators.live_sql()
-    rows = f"SELECT {', '.join(VIEW_COLUMNS)} FROM ({summary}) JOIN ({indicators}) USING (funding_id)"
+    columns = ", ".join(VIEW_COLUMNS)
+    rows = f"SELECT {columns} FROM ({summary}) JOIN ({indicators}) USING (funding_id)"
     warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {rows}")
     return warehouse.spark.sql(rows)
 

@@ -40,7 +40,7 @@ def set_up(warehouse: Warehouse, indicators: DataFrame | None = None, strict: bo
     faults = line_faults(as_draft(filled))
     if grows and (found := faults.collect()):
         if strict:
-            broken = (f"{fault.rule}({fault.column_name}) at id {fault.funding_id}" for fault in found)
+            broken = (f"{row.rule}({row.column_name}) at id {row.funding_id}" for row in found)
             raise ConstraintError(f"the indicators break their rules: {'; '.join(sorted(broken))}")
         warehouse.dimension_faults.append(faults)
 

@@ -12,7 +12,7 @@ from tenorbook.operators import csv_lines, quality
 from tenorbook.operators.acceptance import reconcile_sheets
 from tenorbook.operators.scaling import distinct_days
 from tenorbook.queries.common import REPORT_DATE, YEAR_END, YEAR_START, named_history
-from tenorbook.sources.extracts import SNAPSHOT_TABLES, TABLES, Extracts
+from tenorbook.sources.extracts import SNAPSHOT_TABLES, STAGED_TABLES, TABLES, Extracts
 from tenorbook.sources.frames import calendar
 from tenorbook.sources.scratch import materialize
 
@@ -24,7 +24,12 @@ INDICATOR_LINKS = {
     "funding_indicators": "funding_parent_id",
     "indicator_changes": "funding_parent_id",
 }
-CONSTRAINED_TABLES = (*SNAPSHOT_TABLES.values(), "funding_indicators", "run_log")
+CONSTRAINED_TABLES = (
+    *SNAPSHOT_TABLES.values(),
+    *STAGED_TABLES.values(),
+    "funding_indicators",
+    "run_log",
+)
 
 
 def post_import_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -59,7 +64,7 @@ def input_present(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def constraint_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every declared rule of the snapshots, dimension and log, with the rows that break it."""
+    """Every rule of the stored and staged books, dimension and log, and how many rows break it."""
     data = Extracts(spark, sf_dir)
     parts = (
         quality.constraint_violations(data.table(name), TABLES[name]).select(

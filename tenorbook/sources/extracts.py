@@ -13,9 +13,11 @@ from tenorbook.books import BOOKS, DEPOSITS, LOANS, Book
 from tenorbook.sources.folders import Folder
 
 SNAPSHOT_TABLES = {DEPOSITS: "deposit_snapshots", LOANS: "loan_snapshots"}
+STAGED_TABLES = {DEPOSITS: "staged_deposits", LOANS: "staged_loans"}
 LINE_TABLES = {DEPOSITS: "deposit_file_lines", LOANS: "loan_file_lines"}
 TABLES = {
     **{SNAPSHOT_TABLES[book]: schemas.BOOK_SNAPSHOTS[book] for book in BOOKS},
+    **{STAGED_TABLES[book]: schemas.BOOK_SNAPSHOTS[book] for book in BOOKS},
     **dict.fromkeys(LINE_TABLES.values(), schemas.ARCHIVED_LINES),
     "snapshot_corrections": schemas.CORRECTIONS,
     "funding_indicators": schemas.INDICATORS,

@@ -61,8 +61,8 @@ class AlertJob:
                     "is_latest": F.lead("process_dt").over(history).isNull(),
                 }
             )
-            kept = marked.where("is_alert OR is_latest")
-            kept = materialize(kept.unionByName(readings.where("is_late"), allowMissingColumns=True))
+            kept, late = marked.where("is_alert OR is_latest"), readings.where("is_late")
+            kept = materialize(kept.unionByName(late, allowMissingColumns=True))
             self.table(warehouse).append(kept.where("is_alert"), batch_id)
             self.late_readings(warehouse).append(kept.where("is_late"), batch_id)
             last_readings.hand_on(kept.where("is_latest").select(fresh.columns), batch_id)

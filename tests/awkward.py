@@ -246,6 +246,8 @@ def write_awkward_extracts(folder: Path, seed: int = 0) -> None:
         "snapshot_corrections": _corrections(rng, snapshots),
         "funding_indicators": members(*STANDARD_LINES, *extra_lines),
         "indicator_changes": _indicator_changes(rng),
+        "staged_deposits": [deposit(1, 1), deposit(1, None, account_type="x" * 50 + " ")] * 3,
+        "staged_loans": [loan(None, 1, day_past_due=None), loan(1, 1, customer_type="é" * 50)],
         "indicator_drafts": _indicator_drafts(),
         "customer_branches": [
             {"customer_id": customer, "branch_id": customer % 3 or None} for customer in range(50)

@@ -23,8 +23,8 @@ BRANCH_REPORT = sql.expand(
 
 
 def by_date(connection, source: str, branch: int) -> dict:
-    sheets = defaultdict(dict)
-    for day, code, *figures in connection.execute(f"SELECT {FIGURES} {source}", [branch]).fetchall():
+    sheets, lines = defaultdict(dict), connection.execute(f"SELECT {FIGURES} {source}", [branch])
+    for day, code, *figures in lines.fetchall():
         sheets[day] |= {(code, measure): figure for measure, figure in zip(MEASURES, figures)}
     return sheets
 
@@ -39,7 +39,8 @@ def status(printed, computed, report: dict) -> str:
 
 def expected_rows(connection, branch: int) -> list[tuple]:
     rows, reports = [], by_date(connection, f"FROM ({BRANCH_REPORT})", branch)
-    for day, sheet in by_date(connection, "FROM manual_reports WHERE branch_id = $1", branch).items():
+    sheets = by_date(connection, "FROM manual_reports WHERE branch_id = $1", branch)
+    for day, sheet in sheets.items():
         pairs = {key: (sheet.get(key), reports[day].get(key)) for key in sheet | reports[day]}
         statuses = {key: status(*pair, reports[day]) for key, pair in pairs.items()}
         accepted = set(statuses.values()) == {"match"}

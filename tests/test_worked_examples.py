@@ -168,7 +168,8 @@ def test_customer_monthly_positions(result_of):
 def test_top_customers(result_of):
     rows = [deposit(1, n, 10) for n in range(1, 22)] + [deposit(1, 22, 5), deposit(1, 23, -9)]
     rows += [deposit(1, 30, 35, customer_id=1), deposit(1, 31, None, customer_id=1)]
-    expected = [("dp", D1, 1, 1, 3, 45, 0.18), *(("dp", D1, n, 2, 1, 10, 0.04) for n in range(2, 22))]
+    expected = [("dp", D1, 1, 1, 3, 45, 0.18)]
+    expected += [("dp", D1, customer, 2, 1, 10, 0.04) for customer in range(2, 22)]
     assert_same_rows(result_of(treasury.top_customers, rows), expected)
 
 
@@ -179,7 +180,8 @@ def test_funding_concentration(result_of):
 
 
 def test_segment_conflicts(result_of):
-    rows = [deposit(day, 1, account_type="Business") for day in (1, 2, 3)] + [loan(1, 1), loan(3, 1)]
+    rows = [deposit(day, 1, account_type="Business") for day in (1, 2, 3)]
+    rows += [loan(1, 1), loan(3, 1)]
     rows += [deposit(1, 2, account_type=" BUSINESS "), loan(1, 3, customer_type="Business")]
     expected = [(1, 2, D1, D3, 3, 2, 0), (2, 0, None, None, 0, 1, 1)]
     assert_same_rows(result_of(treasury.segment_conflicts, [*rows, loan(2, 3)]), expected)
@@ -202,7 +204,8 @@ def test_daily_balance_movement(result_of):
 def test_bucket_migration(result_of):
     rows = [loan(NOV_30, 1, 10), loan(NOV_30, 2, 20), loan(NOV_29, 3), loan(1, 4)]
     rows += [loan(2, 1, 11, day_past_due=1), loan(2, 3, 30)]
-    moves = [(SHORT_LOAN, OVERDUE, 10, 11), (SHORT_LOAN, "NONE", 20, 0), ("NONE", SHORT_LOAN, 0, 30)]
+    moves = [(SHORT_LOAN, OVERDUE, 10, 11), (SHORT_LOAN, "NONE", 20, 0)]
+    moves.append(("NONE", SHORT_LOAN, 0, 30))
     expected = [("ln", D2, before, after, 1, *balances) for before, after, *balances in moves]
     assert_same_rows(result_of(accounts.bucket_migration, rows), expected)
 
@@ -234,7 +237,8 @@ def test_deposit_rollover_rates(result_of):
     due, renewed = {"maturity_date": D2}, {"open_date": D2, "maturity_date": D5}
     rows = [deposit(1, 1, 100, **due), deposit(2, 1, 0, close_date=D2, **due)]
     rows += [deposit(2, 2, 300, close_date=D2, **due), deposit(2, 3, 999, **due)]
-    rows += [deposit(2, 4, 150, customer_id=1, **renewed), deposit(2, 5, 60, customer_id=2, **renewed)]
+    rows.append(deposit(2, 4, 150, customer_id=1, **renewed))
+    rows.append(deposit(2, 5, 60, customer_id=2, **renewed))
     assert_same_rows(result_of(accounts.deposit_rollover_rates, rows), [(D1, 2, 400, 160, 0.4)])
 
 
@@ -252,7 +256,8 @@ def test_loan_arrears_ageing(result_of):
 
 def test_loan_arrears_spells(result_of):
     rows = [loan(1, 1, 9, day_past_due=1), loan(3, 1, 8, day_past_due=3), loan(4, 1)]
-    rows += [loan(5, 1, None, day_past_due=1), loan(1, 2, day_past_due=7), loan(2, 2, close_date=D2)]
+    rows += [loan(5, 1, None, day_past_due=1), loan(1, 2, day_past_due=7)]
+    rows.append(loan(2, 2, close_date=D2))
     expected = [
         (1, D1, D3, 2, 3, 9, "cured"),
         (1, D5, D5, 1, 1, None, "open"),
@@ -263,7 +268,8 @@ def test_loan_arrears_spells(result_of):
 
 def test_loan_arrears_projection(result_of):
     # Of four current loans, two stay, one slips and one goes. Nothing is known to leave arrears.
-    rows = [loan(NOV_30, n) for n in range(4)] + [loan(1, 0), loan(1, 1), loan(1, 2, day_past_due=5)]
+    rows = [loan(NOV_30, n) for n in range(4)]
+    rows += [loan(1, 0), loan(1, 1), loan(1, 2, day_past_due=5)]
     found = result_of(accounts.loan_arrears_projection, rows)
     expected = []
     for month in range(13):
@@ -306,7 +312,8 @@ def test_run_outages(result_of):
 
 def test_report_freshness(result_of):
     rows = [make(day, 1) for day in (1, 2, 3, 4) for make in (deposit, loan)]
-    early, received = datetime(2023, 12, 6), datetime(2024, 1, 2, 0, 1)
+    usable = correction(1, deposit(2, 1))
+    early, received = datetime(2023, 12, 6), usable["received_at"]
     calls = [(D2, early), (D3, early), (D4, early), (D4, received), (None, early)]
     found = result_of(
         operations.report_freshness,
@@ -315,7 +322,7 @@ def test_report_freshness(result_of):
             {"request_id": n, "run_date": day, "requested_at": asked}
             for n, (day, asked) in enumerate(calls)
         ],
-        snapshot_corrections=[correction(1, deposit(2, 1))] * 2 + [correction(2, loan(1, 1), "void")],
+        snapshot_corrections=[usable, usable, correction(2, loan(1, 1), "void")],
     )
     expected = [
         (D1, 0, None, None, None, 0, 0, "never_run"),
@@ -356,7 +363,10 @@ def test_book_total_revisions(result_of):
     received = [correction(1, deposit(1, 1, 5)), correction(2, deposit(1, 1, 130))]
     received += [correction(3, deposit(1, 1), "delete", **later), correction(4, deposit(1, 3, 7))]
     rows = [deposit(1, 1), deposit(1, 2)]
-    expected = [("dp", D1, date(2024, 1, 2), 3, 3, 237, 37), ("dp", D1, date(2024, 1, 9), 1, 2, 107, -130)]
+    expected = [
+        ("dp", D1, date(2024, 1, 2), 3, 3, 237, 37),
+        ("dp", D1, date(2024, 1, 9), 1, 2, 107, -130),
+    ]
     found = result_of(corrections.book_total_revisions, rows, snapshot_corrections=received)
     assert_same_rows(found, expected)
 
@@ -370,8 +380,9 @@ def test_indicator_tree_paths(result_of):
 
 
 def test_indicator_period_changes(result_of):
-    rows = [deposit(NOV_30, 1, 100), deposit(1, 1, 130, "3.25"), deposit(2, 1, 999), deposit(3, 1, 90)]
-    found = result_of(dashboard.indicator_period_changes, rows + [loan(d, 1) for d in (NOV_30, 1, 3)])
+    rows = [deposit(NOV_30, 1, 100), deposit(1, 1, 130, "3.25"), deposit(2, 1, 999)]
+    rows += [deposit(3, 1, 90), *(loan(day, 1) for day in (NOV_30, 1, 3))]
+    found = result_of(dashboard.indicator_period_changes, rows)
     expected = [
         (NOV_30, "DP", 100, None, None, None, None, 0),
         (D1, "DP", 130, NOV_30, 30, D("0.25"), 30, 30),
