@@ -40,7 +40,14 @@ LEFT_UNCLASSIFIED = "unclassified"
 NULL_MEASURE = "null_measure"
 
 CELL_KEY = ["process_dt", *CLASS_KEY]
-ADDITIVE = ["acct_cnt", "balance", "rate_sum", "rate_count", "ftp_sum", "ftp_count"]
+ADDITIVE = {
+    "acct_cnt": "count(*)",
+    "balance": "sum(balance)",
+    "rate_sum": "sum(interest_rate)",
+    "rate_count": "count(interest_rate)",
+    "ftp_sum": "sum(vof_cof_rate)",
+    "ftp_count": "count(vof_cof_rate)",
+}
 
 # A month has a few thousand cells whatever the size of the books, so a few tasks are enough.
 MONTH_TASKS = 8
@@ -52,18 +59,8 @@ _NO_RULE = "(no rule)"
 
 def account_sums(snapshots: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Sums and counts per ``CELL_KEY``, from which every measure follows."""
-    return (
-        with_class_key(snapshots)
-        .groupBy(*per, *CELL_KEY)
-        .agg(
-            F.count("*").alias("acct_cnt"),
-            F.sum("balance").alias("balance"),
-            F.sum("interest_rate").alias("rate_sum"),
-            F.count("interest_rate").alias("rate_count"),
-            F.sum("vof_cof_rate").alias("ftp_sum"),
-            F.count("vof_cof_rate").alias("ftp_count"),
-        )
-    )
+    sums = (F.expr(f"{value} AS {name}") for name, value in ADDITIVE.items())
+    return with_class_key(snapshots).groupBy(*per, *CELL_KEY).agg(*sums)
 
 
 def summary_cells(snapshots: DataFrame, indicators: DataFrame) -> DataFrame:
@@ -71,19 +68,27 @@ def summary_cells(snapshots: DataFrame, indicators: DataFrame) -> DataFrame:
     return with_codes(account_sums(snapshots), indicators)
 
 
+def by_month(cells: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Add ``month_start`` and bring each month's cells together, unless that was done before.
+
+    Every later grouping and window includes the month, so this is the last shuffle.
+    """
+    if "month_start" in cells.columns:
+        return cells
+    dated = cells.withColumn("month_start", month_start())
+    if per:
+        return dated.repartition(*per, "month_start")
+    return dated.coalesce(1) if cells.isLocal() else dated.repartition(MONTH_TASKS, "month_start")
+
+
 def daily_totals(cells: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Add each cell to its three lines: its bucket, its segment and its book's total."""
     codes = F.array("bucket_code", "segment_code", per_book(lambda book: book.total_code))
-    cells = cells.withColumn("month_start", month_start())
-    # Every later grouping and window includes the month, so this is the last shuffle.
-    if per:
-        months = cells.repartition(*per, "month_start")
-    else:
-        months = cells.repartition(MONTH_TASKS, "month_start")
     return (
-        months.withColumn("funding_code", F.explode(codes))
+        by_month(cells, per)
+        .withColumn("funding_code", F.explode(codes))
         .groupBy(*per, *_DAY, "funding_code")
-        .agg(*(F.sum(name).alias(name) for name in ADDITIVE))
+        .agg(*(F.expr(f"sum({name}) AS {name}") for name in ADDITIVE))
     )
 
 

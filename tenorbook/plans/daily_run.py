@@ -75,8 +75,9 @@ def compute_days(
     sums: DataFrame, indicators: DataFrame, days: Collection[date]
 ) -> tuple[list[DayOutcome], DataFrame]:
     """Each date's outcome, and the summary rows of those that pass, from their months' sums."""
+    cells = with_codes(summary.by_month(sums), indicators)
     # A row per date and report line, whatever the size of the books.
-    draft = summary.draft_summary(with_codes(sums, indicators), indicators).toArrow()
+    draft = summary.draft_summary(cells, indicators).toArrow()
     statuses = draft.group_by([field.name for field in fields(DayOutcome)]).aggregate([])
     found = {row["process_dt"]: DayOutcome(**row) for row in statuses.to_pylist()}
     outcomes = [found.get(day) or DayOutcome(day) for day in sorted(days)]

@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, nullcontext
 from datetime import date
 
@@ -39,8 +40,10 @@ class Digests:
         self._table, self._settings = table, settings
         source.recover()
         table.recover()
-        accounts, stored = source.read(days), table.read(days).toArrow()
-        versions = self.versions_of(accounts)
+        with ThreadPoolExecutor(max_workers=1) as beside:
+            reading = beside.submit(lambda: table.read(days).toArrow())
+            accounts = source.read(days)
+            versions, stored = self.versions_of(accounts), reading.result()
         noted = zip(stored["process_dt"].to_pylist(), stored["version"].to_pylist())
         is_current = pa.array([versions.get(day) == version for day, version in noted], pa.bool_())
         self.current = stored.filter(is_current).drop_columns("version")
