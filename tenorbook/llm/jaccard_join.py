@@ -71,7 +71,7 @@ def similar_documents(
     result = scratch_folder(spark, "similar")
     with scratch_scope():
         shards = Shards(documents(docs), layout)
-        profiles = materialize(shards.visit_with_counts(join.shingles, join.profiles, _PROFILES))
+        profiles = materialize(shards.visit_with_counts([join.shingles], join.profiles, _PROFILES))
         release_shuffles(spark)
 
         sets = _different_sets(profiles)

@@ -9,8 +9,9 @@ a passage in a third of the corpus sends one record per shard.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -83,32 +84,48 @@ class Shards:
 
     def visit_with_counts(
         self,
-        hashes_of: Callable[[Shard], np.ndarray],
-        function: Callable[[Shard, Counts], Columns],
+        steps: Sequence[Callable[..., np.ndarray]],
+        function: Callable[..., Columns],
         schema: StructType | str,
     ) -> DataFrame:
-        """Count ``hashes_of`` over the corpus, then visit each shard with the counts of its own."""
+        """Count over the corpus the hashes that each of ``steps`` returns, then visit the shards.
+
+        Each step, and at last ``function``, gets a shard and the :class:`Counts` of those before.
+        """
         route = self.route
-        questions, answers = Channel(route, 3), Channel(route, 2)
+        questions, answers = Channel(route, 3), Channel(route, 3)
 
-        def ask(shard: Shard) -> Columns:
-            cells, counts = np.unique(_cells(hashes_of(shard), route), return_counts=True)
+        def ask(step: int, shard: Shard, *earlier: Counts) -> Columns:
+            hashes = steps[step](shard, *earlier)
+            cells, counts = np.unique(_cells(hashes, route), return_counts=True)
             asker = np.full(len(cells), shard.number)
             return questions.send(shard.number, cells >> CELL_BITS, asker, cells, counts)
 
-        def answer(parcels: pa.Table) -> Columns:
+        def answer(step: int, parcels: pa.Table) -> Columns:
             askers, cells, counts = questions.receive(parcels)
             order = np.argsort(cells)
             group = np.cumsum(run_heads(cells[order]))
             totals = np.bincount(group, counts[order]).astype(np.int64)[group]
             repeated, sender = order[totals > 1], parcels["hub"][0].as_py()
-            return answers.send(sender, askers[repeated], cells[repeated], totals[totals > 1])
+            tags = np.full(len(repeated), step)
+            return answers.send(sender, askers[repeated], tags, cells[repeated], totals[totals > 1])
+
+        def revisit(visitor: Callable, done: int, shard: Shard, parcels: pa.Table) -> Columns:
+            tags, *found = answers.receive(parcels)
+            counts = (Counts(route, *(part[tags == n] for part in found)) for n in range(done))
+            return visitor(shard, *counts)
 
-        def revisit(shard: Shard, parcels: pa.Table) -> Columns:
-            return function(shard, Counts(route, *answers.receive(parcels)))
+        def visit(visitor: Callable, result: StructType | str) -> DataFrame:
+            if not answered:
+                return self.visit(visitor, result)
+            delivered = answers.deliver(reduce(DataFrame.union, answered))
+            return self.visit_with(delivered, partial(revisit, visitor, len(answered)), result)
 
-        answered = map_groups(questions.deliver(self.visit(ask, PARCELS)), answer, PARCELS)
-        return self.visit_with(answers.deliver(answered), revisit, schema)
+        answered = []
+        for step in range(len(steps)):
+            asked = questions.deliver(visit(partial(ask, step), PARCELS))
+            answered.append(map_groups(asked, partial(answer, step), PARCELS))
+        return visit(function, schema)
 
 
 class Counts:
@@ -123,6 +140,7 @@ class Counts:
         self._route = route
         self._cells = np.append(cells[order], np.iinfo(np.int64).max)
         self._totals = np.append(totals[order], 1)
+        self.highest = self._totals.max()
 
     def of(self, hashes: np.ndarray) -> np.ndarray:
         cells = _cells(hashes, self._route)

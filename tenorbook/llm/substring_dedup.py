@@ -52,7 +52,7 @@ def remove_repeated_passages(
     docs = documents(docs, *carry)
     shards = Shards(docs, layout)
     search = _Search(window, windows=Channel(shards.route, 6), verdicts=Channel(shards.route, 1))
-    extended = shards.visit_with_counts(search.anchor_hashes, search.extend, PARCELS)
+    extended = shards.visit_with_counts([search.anchor_hashes], search.extend, PARCELS)
     later = map_groups(search.windows.deliver(extended), search.find_later_copies, PARCELS)
     schema = result_schema(docs, carry, RESULTS)
     return shards.visit_with(search.verdicts.deliver(later), search.cut, schema)

@@ -10,15 +10,15 @@ way that loses no match:
 3. Those tasks merge the runs with a loser tree, which also yields the common prefix of neighbours.
    Two suffixes hold the same window if that prefix and the equal bytes before them are long enough.
 
-A seed that is too common for one task is not used. Each of its windows becomes a suffix of its own
-and is routed by all its bytes.
+A seed that is too common for one task is not used. Each of its windows becomes a suffix of its own,
+with all its bytes as the seed; those are counted in turn, and the unique ones stay home too.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +49,7 @@ RESULTS = f"doc_id long, kept binary, n_bytes long, n_removed long, spans {Cover
 _STRETCH = 1 << 15
 _POSITION_BITS = 20
 _MATCH_BATCH = 20_000
+_TOO_COMMON = -1
 
 
 def remove_repeated_bytes(
@@ -73,7 +74,7 @@ def remove_repeated_bytes(
     docs = documents(docs, *carry)
     shards = Shards(docs, layout)
     sort = _MergeSort(min_length, hot_seed, shards.route)
-    runs = shards.visit_with_counts(sort.seed_hashes, sort.send_runs, PARCELS)
+    runs = shards.visit_with_counts([sort.seed_hashes, sort.hot_hashes], sort.send_runs, PARCELS)
     repeats = map_groups(shards.route.deliver(runs, sort.relay), sort.find_repeats, PARCELS)
     schema = result_schema(docs, carry, RESULTS)
     return shards.visit_with(sort.spans.deliver(repeats), sort.cut, schema)
@@ -124,6 +125,32 @@ def _samples(data: np.ndarray, bounds: np.ndarray, length: int) -> Iterator[_Sam
         yield _Sample(origin + positions, mix(seeds[positions]), origin + first, origin + last)
 
 
+class _LocalCopies:
+    """Finds the suffixes that are equal within a shard, and remembers their windows as repeated."""
+
+    def __init__(self, size: int, length: int):
+        self._length = length
+        self._repeated = np.zeros(size + 1, bool)
+
+    def different(self, suffixes: Iterable[Suffix]) -> list[Suffix]:
+        firsts = {}
+        for suffix in suffixes:
+            first = firsts.setdefault((suffix.text, suffix.before), suffix)
+            if first is not suffix:
+                for position in (first.position, suffix.position):
+                    last = position + len(suffix.text) - self._length
+                    self._repeated[position - len(suffix.before) : last + 1] = True
+        return list(firsts.values())
+
+    def settled(self, shard: int) -> list[Suffix]:
+        """The repeated stretches as empty suffixes, which pass through every merge unchanged."""
+        edges = np.flatnonzero(np.diff(self._repeated, prepend=False)).reshape(-1, 2)
+        return [
+            Suffix(b"", b"", shard, shard, first, settled=beyond - 1 - first + self._length)
+            for first, beyond in edges.tolist()
+        ]
+
+
 @dataclass(frozen=True)
 class _MergeSort:
     length: int
@@ -138,41 +165,49 @@ class _MergeSort:
         samples = _samples(*flat_bytes(shard.texts), self.length)
         return np.concatenate([np.empty(0, np.uint64), *(sample.seeds for sample in samples)])
 
-    def send_runs(self, shard: Shard, counts: Counts) -> Columns:
+    def hot_hashes(self, shard: Shard, seeds: Counts) -> np.ndarray:
+        """The hashes of the windows whose seed is too common. Most shards have none."""
+        hashes = [np.empty(0, np.uint64)]
+        if seeds.highest > self.hot_seed:
+            sampled = self._recurring(shard.number, *flat_bytes(shard.texts), seeds)
+            hot = {found.before + found.text for found in sampled if found.target == _TOO_COMMON}
+            hashes += map(self._window_hashes, hot)
+        return np.concatenate(hashes)
+
+    def send_runs(self, shard: Shard, seeds: Counts, windows: Counts) -> Columns:
         """Sort the shard's suffixes. Of equal ones it sends the first, and settles them all."""
         data, bounds = flat_bytes(shard.texts)
+        copies = _LocalCopies(len(data), self.length)
+        sampled = copies.different(self._recurring(shard.number, data, bounds, seeds))
+        split = (self._split(suffix, windows) for suffix in sampled if suffix.target == _TOO_COMMON)
+        suffixes = copies.different(chain.from_iterable(split))
+        suffixes += (suffix for suffix in sampled if suffix.target != _TOO_COMMON)
+        return self._address(shard.number, copies.settled(shard.number) + sorted(suffixes), hop=0)
+
+    def _recurring(
+        self, shard: int, data: np.ndarray, bounds: np.ndarray, counts: Counts
+    ) -> Iterator[Suffix]:
+        """The sampled suffixes whose seed occurs more than once in the corpus."""
         text = data.tobytes()
-        different: dict[tuple[bytes, bytes], Suffix] = {}
-        repeated_windows = np.zeros(len(data) + 1, bool)
         for sample in _samples(data, bounds, self.length):
-            for suffix in self._suffixes(shard.number, text, sample, counts.of(sample.seeds)):
-                twin = different.setdefault(suffix[:2], suffix)
-                if twin is not suffix:
-                    for position in (twin.position, suffix.position):
-                        last = position + len(suffix.text) - self.length
-                        repeated_windows[position - len(suffix.before) : last + 1] = True
-
-        edges = np.flatnonzero(np.diff(repeated_windows, prepend=False)).reshape(-1, 2)
-        settled = [
-            Suffix(b"", b"", shard.number, shard.number, first, beyond - 1 - first + self.length)
-            for first, beyond in edges.tolist()
-        ]
-        return self._address(shard.number, settled + sorted(different.values()), hop=0)
-
-    def _suffixes(
-        self, shard: int, text: bytes, sample: _Sample, counts: np.ndarray
-    ) -> Iterator[Suffix]:
-        targets = self.route.targets
-        columns = (sample.positions, sample.seeds % targets, sample.first, sample.last, counts)
-        recurring = (column[counts > 1].tolist() for column in columns)
-        for position, target, first, last, count in zip(*recurring):
-            if count <= self.hot_seed:
-                after, before = text[position : last + self.length], text[first:position]
-                yield Suffix(after, before, target, shard, position)
-                continue
-            for start in range(first, last + 1):
-                window = text[start : start + self.length]
-                yield Suffix(window, b"", xxhash.xxh3_64_intdigest(window) % targets, shard, start)
+            found = counts.of(sample.seeds)
+            owners = (sample.seeds % self.route.targets).view(np.int64)
+            targets = np.where(found > self.hot_seed, _TOO_COMMON, owners)
+            columns = np.stack([sample.positions, targets, sample.first, sample.last + self.length])
+            for position, target, start, end in columns.T[found > 1].tolist():
+                yield Suffix(text[position:end], text[start:position], target, shard, position)
+
+    def _window_hashes(self, text: bytes) -> np.ndarray:
+        windows = (text[end - self.length : end] for end in range(self.length, len(text) + 1))
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, windows), np.uint64)
+
+    def _split(self, suffix: Suffix, counts: Counts) -> Iterator[Suffix]:
+        """A suffix for each recurring window that ``suffix`` represents."""
+        text, origin = suffix.before + suffix.text, suffix.position - len(suffix.before)
+        hashes = self._window_hashes(text)
+        for start in np.flatnonzero(counts.of(hashes) > 1).tolist():
+            window, target = text[start : start + self.length], hashes[start] % self.route.targets
+            yield Suffix(window, b"", int(target), suffix.shard, origin + start)
 
     def _address(self, sender: int, ordered: list[Suffix], hop: int) -> Columns:
         def wrap(members: np.ndarray) -> bytes:

@@ -45,7 +45,7 @@ def test_a_known_common_prefix_is_not_compared_again(monkeypatch):
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
-@pytest.mark.parametrize("hot_seed", [HOT_SEED, 3])
+@pytest.mark.parametrize("hot_seed", [HOT_SEED, 3, 1])
 def test_it_removes_what_a_plain_search_removes(spark, layout, hot_seed):
     docs = repetitive_corpus()
     rows = cluttered(docs_frame(spark, docs))
