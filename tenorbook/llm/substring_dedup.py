@@ -51,7 +51,7 @@ def remove_repeated_passages(
     """
     docs = documents(docs, *carry)
     shards = Shards(docs, layout)
-    search = _Search(window, windows=Channel(shards.route, 6), verdicts=Channel(shards.route, 1))
+    search = _Search(window, windows=Channel(shards.route, 6), verdicts=Channel(shards.route, 2))
     extended = shards.visit_with_counts([search.anchor_hashes], search.extend, PARCELS)
     later = map_groups(search.windows.deliver(extended), search.find_later_copies, PARCELS)
     schema = result_schema(docs, carry, RESULTS)
@@ -92,25 +92,31 @@ class _Search:
         starts = ranges(first, beyond - first)
         high, low = (words.window_hashes(starts, self.window, seed) for seed in (1, 2))
 
-        # A window with an earlier copy in this shard is settled. It travels without its
-        # fingerprint, so that the copies of a common passage don't all meet in one task.
-        settled = _after_first(high, low, starts)
-        high[settled], low[settled] = shard.number, 0
-        targets = (high % self.windows.route.targets).view(np.int64)
+        # A window with an earlier copy in this shard is settled. Such windows travel as spans
+        # without a fingerprint, so that the copies of a common passage don't all meet in one task.
+        later = _after_first(high, low, starts)
+        settled = Coverage(words.bounds, starts[later], starts[later] + self.window)
         doc_ids = shard.rows["doc_id"].to_numpy()[owners(words.bounds, starts)]
+        high, low, doc_ids = (
+            np.pad(column[~later], (len(settled.starts), 0)) for column in (high, low, doc_ids)
+        )
+        starts = np.append(settled.starts, starts[~later])
+        known = np.pad(settled.ends - settled.starts, (0, len(starts) - len(settled.starts)))
+
         origin = np.full(len(starts), shard.number)
-        fields = (high, low, doc_ids, origin, starts, settled.astype(np.int64))
-        return self.windows.send(shard.number, targets, *fields)
+        targets = np.where(known > 0, origin, (high % self.windows.route.targets).view(np.int64))
+        return self.windows.send(shard.number, targets, high, low, doc_ids, origin, starts, known)
 
     def find_later_copies(self, parcels: pa.Table) -> Columns:
-        high, low, doc_ids, origin, starts, settled = self.windows.receive(parcels)
-        later = _after_first(high, low, doc_ids) | (settled == 1)
-        return self.verdicts.send(parcels["hub"][0].as_py(), origin[later], starts[later])
+        high, low, doc_ids, origin, starts, known = self.windows.receive(parcels)
+        later = _after_first(high, low, doc_ids) | (known > 0)
+        ends = starts + np.maximum(known, self.window)
+        sender = parcels["hub"][0].as_py()
+        return self.verdicts.send(sender, origin[later], starts[later], ends[later])
 
     def cut(self, shard: Shard, parcels: pa.Table) -> Columns:
         words = Words(shard.texts)
-        (starts,) = self.verdicts.receive(parcels)
-        removed = Coverage(words.bounds, starts, starts + self.window)
+        removed = Coverage(words.bounds, *self.verdicts.receive(parcels))
         return columns_of(shard.rows) | {
             "text": words.without(removed),
             "n_words": words.counts,
