@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 from collections import Counter
@@ -122,6 +123,18 @@ def contamination(docs: Documents, items: list[tuple], width: int = 10) -> list[
     return rows
 
 
+def captures(pages: list[tuple]) -> list[tuple]:
+    """Each page's id, size, digest, kind of record, first equal page and (no) error."""
+    firsts, rows = {}, []
+    for page_id, _, html in sorted(pages, key=lambda page: page[0]):
+        payload = (html or "").encode()
+        first = firsts.setdefault(payload, page_id)
+        kind = ("response", None) if first == page_id else ("revisit", first)
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        rows.append((page_id, len(payload), digest, *kind, None))
+    return rows
+
+
 @cache
 def tokenizer(name: str) -> Tokenizer:
     return Tokenizer.from_file(tokenizer_file(name))

@@ -15,7 +15,6 @@ from tenorbook.sources.frames import literal_rows
 from tests.compare import assert_same_rows, by_key, data_folder
 from tests.llm import plain
 from tests.llm.corpora import ODD_TEXTS, cluttered, long_texts
-from tests.llm.test_warc import expected_captures
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -115,7 +114,7 @@ def test_token_store(spark, folder, docs):
 
 def test_warc_round_trip(spark, folder):
     pages = table(folder, "pages", "page_id", "url", "html")
-    assert_same_rows(queries.warc_round_trip(spark, folder), expected_captures(pages))
+    assert_same_rows(queries.warc_round_trip(spark, folder), plain.captures(pages))
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, folder, docs):

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import base64
 import gzip
 import hashlib
 import io
@@ -15,6 +14,7 @@ from tenorbook.llm.warc import read_warc, resolve_revisits, write_warc
 from tenorbook.llm.warc_format import encode_record, read_records
 from tenorbook.sources.frames import literal_rows
 from tests.compare import assert_same_rows, by_key
+from tests.llm import plain
 from tests.llm.corpora import cluttered
 
 PAGES = "page_id long, url string, html string"
@@ -28,17 +28,6 @@ def rewritten(member: bytes, old: bytes, new: bytes) -> bytes:
     return gzip.compress(gzip.decompress(member).replace(old, new))
 
 
-def expected_captures(pages: list[tuple]) -> list[tuple]:
-    firsts, rows = {}, []
-    for page_id, _, html in sorted(pages, key=lambda page: page[0]):
-        payload = (html or "").encode()
-        first = firsts.setdefault(payload, page_id)
-        kind = ("response", None) if first == page_id else ("revisit", first)
-        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        rows.append((page_id, len(payload), digest, *kind, None))
-    return rows
-
-
 def test_pages_come_back_and_equal_payloads_are_stored_once(spark, tmp_path):
     framing = "\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n日本\x00"
     bodies = [None, "", framing, "<p>copy</p>", Random(9).randbytes(2_000_000).hex()]
@@ -49,7 +38,7 @@ def test_pages_come_back_and_equal_payloads_are_stored_once(spark, tmp_path):
     assert write_warc(rows, path, archive_bytes=1000) == len(pages)
 
     records = read_warc(spark, path)
-    assert_same_rows(resolve_revisits(records), expected_captures(pages))
+    assert_same_rows(resolve_revisits(records), plain.captures(pages))
     responses = records.where("record_type = 'response'").select("page_id", "url", "payload")
     stored = by_key(responses.distinct(), "page_id", "url", "payload")
     assert stored[43][1] == framing.encode() and stored[41][1] == bodies[-1].encode()
