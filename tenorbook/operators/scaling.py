@@ -63,19 +63,24 @@ def running_sums(
     sliced = materialize(ranged.withColumns({"_slice": F.spark_partition_id(), **amounts}))
 
     piece = [*group, "_slice"]
-    whole_group = Window.partitionBy(*group)
+    whole_group, whole_piece = Window.partitionBy(*group), Window.partitionBy(piece)
     pieces_so_far = whole_group.orderBy("_slice")
-    within_piece = Window.partitionBy(piece).orderBy(*order)
-    rows_so_far = within_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows_so_far = whole_piece.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     offsets, results = [], []
     for name in amounts:
         before, overall = f"_before_{name}", f"{name}_total"
         offsets.append((F.sum(name).over(pieces_so_far) - F.col(name)).alias(before))
         offsets.append(F.sum(name).over(whole_group).alias(overall))
-        results += [(F.col(before) + F.sum(name).over(rows_so_far)).alias(name), overall]
+        results.append((F.coalesce(before, F.lit(0)) + F.sum(name).over(rows_so_far)).alias(name))
+        results.append(F.coalesce(overall, F.sum(name).over(whole_piece)).alias(overall))
 
+    # Only a range's first and last group can reach into another range and need an offset.
     pieces = sliced.groupBy(piece).agg(*(F.sum(name).alias(name) for name in amounts))
-    return sliced.join(pieces.select(*piece, *offsets), piece).select(*rows.columns, *results)
+    totals = F.struct(*group, *amounts)
+    ends = F.array_distinct(F.array(F.min(totals), F.max(totals))).alias("ends")
+    at_edges = pieces.groupBy("_slice").agg(ends).select("_slice", F.inline("ends"))
+    placed = sliced.join(at_edges.select(*piece, *offsets), piece, "left")
+    return placed.select(*rows.columns, *results)
 
 
 def numbered(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
