@@ -23,7 +23,7 @@ UNDETERMINED = "und"
 MAX_ENTRIES = 1 << 22
 MIN_FEATURE_BITS = 8
 
-_BLOCK_BYTES = 128 * 1024
+_STRETCH = 128 * 1024
 _SPACE = ord(" ")
 
 
@@ -37,31 +37,38 @@ class Features:
     max_order: int
     bits: int
 
-    def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """A sparse matrix with a row per text: its entries' columns, and the bounds of the rows.
+    def of(self, points: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Sparse matrices with a row per text, whose sum counts the n-grams of ``_letters``.
 
-        A column stands in a row as often as it occurs. A text without a letter has an empty row.
+        Each is given as its entries' columns, one per occurrence, and the bounds of its rows. It
+        covers a bounded stretch of characters, so a long text is spread over several.
         """
-        padded = [f" {text} " for text in strings(texts)]
-        points = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
-        bounds = bounds_of([len(text) for text in padded])
-        folded, is_letter = _character_tables()
-        has_letter = np.logical_or.reduceat(is_letter.take(points), bounds[:-1])
-        points = folded.take(points)
-
-        kept = (points != _SPACE) | (np.roll(points, 1) != _SPACE)
-        kept[bounds[:-1]] = True
-        kept &= np.repeat(has_letter, np.diff(bounds))
-        points, bounds = points[kept], bounds_of(sums(kept, bounds))
-
-        columns = np.empty((len(points), self.max_order), np.intp)
-        hashes = np.zeros_like(points)
-        for order in range(self.max_order):
-            hashes = np.roll(hashes, 1)
-            hashes[bounds[:-1][has_letter]] = 0
-            hashes = ((hashes ^ hashes >> 15) + points) * np.uint32(0x9E3779B1)
-            columns[:, order] = hashes >> 32 - self.bits
-        return columns.ravel(), bounds * self.max_order
+        is_first = np.zeros(len(points) + 1, bool)
+        is_first[bounds] = True
+        for start in range(0, len(points), _STRETCH):
+            lead, end = max(start - self.max_order, 0), min(start + _STRETCH, len(points))
+            columns = np.empty((end - start, self.max_order), np.intp)
+            hashes = np.zeros(end - lead, np.uint32)
+            for order in range(self.max_order):
+                hashes = np.roll(hashes, 1) * ~is_first[lead:end]
+                hashes = ((hashes ^ hashes >> 15) + points[lead:end]) * np.uint32(0x9E3779B1)
+                columns[:, order] = hashes[start - lead :] >> 32 - self.bits
+            yield columns.ravel(), (np.clip(bounds, start, end) - start) * self.max_order
+
+
+def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The folded code points of the texts, and their bounds. A text without a letter has none."""
+    padded = [f" {text} " for text in strings(texts)]
+    points = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
+    bounds = bounds_of([len(text) for text in padded])
+    folded, is_letter = _character_tables()
+    has_letter = np.logical_or.reduceat(is_letter.take(points), bounds[:-1])
+    points = folded.take(points)
+
+    kept = (points != _SPACE) | (np.roll(points, 1) != _SPACE)
+    kept[bounds[:-1]] = True
+    kept &= np.repeat(has_letter, np.diff(bounds))
+    return points[kept], bounds_of(sums(kept, bounds))
 
 
 @cache
@@ -137,17 +144,18 @@ def _count(
     names: list[str], features: Features, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
     table, known = _empty_counts(names, features), pa.array(names, pa.string())
-    for block in blocks(batches, _BLOCK_BYTES):
-        columns, bounds = features.of(block["text"])
+    for block in blocks(batches, _STRETCH):
+        points, bounds = _letters(block["text"])
         rows = pc.index_in(block["lang"], known).to_numpy().astype(np.intp)
-        np.add.at(table.ravel(), np.repeat(rows * table.shape[1], np.diff(bounds)) + columns, 1)
+        for columns, edges in features.of(points, bounds):
+            np.add.at(table.ravel(), np.repeat(rows * table.shape[1], np.diff(edges)) + columns, 1)
         np.add.at(table[:, -1], rows[np.diff(bounds) > 0], 1)
     entries = np.flatnonzero(table)
     yield {"entry": entries, "count": table.flat[entries]}
 
 
 def _predict(shared: Broadcast, batch: pa.RecordBatch) -> Columns:
-    found = [_classify(shared.value, block["text"]) for block in blocks([batch], _BLOCK_BYTES)]
+    found = [_classify(shared.value, block["text"]) for block in blocks([batch], _STRETCH)]
     best, scores = map(np.concatenate, zip(*found))
     names = pa.array([*shared.value.languages, UNDETERMINED])
     return {"doc_id": batch["doc_id"], "lang_pred": names.take(best), "score": scores}
@@ -157,9 +165,11 @@ def _classify(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.nda
     """Each text's language number, one past the last if undetermined, and its probability."""
     if not model.languages:
         return np.zeros(len(texts), np.int64), np.zeros(len(texts))
-    columns, bounds = model.features.of(texts)
-    likelihoods = [sums(row.take(columns), bounds, np.float64) for row in model.log_probabilities]
-    joint = np.column_stack(likelihoods) + model.log_priors
+    points, bounds = _letters(texts)
+    joint = np.tile(model.log_priors, (len(texts), 1))
+    for columns, edges in model.features.of(points, bounds):
+        for language, row in enumerate(model.log_probabilities):
+            joint[:, language] += sums(row.take(columns), edges, np.float64)
     posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
     determined = np.diff(bounds) > 0
     return np.where(determined, joint.argmax(axis=1), len(model.languages)), posterior * determined

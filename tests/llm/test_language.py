@@ -67,6 +67,17 @@ def test_a_long_text_is_judged_by_all_of_it(spark):
     assert identify_languages(docs_frame(spark, [(1, text)]), model).collect() == [(1, "south", 1)]
 
 
+def test_no_n_gram_is_lost_where_a_long_text_is_divided(monkeypatch):
+    points, bounds = np.arange(100, dtype=np.uint32), np.array([0, 0, 15, 100])
+
+    def columns() -> list[int]:
+        return [n for part, _ in language.Features(4, 20).of(points, bounds) for n in part]
+
+    whole = columns()
+    monkeypatch.setattr(language, "_STRETCH", 7)
+    assert columns() == whole
+
+
 def test_many_languages_get_fewer_features_so_that_the_matrix_stays_small(spark):
     training = [(n, "text", f"lang{n}") for n in range(300)]
     model = train_language_model(literal_rows(spark, training, LABELLED))
