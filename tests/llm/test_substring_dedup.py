@@ -67,5 +67,14 @@ def test_long_texts_are_searched_to_their_end(spark):
     assert outcome(result) == plain.without_repeated_passages(docs)
 
 
+def test_three_visits_share_one_shuffle_of_the_text(spark, tmp_path, capsys):
+    docs_frame(spark, repetitive_corpus()).write.parquet(str(tmp_path / "docs"))
+    result = remove_repeated_passages(spark.read.parquet(str(tmp_path / "docs")))
+    result.collect()
+    result.explain()
+    executed = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert (executed.count("FileScan"), executed.count("ReusedExchange")) == (1, 2)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_passages(docs_frame(spark, [])).collect() == []
