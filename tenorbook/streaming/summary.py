@@ -7,13 +7,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tenorbook.functions.dates import rest_of_month
 from tenorbook.operators.scaling import distinct_days
-from tenorbook.operators.summary import NO_INPUT, OK
+from tenorbook.operators.summary import LEFT_UNCLASSIFIED, NULL_MEASURE
 from tenorbook.plans.daily_run import compute_days, stored_cells
 from tenorbook.plans.imports import append_new_keys
 from tenorbook.schemas import SNAPSHOT_KEY
 from tenorbook.sources.warehouse import Warehouse
 from tenorbook.streaming.batches import start_batches
 
+# New rows never take a book away, so only these guards can stop a date that once passed.
+_CAUSED_BY_NEW_ROWS = (LEFT_UNCLASSIFIED, NULL_MEASURE)
+
 
 def start_summary(
     warehouse: Warehouse, snapshots: DataFrame, every: str | None = None
@@ -33,7 +36,7 @@ def start_summary(
         affected, indicators = rest_of_month(touched), warehouse.indicators.read()
         cells = stored_cells(warehouse, indicators, affected)
         outcomes, rows = compute_days(cells.rows, indicators, affected)
-        stopped = [day.process_dt for day in outcomes if day.status not in (OK, NO_INPUT)]
+        stopped = [day.process_dt for day in outcomes if day.status in _CAUSED_BY_NEW_ROWS]
         warehouse.summary.replace_days(rows, stopped)
         cells.store()
 

@@ -75,6 +75,13 @@ def test_a_late_row_adds_to_a_backfilled_date_once(spark, warehouse, indicators,
     assert_same_rows(warehouse.summary.read().select(SUMMARY_FIGURES), over_all_rows)
 
 
+def test_a_lone_row_does_not_withdraw_a_date_made_from_other_rows(spark, warehouse, feeds, deliver):
+    backfill(warehouse, december(2), december(2), frame(spark, [deposit(2, 1), loan(2, 1)]))
+    deliver([deposit(2, 9)])
+    start_summary(warehouse, feeds.snapshots()).awaitTermination()
+    assert warehouse.summary.read().count() == 33
+
+
 def test_the_ratio_waits_for_both_books_and_counts_a_replayed_batch_once(warehouse, feeds, deliver):
     def ratios() -> dict:
         monitors.start_ldr_monitor(warehouse, feeds.snapshots()).awaitTermination()
