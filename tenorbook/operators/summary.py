@@ -159,28 +159,26 @@ def draft_summary(cells: DataFrame, indicators: DataFrame, per: Sequence[str] =
     lacks a bucket used in the month so far, or a line used that day; or a line has nothing but
     nulls for one of its measures.
     """
-    day = Window.partitionBy(*per, *_DAY)
-    month_so_far = Window.partitionBy(*per, "month_start").orderBy("process_dt")
-    accounts = F.col("acct_cnt")
+    day = f"OVER (PARTITION BY {', '.join([*per, *_DAY])})"
+    month_so_far = f"OVER (PARTITION BY {', '.join([*per, 'month_start'])} ORDER BY process_dt)"
     deposit_rows, loan_rows = (
-        F.max(F.when(F.col("funding_code") == book.total_code, accounts)).over(day)
-        for book in BOOKS
+        f"max(if(funding_code = '{book.total_code}', acct_cnt, NULL)) {day}" for book in BOOKS
     )
-    no_line = F.isnull("funding_id") & (accounts > 0)
-    no_bucket = no_line & one_of("funding_code", BUCKET_CODES)
-    has_totals = [F.max(F.col("shown_as").eqNullSafe(b.total_code)).over(day) for b in BOOKS]
-    guards = [
-        (F.least(deposit_rows, loan_rows) == 0, ONE_BOOK),
-        (F.max(no_bucket).over(month_so_far), LEFT_UNCLASSIFIED),
-        (F.max(no_line).over(day) | ~F.least(*has_totals), LEFT_UNCLASSIFIED),
-        (F.max(F.isnull("balance") | F.isnull("margin")).over(day), NULL_MEASURE),
-    ]
+    no_line = "funding_id IS NULL AND acct_cnt > 0"
+    no_bucket = f"{no_line} AND funding_code IN {BUCKET_CODES}"
+    has_totals = " AND ".join(f"max(shown_as <=> '{book.total_code}') {day}" for book in BOOKS)
+    status = f"""CASE
+        WHEN least({deposit_rows}, {loan_rows}) = 0 THEN '{ONE_BOOK}'
+        WHEN max({no_bucket}) {month_so_far} THEN '{LEFT_UNCLASSIFIED}'
+        WHEN max({no_line}) {day} OR NOT ({has_totals}) THEN '{LEFT_UNCLASSIFIED}'
+        WHEN max(balance IS NULL OR margin IS NULL) {day} THEN '{NULL_MEASURE}'
+        ELSE '{OK}' END"""
     return fan_out_totals(zero_fill(line_measures(cells, per), per), indicators).select(
         "*",
         day_key().alias("day_key"),
-        deposit_rows.alias("deposit_rows"),
-        loan_rows.alias("loan_rows"),
-        first_match(guards, OK).alias("status"),
+        F.expr(deposit_rows).alias("deposit_rows"),
+        F.expr(loan_rows).alias("loan_rows"),
+        F.expr(status).alias("status"),
     )
 
 
