@@ -41,7 +41,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     return Folder(spark, path)
 
 
-def scratch_folder(spark: SparkSession, label: str) -> Folder:
+def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A new folder name in the shared working space."""
     folder = OwnFolder.inside(shared_folder(spark) / "tenorbook", label)
     if (made := _scope.get()) is not None:
