@@ -17,7 +17,7 @@ from tenorbook.llm.jaccard_join import similar_documents
 from tenorbook.llm.packing import pack
 from tenorbook.llm.substring_dedup import remove_repeated_passages
 from tenorbook.llm.toxicity import score_toxicity
-from tenorbook.sources.scratch import materialize
+from tenorbook.sources.scratch import materialize, scratch_folder, scratch_scope
 
 METADATA = ("lang", "source", "n_chars")
 COLUMNS = ("doc_id", "text", *METADATA)
@@ -71,8 +71,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result as Parquet for the next."""
-    docs = Corpus(spark, sf_dir).table("documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply the stages to the folder's documents, storing each result as Parquet for the next.
+
+    Once a result is stored, the stage's working files and the result before it are removed, so the
+    shared folder never holds more than two versions of the corpus.
+    """
+    docs, previous = Corpus(spark, sf_dir).table("documents"), None
+    for name, stage in STAGES:
+        result = scratch_folder(spark, name)
+        with scratch_scope():
+            docs = materialize(stage(spark, docs, sf_dir), result)
+        if previous is not None:
+            previous.discard()
+        previous = result
     return docs
