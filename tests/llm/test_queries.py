@@ -12,6 +12,7 @@ import pytest
 import corpus_pipeline
 from tenorbook.llm import queries
 from tenorbook.sources.frames import literal_rows
+from tenorbook.sources.scratch import shared_folder
 from tests.compare import assert_same_rows, by_key, data_folder
 from tests.llm import plain
 from tests.llm.corpora import ODD_TEXTS, cluttered, long_texts
@@ -139,9 +140,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder, docs):
     left = [(doc_id, kept) for doc_id, kept, _, hit, *_ in searched if kept or not hit]
     assert [(doc_id, plain.benchmark_words(text)) for doc_id, text in results[3]] == left
 
+    earlier = set(shared_folder(spark).glob("tenorbook/*"))
     packed = corpus_pipeline.run(spark, folder).groupBy("doc_id").sum("length")
     sizes = [(n, len(plain.token_ids("word_bpe_49k.json", text)) + 1) for n, text in results[3]]
     assert sorted(packed.collect()) == sizes
+    (left_behind,) = set(shared_folder(spark).glob("tenorbook/*")) - earlier
+    assert left_behind.name.startswith("packing")
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
