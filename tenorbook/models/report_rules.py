@@ -4,11 +4,14 @@ The report has one row per ``process_dt`` and ``funding_code``, with ``balance``
 ``interest_rate``, ``vof_cof_rate`` and ``margin`` as printed. Every candidate rule is scored by
 the printed figures that it reproduces exactly, so a few mistyped figures don't mislead it. The
 accounts are scanned once; all candidates are computed from that one profile.
+
+Where a function takes ``per``, those columns divide the accounts and the report into parts, such as
+branches, that may each have rules of their own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,7 +33,7 @@ from tenorbook.functions.rules import (
     rule_bucket_no,
 )
 from tenorbook.operators.classify import with_supplied_bucket
-from tenorbook.operators.scaling import earliest_per_key
+from tenorbook.operators.scaling import broadcast_if_small, earliest_per_key
 from tenorbook.sources.scratch import materialize
 
 SEGMENT_COLUMNS = ("account_type", "customer_type")
@@ -42,7 +45,7 @@ _BELOW_ALL_TENORS = -(10**7)
 _DAY = ["book", "process_dt"]
 
 
-def _profile(snapshots: DataFrame, indicators: DataFrame) -> DataFrame:
+def _profile(snapshots: DataFrame, indicators: DataFrame, per: Sequence[str]) -> DataFrame:
     """Sums per date and everything that a candidate rule might look at.
 
     ``placed`` is a bucket that needs no tenor limit: one set by hand, or named by its product.
@@ -52,6 +55,7 @@ def _profile(snapshots: DataFrame, indicators: DataFrame) -> DataFrame:
     return (
         with_supplied_bucket(snapshots, indicators)
         .groupBy(
+            *per,
             *_DAY,
             F.coalesce("supplied_code", named).alias("placed"),
             tenor_days().alias("tenor"),
@@ -72,13 +76,15 @@ def _lines(report: DataFrame, codes: Callable[[Book], tuple[str, ...]]) -> DataF
     return report.withColumn("book", book_of("funding_code", codes)).dropna(subset="book")
 
 
-def _score(rows: DataFrame, rule: str, printed: str, candidates: Mapping[str, Column]) -> DataFrame:
+def _score(
+    rows: DataFrame, per: Sequence[str], rule: str, printed: str, candidates: Mapping[str, Column]
+) -> DataFrame:
     hits = {name: value.eqNullSafe(F.col(printed)) for name, value in candidates.items()}
     return (
-        rows.select("book", printed, *(hit.alias(name) for name, hit in hits.items()))
+        rows.select(*per, "book", printed, *(hit.alias(name) for name, hit in hits.items()))
         .dropna(subset=printed)
-        .unpivot("book", list(hits), "candidate", "hit")
-        .groupBy("book", F.lit(rule).alias("rule"), "candidate")
+        .unpivot([*per, "book"], list(hits), "candidate", "hit")
+        .groupBy(*per, "book", F.lit(rule).alias("rule"), "candidate")
         .agg(F.count("*").alias("figures"), F.count_if("hit").alias("reproduced"))
     )
 
@@ -87,25 +93,27 @@ def _printed(candidates: Mapping[str, Column], places: int) -> dict[str, Column]
     return {name: F.round(value, places) for name, value in candidates.items()}
 
 
-def _segment_columns(profile: DataFrame, report: DataFrame) -> DataFrame:
-    held = profile.groupBy(_DAY).agg(*(total("held", F.col(n)).alias(n) for n in SEGMENT_COLUMNS))
-    rows = _lines(report, lambda book: (book.business_code,)).join(held, _DAY, "left")
-    return _score(rows, "segment_column", "balance", {n: F.col(n) for n in SEGMENT_COLUMNS})
+def _segment_columns(profile: DataFrame, report: DataFrame, per: Sequence[str]) -> DataFrame:
+    day = [*per, *_DAY]
+    held = profile.groupBy(day).agg(*(total("held", F.col(n)).alias(n) for n in SEGMENT_COLUMNS))
+    rows = _lines(report, lambda book: (book.business_code,)).join(held, day, "left")
+    return _score(rows, per, "segment_column", "balance", {n: F.col(n) for n in SEGMENT_COLUMNS})
 
 
-def _averaging_rules(profile: DataFrame, report: DataFrame) -> list[DataFrame]:
-    days = profile.groupBy(_DAY).agg(
+def _averaging_rules(profile: DataFrame, report: DataFrame, per: Sequence[str]) -> list[DataFrame]:
+    series, day = [*per, "book"], [*per, *_DAY]
+    days = profile.groupBy(day).agg(
         F.sum(wide("held")).alias("held"),
         *(F.sum(name).alias(name) for name in ("rate_sum", "rate_count", "interest", "rated")),
         *(total(n, F.col("is_open")).alias(f"open_{n}") for n in ("rate_sum", "rate_count")),
     )
-    rows = materialize(days.join(_lines(report, lambda book: (book.total_code,)), _DAY, "full"))
+    rows = materialize(days.join(_lines(report, lambda book: (book.total_code,)), day, "full"))
 
-    month = Window.partitionBy("book", month_start()).orderBy("process_dt")
-    by_day = Window.partitionBy("book").orderBy(F.unix_date("process_dt"))
+    month = Window.partitionBy(*series, month_start()).orderBy("process_dt")
+    by_day = Window.partitionBy(series).orderBy(F.unix_date("process_dt"))
     spans = {
         "month_to_date": month,
-        "year_to_date": Window.partitionBy("book", F.year("process_dt")).orderBy("process_dt"),
+        "year_to_date": Window.partitionBy(*series, F.year("process_dt")).orderBy("process_dt"),
         "last_30_days": by_day.rangeBetween(-29, 0),
     }
     averages = {
@@ -121,49 +129,50 @@ def _averaging_rules(profile: DataFrame, report: DataFrame) -> list[DataFrame]:
         "weighted_by_balance": rounded_ratio("interest", "rated", 30, 6),
     }
     gap = F.col("vof_cof_rate") - F.col("interest_rate")
+    margins = {"ftp_minus_customer": gap, "customer_minus_ftp": -gap}
     return [
-        _score(rows, "average_balance", "avg_balance", _printed(averages, places=0)),
-        _score(rows, "mean_rate", "interest_rate", _printed(rates, places=2)),
-        _score(rows, "margin", "margin", {"ftp_minus_customer": gap, "customer_minus_ftp": -gap}),
+        _score(rows, per, "average_balance", "avg_balance", _printed(averages, places=0)),
+        _score(rows, per, "mean_rate", "interest_rate", _printed(rates, places=2)),
+        _score(rows, per, "margin", "margin", margins),
     ]
 
 
-def _bucket_limits(profile: DataFrame, report: DataFrame) -> DataFrame:
+def _bucket_limits(profile: DataFrame, report: DataFrame, per: Sequence[str]) -> DataFrame:
     """For each tenor bucket, the range of upper limits that reproduces the most dates.
 
     The first k buckets together hold exactly the balances up to the k-th limit. So each date's
     running sum by bucket is joined with its running sum by tenor, and every match votes for the
     limits from that tenor up to the next. No combination of limits is ever tried.
     """
-    order = position_among("funding_code", _TENOR_BUCKETS)
-    placed = profile.groupBy(*_DAY, F.col("placed").alias("funding_code")).agg(
+    day, order = [*per, *_DAY], position_among("funding_code", _TENOR_BUCKETS)
+    placed = profile.groupBy(*day, F.col("placed").alias("funding_code")).agg(
         F.sum("held").alias("placed_balance")
     )
     by_rule = F.col("balance") - or_zero("placed_balance")
     printed = materialize(
         _lines(report.where(order >= 0), lambda book: book.buckets)
-        .join(placed, [*_DAY, "funding_code"], "left")
-        .withColumn("so_far", F.sum(by_rule).over(Window.partitionBy(_DAY).orderBy(order)))
-        .select(*_DAY, "funding_code", "so_far")
+        .join(placed, [*day, "funding_code"], "left")
+        .withColumn("so_far", F.sum(by_rule).over(Window.partitionBy(day).orderBy(order)))
+        .select(*day, "funding_code", "so_far")
     )
 
-    by_tenor = Window.partitionBy(_DAY).orderBy("tenor")
+    by_tenor = Window.partitionBy(day).orderBy("tenor")
     has_term = F.when(in_book(DEPOSITS), F.col("tenor") > 0).otherwise(F.isnotnull("tenor"))
-    nothing_yet = printed.select(*_DAY, F.lit(_BELOW_ALL_TENORS).alias("tenor"))
+    nothing_yet = printed.select(*day, F.lit(_BELOW_ALL_TENORS).alias("tenor"))
     held = (
         profile.where(F.isnull("placed") & has_term)
         .unionByName(nothing_yet, allowMissingColumns=True)
-        .groupBy(*_DAY, "tenor")
+        .groupBy(*day, "tenor")
         .agg(total("held").alias("held"))
         .withColumn("so_far", F.sum("held").over(by_tenor))
         .withColumn("next_tenor", F.lead("tenor").over(by_tenor))
     )
 
-    bucket = ["book", "funding_code"]
+    bucket = [*per, "book", "funding_code"]
     rising = Window.partitionBy(bucket).orderBy("limit_from")
     edges = F.posexplode(F.array("tenor", "next_tenor")).alias("is_end", "limit_from")
     ranges = (
-        printed.join(held, [*_DAY, "so_far"])
+        printed.join(held, [*day, "so_far"])
         .select(*bucket, edges)
         .dropna()
         .groupBy(*bucket, "limit_from")
@@ -179,6 +188,7 @@ def _bucket_limits(profile: DataFrame, report: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("figures"))
         .join(best, bucket, "left")
         .select(
+            *per,
             "book",
             F.concat(F.lit("limit_of_"), "funding_code").alias("rule"),
             F.lit("original_tenor").alias("candidate"),
@@ -190,19 +200,34 @@ def _bucket_limits(profile: DataFrame, report: DataFrame) -> DataFrame:
     )
 
 
-def recover_rules(snapshots: DataFrame, indicators: DataFrame, report: DataFrame) -> DataFrame:
+def recover_rules(
+    snapshots: DataFrame, indicators: DataFrame, report: DataFrame, per: Sequence[str] = ()
+) -> DataFrame:
     """One row per book, rule and candidate, with how many printed ``figures`` it ``reproduced``.
 
     ``is_best`` marks the candidates that do best for their rule. For a bucket's longest tenor,
     every limit from ``limit_from`` through ``limit_to`` does equally well; null is an open end.
     """
-    profile, report = materialize(_profile(snapshots, indicators)), materialize(report)
+    profile, report = materialize(_profile(snapshots, indicators, per)), materialize(report)
     parts = [
-        _bucket_limits(profile, report),
-        _segment_columns(profile, report),
-        *_averaging_rules(profile, report),
+        _bucket_limits(profile, report, per),
+        _segment_columns(profile, report, per),
+        *_averaging_rules(profile, report, per),
     ]
     scores = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
     reproduced = F.col("reproduced")
-    best = F.max(reproduced).over(Window.partitionBy("book", "rule"))
+    best = F.max(reproduced).over(Window.partitionBy(*per, "book", "rule"))
     return scores.withColumn("is_best", (reproduced == best) & (reproduced > 0))
+
+
+def recover_branch_rules(
+    sheets: DataFrame, snapshots: DataFrame, indicators: DataFrame, branches: DataFrame
+) -> DataFrame:
+    """:func:`recover_rules` for each ``branch_id``, from its sheets and its customers' accounts.
+
+    A line entered twice counts once, and a code is understood in any case and with stray spaces.
+    Customers without a branch are left out.
+    """
+    accounts = snapshots.join(broadcast_if_small(branches.dropna()), "customer_id")
+    lines = sheets.withColumn("funding_code", F.upper(F.trim("funding_code"))).distinct()
+    return recover_rules(accounts, indicators, lines, per=["branch_id"])

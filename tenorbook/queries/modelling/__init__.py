@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tenorbook.books import DEPOSITS, LOANS
-from tenorbook.models import buckets, forecast, ftp_curve, profiles, risk
+from tenorbook.models import buckets, forecast, ftp_curve, profiles, report_rules, risk
 from tenorbook.queries.common import YEAR_END
 from tenorbook.sources.extracts import Extracts
 from tenorbook.sources.scratch import scratch_folder
@@ -56,3 +56,10 @@ def predict_early_settlement(spark: SparkSession, sf_dir: str) -> DataFrame:
 def cluster_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every customer in one of five profiles, by what they deposit and borrow."""
     return profiles.profile_customers(Extracts(spark, sf_dir).snapshots(), _model_folder(spark))
+
+
+def recover_branch_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The tenor limits, segment columns and averages that explain each branch's own sheets."""
+    data = Extracts(spark, sf_dir)
+    sheets, branches = data.table("manual_reports"), data.table("customer_branches")
+    return report_rules.recover_branch_rules(sheets, data.snapshots(), data.indicators(), branches)

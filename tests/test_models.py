@@ -19,6 +19,7 @@ from tenorbook.operators.report import report_lines
 from tenorbook.operators.summary import summarize
 from tenorbook.queries import modelling, sql
 from tenorbook.sources.extracts import Extracts
+from tenorbook.sources.frames import literal_rows
 from tests.compare import assert_matches_sql, assert_same_rows, by_key, data_folder, duck
 from tests.rows import IDS, december, deposit, frame, loan
 
@@ -269,3 +270,39 @@ def test_rules_are_recovered_from_a_report_made_by_other_rules(spark, indicators
     assert best["average_balance"] == ("month_to_date", None, None, 4)
     assert best["mean_rate"] == ("all_accounts", None, None, 4)
     assert best["margin"] == ("ftp_minus_customer", None, None, 4)
+
+
+def test_each_branch_gets_its_own_rules(spark, indicators, monkeypatch):
+    rows = [
+        make(day, n, 1000 + 37 * n * day + n * n, tenor=n // 3 + 1, customer_id=n % 3, **terms)
+        for day in (1, 2, 4)
+        for n in range(120)
+        for make, terms in ((deposit, {"customer_type": "Business" * (n % 2)}), (loan, {}))
+    ]
+    snapshots = frame(spark, rows)
+    served = [(0, None), (1, 10), (2, 20)]
+    branches = literal_rows(spark, served, "customer_id long, branch_id long")
+
+    def sheets_of(accounts, customer: int):
+        summary = summarize(accounts.where(F.col("customer_id") == customer), indicators)
+        return report_lines(summary, indicators).withColumn("branch_id", F.lit(10 * customer))
+
+    usual = sheets_of(snapshots, 1)
+    with monkeypatch.context() as patch:
+        patch.setitem(rules.DEPOSIT_TENOR_LIMITS, "DP01002", 30)
+        own = sheets_of(snapshots.withColumn("account_type", F.col("customer_type")), 2)
+    # Slips made up for the test: one branch enters every line twice, the other mistypes its codes.
+    mistyped = own.withColumn("funding_code", F.expr("lower(funding_code) || ' '"))
+    sheets = usual.union(usual).union(mistyped)
+
+    found = report_rules.recover_branch_rules(sheets, snapshots, indicators, branches)
+    best = found.where("is_best AND book = 'dp' AND rule IN ('limit_of_DP01002', 'segment_column')")
+    assert_same_rows(
+        best.select("branch_id", "candidate", "limit_from", "limit_to", "figures", "reproduced"),
+        [
+            (10, "original_tenor", 24, 24, 3, 3),
+            (10, "account_type", None, None, 3, 3),
+            (20, "original_tenor", 30, 30, 3, 3),
+            (20, "customer_type", None, None, 3, 3),
+        ],
+    )
