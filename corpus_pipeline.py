@@ -8,7 +8,7 @@ is packed as a lone end id. Texts are processed whole, and an empty table gives
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenorbook.llm.corpus import Corpus, packing_vocabulary
@@ -33,9 +33,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies; of repeats of it, the first by text."""
     firsts = similar_documents(docs, count_links=False).where("doc_id = component_id")
-    kept = docs.select(*COLUMNS).join(firsts, "doc_id", "left_semi")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("text", *METADATA))
-    return kept.withColumn("place", place).where("place = 1").select(*COLUMNS)
+    # Reduced before the shuffle, so the rows of a crowded id never meet in one task.
+    once = docs.groupBy("doc_id").agg(F.min(F.struct("text", *METADATA)).alias("first"))
+    return once.join(firsts, "doc_id", "left_semi").select("doc_id", "first.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
