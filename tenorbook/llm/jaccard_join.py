@@ -177,19 +177,16 @@ class _Join:
         per_set = sets.join(linked, "digest", "left")
         per_set = per_set.select("digest", F.col("node").alias("root"), n_links.alias("n_links"))
 
-        rows = profiles.select("doc_id", "n_shingles", "digest")
-        rows = materialize(salted_lookup(rows, per_set, "digest", "doc_id").drop("digest"))
+        rows = profiles.select("doc_id", "row_id", "n_shingles", "digest")
+        rows = materialize(salted_lookup(rows, per_set, "digest", "row_id").drop("digest"))
         to_own_set = rows.where("n_links > 0").selectExpr("doc_id AS node", "root")
         roots = connected_components(links.select("node", "root").union(to_own_set))
-        return (
-            rows.drop("root")
-            .join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-            .selectExpr(
-                "doc_id",
-                "n_shingles",
-                "coalesce(root, doc_id) AS component_id",
-                "coalesce(n_links, 0) AS n_links",
-            )
+        roots = roots.withColumnRenamed("node", "doc_id")
+        return salted_lookup(rows.drop("root"), roots, "doc_id", "row_id").selectExpr(
+            "doc_id",
+            "n_shingles",
+            "coalesce(root, doc_id) AS component_id",
+            "coalesce(n_links, 0) AS n_links",
         )
 
     def _sets(self, shard: Shard) -> list[np.ndarray]:

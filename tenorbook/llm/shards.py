@@ -3,7 +3,8 @@
 Deduplication asks questions of the whole corpus ("how often does this occur?") and then returns to
 the text with the answers. Here the text is shuffled once, by document id, and Spark reuses that
 shuffle for every visit. A shard asks each question once however many of its documents raise it, so
-a passage in a third of the corpus sends one record per shard.
+a passage in a third of the corpus sends one record per shard. An id with more text than a shard
+holds is spread over all of them.
 """
 
 from __future__ import annotations
@@ -20,8 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tenorbook.llm.arrays import run_heads
+from tenorbook.llm.crowded_ids import TURN, with_turns
 from tenorbook.llm.exchange import FAN_OUT, PARCELS, Channel, Route
-from tenorbook.llm.tasks import MB, Columns, arrow_schema, as_table, map_groups, text_bytes
+from tenorbook.llm.tasks import MB, Columns, arrow_schema, as_table, map_groups
 
 # Each counting task tells this many bits of a hash apart: a few hundred cells per hash it sees.
 CELL_BITS = 28
@@ -44,7 +46,7 @@ class Shard:
 
     @classmethod
     def of(cls, table: pa.Table) -> Shard:
-        ordered = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        ordered = table.sort_by([(name, "ascending") for name in ("doc_id", TURN, "text")])
         return cls(table["_shard"][0].as_py(), ordered.combine_chunks().to_batches()[0])
 
     @property
@@ -57,12 +59,11 @@ class Shards:
 
     def __init__(self, docs: DataFrame, layout: Layout):
         cores = docs.sparkSession.sparkContext.defaultParallelism
-        count = max(math.ceil(text_bytes(docs) / layout.shard_bytes), cores)
-        self.route = Route(count, layout.fan_out)
-        self._docs = docs
+        self._docs, size = with_turns(docs, layout.shard_bytes)
+        self.route = Route(max(math.ceil(size / layout.shard_bytes), cores), layout.fan_out)
 
     def _groups(self) -> GroupedData:
-        number = F.pmod(F.xxhash64("doc_id"), F.lit(self.route.targets))
+        number = F.pmod(F.xxhash64("doc_id", TURN), F.lit(self.route.targets))
         return self._docs.withColumn("_shard", number).groupBy("_shard")
 
     def visit(self, function: Callable[[Shard], Columns], schema: StructType | str) -> DataFrame:

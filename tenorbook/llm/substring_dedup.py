@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tenorbook.llm.arrays import Coverage, merge_spans, owners, ranges, run_heads
+from tenorbook.llm.crowded_ids import TURN
 from tenorbook.llm.exchange import PARCELS, Channel
 from tenorbook.llm.shards import Counts, Layout, Shard, Shards
 from tenorbook.llm.tasks import Columns, columns_of, documents, map_groups, result_schema
@@ -51,7 +52,7 @@ def remove_repeated_passages(
     """
     docs = documents(docs, *carry)
     shards = Shards(docs, layout)
-    search = _Search(window, windows=Channel(shards.route, 6), verdicts=Channel(shards.route, 2))
+    search = _Search(window, windows=Channel(shards.route, 7), verdicts=Channel(shards.route, 2))
     extended = shards.visit_with_counts([search.anchor_hashes], search.extend, PARCELS)
     later = map_groups(search.windows.deliver(extended), search.find_later_copies, PARCELS)
     schema = result_schema(docs, carry, RESULTS)
@@ -96,20 +97,22 @@ class _Search:
         # without a fingerprint, so that the copies of a common passage don't all meet in one task.
         later = _after_first(high, low, starts)
         settled = Coverage(words.bounds, starts[later], starts[later] + self.window)
-        doc_ids = shard.rows["doc_id"].to_numpy()[owners(words.bounds, starts)]
-        high, low, doc_ids = (
-            np.pad(column[~later], (len(settled.starts), 0)) for column in (high, low, doc_ids)
+        text = owners(words.bounds, starts[~later])
+        places = (shard.rows[name].to_numpy()[text] for name in ("doc_id", TURN))
+        high, low, *places = (
+            np.pad(column, (len(settled.starts), 0))
+            for column in (high[~later], low[~later], *places)
         )
         starts = np.append(settled.starts, starts[~later])
         known = np.pad(settled.ends - settled.starts, (0, len(starts) - len(settled.starts)))
 
         origin = np.full(len(starts), shard.number)
         targets = np.where(known > 0, origin, (high % self.windows.route.targets).view(np.int64))
-        return self.windows.send(shard.number, targets, high, low, doc_ids, origin, starts, known)
+        return self.windows.send(shard.number, targets, high, low, *places, origin, starts, known)
 
     def find_later_copies(self, parcels: pa.Table) -> Columns:
-        high, low, doc_ids, origin, starts, known = self.windows.receive(parcels)
-        later = _after_first(high, low, doc_ids) | (known > 0)
+        high, low, doc_ids, turns, origin, starts, known = self.windows.receive(parcels)
+        later = _after_first(high, low, doc_ids, turns) | (known > 0)
         ends = starts + np.maximum(known, self.window)
         sender = parcels["hub"][0].as_py()
         return self.verdicts.send(sender, origin[later], starts[later], ends[later])
@@ -125,9 +128,9 @@ class _Search:
         }
 
 
-def _after_first(high: np.ndarray, low: np.ndarray, place: np.ndarray) -> np.ndarray:
-    """Whether each window's fingerprint also belongs to a window with a smaller ``place``."""
-    order = np.lexsort((place, low, high))
+def _after_first(high: np.ndarray, low: np.ndarray, *places: np.ndarray) -> np.ndarray:
+    """Whether each window's fingerprint also belongs to one that comes earlier by ``places``."""
+    order = np.lexsort((*reversed(places), low, high))
     later = np.empty(len(order), bool)
     later[order] = ~run_heads(high[order], low[order])
     return later

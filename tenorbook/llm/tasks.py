@@ -34,10 +34,13 @@ def documents(docs: DataFrame, *others: str | Column) -> DataFrame:
     return typed.where(F.col("doc_id").isNotNull())
 
 
+def row_bytes() -> Column:
+    """The room that a text takes in a task, with an allowance for its row."""
+    return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 32
+
+
 def text_bytes(rows: DataFrame) -> int:
-    """The room that the texts take in a task, with an allowance for each row."""
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 32
-    return rows.agg(F.sum(size)).first()[0] or 0
+    return rows.agg(F.sum(row_bytes())).first()[0] or 0
 
 
 def result_schema(rows: DataFrame, carry: Sequence[str], results: str) -> StructType:

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from tenorbook.llm import files
 from tenorbook.llm.arrays import RankedBits, binary_array, bounds_of, merge_spans, mix, run_heads
+from tenorbook.llm.crowded_ids import TURN, with_turns
 from tenorbook.llm.perfect_hash import PerfectHash
 from tenorbook.llm.tasks import (
     MB,
@@ -37,7 +38,6 @@ from tenorbook.llm.tasks import (
     documents,
     map_groups,
     map_partitions,
-    text_bytes,
 )
 from tenorbook.llm.tokens import Vocabulary
 from tenorbook.operators.scaling import broadcast_if_small
@@ -63,12 +63,13 @@ def write_token_store(
     A null or empty text is just the end id. Rows that share an id are all written, in order of
     text, and the index leads to the first. A folder that isn't empty is refused.
     """
-    spark, docs = docs.sparkSession, documents(docs)
+    spark = docs.sparkSession
     folder, cores = files.new_folder(spark, path), spark.sparkContext.defaultParallelism
     dtype = "<u2" if vocabulary.highest_id < 1 << 16 else "<u4"
 
-    shard_count = max(math.ceil(text_bytes(docs) / shard_bytes), cores)
-    ordered = docs.repartitionByRange(shard_count, "doc_id").sortWithinPartitions("doc_id", "text")
+    docs, size = with_turns(documents(docs), shard_bytes)
+    shards = docs.repartitionByRange(max(math.ceil(size / shard_bytes), cores), "doc_id", TURN)
+    ordered = shards.sortWithinPartitions("doc_id", TURN, "text")
     write_shard = partial(_write_shard, vocabulary, folder.path, dtype)
     map_partitions(ordered, write_shard, _CATALOG).write.parquet((folder / "documents").path)
 

@@ -24,7 +24,7 @@ ODD_TEXTS = [None, "", " \n\t\r ", "word", "two words", "  ", "a\x1cb\x85c",
 CLASHING_COLUMNS = (
     "n_words n_removed spans kept score predicted terms words ids part start length offset digest "
     "content payload original component_id node root stratum quality toxic item_ids held_out "
-    "lang_pred place _shard _salt _spans _item_ids _text_hash hub lane parcel"
+    "lang_pred place _shard _turn _salt _spans _item_ids _text_hash hub lane parcel"
 ).split()
 
 
