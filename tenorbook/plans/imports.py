@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tenorbook.books import BOOK_NAMES, Book
 from tenorbook.errors import ConstraintError
+from tenorbook.functions.dates import on_days
 from tenorbook.operators import csv_lines
 from tenorbook.operators.quality import orphan_keys, require_valid
 from tenorbook.operators.scaling import broadcast_if_small, distinct_days, earliest_per_key
@@ -57,9 +58,11 @@ def append_new_keys(
     table = warehouse.snapshots
     table.recover()
     stored = table.read(days).where(F.col("book").isin(*books))
-    if not stored.isEmpty():
-        snapshots = snapshots.join(stored, SNAPSHOT_KEY, "left_anti")
-    table.append(snapshots)
+    begun = distinct_days(stored)
+    on_begun_day = on_days(begun).eqNullSafe(True)
+    if begun:
+        table.append(snapshots.where(on_begun_day).join(stored, SNAPSHOT_KEY, "left_anti"))
+    table.load(snapshots.where(~on_begun_day))
 
 
 def new_lines(warehouse: Warehouse, landing: str) -> DataFrame:

@@ -9,7 +9,8 @@ from dataclasses import dataclass, replace
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, Window
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -18,11 +19,18 @@ from tenorbook.functions.dates import DAY_KEY, month_start, on_days
 from tenorbook.schemas import TableSpec
 from tenorbook.sources.folders import Folder
 from tenorbook.sources.frames import is_small, literal_rows
+from tenorbook.sources.splits import small_splits
 from tenorbook.sources.staging import finish_staged, staged, write_once
 
 SMALL_WRITE_BYTES = 16 * 1024 * 1024
 SMALL_WRITE_TASKS = 32
 
+# Rows are written without a shuffle if no task has more than it can sort in memory, and if beyond
+# a few files per day every further file comes with enough rows to be worth opening.
+ROWS_PER_TASK = 4_000_000
+FILES_PER_DAY = 3
+ROWS_PER_FURTHER_FILE = 50_000
+
 _SCHEMA = "_schema.ddl"
 
 
@@ -159,6 +167,18 @@ class DailyTable:
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).mode("append").parquet(self.folder.path)
 
+    def load(self, rows: DataFrame) -> None:
+        """As :meth:`append`, for many rows that are cheap to read twice, such as those of files.
+
+        If they come more or less day by day, they are written by the tasks that read them.
+        """
+        if is_small(rows, SMALL_WRITE_BYTES):
+            self.append(rows)
+            return
+        with small_splits(rows.sparkSession):
+            writer = self._writer(rows, in_place=self._comes_by_day(rows))
+            writer.mode("append").parquet(self.folder.path)
+
     def replace_days(self, rows: DataFrame, days: Collection[date] = ()) -> None:
         """Replace each day that occurs in ``rows``, which may be read from this same table.
 
@@ -196,9 +216,21 @@ class DailyTable:
         pattern = self.day + "={" + ",".join(day.isoformat() for day in days) + "}"
         return [folder for month in self._months(days) for folder in month.glob(pattern)]
 
-    def _writer(self, rows: DataFrame, one_day: bool = False) -> DataFrameWriter:
+    def _comes_by_day(self, rows: DataFrame) -> bool:
+        files = rows.groupBy(F.spark_partition_id().alias("task"), *self._day_columns).count()
+        days = F.count_distinct(F.struct(*self._day_columns))
+        allowed = days * FILES_PER_DAY + F.sum("count") / ROWS_PER_FURTHER_FILE
+        fits = (F.count("*") <= allowed) & (F.max("task_rows") <= ROWS_PER_TASK)
+        sized = files.withColumn("task_rows", F.sum("count").over(Window.partitionBy("task")))
+        return bool(sized.agg(fits).first()[0])
+
+    def _writer(
+        self, rows: DataFrame, one_day: bool = False, in_place: bool = False
+    ) -> DataFrameWriter:
         shaped = apply_defaults(rows, self.spec).withColumn("month_start", month_start(self.day))
-        if not is_small(rows, SMALL_WRITE_BYTES):
+        if in_place:
+            spread = shaped
+        elif not is_small(rows, SMALL_WRITE_BYTES):
             # Rebalancing splits a large day over many tasks and files.
             spread = shaped.hint("rebalance", *self._day_columns)
         elif one_day:

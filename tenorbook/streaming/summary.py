@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tenorbook.functions.dates import rest_of_month
+from tenorbook.operators.months import drop_copies
 from tenorbook.operators.scaling import distinct_days
 from tenorbook.operators.summary import LEFT_UNCLASSIFIED, NULL_MEASURE
 from tenorbook.plans.daily_run import compute_days, stored_cells
@@ -32,7 +33,7 @@ def start_summary(
     def revise(batch: DataFrame, _batch_id: int) -> None:
         if not (touched := distinct_days(batch)):
             return
-        append_new_keys(warehouse, batch.dropDuplicates(SNAPSHOT_KEY), touched)
+        append_new_keys(warehouse, drop_copies(batch, SNAPSHOT_KEY), touched)
         affected, indicators = rest_of_month(touched), warehouse.indicators.read()
         cells = stored_cells(warehouse, indicators, affected)
         outcomes, rows = compute_days(cells.rows, indicators, affected)
