@@ -136,7 +136,7 @@ def _prepare_buckets(
     is_open = pc.and_(is_due, pc.equal(sums["funding_id"], UNCLASSIFIED))
     if days := days_of(sums.filter(is_open)):
         assigned = assign_buckets(warehouse.snapshots.read(days), indicators, *days)
-        rewriting = warehouse.snapshots.replacing_days(assigned, day_count=len(days))
+        rewriting = warehouse.snapshots.replacing_days(assigned, in_place=True)
         versions = cells.versions_of(changes.enter_context(rewriting).read())
         # These accounts now hold their rule's bucket, which is what a sum without an id stands for.
         ids = pc.if_else(is_open, None, sums["funding_id"])

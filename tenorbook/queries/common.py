@@ -55,7 +55,7 @@ def trial_warehouse(data: Extracts, snapshots: DataFrame | None = None) -> Wareh
     warehouse = Warehouse.temporary(data.spark)
     warehouse.indicators.replace(data.indicators())
     if snapshots is not None:
-        warehouse.snapshots.append(snapshots)
+        warehouse.snapshots.load(snapshots)
     return warehouse
 
 

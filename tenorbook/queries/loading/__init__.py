@@ -90,7 +90,7 @@ def store_bucket_assignments(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _imported_rows(data: Extracts, book: Book) -> DataFrame:
     warehouse = Warehouse.temporary(data.spark)
-    warehouse.snapshots.append(data.snapshots(book))
+    warehouse.snapshots.load(data.snapshots(book))
     days = import_files(warehouse, trial_landing(data, book))
     spec = BOOK_SNAPSHOTS[book]
     values = (name for name in spec.names if name not in spec.key)
@@ -115,7 +115,7 @@ def import_loan_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 def load_files_all_or_nothing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each CSV file's verdict when files are loaded whole or not at all."""
     data, warehouse = Extracts(spark, sf_dir), Warehouse.temporary(spark)
-    warehouse.snapshots.append(data.snapshots())
+    warehouse.snapshots.load(data.snapshots())
     load_whole_files(warehouse, trial_landing(data))
     return warehouse.file_verdicts.read().drop("content")
 

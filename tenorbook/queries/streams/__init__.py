@@ -92,7 +92,7 @@ def stream_apply_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_import_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rows added to the stored snapshots as both books' CSV files landed."""
     data, warehouse = Extracts(spark, sf_dir), Warehouse.temporary(spark)
-    warehouse.snapshots.append(data.snapshots())
+    warehouse.snapshots.load(data.snapshots())
     replay_files(data.file_lines(), partial(start_import, warehouse))
     added = warehouse.snapshots.read().where(F.isnotnull("file_id"))
     return added.select(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import io
 from collections.abc import Collection, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, replace
 from datetime import date, datetime
 
@@ -189,16 +189,22 @@ class DailyTable:
 
     @contextmanager
     def replacing_days(
-        self, rows: DataFrame, days: Collection[date] = (), day_count: int | None = None
+        self,
+        rows: DataFrame,
+        days: Collection[date] = (),
+        day_count: int | None = None,
+        in_place: bool = False,
     ) -> Iterator[DailyTable]:
         """As :meth:`replace_days`: written now, but in force only if the block doesn't raise.
 
         The block gets the new days as a table of their own. Knowing the ``day_count`` of ``rows``
-        can save a shuffle.
+        can save a shuffle. Rows that were read from daily folders and not shuffled since need
+        none: they can be written ``in_place``, by the tasks that read them.
         """
         self.recover()
         with staged(self.folder, len(self._levels), self._day_folders(days)) as new:
-            self._writer(rows, one_day=day_count == 1).parquet(new.path)
+            with small_splits(rows.sparkSession) if in_place else nullcontext():
+                self._writer(rows, day_count == 1, in_place).parquet(new.path)
             yield replace(self, folder=new)
 
     def recover(self) -> None:
