@@ -14,6 +14,7 @@ from tenorbook.errors import ConstraintError
 from tenorbook.functions.choices import one_of
 from tenorbook.functions.exact import display_rate, rounded_ratio, total
 from tenorbook.functions.rules import book_of, in_book
+from tenorbook.operators.months import in_months, months_with_copies
 from tenorbook.operators.scaling import broadcast_if_small
 from tenorbook.schemas import SNAPSHOTS, TableSpec
 from tenorbook.sources.frames import book_rows
@@ -92,7 +93,12 @@ def control_totals(snapshots: DataFrame, control_date: date) -> DataFrame:
 
 
 def duplicate_keys(rows: DataFrame, key: Sequence[str] = SNAPSHOTS.key) -> DataFrame:
-    """The keys that occur more than once, with their number of ``copies``."""
+    """The keys that occur more than once, with their number of ``copies``.
+
+    Daily keys are counted one by one only in the months that have more rows than dates.
+    """
+    if "process_dt" in key and dict(rows.dtypes)["process_dt"] == "date":
+        rows = in_months(rows, months_with_copies(rows, key))
     return rows.groupBy(*key).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
 
 

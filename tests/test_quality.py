@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date
 from decimal import Decimal
 
 from tenorbook import schemas
 from tenorbook.books import LOANS
 from tenorbook.operators import monitoring, quality
 from tenorbook.sources.frames import literal_rows
-from tests.compare import by_key
-from tests.rows import december, deposit, frame, run
+from tests.compare import assert_same_rows, by_key
+from tests.rows import december, deposit, frame, loan, run
+from tests.writes import explained
 
 
 def test_import_checks_see_gaps_repeats_nulls_and_an_empty_book(spark):
@@ -26,6 +28,15 @@ def test_import_checks_see_gaps_repeats_nulls_and_an_empty_book(spark):
     assert (loans.row_count, loans.missing_days, loans.control_balance) == (0, None, None)
 
 
+def test_keys_are_counted_only_in_months_with_more_rows_than_dates(spark):
+    repeated = [*[deposit(31, 1)] * 3, *[deposit(None, 1), deposit(1, None)] * 2]
+    single = [deposit(1, 1), deposit(date(2023, 11, 1), 1), loan(31, 1), deposit(None, 2)]
+    found = quality.duplicate_keys(frame(spark, repeated + single))
+    assert "LeftSemi" in explained(found).rpartition("partial_count")[2]
+    expected = [("dp", december(31), 1, 3), ("dp", None, 1, 2), ("dp", december(1), None, 2)]
+    assert_same_rows(found, expected)
+
+
 def test_every_kind_of_constraint_is_counted(spark):
     rows = literal_rows(
         spark,
