@@ -7,9 +7,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenorbook.analytics.accounts import ACCOUNT, account_history, on_month_closes
+from tenorbook.functions.dates import month_start
 from tenorbook.functions.exact import share, total
 from tenorbook.functions.rules import ARREARS_BANDS, arrears_band, arrears_stage, segment_name
+from tenorbook.operators.months import in_months
 from tenorbook.sources.frames import literal_rows
+from tenorbook.sources.scratch import materialize
+from tenorbook.sources.splits import small_splits
 
 GONE = "gone"
 STATES = (*ARREARS_BANDS, GONE)
@@ -29,6 +33,23 @@ def ageing(loans: DataFrame) -> DataFrame:
     )
 
 
+def _months_of_spells(loans: DataFrame) -> DataFrame:
+    """Each loan's months in which it wasn't always current, and its next month after each.
+
+    They hold every row of a spell and the row that ends it, however much later that comes.
+    """
+    always_current = F.bool_and((F.col("day_past_due") <= 0).eqNullSafe(True))
+    before = F.lag("is_current").over(Window.partitionBy(ACCOUNT[::-1]).orderBy("month_start"))
+    months = (
+        loans.groupBy(*ACCOUNT, month_start().alias("month_start"))
+        .agg(always_current.alias("is_current"))
+        .withColumn("was_current", before)
+        .where("NOT is_current OR NOT was_current")
+    )
+    with small_splits(loans.sparkSession):
+        return materialize(months.select(*ACCOUNT, "month_start"))
+
+
 def spells(loans: DataFrame) -> DataFrame:
     """Each loan's runs of overdue rows, and whether each ended cured, closed or not at all.
 
@@ -38,7 +59,8 @@ def spells(loans: DataFrame) -> DataFrame:
     earlier = account_history().rowsBetween(Window.unboundedPreceding, -1)
     closed = F.max(F.when(~overdue, F.isnotnull("close_date")))
     return (
-        loans.withColumn("spell", F.count_if(~overdue).over(earlier))
+        in_months(loans, _months_of_spells(loans))
+        .withColumn("spell", F.count_if(~overdue).over(earlier))
         .groupBy(*ACCOUNT, "spell")
         .agg(
             F.min("process_dt").alias("first_dt"),
