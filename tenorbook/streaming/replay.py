@@ -15,7 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tenorbook.sources.extracts import Extracts, Feeds
 from tenorbook.sources.landing import restore_files
-from tenorbook.sources.scratch import scratch_folder, scratch_scope
+from tenorbook.sources.scratch import materialize, scratch_folder, scratch_scope
+from tenorbook.sources.splits import small_splits
 
 DELIVERIES = 3
 
@@ -36,19 +37,20 @@ def replay_tables(
     start: Callable[[Feeds], StreamingQuery],
     deliveries: int = DELIVERIES,
 ) -> None:
-    """Deliver every row of the named tables, in rising order of the number ``position``."""
+    """Deliver every row of the named tables, in rising order of the number ``position``.
+
+    Each delivery is filtered out of the tables as they are read, so no task holds or sorts rows.
+    However large it is, the job reads it in small pieces.
+    """
     tables = [extracts.table(name) for name in names]
     delivery = _delivery(tables, position, deliveries)
-    with scratch_scope():
+    with scratch_scope(), small_splits(extracts.spark):
         root = scratch_folder(extracts.spark, "replay")
-        for name, rows in zip(names, tables):
-            writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
-            writer.parquet((root / "waiting" / name).path)
         for number in range(1, deliveries + 1):
-            for name in names:
-                waiting = root / "waiting" / name / f"delivery={number}"
-                if waiting.exists():
-                    waiting.move_to(root / "feeds" / f"{name}.parquet" / str(number))
+            for name, rows in zip(names, tables):
+                waiting = root / "waiting" / name / str(number)
+                if not materialize(rows.where(delivery == number), waiting).isEmpty():
+                    waiting.move_to((root / "feeds" / f"{name}.parquet").create() / str(number))
             start(Feeds(extracts.spark, (root / "feeds").path)).awaitTermination()
 
 
