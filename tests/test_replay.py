@@ -48,3 +48,9 @@ def test_withdrawals_are_replayed_unsorted_and_read_in_small_pieces(spark, extra
     assert [batch.split_size for batch in batches] == [str(SPLIT_BYTES)] * 2
     outflows = {december(2): 200 * MILLION, december(30): 100 * MILLION}
     assert by_key(alerts, "process_dt", "outflow") == outflows
+
+
+def test_both_books_are_replayed_unsorted_to_the_ratio_monitor(spark, extracts, sorted_by):
+    ratios = by_key(streams.stream_ldr_monitor(spark, extracts), "process_dt", "ldr")
+    assert sorted_by == {"month_start", "process_dt"}
+    assert ratios == {december(1): 0.25, december(2): 0.5, december(30): 1.0}
